@@ -16,7 +16,7 @@ from pyspark.sql.functions import expr
 from knotwork.functions.modularity import Mode, scaled_surplus, unscaled
 from knotwork.operators.degrees import weighted_degrees
 from knotwork.operators.prepare import both_ways, undirected_edges
-from knotwork.plans.sizing import sized_for
+from knotwork.plans.sizing import sized_by_spark, sized_for
 from knotwork.plans.skew import lookup, lookup_ends, with_group_totals
 from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
 
@@ -45,7 +45,8 @@ class GroupedGraph:
     @classmethod
     def of(cls, edges: DataFrame, communities: DataFrame | None = None) -> GroupedGraph:
         """Build the graph with one scan of each input. Without a grouping every vertex is alone."""
-        merged = snapshot(undirected_edges(edges))
+        with sized_by_spark(edges.sparkSession):
+            merged = snapshot(undirected_edges(edges))
         facts = merged.df.selectExpr(
             "explode(array(src, dst)) AS id", "bigint(NULL) AS community", "weight", "0L AS internal_weight"
         )

@@ -35,7 +35,7 @@ def pair_scores(graph: SimpleGraph, pairs: DataFrame) -> DataFrame:
     proper = pairs.where("src != dst").selectExpr(*UNORDERED_PAIR, *others)
     distinct = proper.select("src", "dst").distinct()
     sized = snapshot(lookup_ends(distinct, graph.vertices, "degree", how="left").fillna(0))
-    shared = common_neighbors(sized, Snapshot(graph.arcs(), 2 * graph.edges.rows))
+    shared = common_neighbors(sized, graph.arcs())
     weighed = lookup(snapshot(shared).df, graph.vertices.select("id AS neighbor", "degree"), "neighbor")
     scores = (
         sized.df.unionByName(weighed, allowMissingColumns=True)

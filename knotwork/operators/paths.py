@@ -8,86 +8,101 @@ nor many roots can make a row or a task large.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
-from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.sizing import sized_for
+from knotwork.plans.adjacency import Adjacency, cached_adjacency
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 
+# This many hops make up one Spark job and one checkpoint.
+HOPS_PER_BAND = 4
 
-def root_vertices(graph: SimpleGraph, roots: DataFrame) -> Snapshot:
-    """Return the ``id`` of each vertex that ``roots`` names."""
-    return snapshot(graph.vertices.df.select("id").join(roots.select("id"), "id", "left_semi"))
-
-
-def walk(graph: SimpleGraph, n_roots: int, backward: bool = False) -> Adjacency:
-    """Lay out the graph's arcs for a search from ``n_roots`` roots at once."""
-    return Adjacency(graph.arcs(backward), graph.max_degree, step_rows=n_roots * graph.edges.rows)
 
+@dataclass(frozen=True)
+class _Band:
+    """The ``root, id, dist, n_paths`` rows whose distances run from ``first`` to ``last``."""
 
-def rows_sent(graph: SimpleGraph, layer: Snapshot) -> int:
-    """Estimate how many rows a layer sends to its neighbours, allowing for a hub among it."""
-    mean_degree = 2 * graph.edges.rows // max(graph.vertices.rows, 1) + 1
-    return layer.rows * mean_degree + graph.max_degree
+    reached: Snapshot
+    first: int
+    last: int
 
 
-def outward_layers(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = None) -> list[Snapshot]:
-    """Search breadth first. Layer ``d`` holds ``root, id, dist, n_paths`` at distance ``d``.
-
-    ``n_paths`` is a double because the number of shortest paths can grow exponentially.
-    """
-    layers = [roots.select("id AS root", "id", "0 AS dist", "1D AS n_paths")]
-    with walk(graph, roots.rows) as adjacency:
-        while max_depth is None or len(layers) <= max_depth:
-            # An undirected edge cannot lead back by more than one layer.
-            seen = layers if graph.directed else layers[-2:]
-            sent = adjacency.send(layers[-1].df).selectExpr("root", "neighbor AS id", "dist + 1 AS dist", "n_paths")
-            barred = _rows(seen).selectExpr("root", "id", "-1 AS dist", "0D AS n_paths")
-            arrivals = sent.unionByName(barred).groupBy("root", "id")
-            reached = arrivals.agg(expr("min(dist) AS dist"), expr("sum(n_paths) AS n_paths")).where("dist > 0")
-            with sized_for(graph.spark, rows_sent(graph, layers[-1]) + sum(layer.rows for layer in seen)):
-                layer = snapshot(reached)
-            if not layer.rows:
-                break
-            layers.append(layer)
-    return layers
-
-
-def with_credit(graph: SimpleGraph, layers: Sequence[Snapshot]) -> list[Snapshot]:
-    """Add ``credit``, the traffic from the root that ends at or crosses the vertex (Brandes, 2001).
-
-    From the deepest layer inward, each vertex shares its credit among its neighbours in the layer
-    before, in proportion to their path counts.
-    """
-    credited = [layers[-1].select("*", "1D AS credit")]
-    with walk(graph, layers[0].rows, backward=True) as adjacency:
-        for layer in reversed(layers[:-1]):
-            sent = adjacency.send(credited[-1].df).selectExpr("root", "neighbor AS id", "credit / n_paths AS per_path")
-            shares = layer.df.unionByName(sent, allowMissingColumns=True).groupBy("root", "id")
-            totals = shares.agg(
-                expr("max(dist) AS dist"),
-                expr("max(n_paths) AS n_paths"),
-                expr("1 + max(n_paths) * coalesce(sum(per_path), 0) AS credit"),
-            )
-            with sized_for(graph.spark, rows_sent(graph, credited[-1]) + layer.rows):
-                credited.append(snapshot(totals.where("dist IS NOT NULL")))
-    return credited[::-1]
-
-
-def _rows(layers: Sequence[Snapshot]) -> DataFrame:
-    return union_all(layer.df for layer in layers)
+def root_vertices(graph: SimpleGraph, roots: DataFrame) -> Snapshot:
+    """Return the ``id`` of each vertex that ``roots`` names."""
+    return snapshot(graph.vertices.df.select("id").join(roots.select("id").distinct(), "id", "left_semi"))
+
+
+def walk(graph: SimpleGraph, rows_per_vertex: int, backward: bool = False) -> AbstractContextManager[Adjacency]:
+    """Lay out the graph's arcs for a search that keeps up to so many rows for each vertex."""
+    return cached_adjacency(graph.arcs(backward), graph.vertices, graph.max_degree, rows_per_vertex)
+
+
+def _hop_outward(state: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Move the front one hop out. ``lag`` is how many hops a row lies behind the front."""
+    sent = adjacency.send(state, ["root"], when="lag = 0", new_paths="n_paths")
+    return sent.groupBy("root", "id").agg(
+        expr("coalesce(max(lag) + 1, 0) AS lag"), expr("coalesce(max(n_paths), sum(new_paths)) AS n_paths")
+    )
+
+
+def _hop_inward(state: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Move the front one hop back, sharing its credit by the path counts of the rows just behind."""
+    sent = adjacency.send(state, ["root"], when="lag = 0", per_path="credit / n_paths")
+    return sent.groupBy("root", "id").agg(
+        expr("max(lag) - 1 AS lag"),
+        expr("max(n_paths) AS n_paths"),
+        expr("max(credit) + if(max(lag) = 1, coalesce(max(n_paths) * sum(per_path), 0), 0) AS credit"),
+    )
+
+
+def _search(roots: Snapshot, adjacency: Adjacency, directed: bool, max_depth: int | None) -> list[_Band]:
+    """Search breadth first. ``n_paths`` is a double because it can grow exponentially."""
+    state = roots.df.selectExpr("id AS root", "id", "0 AS lag", "1D AS n_paths")
+    bands, first = [], 0
+    while True:
+        front = first + HOPS_PER_BAND if max_depth is None else min(first + HOPS_PER_BAND, max_depth)
+        for _ in range(first, front):
+            state = _hop_outward(state, adjacency)
+        saved = snapshot(state, least_lag=f"coalesce(min(lag), {front})")
+        reached = saved.select("root", "id", f"{front} - lag AS dist", "n_paths").where(f"dist >= {first}")
+        if saved.metrics["least_lag"] > 0 or front == max_depth:
+            return [*bands, _Band(reached, first, front - saved.metrics["least_lag"])]
+        bands.append(_Band(reached.where(f"dist < {front}"), first, front - 1))
+        # An undirected edge cannot lead back by more than one hop, so older rows can be left behind.
+        state, first = saved.df if directed else saved.df.where("lag <= 1"), front
+
+
+def _with_credit(bands: Sequence[_Band], adjacency: Adjacency) -> list[_Band]:
+    """Add ``credit``, the traffic from the root that ends at or crosses the vertex (Brandes, 2001)."""
+    credited = []
+    for band in reversed(bands):
+        rows, front = band.reached.df.selectExpr("*", "1D AS credit"), band.last
+        if credited:
+            front += 1
+            rows = rows.unionByName(credited[-1].reached.df.where(f"dist = {front}"))
+        state = rows.selectExpr("root", "id", f"{front} - dist AS lag", "n_paths", "credit")
+        for _ in range(band.first, front):
+            state = _hop_inward(state, adjacency)
+        saved = snapshot(state).select("root", "id", f"{band.first} - lag AS dist", "n_paths", "credit")
+        credited.append(_Band(saved.where(f"dist <= {band.last}"), band.first, band.last))
+    return credited
 
 
 def reach(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = None, credit: bool = False) -> Snapshot:
     """Return ``root, id, dist, n_paths``, and ``credit`` on request, for all that the roots reach."""
-    layers = outward_layers(graph, roots, max_depth)
-    if credit:
-        layers = with_credit(graph, layers)
-    return Snapshot(_rows(layers), sum(layer.rows for layer in layers))
+    with walk(graph, roots.rows) as adjacency:
+        bands = _search(roots, adjacency, graph.directed, max_depth)
+        if credit and not graph.directed:
+            bands = _with_credit(bands, adjacency)
+    if credit and graph.directed:
+        with walk(graph, roots.rows, backward=True) as adjacency:
+            bands = _with_credit(bands, adjacency)
+    return Snapshot(union_all(band.reached.df for band in bands), sum(band.reached.rows for band in bands))
 
 
 def route_edges(graph: SimpleGraph, reached: Snapshot, *columns: str) -> DataFrame:
@@ -95,11 +110,13 @@ def route_edges(graph: SimpleGraph, reached: Snapshot, *columns: str) -> DataFra
 
     ``columns`` of ``reached`` come along as the fields of two structs, ``near`` and ``far``.
     """
-    state = f"struct({', '.join(['id', 'dist', *columns])})"
-    joined = lookup(graph.edges.df, reached.select("root", "id AS src", f"{state} AS a"), "src")
-    joined = lookup(joined, reached.select("root", "id AS dst", f"{state} AS b"), ["root", "dst"])
-    on_route = joined.where("b.dist - a.dist = 1" if graph.directed else "a.dist != b.dist")
-    oriented = on_route.selectExpr("root", "if(a.dist < b.dist, a, b) AS near", "if(a.dist < b.dist, b, a) AS far")
+    edges, state = graph.edges.df, f"struct({', '.join(['id', 'dist', *columns])})"
+    at_src, at_dst = (reached.select("root", f"id AS {end}", f"{state} AS at_{end}") for end in ("src", "dst"))
+    joined = lookup(lookup(edges, at_src, "src"), at_dst, ["root", "dst"], keys_like=edges.select("dst"))
+    outward = "at_src.dist < at_dst.dist"
+    oriented = joined.where(outward if graph.directed else "at_src.dist != at_dst.dist").selectExpr(
+        "root", f"if({outward}, at_src, at_dst) AS near", f"if({outward}, at_dst, at_src) AS far"
+    )
     return oriented.selectExpr("root", "near.id AS src", "far.id AS dst", "near", "far")
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from knotwork.plans.sizing import sized_for
+from knotwork.plans.sizing import sized_by_spark, sized_for
 from knotwork.plans.snapshots import Snapshot, snapshot
 
 UNORDERED_PAIR = ("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -80,12 +80,11 @@ class SimpleGraph:
     def of(cls, edges: DataFrame, directed: bool = False) -> SimpleGraph:
         """Build the graph with one scan of ``edges``."""
         pairs = clean_edges(edges).selectExpr(*(("src", "dst") if directed else UNORDERED_PAIR))
-        saved = snapshot(pairs.distinct(), n_loops="count_if(src = dst)")
+        with sized_by_spark(edges.sparkSession):
+            saved = snapshot(pairs.distinct(), n_loops="count_if(src = dst)")
         ends = saved.df.selectExpr("explode(array(src, dst)) AS id", "src != dst AS counts")
         with sized_for(edges.sparkSession, saved.rows):
-            vertices = snapshot(
-                ends.groupBy("id").agg(expr("count_if(counts) AS degree")), max_degree="max(degree)"
-            )
+            vertices = snapshot(ends.groupBy("id").agg(expr("count_if(counts) AS degree")), max_degree="max(degree)")
         proper = Snapshot(saved.df.where("src != dst"), saved.rows - saved.metrics["n_loops"])
         return cls(proper, vertices, directed)
 
@@ -99,8 +98,8 @@ class SimpleGraph:
         """The most edges at one vertex."""
         return self.vertices.metrics["max_degree"] or 0
 
-    def arcs(self, backward: bool = False) -> DataFrame:
+    def arcs(self, backward: bool = False) -> Snapshot:
         """Return ``id, neighbor`` for every step that a walk may take, or take back."""
-        steps = self.edges.df if self.directed else both_ways(self.edges.df)
+        steps = self.edges if self.directed else Snapshot(both_ways(self.edges.df), 2 * self.edges.rows)
         tail, head = ("dst", "src") if backward else ("src", "dst")
-        return steps.selectExpr(f"{tail} AS id", f"{head} AS neighbor")
+        return steps.select(f"{tail} AS id", f"{head} AS neighbor")

@@ -85,7 +85,7 @@ def edge_triangles(graph: SimpleGraph) -> DataFrame:
 
 def local_structure(graph: SimpleGraph) -> DataFrame:
     """Return :func:`vertex_triangles` with ``neighbor_degree``, the neighbours' mean degree or null."""
-    arcs = lookup(graph.arcs(), graph.vertices.select("id AS neighbor", "degree"), "neighbor")
+    arcs = lookup(graph.arcs().df, graph.vertices.select("id AS neighbor", "degree"), "neighbor")
     means = arcs.groupBy("id").agg(expr("avg(degree) AS neighbor_degree"))
     return vertex_triangles(graph).join(means, "id", "left")
 

@@ -2,47 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from knotwork.plans import skew
-from knotwork.plans.sizing import partitions_for
+from knotwork.plans.sizing import partitions_for, sized_for
+from knotwork.plans.snapshots import Snapshot
 
 
+@dataclass(frozen=True)
 class Adjacency:
-    """Distinct arcs ``id -> neighbor``, cached in partitions that are sorted by ``id``.
+    """Cached arcs ``id -> neighbor``, in partitions sorted by ``id`` and with the ``hubs`` split up.
+
+    A step of a loop then shuffles only the rows that it sends, never the arcs. Every vertex also
+    has an arc to itself, marked ``own``, which takes the vertex's row to the aggregation that
+    receives its neighbours' offers. A step therefore reads its state only once, and several steps
+    can be chained into one plan.
+    """
+
+    arcs: DataFrame
+    hubs: skew.Salting
 
-    Every step of a loop then shuffles only the vertex rows that it sends, never the arcs. The arcs
-    of a hub are split over all partitions. Use it in a ``with`` block, which frees the cache; a
-    lost partition is rebuilt from ``arcs``, which should therefore come from a snapshot.
+    def send(self, rows: DataFrame, keys: Sequence[str] = (), when: str = "true", **offers: str) -> DataFrame:
+        """Return ``rows`` and, for each that satisfies ``when``, one offer to every neighbour.
+
+        An offer has the neighbour as its ``id``, the sender's ``keys`` and the columns ``offers``,
+        which are expressions over the sender and the arc. The other columns of ``rows`` are null
+        in an offer, and the ``offers`` are null in a row.
+        """
+        joined = self.arcs.join(self.hubs.replicate(rows).hint("merge"), ["id", *self.hubs.columns])
+        sent = joined.where(f"own OR {when}").selectExpr(
+            "neighbor AS id",
+            *keys,
+            *(f"if(own, {name}, NULL) AS {name}" for name in rows.columns if name not in ("id", *keys)),
+            *(f"if(own, NULL, {sql}) AS {name}" for name, sql in offers.items()),
+        )
+        # Without hubs, one shuffle by receiver serves the aggregation and the next join as well.
+        # With them it is left to the aggregation, which combines a hub's offers before it shuffles.
+        return sent if self.hubs.columns else sent.repartition("id")
+
+
+@contextmanager
+def cached_adjacency(
+    arcs: Snapshot, vertices: Snapshot, max_degree: int, rows_per_vertex: int = 1
+) -> Iterator[Adjacency]:
+    """Cache the arcs, and size the session's shuffles, for the length of a loop over them.
 
     Args:
-        arcs: ``id, neighbor`` and any further columns.
-        max_degree: an upper bound on the arcs of one ``id``.
-        step_rows: about how many rows one step sends at most.
+        arcs: ``id, neighbor`` and any further columns. Lost partitions are rebuilt from it.
+        vertices: the ``id`` of every vertex.
+        max_degree: an upper bound on the arcs that leave or reach one vertex.
+        rows_per_vertex: the most rows, or their equal in width, that the loop keeps for a vertex.
     """
-
-    def __init__(self, arcs: DataFrame, max_degree: int, step_rows: int) -> None:
-        partitions = partitions_for(arcs.sparkSession, step_rows)
-        if max_degree > skew.HOT_KEY_ROWS:
-            self._salting = skew.Salting.from_counts(arcs.groupBy("id").count(), ["id"], "count", partitions)
-        else:
-            self._salting = skew.Salting(("id",), (), partitions)
-        keys = self._salting.join_keys
-        self._arcs = self._salting.spread(arcs).repartition(partitions, *keys).sortWithinPartitions(*keys)
-
-    def __enter__(self) -> Adjacency:
-        self._arcs.persist()
-        return self
-
-    def __exit__(self, *exc_info: object) -> None:
-        self._arcs.unpersist()
-
-    @property
-    def has_hubs(self) -> bool:
-        """Whether some vertex has too many arcs for one task."""
-        return bool(self._salting.hot)
-
-    def send(self, rows: DataFrame) -> DataFrame:
-        """Pair each of ``rows`` with every arc that leaves its ``id``."""
-        senders = self._salting.replicate(rows).hint("merge")
-        return self._arcs.join(senders, self._salting.join_keys)
+    spark = arcs.df.sparkSession
+    n_arcs, rows_per_vertex = arcs.rows + vertices.rows, max(1, rows_per_vertex)
+    partitions = partitions_for(spark, n_arcs * rows_per_vertex)
+    # A hub is a hot key that would also fill a good part of a partition by itself.
+    hub_degree = max(1, skew.HOT_KEY_ROWS // rows_per_vertex, n_arcs // (2 * partitions))
+    own = vertices.df.selectExpr("id", "id AS neighbor", "true AS own")
+    every = arcs.df.selectExpr("*", "false AS own").unionByName(own, allowMissingColumns=True)
+    with sized_for(spark, n_arcs * rows_per_vertex):
+        hubs = skew.Salting(("id",))
+        if max_degree > hub_degree:
+            hubs = skew.Salting.probe(arcs.df.selectExpr("explode(array(id, neighbor)) AS id"), hub_degree)
+        keys = ["id", *hubs.columns]
+        laid_out = hubs.spread(every).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield Adjacency(laid_out, hubs)
+        finally:
+            laid_out.unpersist()

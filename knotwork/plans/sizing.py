@@ -9,14 +9,17 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 # A task with fewer rows costs more to start than to run; one with more risks spilling.
-MIN_TASK_ROWS = 40_000
+MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
 
-# Up to this size planning a step costs as much as running it, so it is planned once and plainly.
+# Up to this size planning and compiling a step cost as much as running it. It is therefore planned
+# once and plainly, into code that the next step can reuse.
 SMALL_STEP_ROWS = 10_000_000
 _SMALL_STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -40,6 +43,15 @@ def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+def sized_by_spark(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run the enclosed actions, whose size is not yet known, with the session's partition count.
+
+    Edges compress so well that adaptive execution would merge them into too few partitions for
+    the steps that follow, so it is told to stop at about ``MIN_TASK_ROWS`` of them.
+    """
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k"})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the session for the duration of a ``with`` block."""

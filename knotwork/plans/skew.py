@@ -13,94 +13,123 @@ from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
 # The most rows ever broadcast. Rows are a few numbers wide, so this is some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
-# A key with more rows than this is split over several tasks.
+# A key with more rows than this is split into parts of about this size.
 HOT_KEY_ROWS = 100_000
 
-# Only the heaviest keys are split. Any other key holds less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 10_000
+# The list of hot keys is broadcast, so it holds only the heaviest. Any other key is joined in one
+# piece, and has less than 1 / MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 100_000
 
-_PROBE_FRACTION = 0.01
+# A key on the verge of being hot shows up in the sample about this often.
+_SAMPLES_PER_PART = 100
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Splits the hot keys of an equi-join into ``ways`` parts, through a ``salt`` join column.
+    """Splits the hot keys of an equi-join into parts, through an extra join ``column``.
 
-    ``hot`` holds the hashes of those keys. It only decides where rows go: the result of the join
-    is the same whichever keys are listed.
+    ``hot`` lists them as ``key_hash, n_parts``, or is ``None`` if there are none. It only decides
+    where rows go: the result of the join is the same whichever keys are listed.
     """
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...]
-    ways: int
+    hot: DataFrame | None = None
+    column: str = "salt"
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str, ways: int) -> Salting:
-        """Find the hot keys in a table that has each key's row count."""
-        heavy = counts.selectExpr(f"xxhash64({', '.join(keys)}) AS key_hash", f"{count} AS n_rows")
-        heaviest = heavy.where(f"n_rows > {HOT_KEY_ROWS}").orderBy(desc("n_rows")).take(MAX_HOT_KEYS)
-        return cls(tuple(keys), tuple(row.key_hash for row in heaviest), ways)
-
-    @classmethod
-    def from_rows(cls, rows: DataFrame, keys: Sequence[str], ways: int) -> Salting:
-        """Find the hot keys by counting a sample of the rows."""
-        counts = rows.sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
-        return cls.from_counts(counts, keys, f"count / {_PROBE_FRACTION}", ways)
+    def probe(cls, keys: DataFrame, part_rows: int | None = None, column: str = "salt") -> Salting:
+        """Find the rows that occur more than ``part_rows`` times in ``keys``, by counting a sample."""
+        part_rows = part_rows or HOT_KEY_ROWS
+        fraction = min(1.0, _SAMPLES_PER_PART / part_rows)
+        counts = keys.sample(fraction, seed=0).selectExpr("xxhash64(*) AS key_hash").groupBy("key_hash")
+        heavy = counts.agg(expr(f"int(ceil(count(*) / {fraction * part_rows}D)) AS n_parts")).where("n_parts > 1")
+        hot = snapshot(heavy.orderBy(desc("n_parts")).limit(MAX_HOT_KEYS))
+        return cls(tuple(keys.columns), hot.df if hot.rows else None, column)
 
     @property
-    def join_keys(self) -> list[str]:
-        """The columns on which to join a spread side to a replicated one."""
-        return [*self.keys, "salt"] if self.hot else list(self.keys)
+    def columns(self) -> list[str]:
+        """What a spread side and a replicated one are joined on, besides their keys."""
+        return [] if self.hot is None else [self.column]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal out the rows of hot keys by their content, so that a retried task deals alike."""
-        if not self.hot:
-            return rows
-        return rows.selectExpr("*", f"if({self._is_hot}, int(pmod(xxhash64(*), {self.ways})), 0) AS salt")
+        content = ", ".join(f"`{name}`" for name in rows.columns)
+        return self._with_salt(rows, f"coalesce(int(pmod(xxhash64({content}), n_parts)), 0)")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for each part."""
-        if not self.hot:
-            return rows
-        return rows.selectExpr("*", f"explode(sequence(0, if({self._is_hot}, {self.ways - 1}, 0))) AS salt")
+        return self._with_salt(rows, "explode(sequence(0, coalesce(n_parts, 1) - 1))")
 
-    @property
-    def _is_hot(self) -> str:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hot)
-        return f"xxhash64({', '.join(self.keys)}) IN ({hashes})"
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        if self.hot is None:
+            return rows
+        hashed = rows.selectExpr("*", f"xxhash64({', '.join(self.keys)}) AS key_hash")
+        marked = hashed.join(broadcast(self.hot), "key_hash", "left")
+        return marked.selectExpr("*", f"{salt} AS {self.column}").drop("key_hash", "n_parts")
 
 
-def lookup(rows: DataFrame, table: Snapshot, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Snapshot, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows for each key.
 
     A table within the broadcast bound is broadcast. A larger one is joined by shuffle with the
     hot keys salted. Salting cannot part identical rows, so callers merge those first.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        keys_like: some or all of the key columns, with the same hot values as in ``rows``. Finding
+            the hot keys there spares a second evaluation of ``rows`` that are costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.rows <= BROADCAST_ROWS:
         return rows.join(broadcast(table.df), keys, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salting = Salting.from_rows(rows, keys, ways)
+    _check_key_types(rows, table.df, keys)
+    salting = Salting.probe(rows.select(*keys) if keys_like is None else keys_like)
     replicated = salting.replicate(table.df).hint("merge")
-    return salting.spread(rows).join(replicated, salting.join_keys, how).drop("salt")
+    return salting.spread(rows).join(replicated, [*keys, *salting.columns], how).drop(*salting.columns)
+
+
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal keys of different types hash differently, and would be salted on one side only."""
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise TypeError(f"the join key {key} must have the same type on both sides")
 
 
 def lookup_ends(edges: DataFrame, vertices: Snapshot, *columns: str, how: str = "inner") -> DataFrame:
     """Give each edge the ``columns`` of both its ends, as ``src_<column>`` and ``dst_<column>``."""
+    joined = edges
     for end in ("src", "dst"):
         renamed = vertices.select(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in columns))
-        edges = lookup(edges, renamed, end, how)
-    return edges
+        joined = lookup(joined, renamed, end, how, keys_like=edges.select(end))
+    return joined
+
+
+def grid_join(left: Snapshot, right: Snapshot, key: str) -> DataFrame:
+    """Inner-join two tables of distinct rows in which a key may be hot on either side, or on both.
+
+    Each side is spread by a salt of its own and replicated over the other's, so the matches of a
+    hot key are divided among a grid of tasks.
+    """
+    _check_key_types(left.df, right.df, [key])
+    by_left, by_right = (
+        Salting.probe(side.df.select(key), column=column) if side.rows > HOT_KEY_ROWS else Salting((key,))
+        for side, column in ((left, "left_salt"), (right, "right_salt"))
+    )
+    salts = [*by_left.columns, *by_right.columns]
+    left_rows = by_right.replicate(by_left.spread(left.df))
+    right_rows = by_left.replicate(by_right.spread(right.df))
+    return left_rows.join(right_rows.hint("merge"), [key, *salts]).drop(*salts)
 
 
 def with_group_totals(rows: DataFrame, n_rows: int, keys: Sequence[str], **totals: str) -> DataFrame:
     """Add aggregates of each row's group to a table of at most ``n_rows`` rows.
 
     A window does this in one shuffle but holds a group in one task, so it is used only when the
-    whole table is smaller than a hot key. Otherwise the groups are aggregated and looked up.
+    whole table is small enough to broadcast. Otherwise the groups are aggregated and looked up.
     """
-    if n_rows <= HOT_KEY_ROWS:
+    if n_rows <= BROADCAST_ROWS:
         window = f"OVER (PARTITION BY {', '.join(keys)})"
         return rows.selectExpr("*", *(f"{sql} {window} AS {name}" for name, sql in totals.items()))
     saved = snapshot(rows).df

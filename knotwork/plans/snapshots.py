@@ -11,6 +11,8 @@ from pyspark.sql.functions import expr
 
 from knotwork.plans.workspace import checkpoint_root
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -50,7 +52,9 @@ def snapshot(df: DataFrame, **metrics: str) -> Snapshot:
     checkpoint_root(df.sparkSession)
     observation = Observation()
     aggregates = [expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **metrics}.items()]
-    saved = df.observe(observation, *aggregates).checkpoint()
+    # This coalesce merges nothing; it makes the checkpoint forget its partitioning. A cached plan
+    # over a checkpoint that remembers it is not recognized when a query uses it more than once.
+    saved = df.observe(observation, *aggregates).coalesce(_ANY_NUMBER_OF_PARTITIONS).checkpoint()
     measured = dict(observation.get)
     return Snapshot(saved, measured.pop("n_rows"), measured)
 
