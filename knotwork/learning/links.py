@@ -8,7 +8,6 @@ from knotwork.functions.measures import significant_digits
 from knotwork.learning.training import fit_and_predict, is_held_out, logistic_regression
 from knotwork.operators.overlap import pair_scores
 from knotwork.operators.prepare import SimpleGraph
-from knotwork.plans.skew import lookup
 
 # None of these changes when the two ends are swapped.
 PAIR_FEATURES = {
@@ -19,14 +18,13 @@ PAIR_FEATURES = {
     "shared_fraction": "sqrt(jaccard)",
     "shared_by_log_rarity": "log1p(adamic_adar)",
     "shared_by_rarity": "sqrt(log1p(resource_allocation))",
-    "adjacent": "if(is_edge, 1, 0)",
+    "already_linked": "adjacent",
 }
 
 
 def pair_features(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the ``PAIR_FEATURES`` to the rows of ``pairs`` that have two different ends."""
-    graph = SimpleGraph.of(edges)
-    scored = lookup(pair_scores(graph, pairs), graph.edges.select("*", "true AS is_edge"), ["src", "dst"], "left")
+    scored = pair_scores(SimpleGraph.of(edges), pairs)
     return scored.selectExpr(*pairs.columns, *(f"double({sql}) AS {name}" for name, sql in PAIR_FEATURES.items()))
 
 

@@ -37,6 +37,21 @@ MAX_BATCH_PAIRS = 2_000_000_000
 # A task gets about half a million source-edge visits, but enough sources to repay copying the edges.
 _N_SHARES = "int(ceil(n_sources / least(256, greatest(32, 500000 DIV (component_edges + 1)))))"
 
+# Edges are copied to the shares in arrays of about this many.
+_PACK_EDGES = 10_000
+
+# So many source-edge visits inside a task cost about as much as shuffling one row.
+_VISITS_PER_ROW = 100
+
+
+def _workload(is_source: str) -> dict[str, str]:
+    """Aggregates over the members: the largest component with a source, and the visits made in tasks."""
+    edges = f"if({is_source}, component_edges, 0)"
+    return {
+        "max_edges": f"coalesce(max({edges}), 0)",
+        "visits": f"coalesce(sum(if(component_edges <= {MAX_TASK_EDGES}, double({edges}), 0)), 0)",
+    }
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -55,8 +70,8 @@ class Sources:
     @classmethod
     def every_vertex(cls, graph: SimpleGraph, max_depth: int | None = None) -> Sources:
         """Label the graph's components and make every vertex a source."""
-        members = component_members(graph).select("*", "true AS is_source", "component_size AS n_sources")
-        return cls(graph, members, max_depth)
+        members = component_members(graph, **_workload("true"))
+        return cls(graph, members.select("*", "true AS is_source", "component_size AS n_sources"), max_depth)
 
     def only(self, chosen: DataFrame) -> Sources:
         """Keep as sources just the vertices in ``chosen``, a table of distinct ``id`` values."""
@@ -64,7 +79,7 @@ class Sources:
         marked = self.members.df.drop("is_source", "n_sources").join(marks, "id", "left").fillna(False)
         with sized_for(self.graph.spark, self.members.rows):
             counted = with_group_totals(marked, self.members.rows, ["component"], n_sources="count_if(is_source)")
-            return replace(self, members=replace(self.members, df=snapshot(counted).df))
+            return replace(self, members=snapshot(counted, **_workload("is_source")))
 
     def distances(self) -> DataFrame:
         """Return ``root, id, dist`` for every source and each vertex that it reaches."""
@@ -105,25 +120,37 @@ class Sources:
         directed, max_depth = self.graph.directed, self.max_depth
 
         def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(list(batches)).select(["src", "dst"])
-            yield from in_task(SourceShare(rows, directed, max_depth))
+            yield from in_task(SourceShare(pa.Table.from_batches(list(batches)), directed, max_depth))
 
         parts = [self._shares().groupBy("component", "share").applyInArrow(search_share, schema)]
         parts += [snapshot(by_joins(graph, roots, max_depth)).df for graph, roots in self._batches()]
         return union_all(parts)
 
     def _shares(self) -> DataFrame:
-        """Deal the sources of the bounded components into shares, and copy the edges to each share."""
+        """Deal the sources of the bounded components into shares, and copy the edges to each share.
+
+        Returns ``component, share`` with either one ``source`` or one pack of ``edges``.
+        """
+        # The rows are few for the work they cause, so the work and not their size sets the partition count.
+        spark = self.graph.spark
+        partitions = max(
+            spark.sparkContext.defaultParallelism,
+            partitions_for(spark, self.graph.edges.rows + int(self.members.metrics["visits"]) // _VISITS_PER_ROW),
+        )
         bounded = self.members.where(f"component_edges <= {MAX_TASK_EDGES} AND n_sources > 0")
-        placed = lookup(self.graph.edges.df, bounded.select("id AS src", "component", f"{_N_SHARES} AS n"), "src")
-        edges = placed.selectExpr("component", "explode(sequence(0, n - 1)) AS share", "src", "dst")
+        places = bounded.select("id AS src", "component", "component_edges", f"{_N_SHARES} AS n_shares")
+        packs = (
+            lookup(self.graph.edges.df, places, "src")
+            .selectExpr("*", f"pmod(hash(src, dst), component_edges DIV {_PACK_EDGES} + 1) AS pack")
+            .repartition(partitions, "component", "pack")
+            .groupBy("component", "pack", "n_shares")
+            .agg(expr("flatten(collect_list(array(src, dst))) AS edges"))
+        )
+        copies = packs.selectExpr("component", "explode(sequence(0, n_shares - 1)) AS share", "edges")
         sources = bounded.df.where("is_source").selectExpr(
-            "component", f"pmod(hash(id), {_N_SHARES}) AS share", "id AS src", "bigint(NULL) AS dst"
+            "component", f"pmod(hash(id), {_N_SHARES}) AS share", "id AS source"
         )
-        # The rows are few for the work they cause, so the partition count is set here and not by their size.
-        spark = self.graph.spark
-        partitions = max(spark.sparkContext.defaultParallelism, partitions_for(spark, 32 * self.graph.edges.rows))
-        return edges.unionByName(sources).repartition(partitions, "component", "share")
+        return copies.unionByName(sources, allowMissingColumns=True).repartition(partitions, "component", "share")
 
     def _batches(self) -> Iterator[tuple[SimpleGraph, Snapshot]]:
         """Yield the oversized components, as one graph, with each batch of their sources."""

@@ -15,8 +15,8 @@ from pyspark.sql.functions import expr
 
 from knotwork.functions.modularity import Mode, scaled_surplus, unscaled
 from knotwork.operators.degrees import weighted_degrees
-from knotwork.operators.prepare import both_ways, undirected_edges
-from knotwork.plans.sizing import sized_by_spark, sized_for
+from knotwork.operators.prepare import both_ways, saved_pairs, undirected_edges
+from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup, lookup_ends, with_group_totals
 from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
 
@@ -45,8 +45,7 @@ class GroupedGraph:
     @classmethod
     def of(cls, edges: DataFrame, communities: DataFrame | None = None) -> GroupedGraph:
         """Build the graph with one scan of each input. Without a grouping every vertex is alone."""
-        with sized_by_spark(edges.sparkSession):
-            merged = snapshot(undirected_edges(edges))
+        merged = saved_pairs(undirected_edges(edges))
         facts = merged.df.selectExpr(
             "explode(array(src, dst)) AS id", "bigint(NULL) AS community", "weight", "0L AS internal_weight"
         )
@@ -87,8 +86,9 @@ class GroupedGraph:
     def gains(self, mode: Mode) -> DataFrame:
         """Return ``id, candidate, scaled_gain``: each adjacent community's gain times ``M``."""
         totals = self.vertices.df.groupBy(expr("community AS candidate")).agg(expr("sum(k) AS sigma_tot"))
-        links = self.community_links().withColumnRenamed("community", "candidate")
-        links = lookup(lookup(links, self.vertices, "id"), snapshot(totals), "candidate")
+        offers = snapshot(self.community_links().withColumnRenamed("community", "candidate")).df
+        links = lookup(offers, self.vertices, "id")
+        links = lookup(links, snapshot(totals), "candidate", keys_like=offers.select("candidate"))
         own_bonus = "-loop_weight" if mode is Mode.STANDARD else "internal_weight"
         gain = scaled_surplus(
             f"link_weight + if(candidate = community, {own_bonus}, 0)",

@@ -59,7 +59,9 @@ def community_roles(edges: DataFrame, communities: DataFrame) -> DataFrame:
     is 0 if all of the vertex's weight goes into one community and nears 1 as it spreads.
     """
     graph = GroupedGraph.of(edges, communities)
-    links = lookup(graph.community_links(), graph.vertices.select("id", "community AS home", "k"), "id")
+    homes = graph.vertices.select("id", "community AS home", "k")
+    ends = graph.edges.df.selectExpr("explode(array(src, dst)) AS id")
+    links = lookup(graph.community_links(), homes, "id", keys_like=ends)
     vertices = links.groupBy("id", "home").agg(
         expr("sum(if(community = home, link_weight, 0)) AS own_weight"),
         expr("1 - sum(pow(link_weight / k, 2)) AS participation"),

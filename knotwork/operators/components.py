@@ -56,10 +56,10 @@ def with_leaders(vertices: DataFrame, edges: Snapshot) -> DataFrame:
     return _follow(alone, merges[0]) if merges else alone
 
 
-def component_members(graph: SimpleGraph) -> Snapshot:
+def component_members(graph: SimpleGraph, **metrics: str) -> Snapshot:
     """Return ``id, degree, component, component_size, component_edges``, ignoring edge direction.
 
-    A component is named after its smallest id.
+    A component is named after its smallest id. ``metrics`` are aggregates to measure on the rows.
     """
     led = with_leaders(graph.vertices.df, graph.edges)
     with sized_for(graph.spark, graph.vertices.rows):
@@ -73,7 +73,7 @@ def component_members(graph: SimpleGraph) -> Snapshot:
         )
         return snapshot(
             members.selectExpr("id", "degree", "component", "component_size", "degree_sum DIV 2 AS component_edges"),
-            max_edges="coalesce(max(component_edges), 0)",
+            **metrics,
         )
 
 

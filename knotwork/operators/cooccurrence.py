@@ -14,12 +14,15 @@ from knotwork.functions.measures import pairs_among
 from knotwork.functions.modularity import modularity_share
 from knotwork.operators.degrees import with_degree_centrality
 from knotwork.plans.sizing import sized_for
-from knotwork.plans.skew import lookup, lookup_ends
+from knotwork.plans.skew import grid_join, lookup, lookup_ends
 from knotwork.plans.snapshots import Snapshot, snapshot
 
 # The largest basket whose edges are listed one by one.
 MAX_LISTED_BASKET = 64
 
+# The kinds of item in one basket are compared in cells of this many by this many.
+_KINDS_PER_CELL = 2_000
+
 
 def _distinct_items(items: DataFrame) -> DataFrame:
     return items.select("basket", "id").dropna().distinct()
@@ -47,10 +50,8 @@ def _kind_meetings(items: DataFrame, kinds: Snapshot) -> Snapshot:
     examples = kinds.df.groupBy("kind").agg(expr("min(id) AS id"), expr("count(*) AS n_items"))
     visits = snapshot(lookup(items, snapshot(examples), "id"))
     others = visits.select("basket", "kind AS dst_kind", "n_items AS dst_items")
-    spread = visits.df.selectExpr("basket", "kind AS src_kind").repartition(
-        int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src_kind"
-    )
-    return snapshot(lookup(spread, others, "basket").drop("basket").distinct())
+    met = grid_join(visits.select("basket", "kind AS src_kind"), others, "basket", part_rows=_KINDS_PER_CELL)
+    return snapshot(met.drop("basket").distinct())
 
 
 def cooccurrence_degree_centrality(items: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _degree_shares(items: DataFrame, large: Snapshot) -> DataFrame:
     from_large = lookup(kinds.df, snapshot(met), "kind").drop("kind")
 
     listed = snapshot(_listed_edges(lookup(items, large, "basket", "left_anti"))).df
-    checked = lookup(lookup_ends(listed, kinds, "kind", how="left"), meetings, ["src_kind", "dst_kind"], "left")
+    by_kind = snapshot(lookup_ends(listed, kinds, "kind", how="left")).df
+    checked = lookup(by_kind, meetings, ["src_kind", "dst_kind"], "left")
     is_new = "if(dst_items IS NULL, 1L, 0L) AS degree"
     return from_large.unionByName(checked.selectExpr("explode(array(src, dst)) AS id", is_new, "weight"))
 

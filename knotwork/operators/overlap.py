@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
-from knotwork.plans.skew import lookup, lookup_ends
+from knotwork.plans.sizing import sized_for
+from knotwork.plans.skew import grid_join, lookup, lookup_ends
 from knotwork.plans.snapshots import Snapshot, snapshot
 
 
@@ -21,35 +22,39 @@ def common_neighbors(pairs: Snapshot, arcs: Snapshot) -> DataFrame:
         arcs: distinct ``id, neighbor``, at least those of the pairs' ends.
     """
     ends = pairs.select("src", "dst", "if(src_degree <= dst_degree, src, dst) AS id")
-    candidates = lookup(arcs.df, ends, "id").selectExpr("src", "dst", "if(id = src, dst, src) AS id", "neighbor")
+    candidates = grid_join(ends, arcs, "id").selectExpr("src", "dst", "if(id = src, dst, src) AS id", "neighbor")
     return lookup(candidates, arcs, ["id", "neighbor"], "left_semi").select("src", "dst", "neighbor")
 
 
 def pair_scores(graph: SimpleGraph, pairs: DataFrame) -> DataFrame:
     """Score the rows of ``pairs`` that have two different ends, reordered to ``src < dst``.
 
-    Adds ``src_degree, dst_degree, common_neighbors, jaccard, adamic_adar, resource_allocation``.
-    A pair that occurs many times is scored once.
+    Adds ``src_degree, dst_degree, adjacent, common_neighbors, jaccard, adamic_adar`` and
+    ``resource_allocation``. A pair that occurs many times is scored once.
     """
     others = [f"`{name}`" for name in pairs.columns if name not in ("src", "dst")]
     proper = pairs.where("src != dst").selectExpr(*UNORDERED_PAIR, *others)
-    distinct = proper.select("src", "dst").distinct()
-    sized = snapshot(lookup_ends(distinct, graph.vertices, "degree", how="left").fillna(0))
-    shared = common_neighbors(sized, graph.arcs())
-    weighed = lookup(snapshot(shared).df, graph.vertices.select("id AS neighbor", "degree"), "neighbor")
-    scores = (
-        sized.df.unionByName(weighed, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(
-            expr("max(src_degree) AS src_degree"),
-            expr("max(dst_degree) AS dst_degree"),
-            expr("count(neighbor) AS common_neighbors"),
-            expr("count(neighbor) / greatest(max(src_degree + dst_degree) - count(neighbor), 1) AS jaccard"),
-            expr("coalesce(sum(1 / ln(degree)), 0) AS adamic_adar"),
-            expr("coalesce(sum(1 / degree), 0) AS resource_allocation"),
+    distinct = snapshot(proper.select("src", "dst").distinct())
+    with sized_for(graph.spark, 2 * graph.edges.rows + distinct.rows):
+        sized = snapshot(lookup_ends(distinct.df, graph.vertices, "degree", how="left").fillna(0))
+        shared = snapshot(common_neighbors(sized, graph.arcs())).df
+        weighed = lookup(shared, graph.vertices.select("id AS neighbor", "degree"), "neighbor")
+        linked = lookup(graph.edges.df, distinct, ["src", "dst"], "left_semi").selectExpr("*", "true AS is_edge")
+        scores = (
+            sized.df.unionByName(weighed, allowMissingColumns=True)
+            .unionByName(linked, allowMissingColumns=True)
+            .groupBy("src", "dst")
+            .agg(
+                expr("max(src_degree) AS src_degree"),
+                expr("max(dst_degree) AS dst_degree"),
+                expr("count(is_edge) > 0 AS adjacent"),
+                expr("count(neighbor) AS common_neighbors"),
+                expr("count(neighbor) / greatest(max(src_degree + dst_degree) - count(neighbor), 1) AS jaccard"),
+                expr("coalesce(sum(1 / ln(degree)), 0) AS adamic_adar"),
+                expr("coalesce(sum(1 / degree), 0) AS resource_allocation"),
+            )
         )
-    )
-    return lookup(proper, snapshot(scores), ["src", "dst"])
+        return lookup(proper, snapshot(scores), ["src", "dst"])
 
 
 def pair_neighbor_overlap(edges: DataFrame, pairs: DataFrame) -> DataFrame:

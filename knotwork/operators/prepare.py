@@ -63,6 +63,12 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
     return undirected_edges(edges).where("src < dst")
 
 
+def saved_pairs(pairs: DataFrame) -> Snapshot:
+    """Save a table that has one row for each ``src, dst`` pair, counting its ``n_loops``."""
+    with sized_by_spark(pairs.sparkSession):
+        return snapshot(pairs, n_loops="count_if(src = dst)")
+
+
 @dataclass(frozen=True)
 class SimpleGraph:
     """An unweighted graph without repeats or loops, saved so that several steps can read it.
@@ -80,12 +86,15 @@ class SimpleGraph:
     def of(cls, edges: DataFrame, directed: bool = False) -> SimpleGraph:
         """Build the graph with one scan of ``edges``."""
         pairs = clean_edges(edges).selectExpr(*(("src", "dst") if directed else UNORDERED_PAIR))
-        with sized_by_spark(edges.sparkSession):
-            saved = snapshot(pairs.distinct(), n_loops="count_if(src = dst)")
-        ends = saved.df.selectExpr("explode(array(src, dst)) AS id", "src != dst AS counts")
-        with sized_for(edges.sparkSession, saved.rows):
+        return cls.of_pairs(saved_pairs(pairs.distinct()), directed)
+
+    @classmethod
+    def of_pairs(cls, pairs: Snapshot, directed: bool = False) -> SimpleGraph:
+        """Build the graph from :func:`saved_pairs`."""
+        ends = pairs.df.selectExpr("explode(array(src, dst)) AS id", "src != dst AS counts")
+        with sized_for(ends.sparkSession, pairs.rows):
             vertices = snapshot(ends.groupBy("id").agg(expr("count_if(counts) AS degree")), max_degree="max(degree)")
-        proper = Snapshot(saved.df.where("src != dst"), saved.rows - saved.metrics["n_loops"])
+        proper = Snapshot(pairs.df.where("src != dst").select("src", "dst"), pairs.rows - pairs.metrics["n_loops"])
         return cls(proper, vertices, directed)
 
     @property

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from knotwork.functions.measures import UNDEFINED_CLUSTERING, clustering, pairs_among
-from knotwork.operators.degrees import degrees
-from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
+from knotwork.operators.degrees import weighted_degrees
+from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph, clean_edges, saved_pairs, undirected_edges
 from knotwork.plans.ranking import with_total_before
 from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup, lookup_ends
@@ -101,8 +101,9 @@ def clustering_coefficient(edges: DataFrame, undefined: float | None = UNDEFINED
     Repeats and loops add wedges but no triangles, so they lower the score. A vertex without wedges
     scores ``undefined``. See :func:`simple_clustering_coefficient` for the textbook measure.
     """
-    wedges = degrees(edges).selectExpr("id", f"{pairs_among('degree')} AS wedges")
-    counts = wedges.join(triangle_counts(edges), "id")
+    copies = saved_pairs(undirected_edges(clean_edges(edges).drop("weight")))
+    wedges = weighted_degrees(copies.df).selectExpr("id", f"{pairs_among('node_weight')} AS wedges")
+    counts = wedges.join(vertex_triangles(SimpleGraph.of_pairs(copies)).select("id", "triangles"), "id")
     return counts.selectExpr("*", f"{clustering('triangles', 'wedges', undefined)} AS clustering")
 
 

@@ -65,7 +65,7 @@ def cached_adjacency(
     own = vertices.df.selectExpr("id", "id AS neighbor", "true AS own")
     every = arcs.df.selectExpr("*", "false AS own").unionByName(own, allowMissingColumns=True)
     with sized_for(spark, n_arcs * rows_per_vertex):
-        hubs = skew.Salting(("id",))
+        hubs = skew.Salting()
         if max_degree > hub_degree:
             hubs = skew.Salting.probe(arcs.df.selectExpr("explode(array(id, neighbor)) AS id"), hub_degree)
         keys = ["id", *hubs.columns]

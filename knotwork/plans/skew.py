@@ -32,7 +32,7 @@ class Salting:
     where rows go: the result of the join is the same whichever keys are listed.
     """
 
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
     hot: DataFrame | None = None
     column: str = "salt"
 
@@ -44,7 +44,9 @@ class Salting:
         counts = keys.sample(fraction, seed=0).selectExpr("xxhash64(*) AS key_hash").groupBy("key_hash")
         heavy = counts.agg(expr(f"int(ceil(count(*) / {fraction * part_rows}D)) AS n_parts")).where("n_parts > 1")
         hot = snapshot(heavy.orderBy(desc("n_parts")).limit(MAX_HOT_KEYS))
-        return cls(tuple(keys.columns), hot.df if hot.rows else None, column)
+        # Equal numbers of different types hash differently, so both sides are hashed as the probed type.
+        typed = (f"try_cast({field.name} AS {field.dataType.simpleString()})" for field in keys.schema)
+        return cls(tuple(typed), hot.df if hot.rows else None, column)
 
     @property
     def columns(self) -> list[str]:
@@ -84,19 +86,11 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table.rows <= BROADCAST_ROWS:
         return rows.join(broadcast(table.df), keys, how)
-    _check_key_types(rows, table.df, keys)
     salting = Salting.probe(rows.select(*keys) if keys_like is None else keys_like)
     replicated = salting.replicate(table.df).hint("merge")
     return salting.spread(rows).join(replicated, [*keys, *salting.columns], how).drop(*salting.columns)
 
 
-def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    """Equal keys of different types hash differently, and would be salted on one side only."""
-    for key in keys:
-        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
-            raise TypeError(f"the join key {key} must have the same type on both sides")
-
-
 def lookup_ends(edges: DataFrame, vertices: Snapshot, *columns: str, how: str = "inner") -> DataFrame:
     """Give each edge the ``columns`` of both its ends, as ``src_<column>`` and ``dst_<column>``."""
     joined = edges
@@ -106,15 +100,15 @@ def lookup_ends(edges: DataFrame, vertices: Snapshot, *columns: str, how: str =
     return joined
 
 
-def grid_join(left: Snapshot, right: Snapshot, key: str) -> DataFrame:
+def grid_join(left: Snapshot, right: Snapshot, key: str, part_rows: int | None = None) -> DataFrame:
     """Inner-join two tables of distinct rows in which a key may be hot on either side, or on both.
 
-    Each side is spread by a salt of its own and replicated over the other's, so the matches of a
-    hot key are divided among a grid of tasks.
+    Each side is spread by a salt of its own and replicated over the other's. The matches of a hot
+    key are so divided among a grid of cells, each with about ``part_rows`` rows from either side.
     """
-    _check_key_types(left.df, right.df, [key])
+    part_rows = part_rows or HOT_KEY_ROWS
     by_left, by_right = (
-        Salting.probe(side.df.select(key), column=column) if side.rows > HOT_KEY_ROWS else Salting((key,))
+        Salting.probe(side.df.select(key), part_rows, column) if side.rows > part_rows else Salting()
         for side, column in ((left, "left_salt"), (right, "right_salt"))
     )
     salts = [*by_left.columns, *by_right.columns]

@@ -1,13 +1,14 @@
-"""Analyses of communities in ``links``: those declared in ``memberships`` and those Louvain finds."""
+"""Analyses of communities: those declared in ``memberships`` and those that Louvain finds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import communities, community_reports, evolution, groupings, louvain, resumable
+from knotwork.operators import communities, community_reports, evolution, groupings, resumable
+from knotwork.operators import louvain as detection
 from knotwork.plans.workspace import scratch_folder
-from knotwork.queries.tables import (
+from knotwork.queries.sql_fragments import (
     ENDS,
     GROUPED_GRAPH,
     LINK_EDGES,
@@ -16,11 +17,11 @@ from knotwork.queries.tables import (
     SIMPLE_GRAPH,
     components_sql,
     statement,
-    table,
     traffic_sql,
 )
+from knotwork.queries.tables import table
 
-_CLAMPED = louvain.LouvainOptions(mode=Mode.CLAMPED)
+_CLAMPED = detection.LouvainOptions(mode=Mode.CLAMPED)
 
 _GROUPED = (LINK_EDGES, ENDS, GROUPED_GRAPH)
 
@@ -147,22 +148,32 @@ COMMUNITY_EDGES_SQL = statement(
 
 def louvain_single_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fine-grained communities of accounts with one Louvain level."""
-    return louvain.louvain_single_level(table(spark, data_dir, "links"), _CLAMPED)
+    return detection.louvain_single_level(table(spark, data_dir, "links"), _CLAMPED)
 
 
 def refine_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Improve the declared groups with Louvain sweeps that keep their labels."""
-    return louvain.refine_communities(*_links_and_groups(spark, data_dir), _CLAMPED)
+    return detection.refine_communities(*_links_and_groups(spark, data_dir), _CLAMPED)
 
 
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect communities of accounts by standard multi-level Louvain."""
-    return louvain.louvain(table(spark, data_dir, "links"))
+    return detection.louvain(table(spark, data_dir, "links"))
 
 
 def louvain_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every level of standard Louvain on the accounts, to choose a granularity."""
-    return louvain.louvain_levels(table(spark, data_dir, "links"))
+    return detection.louvain_levels(table(spark, data_dir, "links"))
+
+
+def louvain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the teams inside the sites by standard multi-level Louvain."""
+    return detection.louvain(table(spark, data_dir, "site_links"))
+
+
+def louvain_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every site vertex its community at each Louvain level, from close teams up to whole sites."""
+    return detection.louvain_hierarchy(table(spark, data_dir, "site_links"))
 
 
 def write_louvain_levels(spark: SparkSession, data_dir: str) -> DataFrame:

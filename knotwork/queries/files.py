@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs import file_jobs
+from knotwork.operators.degrees import weighted_degrees
 from knotwork.operators.prepare import clean_edges
 from knotwork.plans.snapshots import union_all
 from knotwork.plans.workspace import scratch_folder
-from knotwork.queries.tables import (
+from knotwork.queries.sql_fragments import (
     ALL_SOURCES,
+    CLOSENESS_SCORES,
+    CLUSTERING_SCORES,
+    DEGREE_SCORES,
     ENDS,
     FARNESS,
     LINK_EDGES,
@@ -17,12 +21,11 @@ from knotwork.queries.tables import (
     SIMPLE_GRAPH,
     TRIANGLES,
     line_edges_sql,
-    saved_table,
     statement,
-    table,
     token_id_sql,
     traffic_sql,
 )
+from knotwork.queries.tables import saved_table, table
 from knotwork.sources import edge_files, text_output
 from knotwork.sources.replay import unpack_lines
 
@@ -41,11 +44,7 @@ def degree_centrality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_jobs.run_degree_centrality(_job(spark, data_dir, "edge_lines"))
 
 
-DEGREE_CENTRALITY_JOB_SQL = statement(
-    line_edges_sql("edge_lines", " "),
-    ENDS,
-    "SELECT id, count(*) / nullif(count(*) OVER () - 1, 0) AS degree_centrality FROM ends GROUP BY id",
-)
+DEGREE_CENTRALITY_JOB_SQL = statement(line_edges_sql("edge_lines", " "), ENDS, DEGREE_SCORES)
 
 
 def clustering_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +53,7 @@ def clustering_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTERING_COEFFICIENT_JOB_SQL = statement(
-    line_edges_sql("edge_lines", " "),
-    SIMPLE_GRAPH,
-    TRIANGLES,
-    """
-    SELECT id, w.wedges, triangles, coalesce(triangles / nullif(w.wedges, 0), -1) AS clustering
-    FROM (SELECT id, count(*) * (count(*) - 1) // 2 AS wedges FROM ends GROUP BY id) w JOIN closed USING (id)""",
+    line_edges_sql("edge_lines", " "), SIMPLE_GRAPH, TRIANGLES, CLUSTERING_SCORES
 )
 
 
@@ -69,12 +63,7 @@ def closeness_centrality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOSENESS_CENTRALITY_JOB_SQL = statement(
-    line_edges_sql("comma_lines", ","),
-    SIMPLE_GRAPH,
-    ALL_SOURCES,
-    REACH,
-    FARNESS,
-    "SELECT id, reachable, farness, (count(*) OVER () - 1) / nullif(farness, 0) AS closeness FROM farness",
+    line_edges_sql("comma_lines", ","), SIMPLE_GRAPH, ALL_SOURCES, REACH, FARNESS, CLOSENESS_SCORES
 )
 
 
@@ -171,3 +160,15 @@ def write_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_EDGE_LIST_SQL = statement(LINK_EDGES, "SELECT printf('Edge(%d,%d,%d)', src, dst, weight) AS line FROM edges")
+
+
+def write_vertex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every account's weighted degree as ``(id,score)`` text files and return the lines as read back."""
+    path = scratch_folder(spark, "vertex-scores")
+    text_output.write_vertex_scores(weighted_degrees(table(spark, data_dir, "links")).select("id", "node_weight"), path)
+    return spark.read.text(path).toDF("line")
+
+
+WRITE_VERTEX_SCORES_SQL = statement(
+    LINK_EDGES, ENDS, "SELECT printf('(%d,%d)', id, sum(weight)::BIGINT) AS line FROM ends GROUP BY id"
+)

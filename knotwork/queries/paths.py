@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.operators import betweenness, centrality_reports, distances, paths, resumable
 from knotwork.operators.prepare import graph_vertices
 from knotwork.plans.workspace import scratch_folder
-from knotwork.queries.tables import (
+from knotwork.queries.sql_fragments import (
     ALL_SOURCES,
+    CLOSENESS_SCORES,
     FARNESS,
     LINK_EDGES,
     REACH,
@@ -19,11 +20,10 @@ from knotwork.queries.tables import (
     SIMPLE_GRAPH,
     SITE_EDGES,
     TRIANGLES,
-    saved_table,
     statement,
-    table,
     traffic_sql,
 )
+from knotwork.queries.tables import saved_table, table
 
 BROKER_HOPS = 3
 SPLITTING_CUTS = 3
@@ -108,6 +108,14 @@ def all_pairs_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL_PAIRS_DISTANCES_SQL = statement(*_FROM_ALL, "SELECT root, id, dist FROM reach")
 
 
+def closeness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every site vertex the number of other vertices divided by the sum of its distances."""
+    return distances.closeness_centrality(table(spark, data_dir, "site_links")).drop("harmonic")
+
+
+CLOSENESS_CENTRALITY_SQL = statement(*_FROM_ALL, FARNESS, CLOSENESS_SCORES)
+
+
 def closeness_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give closeness and harmonic scores that can be compared between sites."""
     return distances.closeness_centrality(table(spark, data_dir, "site_links"), "wasserman_faust")
@@ -139,6 +147,14 @@ COMPONENT_PATH_SUMMARY_SQL = statement(
 )
 
 
+def vertex_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every site vertex its exact betweenness."""
+    return betweenness.vertex_betweenness(table(spark, data_dir, "site_links"))
+
+
+VERTEX_BETWEENNESS_SQL = statement(*_FROM_ALL, traffic_sql(), "SELECT * FROM vertex_loads")
+
+
 def vertex_betweenness_directed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact vertex betweenness when paths must follow the direction of the site links."""
     return betweenness.vertex_betweenness(table(spark, data_dir, "site_links"), directed=True)
@@ -162,6 +178,14 @@ def k_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 K_BETWEENNESS_SQL = statement(*_FROM_ALL, traffic_sql(f"dist <= {BROKER_HOPS}"), "SELECT * FROM vertex_loads")
 
 
+def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every site link its exact betweenness, in both orientations."""
+    return betweenness.edge_betweenness(table(spark, data_dir, "site_links"))
+
+
+EDGE_BETWEENNESS_SQL = statement(*_FROM_ALL, traffic_sql(), "SELECT * FROM edge_loads")
+
+
 def edge_betweenness_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact edge betweenness of the sites, saving the scores after each half of the sources."""
     edges = table(spark, data_dir, "site_links")
@@ -169,7 +193,7 @@ def edge_betweenness_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumable.edge_betweenness_batched(edges, half, scratch_folder(spark, "edge-betweenness"))
 
 
-EDGE_BETWEENNESS_BATCHED_SQL = statement(*_FROM_ALL, traffic_sql(), "SELECT * FROM edge_loads")
+EDGE_BETWEENNESS_BATCHED_SQL = EDGE_BETWEENNESS_SQL
 
 
 def girvan_newman_split(spark: SparkSession, data_dir: str) -> DataFrame:

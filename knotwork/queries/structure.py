@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.operators import components, cooccurrence, overlap, prepare, triangles
 from knotwork.operators import degrees as degree_measures
 from knotwork.operators.changes import contacts
-from knotwork.queries.tables import (
+from knotwork.queries.sql_fragments import (
+    CLUSTERING_SCORES,
     CONTACT_EDGES,
+    DEGREE_SCORES,
     ENDS,
     LINK_EDGES,
     SIMPLE_GRAPH,
     TRIANGLES,
     components_sql,
     statement,
-    table,
 )
+from knotwork.queries.tables import table
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +108,14 @@ WEIGHTED_DEGREES_SQL = statement(
 )
 
 
+def degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every account by its links, as a share of the number of other accounts."""
+    return degree_measures.degree_centrality(table(spark, data_dir, "links"))
+
+
+DEGREE_CENTRALITY_SQL = statement(LINK_EDGES, ENDS, DEGREE_SCORES)
+
+
 def monthly_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every account's degree centrality through the contacts of each month."""
     return degree_measures.monthly_degree_centrality(contacts(table(spark, data_dir, "link_events")))
@@ -134,6 +144,14 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIANGLE_COUNTS_SQL = statement(LINK_EDGES, SIMPLE_GRAPH, TRIANGLES, "SELECT id, triangles FROM closed")
 
 
+def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every account its triangles for each pair of its links, repeated links included."""
+    return triangles.clustering_coefficient(table(spark, data_dir, "links"))
+
+
+CLUSTERING_COEFFICIENT_SQL = statement(LINK_EDGES, SIMPLE_GRAPH, TRIANGLES, CLUSTERING_SCORES)
+
+
 def simple_clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account the fraction of its neighbour pairs that are linked."""
     return triangles.simple_clustering_coefficient(table(spark, data_dir, "links"))

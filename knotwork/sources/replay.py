@@ -6,8 +6,6 @@ import math
 
 from pyspark.sql import DataFrame
 
-from knotwork.plans.sizing import partitions_for
-
 
 def split_in_order(rows: DataFrame, column: str, n_batches: int) -> list[DataFrame]:
     """Cut a table into up to ``n_batches`` consecutive ranges of ``column``, of about equal size.
@@ -30,19 +28,15 @@ def unpack_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def replay_lines(lines: DataFrame, folder: str, n_batches: int) -> DataFrame:
-    """Write ``line_id, line`` rows to text files and stream them back in about ``n_batches`` batches."""
-    files_per_batch = partitions_for(lines.sparkSession, math.ceil(lines.count() / n_batches))
-    unpack_lines(lines.repartitionByRange(n_batches * files_per_batch, "line_id"), folder)
-    return lines.sparkSession.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-
-
-def replay_events(events: DataFrame, folder: str, n_batches: int) -> DataFrame:
-    """Write a change log to files by ``logged_at`` and stream it back in about ``n_batches`` batches.
+def replay(rows: DataFrame, folder: str, n_batches: int, file_format: str = "parquet") -> DataFrame:
+    """Write a table to files in ``folder`` and stream them back in ``n_batches`` or a few more batches.
 
-    The files are written in parallel, so they may arrive in any order.
+    Nothing is shuffled, so the rows arrive in no particular order.
     """
-    files_per_batch = partitions_for(events.sparkSession, math.ceil(events.count() / n_batches))
-    events.repartitionByRange(n_batches * files_per_batch, "logged_at", "event_id").write.parquet(folder)
-    reader = events.sparkSession.readStream.schema(events.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    if n_batches < 1:
+        raise ValueError(f"n_batches must be at least 1, not {n_batches}")
+    spark = rows.sparkSession
+    rows_per_file = max(1, math.ceil(rows.count() / n_batches))
+    rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(folder)
+    n_files = len(spark.read.load(folder, file_format, rows.schema).inputFiles())
+    return spark.readStream.load(folder, file_format, rows.schema, maxFilesPerTrigger=max(1, n_files // n_batches))

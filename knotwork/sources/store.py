@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,8 +24,9 @@ from knotwork.plans.snapshots import Snapshot
 NEWEST = "max_by({}, batch_version)"
 SUM = "sum({})"
 
-# A table spread over more folders than this is rewritten into one.
-MAX_FOLDERS = 16
+# So many folders that hold equally many batches are merged into one. A row is thus rewritten, and
+# a reader has to open a further folder, only a logarithmic number of times.
+FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -73,21 +74,33 @@ class TableStore:
 
         ``among`` may have any of the key columns. It is applied before anything is shuffled.
         """
-        return self._read(self.tables[name], self._record["folders"].get(name, []), among)
+        table = self.tables[name]
+        return self._merged(table, self._record["folders"].get(name, {}), among).where(table.keep)
 
     def commit(self, changes: Mapping[str, DataFrame], version: int | None = None) -> None:
         """Apply one batch, which has at most one row for each key of each table."""
         version = self.version + 1 if version is None else version
         folders = dict(self._record["folders"])
         for name, rows in changes.items():
-            folders[name] = [*folders.get(name, []), self._write(name, rows, version)]
-            if len(folders[name]) > MAX_FOLDERS:
-                folders[name] = [self._write(name, self._read(self.tables[name], folders[name]), version)]
+            written = {**folders.get(name, {}), self._write(name, rows, version): 1}
+            folders[name] = self._compacted(name, written, version)
         record = {**self._record, "version": version, "folders": folders}
         self._publish(record)
         self._record = record
 
-    def _read(self, table: Table, folders: list[str], among: Snapshot | None = None) -> DataFrame:
+    def _compacted(self, name: str, folders: dict[str, int], version: int) -> dict[str, int]:
+        """Merge the newest ``folders``, which map to their number of batches, while enough are alike."""
+        while True:
+            fewest = min(folders.values())
+            newest = [folder for folder, n_batches in folders.items() if n_batches == fewest]
+            if len(newest) < FOLDERS_PER_MERGE:
+                return folders
+            merged = self._write(name, self._merged(self.tables[name], newest), version)
+            folders = {folder: n_batches for folder, n_batches in folders.items() if n_batches > fewest}
+            folders[merged] = fewest * len(newest)
+
+    def _merged(self, table: Table, folders: Collection[str], among: Snapshot | None = None) -> DataFrame:
+        """Return one row for each key in ``folders``, deleted keys included."""
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
@@ -98,7 +111,7 @@ class TableStore:
         if table.key and len(folders) > 1:
             values = [column for column in table.types if column not in table.key]
             rows = rows.groupBy(*table.key).agg(*(expr(f"{table.merge.format(name)} AS {name}") for name in values))
-        return rows.where(table.keep).selectExpr(*table.types)
+        return rows.selectExpr(*table.types)
 
     def _write(self, name: str, rows: DataFrame, version: int) -> str:
         folder = f"{name}/{version}-{uuid.uuid4().hex}"

@@ -9,14 +9,14 @@ from pyspark.sql.functions import expr
 
 from knotwork.functions.events import EVENT_ORDER, IS_CONTACT
 from knotwork.functions.measures import clustering, pairs_among
-from knotwork.operators.changes import contacts, last_changes, link_changes
+from knotwork.operators.changes import last_changes, link_changes
 from knotwork.operators.degrees import with_degree_centrality
 from knotwork.operators.overlap import triangles_touching
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.sizing import sized_for
 from knotwork.plans.snapshots import Snapshot, snapshot
 from knotwork.sources.store import SUM, Table, TableStore
-from knotwork.streaming.job import StreamJob
+from knotwork.streaming.job import StreamJob, arriving_contacts
 
 
 class LiveDegreeCentrality(StreamJob):
@@ -66,6 +66,7 @@ class DailyHubs(StreamJob):
         "counts": Table("event_day date, id bigint, in_degree bigint, n_sources bigint", ("event_day", "id")),
         "hubs": Table("event_day date, rank int, id bigint, in_degree bigint, n_sources bigint", ("event_day", "rank")),
     }
+    BATCH_METRICS = {"first_day": "coalesce(unix_date(min(if(in_time, event_day, NULL))), 0)"}
 
     def __init__(self, spark: SparkSession, path: str, top: int = 10, allowance_hours: int = 48) -> None:
         super().__init__(spark, path)
@@ -73,17 +74,20 @@ class DailyHubs(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_time = f"coalesce(logged_at <= event_time + INTERVAL {self.allowance_hours} HOURS, false) AS in_time"
-        return contacts(stream).selectExpr("*", in_time, "date(event_time) AS event_day", "dst AS id")
+        return arriving_contacts(stream).selectExpr("*", in_time, "date(event_time) AS event_day", "dst AS id")
 
     def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
         key = ["event_day", "id"]
         counted = batch.where("in_time")
+        # This filter reaches the Parquet scans, which skip the days before the batch.
+        recent = f"event_day >= date_from_unix_date({batch.metrics['first_day']})"
         with sized_for(store.spark, batch.rows):
-            seen = store.read("sources", among=counted.distinct(*key, "src")).selectExpr("*", "true AS seen")
+            seen = store.read("sources", among=counted.distinct(*key, "src")).where(recent)
             by_source = counted.df.groupBy(*key, "src").agg(expr("count(*) AS in_degree"))
-            sources = snapshot(by_source.join(seen, [*key, "src"], "left"))
+            sources = snapshot(by_source.join(seen.selectExpr("*", "true AS seen"), [*key, "src"], "left"))
             gains = sources.df.selectExpr(*key, "in_degree", "if(seen, 0L, 1L) AS n_sources")
-            counts = snapshot(_per_vertex(gains, store.read("counts", among=sources.distinct(*key)), "sum"))
+            before = store.read("counts", among=sources.distinct(*key)).where(recent)
+            counts = snapshot(_per_vertex(gains, before, "sum"))
         # Counts never fall, so a day's new leaders are among its old ones and those just counted.
         leaders = store.read("hubs", among=counts.distinct("event_day")).drop("rank")
         hubs = top_per_group(_per_vertex(counts.df, leaders, "max"), ["event_day"], "in_degree DESC, id", self.top)

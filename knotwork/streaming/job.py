@@ -9,9 +9,29 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from knotwork.functions.events import IS_CONTACT
+from knotwork.operators.changes import contacts
 from knotwork.plans.sizing import session_settings
 from knotwork.plans.snapshots import Snapshot, snapshot
 from knotwork.sources.store import Table, TableStore
+from knotwork.tasks.copies import first_copies
+
+# A copy of an event may come at any time, so every id is remembered. RocksDB keeps them off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def arriving_contacts(events: DataFrame) -> DataFrame:
+    """Return each contact of a stream the first time that it arrives.
+
+    Streaming deduplication has no partial step, so tasks first drop the copies that they hold
+    themselves. A flood of copies of one event then does not land on a single task.
+    """
+    return contacts(events.where(IS_CONTACT).mapInArrow(first_copies, events.schema))
 
 
 class StreamJob(ABC):
@@ -24,6 +44,9 @@ class StreamJob(ABC):
 
     TABLES: ClassVar[Mapping[str, Table]]
 
+    # Aggregates of each batch, which reach ``changes`` as the batch's metrics.
+    BATCH_METRICS: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
@@ -47,7 +70,8 @@ class StreamJob(ABC):
         """Follow the stream at an interval such as ``"1 minute"``, or else only until it runs dry."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(stream).writeStream.foreachBatch(self._commit)
-        return writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
+        with session_settings(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all the input that has arrived so far, and return the result."""
@@ -59,7 +83,7 @@ class StreamJob(ABC):
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
         # Even a repeated batch is read in full, because that is what advances the stream's own state.
-        batch = snapshot(rows)
+        batch = snapshot(rows, **self.BATCH_METRICS)
         store = self._store(rows.sparkSession)
         if batch_id > store.version and batch.rows:
             # Spark turns adaptive execution off for the stream, but from here on these are batch jobs.

@@ -1,4 +1,4 @@
-"""Two short NumPy routines that run inside Spark tasks, each on a piece of bounded size.
+"""Short NumPy routines that run inside Spark tasks, each on a piece of bounded size.
 
 They import nothing from the rest of the library and travel with the task that calls them, so
 executors need NumPy and PyArrow but no installed copy of the library.

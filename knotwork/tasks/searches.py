@@ -10,14 +10,15 @@ VISITS_AT_ONCE = 500_000
 
 
 class SourceShare:
-    """A component's ``src, dst`` rows as arrays. A row without ``dst`` names a source.
+    """A component and some of its sources, from rows with a ``source`` or a pack of ``edges``.
 
-    Several sources advance together. Each owns a run of ``len(ids)`` *cells*, one for each vertex.
+    A pack lists the two ends of each edge in turn. Several sources advance together, and each owns
+    a run of ``len(ids)`` *cells*, one for each vertex.
     """
 
     def __init__(self, rows: pa.Table, directed: bool, max_depth: int | None) -> None:
-        edges, sources = rows.drop_null(), rows["src"].filter(rows["dst"].is_null())
-        self.ids, index = np.unique(np.concatenate([edges["src"], edges["dst"], sources]), return_inverse=True)
+        edges = rows["edges"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
+        self.ids, index = np.unique(np.concatenate([*edges.T, rows["source"].drop_null()]), return_inverse=True)
         self.src, self.dst, self.sources = np.split(index, [len(edges), 2 * len(edges)])
         tails = self.src if directed else np.concatenate([self.src, self.dst])
         heads = self.dst if directed else np.concatenate([self.dst, self.src])
