@@ -1 +1 @@
-"""Whole jobs from edge-list text files to result files, and their command line."""
+"""Whole jobs from input files to result files, and their command line."""

@@ -13,6 +13,7 @@ from knotwork.operators.degrees import degree_centrality
 from knotwork.operators.distances import closeness_centrality
 from knotwork.operators.louvain import LouvainOptions, final_labels, report_table, run_levels
 from knotwork.operators.prepare import symmetrize_edges
+from knotwork.operators.resumable import edge_betweenness_batched
 from knotwork.operators.triangles import clustering_coefficient
 from knotwork.plans.snapshots import snapshot
 from knotwork.sources.edge_files import read_edge_list, read_edge_list_strict, read_numbered_lines, validate_edge_files
@@ -88,9 +89,17 @@ def run_vertex_betweenness(job: FileJob, directed: bool = False, max_hops: int |
     return job.write_scores(scores, "betweenness")
 
 
-def run_edge_betweenness(job: FileJob) -> DataFrame:
-    """Write every edge's betweenness, for both orientations, to ``scores``."""
-    return job.write_edges(edge_betweenness(job.read()), "scores")
+def run_edge_betweenness(job: FileJob, batch_size: int | None = None, state_path: str | None = None) -> DataFrame:
+    """Write every edge's betweenness, for both orientations, to ``scores``.
+
+    With ``batch_size`` the partial scores of so many sources at a time are saved under
+    ``state_path``. A run that is given the same state after a stop does only the rest.
+    """
+    if (batch_size is None) != (state_path is None):
+        raise ValueError("batch_size and state_path must be given together")
+    edges = job.read()
+    scores = edge_betweenness(edges) if batch_size is None else edge_betweenness_batched(edges, batch_size, state_path)
+    return job.write_edges(scores, "scores")
 
 
 def run_louvain(job: FileJob, mode: str = Mode.CLAMPED) -> DataFrame:

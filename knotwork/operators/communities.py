@@ -9,6 +9,7 @@ are ignored unless they carry internal weight.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -125,10 +126,10 @@ class GroupedGraph:
             expr("greatest(src_community, dst_community) AS dst"),
         ).agg(expr("sum(weight) AS weight"))
 
-    def contracted(self) -> tuple[GroupedGraph, float | None]:
+    def contracted(self) -> tuple[GroupedGraph, Fraction]:
         """Turn each community into a vertex that is alone in its community, keeping its ``k``.
 
-        Also returns the grouping's standard modularity, which the new vertices give for free.
+        Also returns the grouping's exact standard modularity, which the new vertices give for free.
         """
         with sized_for(self.spark, self.edges.rows + self.vertices.rows):
             edges = loop_snapshot(self.edges_between())
@@ -140,8 +141,9 @@ class GroupedGraph:
                 .agg(expr("id AS community"), expr("sum(k) AS k"), expr("sum(k - weight) AS internal_weight"))
             )
             term = scaled_surplus("internal_weight", "k", "k", self.total_weight)
-            saved = loop_snapshot(vertices, modularity=unscaled(f"sum({term})", self.total_weight))
-        return GroupedGraph(edges, saved, self.total_weight), saved.metrics["modularity"]
+            saved = loop_snapshot(vertices, surplus=f"string(coalesce(sum({term}), 0))")
+        score = Fraction(int(saved.metrics["surplus"]), max(self.total_weight, 1) ** 2)
+        return GroupedGraph(edges, saved, self.total_weight), score
 
 
 def _memberships(communities: DataFrame) -> DataFrame:
