@@ -7,7 +7,8 @@ work by component and by source. There are two routes, chosen by each component'
   sources. The tasks search in memory and Spark adds up their partial results. Only edges and
   results cross the network, never the far more numerous source-vertex pairs.
 * A larger component never enters a single task. It is searched by the joins of
-  :mod:`knotwork.operators.paths`, with its sources taken in batches that bound the saved state.
+  :mod:`knotwork.operators.paths` or :mod:`knotwork.operators.bit_search`, with its sources taken
+  in batches that bound the saved state.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from knotwork.operators.bit_search import target_counts
 from knotwork.operators.components import component_members
 from knotwork.operators.paths import reach, route_loads
 from knotwork.operators.prepare import SimpleGraph
+from knotwork.plans.ranking import numbered
 from knotwork.plans.sizing import partitions_for, sized_for
 from knotwork.plans.skew import lookup, with_group_totals
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
@@ -86,7 +89,7 @@ class Sources:
         return self._search(SourceShare.distances, _distances, "root bigint, id bigint, dist int")
 
     def distance_totals(self) -> DataFrame:
-        """Return ``id, reachable, farness, harmonic, eccentricity`` for every source."""
+        """Return ``id, reachable, farness, harmonic, eccentricity``. Every vertex must be a source."""
         schema = "root bigint, dist int, n_vertices bigint"
         return (
             self._search(SourceShare.distance_counts, _distance_counts, schema)
@@ -100,10 +103,15 @@ class Sources:
         )
 
     def vertex_loads(self) -> DataFrame:
-        """Return ``id, load`` for every vertex: the traffic from the sources that passes through it."""
-        parts = self._search(SourceShare.vertex_loads, _vertex_loads, "id bigint, load double")
-        idle = self.members.df.selectExpr("id", "0D AS load")
-        return parts.unionByName(idle).groupBy("id").agg(expr("sum(load) AS load"))
+        """Return ``id, load, reached_by, hops`` for every vertex.
+
+        ``load`` is the traffic from the sources that passes through it. ``reached_by`` counts the
+        sources that reach it, and ``hops`` sums their distances to it.
+        """
+        schema = "id bigint, load double, reached_by bigint, hops bigint"
+        idle = self.members.df.selectExpr("id", "0D AS load", "0L AS reached_by", "0L AS hops")
+        parts = self._search(SourceShare.vertex_loads, _vertex_loads, schema).unionByName(idle)
+        return parts.groupBy("id").agg(*(expr(f"sum({name}) AS {name}") for name in idle.columns[1:]))
 
     def edge_loads(self) -> DataFrame:
         """Return ``src, dst, load`` for every edge that carries traffic from the sources."""
@@ -175,9 +183,15 @@ def _distances(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> Da
 
 
 def _distance_counts(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> DataFrame:
-    return _distances(graph, roots, max_depth).groupBy("root", "dist").agg(expr("count(*) AS n_vertices"))
+    """Count from every vertex to this batch of roots, which over all batches covers the same pairs."""
+    counts = target_counts(graph, numbered(roots), roots.rows, max_depth)
+    themselves = roots.df.selectExpr("id", "0 AS dist", "1 AS n_targets")
+    by_distance = counts.unionByName(themselves).groupBy(expr("id AS root"), "dist")
+    return by_distance.agg(expr("sum(n_targets) AS n_vertices"))
 
 
 def _vertex_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> DataFrame:
-    crossed = reach(graph, roots, max_depth, credit=True).df.where("dist > 0")
-    return crossed.groupBy("id").agg(expr("sum(credit - 1) AS load"))
+    by_vertex = reach(graph, roots, max_depth, credit=True).df.groupBy("id")
+    return by_vertex.agg(
+        expr("sum(if(dist > 0, credit - 1, 0)) AS load"), expr("count(*) AS reached_by"), expr("sum(dist) AS hops")
+    )

@@ -9,7 +9,6 @@ from pyspark.sql.functions import expr
 
 from knotwork.functions.measures import TIE_TOLERANCE, clustering, significant_digits
 from knotwork.operators.all_pairs import Sources
-from knotwork.operators.betweenness import vertex_scores
 from knotwork.operators.distances import CLOSENESS_FORMULAS
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.operators.triangles import vertex_triangles
@@ -30,11 +29,11 @@ _MEASURES = {
 def _path_measures(graph: SimpleGraph) -> DataFrame:
     """Return ``id, degree, component, reachable, farness, betweenness``."""
     sources = Sources.every_vertex(graph)
-    return (
-        sources.members.df.select("id", "degree", "component")
-        .join(sources.distance_totals().select("id", "reachable", "farness"), "id")
-        .join(vertex_scores(sources), "id")
+    # Distances are symmetric, so the search for betweenness gives the farness as well.
+    measures = sources.vertex_loads().selectExpr(
+        "id", "reached_by AS reachable", "hops AS farness", "load / 2 AS betweenness"
     )
+    return sources.members.df.select("id", "degree", "component").join(measures, "id")
 
 
 def _all_measures(graph: SimpleGraph) -> DataFrame:

@@ -37,28 +37,34 @@ def _listed_edges(items: DataFrame) -> DataFrame:
 
 
 def _kinds(items: DataFrame) -> Snapshot:
-    """Return ``id, kind, weight``. Items of one kind are in the very same large baskets.
+    """Return ``id, kind, weight, main``. Items of one kind are in the very same large baskets.
 
     A kind is a 128-bit digest of that set of baskets, which therefore never has to be collected.
+    ``main`` is the ``size`` and ``basket`` of the largest of them.
     """
     digest = "struct(bit_xor(xxhash64(1, basket)) AS low, bit_xor(xxhash64(2, basket)) AS high)"
-    return snapshot(items.groupBy("id").agg(expr(f"{digest} AS kind"), expr("sum(size - 1) AS weight")))
+    return snapshot(
+        items.groupBy("id").agg(
+            expr(f"{digest} AS kind"), expr("sum(size - 1) AS weight"), expr("max(struct(size, basket)) AS main")
+        )
+    )
 
 
-def _kind_meetings(items: DataFrame, kinds: Snapshot) -> Snapshot:
-    """Return ``src_kind, dst_kind, dst_items`` for the kinds that share a large basket."""
-    examples = kinds.df.groupBy("kind").agg(expr("min(id) AS id"), expr("count(*) AS n_items"))
-    visits = snapshot(lookup(items, snapshot(examples), "id"))
+def _side_meetings(visits: Snapshot) -> Snapshot:
+    """Return ``src_kind, dst_kind, dst_items`` for the kinds that meet only outside the first's main basket."""
+    aside = visits.where("basket != main.basket").select("basket", "kind AS src_kind", "main.basket AS src_main")
     others = visits.select("basket", "kind AS dst_kind", "n_items AS dst_items")
-    met = grid_join(visits.select("basket", "kind AS src_kind"), others, "basket", part_rows=_KINDS_PER_CELL)
-    return snapshot(met.drop("basket").distinct())
+    met = snapshot(grid_join(aside, others, "basket", part_rows=_KINDS_PER_CELL).drop("basket").distinct())
+    in_main = visits.select("basket AS src_main", "kind AS dst_kind")
+    return snapshot(lookup(met.df, in_main, ["src_main", "dst_kind"], "left_anti").drop("src_main"))
 
 
 def cooccurrence_degree_centrality(items: DataFrame) -> DataFrame:
     """Return ``id, degree, node_weight, degree_centrality`` for every item that has a neighbour.
 
-    Items that lie in the same large baskets have the same neighbours there, so those neighbours
-    are counted once for each such kind of item. Small baskets add the neighbours not met that way.
+    An item's largest basket gives its first neighbours by its size alone. What its other large
+    baskets add is counted once for all items that lie in the same ones. Small baskets then add the
+    neighbours that were not met in either way.
     """
     items = snapshot(_distinct_items(items))
     with sized_for(items.df.sparkSession, 4 * items.rows):
@@ -74,16 +80,23 @@ def cooccurrence_degree_centrality(items: DataFrame) -> DataFrame:
 
 def _degree_shares(items: DataFrame, large: Snapshot) -> DataFrame:
     """Return ``id, degree, weight`` rows that add up to each item's totals."""
-    in_large = snapshot(lookup(items, large, "basket")).df
-    kinds = _kinds(in_large)
-    meetings = _kind_meetings(in_large, kinds)
-    met = meetings.df.groupBy(expr("src_kind AS kind")).agg(expr("sum(dst_items) - 1 AS degree"))
-    from_large = lookup(kinds.df, snapshot(met), "kind").drop("kind")
+    in_large = snapshot(lookup(items, large, "basket"))
+    kinds = _kinds(in_large.df)
+    examples = kinds.df.groupBy("kind", "main").agg(expr("min(id) AS id"), expr("count(*) AS n_items"))
+    meetings = _side_meetings(snapshot(lookup(in_large.df, snapshot(examples), "id")))
+    met_aside = snapshot(meetings.df.groupBy(expr("src_kind AS kind")).agg(expr("sum(dst_items) AS n_aside")))
+    from_large = lookup(kinds.df, met_aside, "kind", "left").selectExpr(
+        "id", "main.size - 1 + coalesce(n_aside, 0) AS degree", "weight"
+    )
 
     listed = snapshot(_listed_edges(lookup(items, large, "basket", "left_anti"))).df
-    by_kind = snapshot(lookup_ends(listed, kinds, "kind", how="left")).df
-    checked = lookup(by_kind, meetings, ["src_kind", "dst_kind"], "left")
-    is_new = "if(dst_items IS NULL, 1L, 0L) AS degree"
+    placed = kinds.select("id", "kind", "main.basket AS main")
+    pairs = snapshot(lookup_ends(listed, placed, "kind", "main", how="left")).df
+    in_main = in_large.select("id AS dst", "basket AS src_main", "true AS in_main")
+    checked = lookup(pairs, in_main, ["dst", "src_main"], "left")
+    both_kinds = ["src_kind", "dst_kind"]
+    checked = lookup(checked, meetings, both_kinds, "left", keys_like=pairs.select(*both_kinds))
+    is_new = "if(in_main IS NULL AND dst_items IS NULL, 1L, 0L) AS degree"
     return from_large.unionByName(checked.selectExpr("explode(array(src, dst)) AS id", is_new, "weight"))
 
 

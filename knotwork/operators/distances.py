@@ -80,7 +80,7 @@ def landmark_distance_bounds(edges: DataFrame, landmarks: DataFrame, pairs: Data
     proper = pairs.where("src != dst").select("pair_id", "src", "dst")
     to_src, to_dst = (reached.select("root", f"id AS {end}", f"dist AS to_{end}") for end in ("src", "dst"))
     joined = lookup(proper, to_src, "src", "left")
-    joined = lookup(joined, to_dst, ["root", "dst"], "left", keys_like=proper.select("dst"))
+    joined = lookup(joined, to_dst, ["dst", "root"], "left", keys_like=proper.select("dst"))
     return joined.groupBy("pair_id").agg(
         expr("int(count(to_dst)) AS n_roots"),
         expr("max(abs(to_src - to_dst)) AS lower_bound"),

@@ -112,7 +112,7 @@ def route_edges(graph: SimpleGraph, reached: Snapshot, *columns: str) -> DataFra
     """
     edges, state = graph.edges.df, f"struct({', '.join(['id', 'dist', *columns])})"
     at_src, at_dst = (reached.select("root", f"id AS {end}", f"{state} AS at_{end}") for end in ("src", "dst"))
-    joined = lookup(lookup(edges, at_src, "src"), at_dst, ["root", "dst"], keys_like=edges.select("dst"))
+    joined = lookup(lookup(edges, at_src, "src"), at_dst, ["dst", "root"], keys_like=edges.select("dst"))
     outward = "at_src.dist < at_dst.dist"
     oriented = joined.where(outward if graph.directed else "at_src.dist != at_dst.dist").selectExpr(
         "root", f"if({outward}, at_src, at_dst) AS near", f"if({outward}, at_dst, at_src) AS far"

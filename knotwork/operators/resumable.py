@@ -11,9 +11,9 @@ from knotwork.operators.betweenness import edge_scores
 from knotwork.operators.communities import GroupedGraph
 from knotwork.operators.louvain import LevelReport, LouvainOptions, report_table, run_levels
 from knotwork.operators.prepare import SimpleGraph
-from knotwork.plans.ranking import with_total_before
+from knotwork.plans.ranking import numbered
 from knotwork.plans.sizing import sized_for
-from knotwork.plans.snapshots import Snapshot, snapshot
+from knotwork.plans.snapshots import snapshot
 from knotwork.sources.store import SUM, Table, TableStore
 
 BETWEENNESS_TABLES = {"loads": Table("src bigint, dst bigint, load double", ("src", "dst"), merge=SUM)}
@@ -27,14 +27,6 @@ LOUVAIN_TABLES = {
 }
 
 
-def _source_groups(graph: SimpleGraph, size: int) -> Snapshot:
-    """Deal the vertices into ``id, source_group`` rows, ``size`` to a group and alike in every run."""
-    bucket = f"pmod(xxhash64(id), {graph.vertices.rows // 1_000_000 + 1})"
-    with sized_for(graph.spark, graph.vertices.rows):
-        numbered = with_total_before(graph.vertices.df, "1", bucket, "id")
-        return snapshot(numbered.selectExpr("id", f"total_before DIV {size} AS source_group"))
-
-
 def edge_betweenness_batched(
     edges: DataFrame, batch_size: int, path: str, both_directions: bool = True, halve: bool = False
 ) -> DataFrame:
@@ -51,9 +43,9 @@ def edge_betweenness_batched(
     store = TableStore(graph.spark, path, BETWEENNESS_TABLES, job)
     unfinished = range(store.version + 1, math.ceil(graph.vertices.rows / batch_size))
     if unfinished:
-        everyone, groups = Sources.every_vertex(graph), _source_groups(graph, batch_size)
+        everyone, ranks = Sources.every_vertex(graph), numbered(graph.vertices)
         for group in unfinished:
-            sources = everyone.only(groups.df.where(f"source_group = {group}"))
+            sources = everyone.only(ranks.df.where(f"(rank - 1) DIV {batch_size} = {group}"))
             store.commit({"loads": sources.edge_loads()}, version=group)
     return edge_scores(store.read("loads"), both_directions, halve)
 

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup
-from knotwork.plans.snapshots import snapshot
+from knotwork.plans.snapshots import Snapshot, snapshot
+
+# Ids are numbered in hash buckets of about this many.
+_BUCKET_ROWS = 1_000_000
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
@@ -43,3 +47,11 @@ def with_total_before(rows: DataFrame, value: str, bucket: str, order: str, keys
         .selectExpr("*", f"coalesce(bucket_start, 0) + coalesce({inside}, 0) AS total_before")
         .drop("bucket", "bucket_start")
     )
+
+
+def numbered(ids: Snapshot) -> Snapshot:
+    """Give distinct ids the ``rank`` 1, 2, ..., in an arbitrary order that is the same in every run."""
+    bucket = f"pmod(xxhash64(id), {ids.rows // _BUCKET_ROWS + 1})"
+    with sized_for(ids.df.sparkSession, ids.rows):
+        counted = with_total_before(ids.df.select("id"), "1", bucket, "id")
+        return snapshot(counted.selectExpr("id", "total_before + 1 AS rank"))

@@ -62,12 +62,19 @@ class Salting:
         """Repeat the rows of hot keys once for each part."""
         return self._with_salt(rows, "explode(sequence(0, coalesce(n_parts, 1) - 1))")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the rows of the ordinary keys and those of the hot ones, of which there must be some."""
+        ordinary, hot = (self._against_hot(rows, how).drop("key_hash") for how in ("left_anti", "left_semi"))
+        return ordinary, hot
+
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         if self.hot is None:
             return rows
+        return self._against_hot(rows, "left").selectExpr("*", f"{salt} AS {self.column}").drop("key_hash", "n_parts")
+
+    def _against_hot(self, rows: DataFrame, how: str) -> DataFrame:
         hashed = rows.selectExpr("*", f"xxhash64({', '.join(self.keys)}) AS key_hash")
-        marked = hashed.join(broadcast(self.hot), "key_hash", "left")
-        return marked.selectExpr("*", f"{salt} AS {self.column}").drop("key_hash", "n_parts")
+        return hashed.join(broadcast(self.hot), "key_hash", how)
 
 
 def lookup(
@@ -87,7 +94,10 @@ def lookup(
     if table.rows <= BROADCAST_ROWS:
         return rows.join(broadcast(table.df), keys, how)
     salting = Salting.probe(rows.select(*keys) if keys_like is None else keys_like)
-    replicated = salting.replicate(table.df).hint("merge")
+    # Hashing the table spares sorting the rows, but each partition of it must then fit in memory.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if table.rows <= partitions * BROADCAST_ROWS else "merge"
+    replicated = salting.replicate(table.df).hint(strategy)
     return salting.spread(rows).join(replicated, [*keys, *salting.columns], how).drop(*salting.columns)
 
 
@@ -120,12 +130,18 @@ def grid_join(left: Snapshot, right: Snapshot, key: str, part_rows: int | None =
 def with_group_totals(rows: DataFrame, n_rows: int, keys: Sequence[str], **totals: str) -> DataFrame:
     """Add aggregates of each row's group to a table of at most ``n_rows`` rows.
 
-    A window does this in one shuffle but holds a group in one task, so it is used only when the
-    whole table is small enough to broadcast. Otherwise the groups are aggregated and looked up.
+    A window does this in one shuffle but holds each group in one task. Unless the whole table is
+    small enough to broadcast, hot groups are therefore taken out, aggregated and looked up. The
+    ``keys`` must not be null.
     """
-    if n_rows <= BROADCAST_ROWS:
-        window = f"OVER (PARTITION BY {', '.join(keys)})"
-        return rows.selectExpr("*", *(f"{sql} {window} AS {name}" for name, sql in totals.items()))
-    saved = snapshot(rows).df
-    groups = saved.groupBy(*keys).agg(*(expr(f"{sql} AS {name}") for name, sql in totals.items()))
-    return lookup(saved, loop_snapshot(groups), keys)
+    window = f"OVER (PARTITION BY {', '.join(keys)})"
+    in_window = [f"{sql} {window} AS {name}" for name, sql in totals.items()]
+    salting = Salting()
+    if n_rows > BROADCAST_ROWS:
+        rows = snapshot(rows).df
+        salting = Salting.probe(rows.select(*keys))
+    if salting.hot is None:
+        return rows.selectExpr("*", *in_window)
+    ordinary, hot = salting.split(rows)
+    hot_totals = hot.groupBy(*keys).agg(*(expr(f"{sql} AS {name}") for name, sql in totals.items()))
+    return ordinary.selectExpr("*", *in_window).unionByName(lookup(hot, loop_snapshot(hot_totals), keys))

@@ -45,13 +45,21 @@ class SourceShare:
             )
 
     def vertex_loads(self) -> Iterator[pa.RecordBatch]:
-        """Yield ``id, load``: the traffic from the sources that passes through each vertex."""
-        load, _ = self._loads()
-        yield pa.record_batch({"id": self.ids, "load": load}).filter(load > 0)
+        """Yield ``id, load, reached_by, hops``: the traffic through each vertex and the routes to it."""
+        load, (reached_by, total_hops) = np.zeros(len(self.ids)), np.zeros((2, len(self.ids)), np.int64)
+        for _, dist, hops in self._searches():
+            passing, _ = self._traffic(dist, hops)
+            load += passing.sum(axis=0, where=dist > 0)
+            reached_by += (dist >= 0).sum(axis=0)
+            total_hops += dist.sum(axis=0, where=dist > 0)
+        yield pa.record_batch({"id": self.ids, "load": load, "reached_by": reached_by, "hops": total_hops})
 
     def edge_loads(self) -> Iterator[pa.RecordBatch]:
         """Yield ``src, dst, load``: the traffic from the sources on each edge."""
-        _, load = self._loads()
+        load = np.zeros(len(self.src))
+        for _, dist, hops in self._searches():
+            for arcs, flow in self._traffic(dist, hops)[1]:
+                np.add.at(load, self.arc_edge[arcs], flow)
         yield pa.record_batch({"src": self.ids[self.src], "dst": self.ids[self.dst], "load": load}).filter(load > 0)
 
     def _searches(self) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
@@ -77,16 +85,17 @@ class SourceShare:
                 frontier = heads[last_arrival[heads] == fresh]
             yield roots, dist.reshape(-1, n), hops
 
-    def _loads(self) -> tuple[np.ndarray, np.ndarray]:
-        """Count shortest paths outward and pass their traffic back inward (Brandes, 2001)."""
-        vertex_load, edge_load = np.zeros(len(self.ids)), np.zeros(len(self.src))
-        for _, dist, hops in self._searches():
-            n_paths, passing = (dist.ravel() == 0).astype(np.float64), np.zeros(dist.size)
-            for tails, heads, _ in hops:
-                np.add.at(n_paths, heads, n_paths[tails])
-            for tails, heads, arcs in reversed(hops):
-                flow = n_paths[tails] / n_paths[heads] * (1 + passing[heads])
-                np.add.at(passing, tails, flow)
-                np.add.at(edge_load, self.arc_edge[arcs], flow)
-            vertex_load += passing.reshape(dist.shape).sum(axis=0, where=dist > 0)
-        return vertex_load, edge_load
+    @staticmethod
+    def _traffic(dist: np.ndarray, hops: list) -> tuple[np.ndarray, list]:
+        """Count shortest paths outward and pass their traffic back inward (Brandes, 2001).
+
+        Returns the traffic that passes each cell, and each hop's arcs with their flows.
+        """
+        n_paths, passing, flows = (dist.ravel() == 0).astype(np.float64), np.zeros(dist.size), []
+        for tails, heads, _ in hops:
+            np.add.at(n_paths, heads, n_paths[tails])
+        for tails, heads, arcs in reversed(hops):
+            flow = n_paths[tails] / n_paths[heads] * (1 + passing[heads])
+            np.add.at(passing, tails, flow)
+            flows.append((arcs, flow))
+        return passing.reshape(dist.shape), flows

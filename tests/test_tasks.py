@@ -44,7 +44,9 @@ def test_a_share_of_sources_agrees_with_a_listing_of_all_paths(edges, directed,
     assert counts == Counter((root, dist) for root, _, dist in reached)
 
     through, along = brute_force.traffic(neighbors, sources, max_depth)
-    assert dict(rows_in(share.vertex_loads())) == pytest.approx(dict(through))
+    routes = {vertex: [dist for _, end, dist in reached if end == vertex] for vertex in sorted(neighbors)}
+    expected = [(vertex, pytest.approx(through[vertex]), len(hops), sum(hops)) for vertex, hops in routes.items()]
+    assert rows_in(share.vertex_loads()) == expected
     used = {edge: load for edge in edges if (load := along[edge] + along[edge[::-1]])}
     assert {(src, dst): load for src, dst, load in rows_in(share.edge_loads())} == pytest.approx(used)
 
