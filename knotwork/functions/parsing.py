@@ -1,26 +1,55 @@
-"""Reading vertex ids out of text lines."""
+"""Reading vertex ids out of a text column named ``line``.
+
+A line is checked by one regular expression, which Spark compiles once, and is never split into an
+array. The cost of a line therefore does not depend on what follows its two ids.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+_ID = "[+-]?[0-9]++"
+
+
+@dataclass(frozen=True)
+class LineFormat:
+    """SQL expressions for lines whose tokens are divided by ``separator``.
+
+    Normally the first two tokens must be ids just as they stand, and further tokens are ignored.
+    With ``strict`` there must be exactly two, but spaces and control characters may surround them.
+    Separators at the end of a line never count.
+    """
 
-def _unicode_escape(separator: str) -> str:
-    if len(separator) != 1 or ord(separator) > 0xFFFF:
-        raise ValueError(f"the separator must be a single character, not {separator!r}")
-    return f"\\u{ord(separator):04x}"
+    separator: str = " "
+    strict: bool = False
 
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or ord(self.separator) > 0xFFFF or self.separator in "+-0123456789":
+            raise ValueError(f"the separator must be one character that is not part of an id, not {self.separator!r}")
 
-def leading_tokens(line: str, separator: str) -> str:
-    """The first two tokens of a line and, as a third, all the rest. Trailing separators are dropped."""
-    character = _unicode_escape(separator)
-    return f"split(trim(TRAILING '{character}' FROM {line}), r'{character}', 3)"
+    def ends(self) -> str:
+        """A struct of ``src, dst``. For a malformed line it is null, or one of its fields is."""
+        sep = self._escaped
+        if self.strict:
+            padding = rf"[\x00-\x20&&[^{sep}]]*+"
+            pattern = rf"{padding}{_ID}{padding}{sep}{padding}{_ID}{padding}{sep}*+\z"
+        else:
+            pattern = rf"{_ID}{sep}{_ID}(?:{sep}|\z)"
+        first = f"substring_index(line, '{sep}', 1)"
+        second = f"substring_index(substring_index(line, '{sep}', 2), '{sep}', -1)"
+        ids = f"struct(try_cast({first} AS bigint) AS src, try_cast({second} AS bigint) AS dst)"
+        return f"if({_starts_with(pattern)}, {ids}, NULL)"
 
+    def has_at_most(self, n_tokens: int) -> str:
+        """Whether the line has no more than ``n_tokens`` tokens."""
+        sep = self._escaped
+        return _starts_with(f"[^{sep}]*+{sep}?+" * n_tokens + rf"{sep}*+\z")
 
-def vertex_id(token: str) -> str:
-    """The token as a 64-bit integer if it is an optional sign and ASCII digits, otherwise null."""
-    return f"if({token} RLIKE r'\\A[+-]?[0-9]+\\z', try_cast({token} AS bigint), NULL)"
+    @property
+    def _escaped(self) -> str:
+        """The separator in a form that means the same in a SQL string and in a regular expression."""
+        return f"\\u{ord(self.separator):04x}"
 
 
-def without_padding(token: str) -> str:
-    """The token without the spaces and control characters, U+0000 to U+0020, at its ends."""
-    padding = "".join(_unicode_escape(chr(code)) for code in range(0x21))
-    return f"trim(BOTH '{padding}' FROM {token})"
+def _starts_with(pattern: str) -> str:
+    return rf"(line RLIKE r'\A{pattern}')"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
@@ -55,6 +56,7 @@ def _add_file_commands(add_command: AddCommand) -> None:
     edge_betweenness.add_argument("--state-path", help="save each batch here, and skip those already saved")
     louvain = add_measure("louvain", file_jobs.run_louvain, "multi-level Louvain communities")
     louvain.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CLAMPED.value)
+    louvain.add_argument("--state-path", help="save each level here, and continue from the last one saved")
 
 
 def _add_table_commands(add_command: AddCommand) -> None:
@@ -91,4 +93,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("knotwork").setLevel(logging.INFO)
     options.pop("run")(build_session(), **options)

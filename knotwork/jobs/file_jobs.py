@@ -13,7 +13,7 @@ from knotwork.operators.degrees import degree_centrality
 from knotwork.operators.distances import closeness_centrality
 from knotwork.operators.louvain import LouvainOptions, final_labels, report_table, run_levels
 from knotwork.operators.prepare import symmetrize_edges
-from knotwork.operators.resumable import edge_betweenness_batched
+from knotwork.operators.resumable import edge_betweenness_batched, read_louvain_levels, write_louvain_levels
 from knotwork.operators.triangles import clustering_coefficient
 from knotwork.plans.snapshots import snapshot
 from knotwork.sources.edge_files import read_edge_list, read_edge_list_strict, read_numbered_lines, validate_edge_files
@@ -102,17 +102,20 @@ def run_edge_betweenness(job: FileJob, batch_size: int | None = None, state_path
     return job.write_edges(scores, "scores")
 
 
-def run_louvain(job: FileJob, mode: str = Mode.CLAMPED) -> DataFrame:
+def run_louvain(job: FileJob, mode: str = Mode.CLAMPED, state_path: str | None = None) -> DataFrame:
     """Write every vertex's community to ``communities``, and each level's modularity to ``levels``.
 
-    Lines must have exactly two ids, so that a weight column is never silently ignored.
+    Lines must have exactly two ids, so that a weight column is never silently ignored. With
+    ``state_path`` every level is saved there, and a run after a stop continues from the last one.
     """
-    options = LouvainOptions(mode=Mode(mode))
-    graph = GroupedGraph.of(job.read(strict=True))
-    levels = list(run_levels(graph, options))
+    edges, options = job.read(strict=True), LouvainOptions(mode=Mode(mode))
+    if state_path is None:
+        levels = list(run_levels(GroupedGraph.of(edges), options))
+    else:
+        levels = read_louvain_levels(write_louvain_levels(edges, state_path, options))
     reports = report_table(job.spark, [level.report for level in levels])
     reports.coalesce(1).write.csv(f"{job.output_path}/levels", header=True)
-    return job.write_scores(final_labels(graph, levels, options.mode), "community", "communities")
+    return job.write_scores(final_labels(job.spark, levels, options.mode), "community", "communities")
 
 
 def run_validation(job: FileJob) -> DataFrame:

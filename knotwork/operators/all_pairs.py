@@ -13,6 +13,7 @@ work by component and by source. There are two routes, chosen by each component'
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from knotwork.operators.bit_search import target_counts
+from knotwork.operators.bit_search import BLOCK_BITS, target_counts
 from knotwork.operators.components import component_members
 from knotwork.operators.paths import reach, route_loads
 from knotwork.operators.prepare import SimpleGraph
@@ -31,11 +32,13 @@ from knotwork.plans.skew import lookup, with_group_totals
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 from knotwork.tasks.searches import SourceShare
 
+logger = logging.getLogger(__name__)
+
 # The largest component that a task holds in memory. It takes about 200 bytes for each edge.
 MAX_TASK_EDGES = 4_000_000
 
-# The most source-vertex pairs that one batch of joins keeps.
-MAX_BATCH_PAIRS = 2_000_000_000
+# About the most rows of state that one batch of joins keeps.
+MAX_BATCH_ROWS = 2_000_000_000
 
 # A task gets about half a million source-edge visits, but enough sources to repay copying the edges.
 _N_SHARES = "int(ceil(n_sources / least(256, greatest(32, 500000 DIV (component_edges + 1)))))"
@@ -92,7 +95,7 @@ class Sources:
         """Return ``id, reachable, farness, harmonic, eccentricity``. Every vertex must be a source."""
         schema = "root bigint, dist int, n_vertices bigint"
         return (
-            self._search(SourceShare.distance_counts, _distance_counts, schema)
+            self._search(SourceShare.distance_counts, _distance_counts, schema, sources_per_row=BLOCK_BITS)
             .groupBy(expr("root AS id"))
             .agg(
                 expr("sum(n_vertices) AS reachable"),
@@ -123,6 +126,7 @@ class Sources:
         in_task: Callable[[SourceShare], Iterator[pa.RecordBatch]],
         by_joins: Callable[[SimpleGraph, Snapshot, int | None], DataFrame],
         schema: str,
+        sources_per_row: int = 1,
     ) -> DataFrame:
         """Return the partial results of both routes together."""
         directed, max_depth = self.graph.directed, self.max_depth
@@ -131,7 +135,7 @@ class Sources:
             yield from in_task(SourceShare(pa.Table.from_batches(list(batches)), directed, max_depth))
 
         parts = [self._shares().groupBy("component", "share").applyInArrow(search_share, schema)]
-        parts += [snapshot(by_joins(graph, roots, max_depth)).df for graph, roots in self._batches()]
+        parts += [snapshot(by_joins(graph, roots, max_depth)).df for graph, roots in self._batches(sources_per_row)]
         return union_all(parts)
 
     def _shares(self) -> DataFrame:
@@ -160,22 +164,23 @@ class Sources:
         )
         return copies.unionByName(sources, allowMissingColumns=True).repartition(partitions, "component", "share")
 
-    def _batches(self) -> Iterator[tuple[SimpleGraph, Snapshot]]:
-        """Yield the oversized components, as one graph, with each batch of their sources."""
+    def _batches(self, sources_per_row: int) -> Iterator[tuple[SimpleGraph, Snapshot]]:
+        """Yield the oversized components, as one graph, with each batch of their ``id, rank`` sources."""
         if self.members.metrics["max_edges"] <= MAX_TASK_EDGES:
             return
         vertices = snapshot(
-            self.members.df.where(f"component_edges > {MAX_TASK_EDGES}"),
+            self.members.df.where(f"component_edges > {MAX_TASK_EDGES} AND n_sources > 0"),
             max_degree="max(degree)",
             n_pairs="sum(double(n_sources))",
         )
         edges = snapshot(lookup(self.graph.edges.df, vertices.select("id AS src"), "src", "left_semi"))
         graph = SimpleGraph(edges, vertices.select("id", "degree"), self.graph.directed)
-        n_batches = math.ceil(vertices.metrics["n_pairs"] / MAX_BATCH_PAIRS)
-        for batch in range(n_batches):
-            roots = snapshot(vertices.df.where(f"is_source AND pmod(hash(id), {n_batches}) = {batch}").select("id"))
-            if roots.rows:
-                yield graph, roots
+        sources = numbered(vertices.where("is_source"))
+        size = sources_per_row * math.ceil(sources.rows * MAX_BATCH_ROWS / vertices.metrics["n_pairs"])
+        for done in range(0, sources.rows, size):
+            logger.info("searching oversized components: %d of %d sources done", done, sources.rows)
+            batch = sources.df.selectExpr("id", f"rank - {done} AS rank").where(f"rank BETWEEN 1 AND {size}")
+            yield graph, Snapshot(batch, min(size, sources.rows - done))
 
 
 def _distances(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> DataFrame:
@@ -184,7 +189,7 @@ def _distances(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> Da
 
 def _distance_counts(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> DataFrame:
     """Count from every vertex to this batch of roots, which over all batches covers the same pairs."""
-    counts = target_counts(graph, numbered(roots), roots.rows, max_depth)
+    counts = target_counts(graph, roots, roots.rows, max_depth)
     themselves = roots.df.selectExpr("id", "0 AS dist", "1 AS n_targets")
     by_distance = counts.unionByName(themselves).groupBy(expr("id AS root"), "dist")
     return by_distance.agg(expr("sum(n_targets) AS n_vertices"))

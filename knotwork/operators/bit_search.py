@@ -18,7 +18,7 @@ from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 
 _WORDS = range(4)
-_BLOCK_BITS = 64 * len(_WORDS)
+BLOCK_BITS = 64 * len(_WORDS)
 
 # How many targets were found with each hop of the current band, the latest first.
 _COUNTS = [f"count{lag}" for lag in range(HOPS_PER_BAND)]
@@ -26,13 +26,13 @@ _COUNTS = [f"count{lag}" for lag in range(HOPS_PER_BAND)]
 
 def _start(targets: DataFrame) -> DataFrame:
     """Give each target its own bit, both in the ``front`` of the search and among those ``seen``."""
-    bit = f"(rank - 1) % {_BLOCK_BITS}"
+    bit = f"(rank - 1) % {BLOCK_BITS}"
     words = (
         f"if({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L) AS {kind}{word}"
         for kind in ("front", "seen")
         for word in _WORDS
     )
-    return targets.selectExpr(f"(rank - 1) DIV {_BLOCK_BITS} AS block", "id", *words, *(f"0 AS {n}" for n in _COUNTS))
+    return targets.selectExpr(f"(rank - 1) DIV {BLOCK_BITS} AS block", "id", *words, *(f"0 AS {n}" for n in _COUNTS))
 
 
 def _hop(state: DataFrame, adjacency: Adjacency) -> DataFrame:
@@ -60,7 +60,7 @@ def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth
     component. A vertex and distance can have several rows, whose counts add up.
     """
     state, bands, depth = _start(targets.df), [], 0
-    with walk(graph, len(_WORDS) * math.ceil(n_ranks / _BLOCK_BITS), backward=True) as adjacency:
+    with walk(graph, len(_WORDS) * math.ceil(n_ranks / BLOCK_BITS), backward=True) as adjacency:
         while True:
             for _ in range(HOPS_PER_BAND):
                 state = _hop(state, adjacency)

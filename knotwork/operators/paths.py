@@ -7,6 +7,7 @@ nor many roots can make a row or a task large.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from knotwork.plans.adjacency import Adjacency, cached_adjacency
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 
+logger = logging.getLogger(__name__)
+
 # This many hops make up one Spark job and one checkpoint.
 HOPS_PER_BAND = 4
 
@@ -69,6 +72,7 @@ def _search(roots: Snapshot, adjacency: Adjacency, directed: bool, max_depth: in
         for _ in range(first, front):
             state = _hop_outward(state, adjacency)
         saved = snapshot(state, least_lag=f"coalesce(min(lag), {front})")
+        logger.info("searched %d hops from %d roots", front, roots.rows)
         reached = saved.select("root", "id", f"{front} - lag AS dist", "n_paths").where(f"dist >= {first}")
         if saved.metrics["least_lag"] > 0 or front == max_depth:
             return [*bands, _Band(reached, first, front - saved.metrics["least_lag"])]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from knotwork.operators.all_pairs import Sources
 from knotwork.operators.betweenness import edge_scores
 from knotwork.operators.communities import GroupedGraph
-from knotwork.operators.louvain import LevelReport, LouvainOptions, report_table, run_levels
+from knotwork.operators.louvain import Level, LevelReport, LouvainOptions, report_table, run_levels
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.ranking import numbered
 from knotwork.plans.sizing import sized_for
@@ -50,11 +50,22 @@ def edge_betweenness_batched(
     return edge_scores(store.read("loads"), both_directions, halve)
 
 
-def _saved_graph(store: TableStore, level: int, total_weight: int) -> GroupedGraph:
+def _saved_reports(store: TableStore) -> list[LevelReport]:
+    return [LevelReport(*row) for row in store.read("levels").orderBy("level").take(store.version + 1)]
+
+
+def _saved_graph(store: TableStore, level: int) -> GroupedGraph:
     edges = store.read("edges").where(f"level = {level}").drop("level")
     states = store.read("states").where(f"level = {level}")
     vertices = states.selectExpr("id", "community", "internal_weight + node_weight AS k", "internal_weight")
-    return GroupedGraph(snapshot(edges), snapshot(vertices), total_weight)
+    saved = snapshot(vertices, total_weight="sum(k)")
+    return GroupedGraph(snapshot(edges), saved, saved.metrics["total_weight"])
+
+
+def read_louvain_levels(store: TableStore) -> list[Level]:
+    """Load what :func:`write_louvain_levels` saved, for :func:`~knotwork.operators.louvain.final_labels`."""
+    graphs = {report: _saved_graph(store, report.level) for report in _saved_reports(store)}
+    return [Level(report, graph, standard_modularity=graph.contracted()[1]) for report, graph in graphs.items()]
 
 
 def write_louvain_levels(edges: DataFrame, path: str, options: LouvainOptions = LouvainOptions()) -> TableStore:
@@ -65,12 +76,11 @@ def write_louvain_levels(edges: DataFrame, path: str, options: LouvainOptions =
     """
     graph = GroupedGraph.of(edges)
     store = TableStore(graph.spark, path, LOUVAIN_TABLES, job=f"levels of {graph.edges.digest()} with {options}")
-    saved = []
-    if store.version >= 0:
-        saved = [LevelReport(*row) for row in store.read("levels").orderBy("level").take(store.version + 1)]
+    saved = _saved_reports(store)
+    if saved:
         if not options.wants_another_level(saved):
             return store
-        graph, _ = _saved_graph(store, store.version, graph.total_weight).contracted()
+        graph, _ = _saved_graph(store, store.version).contracted()
     for level in run_levels(graph, options, earlier=saved):
         number = f"{level.report.level} AS level"
         with sized_for(graph.spark, level.graph.vertices.rows):

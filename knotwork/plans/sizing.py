@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
 
+# Beyond this a shuffle has so many tiny blocks that it is cheaper to let tasks spill.
+MAX_PARTITIONS = 100_000
+
 # Up to this size planning and compiling a step cost as much as running it. It is therefore planned
 # once and plainly, into code that the next step can reuse.
 SMALL_STEP_ROWS = 10_000_000
@@ -28,7 +31,7 @@ _SMALL_STEP_SETTINGS = {
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Return how many partitions ``rows`` narrow rows should be spread over."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return max(1, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
+    return max(1, busy_cores, min(math.ceil(rows / MAX_TASK_ROWS), MAX_PARTITIONS))
 
 
 def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from knotwork.functions.parsing import leading_tokens, vertex_id, without_padding
+from knotwork.functions.parsing import LineFormat
 from knotwork.plans.ranking import with_total_before
 from knotwork.plans.snapshots import snapshot
 
@@ -13,18 +13,12 @@ WELL_FORMED = "src IS NOT NULL AND dst IS NOT NULL"
 
 
 def parse_edge_lines(lines: DataFrame, sep: str = " ", strict: bool = False) -> DataFrame:
-    """Add ``tokens, src, dst`` to a table or stream with a ``line`` column.
+    """Add ``src, dst`` to a table or stream with a ``line`` column; a malformed line gets a null.
 
-    A malformed line has a null ``src`` or ``dst``. Normally the first two tokens must be ids just
-    as they stand, and further tokens are ignored. With ``strict`` there must be exactly two
-    tokens, but tabs and other padding around them are allowed.
+    See :class:`~knotwork.functions.parsing.LineFormat` for what is accepted.
     """
-    ends = [f"get(tokens, {position})" for position in (0, 1)]
-    if strict:
-        ends = [f"if(size(tokens) = 2, {without_padding(token)}, NULL)" for token in ends]
-    split = lines.selectExpr("*", f"{leading_tokens('line', sep)} AS tokens")
     # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
-    return split.selectExpr("*", f"stack(1, {vertex_id(ends[0])}, {vertex_id(ends[1])}) AS (src, dst)")
+    return lines.selectExpr("*", f"inline(array({LineFormat(sep, strict).ends()}))")
 
 
 def _read(
@@ -88,11 +82,12 @@ def validate_edge_files(lines: DataFrame, sep: str = " ") -> DataFrame:
     ``loop``, ``repeat`` (an earlier line of any file has the same ordered pair) or ``ok``.
     Returns ``file_name, status, n_lines, first_line_id``.
     """
+    line = LineFormat(sep)
     defect = f"""CASE
-        WHEN tokens = array('') THEN 'blank'
-        WHEN size(tokens) = 1 THEN 'short'
+        WHEN {line.has_at_most(0)} THEN 'blank'
+        WHEN {line.has_at_most(1)} THEN 'short'
         WHEN NOT ({WELL_FORMED}) THEN 'bad_id'
-        WHEN size(tokens) > 2 THEN 'extra_tokens'
+        WHEN NOT {line.has_at_most(2)} THEN 'extra_tokens'
         WHEN src = dst THEN 'loop'
     END AS defect"""
     parsed = parse_edge_lines(lines, sep).selectExpr("line_id", "file_name", "src", "dst", defect)

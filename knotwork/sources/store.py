@@ -9,6 +9,7 @@ record does not list is no longer needed, and is left to the owner's retention p
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql.functions import expr
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot
 
+logger = logging.getLogger(__name__)
+
 # How the rows that several batches wrote for one key combine; {} stands for each other column.
 NEWEST = "max_by({}, batch_version)"
 SUM = "sum({})"
@@ -87,6 +90,7 @@ class TableStore:
         record = {**self._record, "version": version, "folders": folders}
         self._publish(record)
         self._record = record
+        logger.info("committed batch %d to %s", version, self.path)
 
     def _compacted(self, name: str, folders: dict[str, int], version: int) -> dict[str, int]:
         """Merge the newest ``folders``, which map to their number of batches, while enough are alike."""

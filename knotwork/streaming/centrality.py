@@ -69,7 +69,7 @@ class DailyHubs(StreamJob):
     BATCH_METRICS = {"first_day": "coalesce(unix_date(min(if(in_time, event_day, NULL))), 0)"}
 
     def __init__(self, spark: SparkSession, path: str, top: int = 10, allowance_hours: int = 48) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, top=top, allowance_hours=allowance_hours)
         self.top, self.allowance_hours = top, allowance_hours
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class EdgeFileIngest(StreamJob):
     }
 
     def __init__(self, spark: SparkSession, path: str, sep: str = " ") -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, sep=sep)
         self.sep = sep
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -47,8 +47,10 @@ class StreamJob(ABC):
     # Aggregates of each batch, which reach ``changes`` as the batch's metrics.
     BATCH_METRICS: ClassVar[Mapping[str, str]] = {}
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **settings: object) -> None:
+        """``settings`` are those that shape the stored tables, and so must not change between runs."""
         self.spark, self.path = spark, path
+        self._description = f"{type(self).__name__} {settings}"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -79,12 +81,14 @@ class StreamJob(ABC):
         return self.result()
 
     def _store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, self.path, self.TABLES, job=type(self).__name__)
+        return TableStore(spark, self.path, self.TABLES, job=self._description)
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
         # Even a repeated batch is read in full, because that is what advances the stream's own state.
         batch = snapshot(rows, **self.BATCH_METRICS)
         store = self._store(rows.sparkSession)
+        if batch_id < store.version:
+            raise RuntimeError(f"the progress under {self.path} is older than its tables, so input would be skipped")
         if batch_id > store.version and batch.rows:
             # Spark turns adaptive execution off for the stream, but from here on these are batch jobs.
             with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):

@@ -51,7 +51,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(sizing, "MIN_TASK_ROWS", 20)
     monkeypatch.setattr(all_pairs, "MAX_TASK_EDGES", 3)
-    monkeypatch.setattr(all_pairs, "MAX_BATCH_PAIRS", 500)
+    monkeypatch.setattr(all_pairs, "MAX_BATCH_ROWS", 300)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -43,7 +43,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_the_partition_count_follows_the_rows(spark):
     assert sizing.partitions_for(spark, 0) == 1
-    assert sizing.partitions_for(spark, 10**12) == 10**12 // sizing.MAX_TASK_ROWS
+    assert sizing.partitions_for(spark, 10**10) == 10**10 // sizing.MAX_TASK_ROWS
+    assert sizing.partitions_for(spark, 10**13) == sizing.MAX_PARTITIONS
 
 
 def test_session_settings_return_after_a_failure(spark):
