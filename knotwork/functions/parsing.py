@@ -1,7 +1,7 @@
 """Reading vertex ids out of a text column named ``line``.
 
-A line is checked by one regular expression, which Spark compiles once, and is never split into an
-array. The cost of a line therefore does not depend on what follows its two ids.
+A line is checked by one regular expression, which Spark compiles once, and only its first two
+tokens are cut out. That is much cheaper than splitting every line into an array.
 """
 
 from __future__ import annotations

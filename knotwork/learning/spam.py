@@ -35,7 +35,8 @@ def account_features(edges: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(expr("sum(forth) AS forth"), expr("sum(back) AS back"))
     )
-    both_ends = "stack(2, src, forth, back, dst_degree, dst, back, forth, src_degree) AS (id, sent, received, other_degree)"
+    at_src, at_dst = "src, forth, back, dst_degree", "dst, back, forth, src_degree"
+    both_ends = f"stack(2, {at_src}, {at_dst}) AS (id, sent, received, other_degree)"
     ties = edge_triangles(graph).join(directions, ["src", "dst"]).selectExpr(both_ends, "triangles")
     features = ties.groupBy("id").agg(*(expr(f"{sql} AS {name}") for name, sql in ACCOUNT_FEATURES.items()))
     return graph.vertices.df.select("id").join(features, "id", "left").fillna(0.0)

@@ -35,7 +35,7 @@ from knotwork.tasks.searches import SourceShare
 logger = logging.getLogger(__name__)
 
 # The largest component that a task holds in memory. It takes about 200 bytes for each edge.
-MAX_TASK_EDGES = 4_000_000
+MAX_TASK_EDGES = 1_000_000
 
 # About the most rows of state that one batch of joins keeps.
 MAX_BATCH_ROWS = 2_000_000_000
@@ -87,6 +87,12 @@ class Sources:
             counted = with_group_totals(marked, self.members.rows, ["component"], n_sources="count_if(is_source)")
             return replace(self, members=snapshot(counted, **_workload("is_source")))
 
+    def without(self, components: str) -> Sources:
+        """Take no sources from the components whose members satisfy the condition ``components``."""
+        counted = self.members.df.withColumn("n_sources", expr(f"if({components}, 0, n_sources)"))
+        marked = counted.withColumn("is_source", expr("is_source AND n_sources > 0"))
+        return replace(self, members=snapshot(marked, **_workload("is_source")))
+
     def distances(self) -> DataFrame:
         """Return ``root, id, dist`` for every source and each vertex that it reaches."""
         return self._search(SourceShare.distances, _distances, "root bigint, id bigint, dist int")
@@ -189,9 +195,7 @@ def _distances(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> Da
 
 def _distance_counts(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> DataFrame:
     """Count from every vertex to this batch of roots, which over all batches covers the same pairs."""
-    counts = target_counts(graph, roots, roots.rows, max_depth)
-    themselves = roots.df.selectExpr("id", "0 AS dist", "1 AS n_targets")
-    by_distance = counts.unionByName(themselves).groupBy(expr("id AS root"), "dist")
+    by_distance = target_counts(graph, roots, roots.rows, max_depth).groupBy(expr("id AS root"), "dist")
     return by_distance.agg(expr("sum(n_targets) AS n_vertices"))
 
 

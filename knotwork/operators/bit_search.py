@@ -2,73 +2,75 @@
 
 Where only distances matter and not the paths, 256 searches share a single row for each vertex. That
 shuffles a small fraction of what :mod:`knotwork.operators.paths` would for the same targets.
+
+``targets`` has an ``id`` and a ``rank`` from 1 to ``n_ranks`` that is unique within the target's
+component. Ranks 1 to 256 are the bits of block 0, the next 256 those of block 1, and so on.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from knotwork.operators.paths import HOPS_PER_BAND, walk
+from knotwork.operators.paths import walk
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 
-_WORDS = range(4)
-BLOCK_BITS = 64 * len(_WORDS)
+# The 64-bit columns that hold one block.
+WORDS = ("word0", "word1", "word2", "word3")
+BLOCK_BITS = 64 * len(WORDS)
+
+ANY_BIT = f"({' | '.join(WORDS)}) != 0"
+
 
-# How many targets were found with each hop of the current band, the latest first.
-_COUNTS = [f"count{lag}" for lag in range(HOPS_PER_BAND)]
+def has_bit(bit: str) -> str:
+    """The condition that the ``WORDS`` of a row have the bit with this number, from 0."""
+    word = " ".join(f"WHEN {position} THEN {name}" for position, name in enumerate(WORDS))
+    return f"getbit(CASE {bit} DIV 64 {word} END, {bit} % 64) = 1"
 
 
 def _start(targets: DataFrame) -> DataFrame:
-    """Give each target its own bit, both in the ``front`` of the search and among those ``seen``."""
     bit = f"(rank - 1) % {BLOCK_BITS}"
-    words = (
-        f"if({bit} DIV 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L) AS {kind}{word}"
-        for kind in ("front", "seen")
-        for word in _WORDS
+    own_bit = (
+        f"if({bit} DIV 64 = {position}, shiftleft(1L, int({bit} % 64)), 0L) AS {prefix}{word}"
+        for prefix in ("", "seen_")
+        for position, word in enumerate(WORDS)
     )
-    return targets.selectExpr(f"(rank - 1) DIV {BLOCK_BITS} AS block", "id", *words, *(f"0 AS {n}" for n in _COUNTS))
+    return targets.selectExpr("id", f"(rank - 1) DIV {BLOCK_BITS} AS block", *own_bit)
 
 
-def _hop(state: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """Offer the front to the neighbours, for whom the bits that they have not seen are the new front."""
-    sent = adjacency.send(
-        state,
-        ["block"],
-        when=f"({' | '.join(f'front{word}' for word in _WORDS)}) != 0",
-        **{f"offer{word}": f"front{word}" for word in _WORDS},
-    )
-    seen = [f"coalesce(max(seen{word}), 0)" for word in _WORDS]
-    fresh = [f"(coalesce(bit_or(offer{word}), 0) & ~{seen[word]})" for word in _WORDS]
-    return sent.groupBy("id", "block").agg(
-        *(expr(f"{fresh[word]} AS front{word}") for word in _WORDS),
-        *(expr(f"{fresh[word]} | {seen[word]} AS seen{word}") for word in _WORDS),
-        expr(f"{' + '.join(f'bit_count({bits})' for bits in fresh)} AS count0"),
-        *(expr(f"coalesce(max({newer}), 0) AS {older}") for newer, older in pairwise(_COUNTS)),
+def _hop(state: DataFrame, adjacency: Adjacency, directed: bool) -> DataFrame:
+    """Offer the bits that arrived last to the neighbours, who keep those that they have not seen.
+
+    Along undirected edges a bit can only come back within two hops, so older ones are forgotten and
+    a vertex that all searches have passed leaves the state.
+    """
+    sent = adjacency.send(state, ["block"], when=ANY_BIT, **{f"offered_{word}": word for word in WORDS})
+    received = sent.groupBy("id", "block").agg(
+        *(expr(f"coalesce(bit_or(offered_{word}), 0) & ~coalesce(bit_or(seen_{word}), 0) AS {word}") for word in WORDS),
+        *(expr(f"coalesce(bit_or({f'seen_{word}' if directed else word}), 0) AS old_{word}") for word in WORDS),
     )
+    state = received.selectExpr("id", "block", *WORDS, *(f"{word} | old_{word} AS seen_{word}" for word in WORDS))
+    return state.where(" OR ".join(f"seen_{word} != 0" for word in WORDS))
 
 
-def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
-    """Count the targets that lie 1, 2, ... hops from each vertex, as ``id, dist, n_targets``.
+def target_bits(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
+    """Return ``id, block, dist`` and, in the ``WORDS``, the targets that lie so many hops from ``id``."""
+    layers = [_start(targets.df)]
+    with walk(graph, len(WORDS) * math.ceil(n_ranks / BLOCK_BITS), backward=True) as adjacency:
+        while max_depth is None or len(layers) <= max_depth:
+            saved = snapshot(_hop(layers[-1], adjacency, graph.directed), advanced=f"bool_or({ANY_BIT})")
+            if not saved.metrics["advanced"]:
+                break
+            layers.append(saved.df)
+    numbered = (layer.selectExpr("id", "block", f"{dist} AS dist", *WORDS) for dist, layer in enumerate(layers))
+    return union_all(numbered).where(ANY_BIT)
 
-    ``targets`` has ``id`` and a ``rank`` from 1 to ``n_ranks`` that is unique within the target's
-    component. A vertex and distance can have several rows, whose counts add up.
-    """
-    state, bands, depth = _start(targets.df), [], 0
-    with walk(graph, len(_WORDS) * math.ceil(n_ranks / BLOCK_BITS), backward=True) as adjacency:
-        while True:
-            for _ in range(HOPS_PER_BAND):
-                state = _hop(state, adjacency)
-            depth += HOPS_PER_BAND
-            saved = snapshot(state, advancing="max(count0) > 0")
-            by_hop = saved.df.selectExpr("id", f"posexplode(array({', '.join(_COUNTS)})) AS (lag, n_targets)")
-            bands.append(by_hop.selectExpr("id", f"{depth} - lag AS dist", "n_targets"))
-            if not saved.metrics["advancing"] or (max_depth is not None and depth >= max_depth):
-                return union_all(bands).where(f"n_targets > 0 AND dist <= {max_depth or depth}")
-            # Along undirected edges a bit cannot come back more than two hops after it passed.
-            state = saved.df if graph.directed else saved.df.where("count0 + count1 > 0")
+
+def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
+    """Count the bits of :func:`target_bits`, as ``id, dist, n_targets`` with one row for each block."""
+    count = " + ".join(f"bit_count({word})" for word in WORDS)
+    return target_bits(graph, targets, n_ranks, max_depth).selectExpr("id", "dist", f"{count} AS n_targets")

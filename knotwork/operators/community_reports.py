@@ -15,7 +15,6 @@ from knotwork.operators.components import with_leaders
 from knotwork.operators.paths import root_vertices, route_loads
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.ranking import top_per_group
-from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup, lookup_ends, with_group_totals
 from knotwork.plans.snapshots import snapshot
 

@@ -28,10 +28,11 @@ def compare_partitions(labels: DataFrame) -> DataFrame:
     Returns one row: ``n_vertices, n_communities, n_prior``, the normalized mutual information
     ``nmi`` and the ``adjusted_rand`` index. A score that would divide by zero is null.
     """
+    both = ["community", "prior_community"]
     groups = (
         _overlaps(labels)
         .dropna()
-        .groupingSets([["community"], ["prior_community"], ["community", "prior_community"]], "community", "prior_community")
+        .groupingSets([["community"], ["prior_community"], both], *both)
         .agg(expr("sum(n_shared) AS size"))
     )
     kinds = {"now": "prior_community IS NULL", "prior": "community IS NULL"}

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
 
 from knotwork.plans.sizing import sized_by_spark, sized_for
 from knotwork.plans.snapshots import Snapshot, snapshot
@@ -17,12 +18,19 @@ from knotwork.plans.snapshots import Snapshot, snapshot
 UNORDERED_PAIR = ("least(src, dst) AS src", "greatest(src, dst) AS dst")
 
 
+def _holds_fractions(kind: DataType) -> bool:
+    return kind.scale > 0 if isinstance(kind, DecimalType) else isinstance(kind, FloatType | DoubleType)
+
+
 def clean_edges(edges: DataFrame) -> DataFrame:
     """Keep the rows with both ends and a positive weight; a missing weight means 1.
 
-    Returns ``src, dst, weight``.
+    Returns ``src, dst, weight``. Fractional weights are refused, since a cast would silently cut them.
     """
-    weight = "coalesce(bigint(weight), 1L)" if "weight" in edges.columns else "1L"
+    weighted = "weight" in edges.columns
+    if weighted and _holds_fractions(edges.schema["weight"].dataType):
+        raise TypeError("weights must be whole numbers; scale them and cast them to bigint first")
+    weight = "coalesce(bigint(weight), 1L)" if weighted else "1L"
     typed = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", f"{weight} AS weight")
     return typed.where("src IS NOT NULL AND dst IS NOT NULL AND weight > 0")
 

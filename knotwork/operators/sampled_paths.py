@@ -1,0 +1,104 @@
+"""Random shortest paths between random pairs of vertices (Riondato and Kornaropoulos, 2016).
+
+A search for each pair would shuffle the edges thousands of times. Here the whole graph is searched
+only once, for its distances to 256 sources. Each source then gets its own sample of destinations,
+from which a walk leads back over just those edges that lower the distance. Every random choice is
+a hash, so a graph always gives the same paths.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+from knotwork.operators.bit_search import ANY_BIT, BLOCK_BITS, WORDS, has_bit, target_bits
+from knotwork.operators.paths import HOPS_PER_BAND
+from knotwork.operators.prepare import SimpleGraph, both_ways
+from knotwork.plans.adjacency import Adjacency, cached_adjacency
+from knotwork.plans.sizing import sized_for
+from knotwork.plans.skew import lookup, lookup_ends
+from knotwork.plans.snapshots import Snapshot, snapshot
+
+N_SOURCES = BLOCK_BITS
+
+# Neighbours differ by at most one hop, so distances modulo 3 tell which of the two is nearer.
+_PHASES = range(3)
+
+
+def _pairs(members: DataFrame, n_pairs: int) -> DataFrame:
+    """Pair every ``spacing``-th source with each vertex, from a random first one.
+
+    Returns the destination's ``id``, the source's ``bit`` and how many pairs the row ``stands_for``.
+    """
+    spaced = members.selectExpr("id", "component_size", f"ceil(component_size * {N_SOURCES} / {n_pairs}) AS spacing")
+    first = "pmod(xxhash64('destination', id), spacing)"
+    return spaced.where(f"{first} < {N_SOURCES}").selectExpr(
+        "id",
+        f"explode(sequence({first}, {N_SOURCES - 1}, spacing)) AS bit",
+        f"component_size / {N_SOURCES} * spacing AS stands_for",
+    )
+
+
+def _steps_nearer(graph: SimpleGraph, distances: DataFrame) -> DataFrame:
+    """Return ``id, neighbor`` and, in the ``WORDS``, the sources to which that step leads nearer."""
+    by_phase = {f"{word}_{phase}": f"bit_or(if(dist % 3 = {phase}, {word}, 0))" for word in WORDS for phase in _PHASES}
+    phases = snapshot(distances.groupBy("id").agg(*(expr(f"{sql} AS {name}") for name, sql in by_phase.items())))
+    # For the broadcast bound, one of these wide rows counts as several narrow ones.
+    arcs = lookup_ends(both_ways(graph.edges.df), replace(phases, rows=len(WORDS) * phases.rows), *by_phase)
+    nearer = (
+        " | ".join(f"(src_{word}_{(phase + 1) % 3} & dst_{word}_{phase})" for phase in _PHASES) + f" AS {word}"
+        for word in WORDS
+    )
+    return arcs.selectExpr("src AS id", "dst AS neighbor", *nearer).where(ANY_BIT)
+
+
+def _step(walks: DataFrame, steps: Adjacency) -> DataFrame:
+    """Advance the unfinished walks along all tied routes.
+
+    Where routes meet, one ``path`` is kept with a chance in proportion to the ``n_paths`` that it
+    stands for. The one that arrives is therefore uniform among the pair's shortest paths.
+    """
+    uniform = f"(pmod(xxhash64(pair, id, neighbor), {2**52}) + 0.5D) / {2**52}"
+    sent = steps.send(
+        walks,
+        ["pair"],
+        when=f"size(path) <= pair.dist AND {has_bit('pair.bit')}",
+        longer_path="array_append(path, neighbor)",
+        new_paths="n_paths",
+        lot=f"-ln({uniform}) / n_paths",
+    )
+    return (
+        sent.where("path IS NULL OR size(path) > pair.dist")
+        .groupBy("id", "pair")
+        .agg(
+            expr("min_by(coalesce(path, longer_path), coalesce(lot, 0)) AS path"),
+            expr("sum(coalesce(n_paths, new_paths)) AS n_paths"),
+        )
+    )
+
+
+def sample_shortest_paths(graph: SimpleGraph, members: Snapshot, sources: Snapshot, n_pairs: int) -> DataFrame:
+    """Return each sampled ``path`` as an array of ids, with the number of ordered pairs it ``stands_for``.
+
+    Args:
+        members: ``id, component_size`` for the vertices of the components to sample.
+        sources: ``N_SOURCES`` random vertices of each of those components, as ``id, rank``.
+        n_pairs: about how many pairs to sample in each component.
+    """
+    distances = target_bits(graph, sources, N_SOURCES)
+    with sized_for(graph.spark, 2 * len(WORDS) * graph.edges.rows):
+        nearer = snapshot(_steps_nearer(graph, distances))
+        pairs = lookup(distances, snapshot(_pairs(members.df, n_pairs)), "id").where(has_bit("bit"))
+    walks = pairs.selectExpr(
+        "id", "struct(bit, id AS destination, dist, stands_for) AS pair", "array(id) AS path", "1D AS n_paths"
+    )
+    with cached_adjacency(nearer, members, graph.max_degree, len(WORDS)) as steps:
+        while True:
+            for _ in range(HOPS_PER_BAND):
+                walks = _step(walks, steps)
+            saved = snapshot(walks, unfinished="bool_or(size(path) <= pair.dist)")
+            walks = saved.df
+            if not saved.metrics["unfinished"]:
+                return walks.select("path", "pair.stands_for")

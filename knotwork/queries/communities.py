@@ -52,7 +52,7 @@ def neighbor_community_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEIGHBOR_COMMUNITY_WEIGHTS_SQL = statement(
     *_GROUPED,
-    "SELECT id, other_community AS community, sum(weight)::BIGINT AS link_weight FROM ties GROUP BY id, other_community",
+    "SELECT id, other_community AS community, sum(weight)::BIGINT AS link_weight FROM ties GROUP BY ALL",
 )
 
 
@@ -90,7 +90,8 @@ REASSIGN_COMMUNITIES_SQL = statement(
     _GAINS,
     """
     picks AS (
-        SELECT id, community, coalesce(last(candidate ORDER BY scaled, candidate) FILTER (scaled > 0), community) AS pick
+        SELECT id, community,
+               coalesce(last(candidate ORDER BY scaled, candidate) FILTER (scaled > 0), community) AS pick
         FROM gains JOIN members USING (id) GROUP BY id, community
     )""",
     """

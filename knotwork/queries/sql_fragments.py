@@ -63,7 +63,8 @@ corners AS MATERIALIZED (
 closed AS MATERIALIZED (
     SELECT id, degree, degree * (degree - 1) // 2 AS wedges, coalesce(n, 0) AS triangles,
            coalesce(n, 0) / nullif(degree * (degree - 1) // 2, 0) AS clustering
-    FROM vertices LEFT JOIN (SELECT id, count(*) AS n FROM (SELECT unnest(ids) AS id FROM corners) GROUP BY id) USING (id)
+    FROM vertices
+    LEFT JOIN (SELECT id, count(*) AS n FROM (SELECT unnest(ids) AS id FROM corners) GROUP BY id) USING (id)
 )"""
 
 # Each of the next two defines ``sources``, from which ``REACH`` searches.

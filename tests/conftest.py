@@ -36,7 +36,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
-    """A folder of sample tables that are large enough to judge estimates and models by."""
+    """A folder of sample tables that are large enough to measure the accuracy of estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
