@@ -1 +1,95 @@
-"""Graph analytics on Spark DataFrames."""
+"""Graph analytics on Spark DataFrames.
+
+The core operators can be imported from here. Reports, estimates, streaming jobs and models are in
+the modules that the README lists.
+"""
+
+from knotwork.operators.betweenness import (
+    edge_betweenness,
+    edge_betweenness_from_roots,
+    girvan_newman_split,
+    k_betweenness,
+    vertex_betweenness,
+)
+from knotwork.operators.communities import (
+    community_edges,
+    community_totals,
+    community_vertices,
+    modularity,
+    modularity_gains,
+    neighbor_community_weights,
+    reassign_communities,
+    singleton_communities,
+)
+from knotwork.operators.components import connected_components
+from knotwork.operators.degrees import degree_centrality, degrees, graph_summary, weighted_degrees
+from knotwork.operators.distances import closeness_centrality, shortest_path_lengths
+from knotwork.operators.louvain import (
+    LouvainOptions,
+    louvain,
+    louvain_hierarchy,
+    louvain_levels,
+    louvain_single_level,
+    refine_communities,
+)
+from knotwork.operators.paths import edge_dependencies, shortest_path_counts, shortest_path_dag, vertex_dependencies
+from knotwork.operators.prepare import (
+    canonical_edges,
+    dedupe_edges,
+    graph_vertices,
+    merge_parallel_edges,
+    symmetrize_edges,
+)
+from knotwork.operators.resumable import edge_betweenness_batched, write_louvain_levels
+from knotwork.operators.triangles import clustering_coefficient, simple_clustering_coefficient, triangle_counts
+from knotwork.session import build_session
+from knotwork.sources.edge_files import read_edge_list, read_edge_list_strict
+from knotwork.sources.text_output import write_edge_list, write_vertex_scores
+
+__all__ = [
+    "LouvainOptions",
+    "build_session",
+    "canonical_edges",
+    "closeness_centrality",
+    "clustering_coefficient",
+    "community_edges",
+    "community_totals",
+    "community_vertices",
+    "connected_components",
+    "dedupe_edges",
+    "degree_centrality",
+    "degrees",
+    "edge_betweenness",
+    "edge_betweenness_batched",
+    "edge_betweenness_from_roots",
+    "edge_dependencies",
+    "girvan_newman_split",
+    "graph_summary",
+    "graph_vertices",
+    "k_betweenness",
+    "louvain",
+    "louvain_hierarchy",
+    "louvain_levels",
+    "louvain_single_level",
+    "merge_parallel_edges",
+    "modularity",
+    "modularity_gains",
+    "neighbor_community_weights",
+    "read_edge_list",
+    "read_edge_list_strict",
+    "reassign_communities",
+    "refine_communities",
+    "shortest_path_counts",
+    "shortest_path_dag",
+    "shortest_path_lengths",
+    "simple_clustering_coefficient",
+    "singleton_communities",
+    "symmetrize_edges",
+    "triangle_counts",
+    "vertex_betweenness",
+    "vertex_dependencies",
+    "weighted_degrees",
+    "write_edge_list",
+    "write_louvain_levels",
+    "write_vertex_scores",
+]

@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
 from knotwork.plans.sizing import sized_for
-from knotwork.plans.skew import grid_join, lookup, lookup_ends
+from knotwork.plans.skew import grid_join, lookup, lookup_ends, narrowed
 from knotwork.plans.snapshots import Snapshot, snapshot
 
 
@@ -22,8 +22,10 @@ def common_neighbors(pairs: Snapshot, arcs: Snapshot) -> DataFrame:
         arcs: distinct ``id, neighbor``, at least those of the pairs' ends.
     """
     ends = pairs.select("src", "dst", "if(src_degree <= dst_degree, src, dst) AS id")
-    candidates = grid_join(ends, arcs, "id").selectExpr("src", "dst", "if(id = src, dst, src) AS id", "neighbor")
-    return lookup(candidates, arcs, ["id", "neighbor"], "left_semi").select("src", "dst", "neighbor")
+    listed = grid_join(ends, narrowed(arcs, ends.distinct("id")), "id")
+    candidates = snapshot(listed.selectExpr("src", "dst", "if(id = src, dst, src) AS id", "neighbor"))
+    closing = narrowed(arcs, candidates.distinct("id", "neighbor"))
+    return lookup(candidates.df, closing, ["neighbor", "id"], "left_semi").select("src", "dst", "neighbor")
 
 
 def pair_scores(graph: SimpleGraph, pairs: DataFrame) -> DataFrame:
@@ -67,15 +69,17 @@ def pair_neighbor_overlap(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     return scores.select("pair_id", "common_neighbors", "jaccard", "adamic_adar")
 
 
-def triangles_touching(arcs: Snapshot) -> DataFrame:
-    """Count, for each corner ``id``, the ``triangles`` that have at least one changed side.
+def triangles_touching(edges: DataFrame, arcs: Snapshot, degrees: Snapshot) -> DataFrame:
+    """Count, for each corner ``id``, the ``triangles`` that have one of ``edges`` as a side.
 
-    These are the triangles that appear or vanish with the changed edges. ``arcs`` holds distinct
-    ``id, neighbor, changed`` rows, and needs to be complete only for the ends of changed edges.
+    These are the triangles that appear or vanish with those edges.
+
+    Args:
+        edges: distinct ``src < dst``.
+        arcs: distinct ``id, neighbor``, at least those of the edges' ends.
+        degrees: ``id, degree`` for those ends. It only decides at which end a search starts.
     """
-    degrees = Snapshot(arcs.df.groupBy("id").agg(expr("count(*) AS degree")), arcs.rows)
-    changed = arcs.df.where("changed AND id < neighbor").selectExpr("id AS src", "neighbor AS dst")
-    pairs = snapshot(lookup_ends(changed, degrees, "degree"))
+    pairs = snapshot(lookup_ends(edges, degrees, "degree"))
     corners = ("least(src, neighbor) AS a", "greatest(src, least(dst, neighbor)) AS b", "greatest(dst, neighbor) AS c")
-    triangles = common_neighbors(pairs, arcs.select("id", "neighbor")).selectExpr(*corners).distinct()
+    triangles = common_neighbors(pairs, arcs).selectExpr(*corners).distinct()
     return triangles.selectExpr("explode(array(a, b, c)) AS id").groupBy("id").agg(expr("count(*) AS triangles"))

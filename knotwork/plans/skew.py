@@ -110,6 +110,17 @@ def lookup_ends(edges: DataFrame, vertices: Snapshot, *columns: str, how: str =
     return joined
 
 
+def narrowed(table: Snapshot, keys: Snapshot) -> Snapshot:
+    """Cut a large table down to the rows that match a few distinct ``keys``, ahead of a join on them.
+
+    That takes one scan and spares the join a shuffle of the table. Where it cannot, because the
+    table is small or the keys are many, the table is returned whole.
+    """
+    if table.rows <= BROADCAST_ROWS or keys.rows > BROADCAST_ROWS:
+        return table
+    return snapshot(lookup(table.df, keys, keys.df.columns, "left_semi"))
+
+
 def grid_join(left: Snapshot, right: Snapshot, key: str, part_rows: int | None = None) -> DataFrame:
     """Inner-join two tables of distinct rows in which a key may be hot on either side, or on both.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -111,7 +112,8 @@ def _per_vertex(new: DataFrame, old: DataFrame, aggregate: str) -> DataFrame:
 class LiveClustering(StreamJob):
     """Keeps the degree and triangle count of every vertex of a growing undirected graph.
 
-    A batch counts only the triangles that its new edges complete. An edge that is already stored
+    A batch counts only the triangles that its new edges complete, starting from the end of lower
+    degree, so a small batch does not move a hub's neighbourhood. An edge that is already stored
     changes nothing, so copies of events need no special care.
     """
 
@@ -124,21 +126,26 @@ class LiveClustering(StreamJob):
         return stream.where(IS_CONTACT).selectExpr("stack(2, src, dst, dst, src) AS (id, neighbor)")
 
     def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
-        touched = batch.distinct("id")
-        arrived = batch.df.where("id != neighbor").selectExpr("*", "true AS changed")
-        stored = store.read("arcs", among=touched).selectExpr("*", "false AS changed")
-        around = snapshot(arrived.unionByName(stored).groupBy("id", "neighbor").agg(expr("min(changed) AS changed")))
-        new_arcs = around.df.where("changed")
-        with sized_for(store.spark, around.rows):
-            gains = (
-                triangles_touching(around)
-                .unionByName(new_arcs.select("id", "neighbor"), allowMissingColumns=True)
-                .unionByName(touched.df, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(expr("count(neighbor) AS degree"), expr("coalesce(sum(triangles), 0) AS triangles"))
+        touched, arrived = batch.distinct("id"), batch.where("id != neighbor").distinct("id", "neighbor")
+        stored = store.read("arcs")
+        n_stored = stored.count()
+        with sized_for(store.spark, n_stored + batch.rows):
+            new = snapshot(arrived.df.join(store.read("arcs", among=arrived), ["id", "neighbor"], "left_anti"))
+            growth = new.df.selectExpr("id", "1L AS degree")
+            degrees = _per_id([growth, store.read("scores", among=touched)])
+            closed = triangles_touching(
+                new.df.where("id < neighbor").selectExpr("id AS src", "neighbor AS dst"),
+                Snapshot(stored.unionByName(new.df), n_stored + new.rows),
+                snapshot(degrees),
             )
-            return {"arcs": new_arcs, "scores": snapshot(gains).df}
+            return {"arcs": new.df, "scores": snapshot(_per_id([touched.df, growth, closed])).df}
 
     def result(self) -> DataFrame:
         """Return ``id, degree, triangles, clustering``."""
         return self.table("scores").selectExpr("*", f"{clustering('triangles', pairs_among('degree'))} AS clustering")
+
+
+def _per_id(parts: Sequence[DataFrame]) -> DataFrame:
+    """Sum ``degree`` and ``triangles`` over tables that each have ``id`` and may have either."""
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return rows.groupBy("id").agg(*(expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("degree", "triangles")))

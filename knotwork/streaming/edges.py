@@ -9,7 +9,7 @@ from pyspark.sql.functions import expr
 
 from knotwork.functions.events import EVENT_ORDER, IS_CONTACT
 from knotwork.operators.prepare import UNORDERED_PAIR, canonical_edges, merge_parallel_edges
-from knotwork.plans.skew import lookup
+from knotwork.plans.skew import lookup, narrowed
 from knotwork.plans.snapshots import Snapshot, snapshot
 from knotwork.sources.edge_files import WELL_FORMED, parse_edge_lines
 from knotwork.sources.store import SUM, Table, TableStore
@@ -68,8 +68,7 @@ class NewEdges(StreamJob):
 
     def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
         pair = ["src", "dst"]
-        # The stored graph is the large side, so it is first cut down to the pairs of this batch.
-        known = Snapshot(lookup(self._known.df, batch.distinct(*pair), pair, "left_semi"), batch.rows)
+        known = narrowed(self._known, batch.distinct(*pair))
         firsts = batch.df.groupBy(*pair).agg(expr(f"min({EVENT_ORDER}) AS first")).select(*pair, "first.*")
         return {"firsts": lookup(firsts, known, pair, "left_anti")}
 

@@ -84,6 +84,13 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_bounded_parts(spark):
     assert salting.spread(rows).groupBy("key", "salt").count().agg({"count": "max"}).first()[0] < 6_000
 
 
+def test_only_a_large_table_is_narrowed_and_only_by_few_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 5)
+    few, many = snapshot(spark.range(3)), snapshot(spark.range(2, 50))
+    assert rows_of(skew.narrowed(many, few).df) == [(2,)]
+    assert skew.narrowed(few, few) is few and skew.narrowed(many, many) is many
+
+
 def test_a_grid_join_keeps_every_match_of_a_key_that_is_hot_on_both_sides(spark):
     left = snapshot(frame(spark, FACTS, "key, a"))
     joined = skew.grid_join(left, left.select("key", "a AS b"), "key", part_rows=5)
