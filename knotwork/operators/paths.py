@@ -1,8 +1,8 @@
 """Shortest paths from chosen roots, as one join and one aggregation for each hop.
 
-Paths are unweighted and of any length. ``roots`` is a table with an ``id`` column; ids that are
-null or on no edge give no rows. State is kept as narrow ``root, id`` rows, so neither a large graph
-nor many roots can make a row or a task large.
+Paths are unweighted and of any length. ``roots`` is a table with an ``id`` column, or ``None`` for
+every vertex; ids that are null or on no edge give no rows. State is kept as narrow ``root, id`` rows,
+so neither a large graph nor many roots can make a row or a task large.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ class _Band:
     last: int
 
 
-def root_vertices(graph: SimpleGraph, roots: DataFrame) -> Snapshot:
+def root_vertices(graph: SimpleGraph, roots: DataFrame | None) -> Snapshot:
     """Return the ``id`` of each vertex that ``roots`` names."""
+    if roots is None:
+        return graph.vertices.select("id")
     return snapshot(graph.vertices.df.select("id").join(roots.select("id").distinct(), "id", "left_semi"))
 
 
@@ -138,19 +140,19 @@ def route_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = Non
     return flows.groupBy("src", "dst").agg(expr("sum(flow) AS load"))
 
 
-def shortest_path_counts(edges: DataFrame, roots: DataFrame, directed: bool = False) -> DataFrame:
+def shortest_path_counts(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
     """Return ``root, id, dist, n_paths`` for every vertex that a root reaches, itself included."""
     graph = SimpleGraph.of(edges, directed)
     return reach(graph, root_vertices(graph, roots)).df
 
 
-def shortest_path_dag(edges: DataFrame, roots: DataFrame, directed: bool = False) -> DataFrame:
+def shortest_path_dag(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
     """Return ``root, src, dst`` for every edge whose ``dst`` is one hop farther from the root."""
     graph = SimpleGraph.of(edges, directed)
     return route_edges(graph, reach(graph, root_vertices(graph, roots))).select("root", "src", "dst")
 
 
-def vertex_dependencies(edges: DataFrame, roots: DataFrame, directed: bool = False) -> DataFrame:
+def vertex_dependencies(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
     """Return ``root, id, credit`` when each root sends one unit to every vertex, itself included.
 
     A unit divides equally over tied shortest paths. ``credit`` is what ends at or crosses ``id``.
@@ -159,7 +161,7 @@ def vertex_dependencies(edges: DataFrame, roots: DataFrame, directed: bool = Fal
     return reach(graph, root_vertices(graph, roots), credit=True).df.select("root", "id", "credit")
 
 
-def edge_dependencies(edges: DataFrame, roots: DataFrame, directed: bool = False) -> DataFrame:
+def edge_dependencies(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
     """Return ``root, src, dst, path_share, flow`` for every edge on a shortest route from a root.
 
     ``path_share`` is the fraction of the shortest paths to ``dst`` that arrive by this edge, and
