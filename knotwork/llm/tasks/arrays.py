@@ -51,3 +51,12 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def mix(keys: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit keys one to one, with the finalizer of SplitMix64."""
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys ^= keys >> 27
+    keys *= np.uint64(0x94D049BB133111EB)
+    keys ^= keys >> 31
+    return keys
