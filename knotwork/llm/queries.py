@@ -3,8 +3,11 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import array_join, col, expr, lit
 
-from knotwork.llm import bpe, packing
+from knotwork.llm import bpe, interpolation, jaccard, language, licenses, packing, search, toxicity, warc
+from knotwork.llm.sampling import in_fold
+from knotwork.plans.workspace import scratch_folder
 from knotwork.queries.tables import table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -16,6 +19,37 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 10 highest inner products of every hundredth embedding, with all components in steps of 1/1024."""
+    finite = table(spark, data_dir, "embeddings").where("forall(embedding, x -> abs(double(x)) < double('infinity'))")
+    vectors = finite.selectExpr("vec_id", "transform(embedding, x -> floor(1024 * double(x))) AS embedding")
+    return search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find about the 20 highest inner products of every twentieth embedding."""
+    vectors = table(spark, data_dir, "embeddings")
+    return search.approximate_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and describe the records as they are read back."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_warc(table(spark, data_dir, "pages"), folder)
+    return warc.read_warc(spark, folder).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        expr("substring_index(payload_digest, ':', -1) AS payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles, directly or through others."""
+    return jaccard.JaccardJoin.of(table(spark, data_dir, "documents"), n=3, threshold=0.9).components()
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of its ids and its decoded text."""
     vocabulary = default_vocabulary()
@@ -28,9 +62,52 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from three quarters of them."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(2, n_folds=4)
+    model = language.train_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify_language("text", model).alias("found"))
+    return found.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.family")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list the pieces with a checksum of their ids."""
     pieces = packing.pack_documents(table(spark, data_dir, "documents"), default_vocabulary(), END_OF_DOCUMENT)
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and count its offending sentences, a fifth of the labels being unseen."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(0, n_folds=5)
+    model = toxicity.train_toxicity_model(docs, table(spark, data_dir, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.assess_toxicity("text", model).alias("found"))
+    return found.selectExpr(
+        "doc_id",
+        "held_out",
+        "found.score",
+        "int(found.score >= 0.5) AS predicted",
+        "size(found.sentences) AS n_offending_sentences",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability under a trigram model of four fifths of the corpus."""
+    scored = interpolation.score_documents(table(spark, data_dir, "documents"), ~in_fold(1, n_folds=5))
+    return scored.scores.select(
+        "doc_id",
+        (~col("in_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        lit(scored.training.n_tokens).cast("long").alias("train_tokens"),
+        col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the licence families that it states."""
+    docs = table(spark, data_dir, "documents")
+    scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
+    return scanned.withColumn("families", array_join("families", ","))
