@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ MAX_HOT_KEYS = 100_000
 # A key on the verge of being hot shows up in the sample about this often.
 _SAMPLES_PER_PART = 100
 
+# The types that Spark refuses to hash.
+_UNHASHABLE = re.compile(r"map<|\bvariant\b")
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -55,7 +59,7 @@ class Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal out the rows of hot keys by their content, so that a retried task deals alike."""
-        content = ", ".join(f"`{name}`" for name in rows.columns)
+        content = ", ".join(f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
         return self._with_salt(rows, f"coalesce(int(pmod(xxhash64({content}), n_parts)), 0)")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
