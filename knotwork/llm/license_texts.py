@@ -5,7 +5,11 @@ NAMES = {
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache-2.0"),
     "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
-    "cc-by": ("Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License", "CC BY 4.0"),
+    "cc-by": (
+        "Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution License",
+        "CC BY 4.0",
+    ),
     "cc-by-nc": (
         "Creative Commons Attribution-NonCommercial 4.0 International License",
         "Creative Commons Attribution-NonCommercial-ShareAlike License",

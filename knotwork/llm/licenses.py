@@ -1,4 +1,4 @@
-"""Finding licence statements with a paragraph classifier, in Spark SQL alone.
+"""Finding licence statements with a paragraph classifier, without any Python on the executors.
 
 A multinomial logistic regression over the words and word pairs of a paragraph chooses between the
 licence families, ``unknown`` (a licence of another family) and ``none`` (ordinary text). Its
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from itertools import product
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -20,18 +22,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.llm.columns import valid_text
 from knotwork.llm.license_texts import COUNTEREXAMPLES, NAMES, NOTICES, OTHER_NAMES, PASSAGES, STOP_WORDS
-from knotwork.plans.snapshots import snapshot
+from knotwork.plans.snapshots import Snapshot, snapshot
 
 NONE, UNKNOWN = "none", "unknown"
-CLASSES = (NONE, UNKNOWN, *sorted({*NAMES, *PASSAGES}))
+CLASSES = [NONE, UNKNOWN, *sorted({*NAMES, *PASSAGES})]
 
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
-_BETWEEN_WORDS = r"[^\p{L}0_]+"
+_ABOUT_LICENSING = r"(?i)licen[cs]|copyright|rights reserved|permission|public domain"
 
-# Every wording is also shown so many times with words missing and ordinary text around it.
+# Every wording is shown so many times: alone or after ordinary text, and whole or with words missing.
+# The longer it is, the larger a share it can lose and still be recognized.
 _VARIANTS = 6
-_MISSING_PERCENT = 10
+_MISSING_PERCENT = "(variant - 3) * size(words) * 0.6"
 
 _TEMPERATURES = (0.4, 0.5, 0.63, 0.8, 1.0, 1.25, 1.6, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -55,69 +59,66 @@ def _constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _words(text: Column) -> Column:
+def _words(text: Column | str) -> Column:
+    """Split into lower-case words. Every number becomes 0, and ``_`` stands for a word that is never seen."""
     plain = F.replace(F.lower(F.regexp_replace(text, r"[0-9][0-9.]*", " 0 ")), F.lit("licenc"), F.lit("licens"))
-    return F.array_remove(F.split(plain, _BETWEEN_WORDS), "")
+    return F.array_remove(F.split(plain, r"[^\p{L}0_]+"), "")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the distinct ``words`` and pairs of neighbours, as ``grams``. A pair with a null word is null."""
+    """Add ``grams``: the distinct ``words`` and pairs of neighbours, except those of stop words alone."""
     words, common = F.col("words"), sorted(STOP_WORDS)
+    singles = F.filter(words, lambda word: ~word.isin(common))
     pairs = F.zip_with(
         words,
         F.slice(words, 2, F.size(words)),
         lambda first, second: F.when(~(first.isin(common) & second.isin(common)), F.concat(first, F.lit(" "), second)),
     )
-    return rows.withColumn("grams", F.array_compact(F.array_union(F.filter(words, lambda word: ~word.isin(common)), pairs)))
-
-
-def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """Return ``doc_id, paragraph, text``, with the paragraphs of a document numbered from 0."""
-    pieces = F.split(F.make_valid_utf8(F.col("text").cast("string")), _PARAGRAPH_BREAK)
-    return docs.select("doc_id", F.posexplode(pieces).alias("paragraph", "text"))
+    return rows.withColumn("grams", F.array_compact(F.array_union(singles, pairs)))
 
 
 def _wordings(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     """Return ``number, family, words`` for pairs of a family and a text."""
-    rows = spark.range(1, numPartitions=1).select(F.posexplode(_constant(texts, "array<array<string>>")).alias("number", "pair"))
-    return rows.select("number", F.col("pair")[0].alias("family"), _words(F.col("pair")[1]).alias("words"))
+    numbered = F.posexplode(_constant(texts, "array<array<string>>")).alias("number", "pair")
+    rows = spark.range(1, numPartitions=1).select(numbered)
+    return rows.select("number", F.expr("pair[0] AS family"), _words(F.expr("pair[1]")).alias("words"))
+
 
+def _background(docs: DataFrame, size: int) -> Snapshot:
+    """Return ``slot, words`` for one line each of up to ``size`` documents, unless it is about licensing."""
+    lines = docs.select("doc_id", F.split(valid_text(), "\n").alias("lines"))
+    drawn = lines.selectExpr("xxhash64(doc_id) AS draw", "get(lines, pmod(hash(doc_id), size(lines))) AS line")
+    ordinary = drawn.orderBy("draw", "line").limit(size).where(~F.col("line").rlike(_ABOUT_LICENSING))
+    slot = F.expr("row_number() OVER (ORDER BY draw, line) AS slot")
+    return snapshot(ordinary.select(slot, _words("line").alias("words")))
 
-def _examples(wordings: DataFrame, background: DataFrame, n_background: int) -> DataFrame:
-    """Return ``family, grams, held_out``: the wordings, whole and worn, and the background as ordinary text."""
-    variants = wordings.selectExpr("*", f"explode(sequence(0, {_VARIANTS})) AS variant").selectExpr(
-        "number",
-        "variant",
+
+def _examples(wordings: DataFrame, background: Snapshot) -> DataFrame:
+    """Return ``label, grams, held_out``. Ordinary text is the background, and stray words of the wordings."""
+    variants = wordings.selectExpr("*", f"explode(sequence(1, {_VARIANTS})) AS variant").selectExpr(
         "family",
-        f"filter(words, (word, place) -> variant < 3 OR pmod(hash(number, variant, place), 100) >= {_MISSING_PERCENT}) AS words",
-        f"if(variant % 2 = 1, 1 + pmod(hash(number, variant), {max(1, n_background)}), NULL) AS slot",
+        f"filter(words, (word, place) -> pmod(hash(number, variant, place), 100) >= {_MISSING_PERCENT}) AS words",
+        "variant > 1 AND pmod(hash(variant, number), 4) = 0 AS held_out",
+        f"if(variant % 2 = 0, 1 + pmod(hash(number, variant), {max(1, background.rows)}), -number) AS slot",
     )
-    surrounded = variants.join(background.selectExpr("slot", "words AS context"), "slot", "left").selectExpr(
-        "family",
-        "concat(coalesce(context, array()), words) AS words",
-        "variant > 0 AND pmod(hash(variant, number), 4) = 0 AS held_out",
+    in_context = variants.join(background.df.selectExpr("slot", "words AS context"), "slot", "left").selectExpr(
+        "family", "concat(coalesce(context, array()), words) AS words", "held_out"
     )
-    ordinary = background.selectExpr(f"'{NONE}' AS family", "words", "slot % 4 = 0 AS held_out")
-    return _with_features(surrounded.unionByName(ordinary)).drop("words")
-
-
-def _background(docs: DataFrame, size: int) -> DataFrame:
-    """Return ``slot, words`` for one paragraph each of up to ``size`` documents, except those on licensing."""
-    pieces = docs.select("doc_id", F.split(F.make_valid_utf8(F.col("text").cast("string")), "\n").alias("lines"))
-    lines = pieces.selectExpr("xxhash64(doc_id) AS draw", "get(lines, pmod(hash(doc_id), size(lines))) AS line").dropna()
-    sample = lines.orderBy("draw", "line").limit(size)
-    ordinary = sample.where(~F.col("line").rlike(r"(?i)licen[cs]|copyright|rights reserved|permission|public domain"))
-    return ordinary.select(F.expr("row_number() OVER (ORDER BY draw, line) AS slot"), _words(F.col("line")).alias("words"))
+    some = "filter(words, (word, place) -> pmod(hash(number, place), 3) = 0)"
+    stray = wordings.selectExpr("number AS slot", f"flatten(transform({some}, word -> array(word, '_'))) AS words")
+    ordinary = background.df.unionByName(stray).selectExpr(f"'{NONE}' AS family", "words", "slot % 4 = 0 AS held_out")
+    label = F.array_position(F.lit(CLASSES), F.col("family")).cast("int") - 1
+    return _with_features(in_context.unionByName(ordinary)).select(label.alias("label"), "grams", "held_out")
 
 
 def _calibration(held_out: DataFrame) -> tuple[float, float]:
     """Return the temperature, and the shift of ``unknown``, that give ``label, logits`` the least log loss."""
-    grid = [{"temperature": temperature, "shift": shift} for temperature in _TEMPERATURES for shift in _UNKNOWN_SHIFTS]
-    tried = held_out.select("*", F.inline(_constant(grid, "array<struct<temperature: double, shift: double>>")))
-    shifted = f"transform(logits, (logit, class) -> logit / temperature + if(class = {CLASSES.index(UNKNOWN)}, shift, 0))"
-    loss = "avg(ln(aggregate(logits, 0D, (total, logit) -> total + exp(logit))) - logits[label]) AS loss"
-    losses = tried.withColumn("logits", F.expr(shifted)).groupBy("temperature", "shift").agg(F.expr(loss))
-    return losses.orderBy("loss", "temperature", "shift").first()[:2]
+    grid = _constant(list(product(_TEMPERATURES, _UNKNOWN_SHIFTS)), "array<array<double>>")
+    tried = held_out.withColumn("setting", F.explode(grid))
+    adjusted = f"transform(logits, (x, class) -> x / setting[0] + if(class = {CLASSES.index(UNKNOWN)}, setting[1], 0))"
+    loss = "avg(ln(aggregate(logits, 0D, (total, x) -> total + exp(x))) - logits[label]) AS loss"
+    losses = tried.withColumn("logits", F.expr(adjusted)).groupBy("setting").agg(F.expr(loss))
+    return tuple(losses.orderBy("loss", "setting").first().setting)
 
 
 def train_license_model(docs: DataFrame, background_docs: int = 2000, ridge: float = 1e-4) -> LicenseModel:
@@ -128,36 +129,49 @@ def train_license_model(docs: DataFrame, background_docs: int = 2000, ridge: flo
         ridge: the penalty on the squared weights.
     """
     spark = docs.sparkSession
-    cited = [(family, name) for family, names in {**NAMES, UNKNOWN: OTHER_NAMES}.items() for name in names]
-    quoted = [(family, passage) for family, passages in PASSAGES.items() for passage in passages]
+    names = [(family, name) for family, known in {**NAMES, UNKNOWN: OTHER_NAMES}.items() for name in known]
+    passages = [(family, passage) for family, known in PASSAGES.items() for passage in known]
+    notices = [(family, notice.format(name)) for family, name in names for notice in NOTICES]
     # A passage or a counterexample is shown as often as a name, which appears in every notice.
-    repeated = (quoted + [(NONE, text) for text in COUNTEREXAMPLES]) * len(NOTICES)
-    wordings = _wordings(spark, [(family, notice.format(name)) for family, name in cited for notice in NOTICES] + repeated)
+    wordings = _wordings(spark, notices + (passages + [(NONE, text) for text in COUNTEREXAMPLES]) * len(NOTICES))
 
     grams = _with_features(wordings.where(F.col("family") != NONE)).select(F.explode("grams").alias("gram"))
     vocabulary = sorted(grams.where(~F.col("gram").contains("_")).agg(F.collect_set("gram")).first()[0])
-    models = _with_features(_wordings(spark, cited + quoted)).where(F.col("family") != UNKNOWN)
+    patterns = _with_features(_wordings(spark, names + passages)).where(F.col("family") != UNKNOWN)
     templates = {family: [] for family in CLASSES}
-    for family, features in models.agg(F.collect_list(F.struct("family", "grams"))).first()[0]:
+    for family, features in patterns.agg(F.collect_list(F.struct("family", "grams"))).first()[0]:
         templates[family].append(features)
 
-    background = snapshot(_background(docs, background_docs))
-    labelled = _examples(wordings, background.df, background.rows).withColumn(
-        "label", (F.array_position(F.lit(list(CLASSES)), F.col("family")) - 1).cast("int")
-    )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features").transform(labelled)
-    examples = snapshot(vectors.repartition(1).sortWithinPartitions("label", "grams").drop("grams")).df
-    fitted = LogisticRegression(family="multinomial", regParam=ridge, standardization=False, maxIter=1000, tol=1e-5).fit(
-        examples.where("NOT held_out")
-    )
-    held_out = fitted.transform(examples.where("held_out")).select("label", vector_to_array("rawPrediction").alias("logits"))
-    temperature, shift = _calibration(held_out)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
+    vectors = vectorizer.transform(_examples(wordings, _background(docs, background_docs))).drop("grams")
+    # There are some ten thousand short examples. One partition in a fixed order makes the fit repeatable.
+    examples = snapshot(vectors.repartition(1).sortWithinPartitions("label", "features")).df
+    regression = LogisticRegression(family="multinomial", regParam=ridge, standardization=False, maxIter=1000, tol=1e-5)
+    fitted = regression.fit(examples.where("NOT held_out"))
+    held_out = fitted.transform(examples.where("held_out"))
+    temperature, shift = _calibration(held_out.select("label", vector_to_array("rawPrediction").alias("logits")))
     intercepts = fitted.interceptVector.toArray() / temperature
     intercepts[CLASSES.index(UNKNOWN)] += shift
     weights = fitted.coefficientMatrix.toArray().T / temperature
     return LicenseModel(dict(zip(vocabulary, weights.round(4).tolist())), intercepts.round(4).tolist(), templates)
 
 
+def _scored_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Return ``doc_id, paragraph, text, grams, logits``. A paragraph without a feature is ordinary, and left out."""
+    paragraphs = docs.select("doc_id", F.posexplode(F.split(valid_text(), _PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    # Every pair holds a word that is a feature itself, so pairs are only formed where there is one.
+    singles = [gram for gram in model.weights if " " not in gram]
+    featured = paragraphs.withColumn("words", _words("text")).where(F.exists("words", lambda word: word.isin(singles)))
+    weights = docs.sparkSession.range(1, numPartitions=1).select(
+        F.explode(_constant(model.weights, "map<string, array<double>>")).alias("gram", "weights")
+    )
+    grams = _with_features(featured).select("doc_id", "paragraph", "text", F.explode("grams").alias("gram"))
+    by_paragraph = grams.join(F.broadcast(weights), "gram").groupBy("doc_id", "paragraph", "text")
+    matched = by_paragraph.agg(F.expr("array_sort(collect_set(struct(gram, weights))) AS found"))
+    logits = F.aggregate("found.weights", F.lit(model.intercepts), lambda sums, more: F.zip_with(sums, more, add))
+    return matched.select("doc_id", "paragraph", "text", F.col("found.gram").alias("grams"), logits.alias("logits"))
+
+
 def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
     """Classify every paragraph of ``doc_id, text``, and return those that are more likely licences than not.
 
@@ -165,36 +179,28 @@ def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: flo
     Of classes that tie, the first in ``CLASSES`` wins.
 
     Returns:
-        ``doc_id, paragraph, text``; the ``predicted`` class and its ``probability``; ``similarity``, the
-        largest share of a template of that family that the paragraph contains; and ``family``, which is
-        the prediction if that share reaches ``min_similarity``, and otherwise ``unknown``.
+        ``doc_id``; ``paragraph``, from 0; its ``text``; the ``predicted`` class and its ``probability``;
+        ``similarity``, the largest share of a template of that family that the paragraph contains; and
+        ``family``, which is the prediction if that share reaches ``min_similarity``, or else ``unknown``.
     """
-    anchors = sorted(gram for gram in model.weights if " " not in gram)
-    paragraphs = paragraphs_of(docs).select("*", F.explode(F.array(_words(F.col("text")))).alias("words"))
-    # Every feature contains an anchor, and a paragraph without features is ordinary text.
-    featured = _with_features(paragraphs.where(F.exists("words", lambda word: word.isin(anchors))))
-    weights = docs.sparkSession.range(1, numPartitions=1).select(
-        F.explode(_constant(model.weights, "map<string, array<double>>")).alias("gram", "weights")
+    scored = _scored_paragraphs(docs, model).selectExpr(
+        "*",
+        "transform(logits, x -> exp(x - array_max(logits))) AS odds",
+        "aggregate(odds, 0D, (sum, x) -> sum + x) AS total",
+        "slice(odds, 2, size(odds)) AS license_odds",
+        "int(array_position(license_odds, array_max(license_odds))) AS best",
     )
-    matched = featured.select("doc_id", "paragraph", "text", F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram")
-    gathered = matched.groupBy("doc_id", "paragraph", "text").agg(F.expr("array_sort(collect_set(struct(gram, weights))) AS found"))
-
-    logits = F.aggregate("found.weights", F.lit(model.intercepts), lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
-    odds = gathered.withColumn("logits", logits).withColumn("odds", F.expr("transform(logits, x -> exp(x - array_max(logits)))"))
-    licensed = odds.withColumn("total", F.expr("aggregate(odds, 0D, (a, b) -> a + b)")).where("odds[0] < total / 2")
-    best = licensed.selectExpr("*", "array_max(slice(odds, 2, size(odds))) AS best")
-    place = F.expr("int(array_position(slice(odds, 2, size(odds)), best))")
-    predicted = best.withColumn("predicted", F.lit(list(CLASSES))[place])
+    predicted = scored.where("odds[0] < total / 2").withColumn("predicted", F.lit(CLASSES)[F.col("best")])
     shares = F.transform(
         _constant(model.templates, "map<string, array<array<string>>>")[F.col("predicted")],
-        lambda template: F.size(F.array_intersect(template, "found.gram")) / F.size(template),
+        lambda template: F.size(F.array_intersect(template, "grams")) / F.size(template),
     )
     return predicted.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0))).selectExpr(
         "doc_id",
         "paragraph",
         "text",
         "predicted",
-        "best / total AS probability",
+        "odds[best] / total AS probability",
         "similarity",
         f"if(similarity >= {min_similarity}, predicted, '{UNKNOWN}') AS family",
     )
@@ -205,16 +211,15 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     ``license`` is the family of the most probable confirmed statement, the earliest on a tie, and comes
     with its ``probability`` and ``paragraph``. It is ``unknown`` if none is confirmed, and ``none``
-    for a document without a statement, as one with a null or empty text.
+    for a document without a statement, such as one with a null or empty text.
     """
-    ranking = f"family != '{UNKNOWN}', probability, -paragraph, family"
-    found = license_statements(docs, model, min_similarity).selectExpr("doc_id", f"struct({ranking}, paragraph) AS statement")
-    rows = found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
-    summed = rows.groupBy("doc_id").agg(
-        F.expr("max(statement) AS best"),
+    ranked = f"struct(family != '{UNKNOWN}', probability, -paragraph, family, paragraph) AS statement"
+    statements = license_statements(docs, model, min_similarity).selectExpr("doc_id", ranked)
+    by_doc = statements.unionByName(docs.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+    return by_doc.agg(
+        F.expr(f"coalesce(max(statement).family, '{NONE}') AS license"),
+        F.expr("max(statement).probability AS probability"),
+        F.expr("max(statement).paragraph AS paragraph"),
         F.expr("array_sort(collect_set(statement.family)) AS families"),
         F.expr("count(statement) AS n_statements"),
     )
-    return summed.selectExpr(
-        "doc_id", f"coalesce(best.family, '{NONE}') AS license", "best.probability", "best.paragraph", "families", "n_statements"
-    )
