@@ -11,15 +11,16 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from knotwork.plans.skew import lookup
-from knotwork.plans.snapshots import Snapshot
+from knotwork.plans.snapshots import Snapshot, snapshot
+from knotwork.sources.buckets import read_bucketed, write_bucketed
 
 logger = logging.getLogger(__name__)
 
@@ -41,12 +42,14 @@ class Table:
         key: batches are upserted on these columns. Without a key they are appended.
         merge: the aggregate that combines the rows of one key.
         keep: a merged row that fails this condition counts as deleted.
+        bucket_by: the integer column by which batches look rows up; see :mod:`knotwork.sources.buckets`.
     """
 
     schema: str
     key: tuple[str, ...] = ()
     merge: str = NEWEST
     keep: str = "true"
+    bucket_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -54,6 +57,12 @@ class Table:
         return dict(column.split() for column in self.schema.split(","))
 
 
+class _Folder(TypedDict):
+    path: str
+    n_batches: int
+    n_buckets: int
+
+
 class TableStore:
     """The ``tables`` under ``path``. There may be many readers but only one writer at a time.
 
@@ -75,53 +84,57 @@ class TableStore:
     def read(self, name: str, among: Snapshot | None = None) -> DataFrame:
         """Return a table's current rows, or only those that match the distinct keys in ``among``.
 
-        ``among`` may have any of the key columns. It is applied before anything is shuffled.
+        ``among`` has the ``bucket_by`` column, if any, and any key columns. It applies before any shuffle.
         """
         table = self.tables[name]
-        return self._merged(table, self._record["folders"].get(name, {}), among).where(table.keep)
+        return self._merged(table, self._record["folders"].get(name, []), among).where(table.keep)
 
-    def commit(self, changes: Mapping[str, DataFrame], version: int | None = None) -> None:
+    def commit(self, changes: Mapping[str, DataFrame | Snapshot], version: int | None = None) -> None:
         """Apply one batch, which has at most one row for each key of each table."""
         version = self.version + 1 if version is None else version
         folders = dict(self._record["folders"])
         for name, rows in changes.items():
-            written = {**folders.get(name, {}), self._write(name, rows, version): 1}
-            folders[name] = self._compacted(name, written, version)
+            folders[name] = self._compacted(name, [*folders.get(name, []), self._write(name, rows, version)], version)
         record = {**self._record, "version": version, "folders": folders}
         self._publish(record)
         self._record = record
         logger.info("committed batch %d to %s", version, self.path)
 
-    def _compacted(self, name: str, folders: dict[str, int], version: int) -> dict[str, int]:
-        """Merge the newest ``folders``, which map to their number of batches, while enough are alike."""
-        while True:
-            fewest = min(folders.values())
-            newest = [folder for folder, n_batches in folders.items() if n_batches == fewest]
-            if len(newest) < FOLDERS_PER_MERGE:
-                return folders
-            merged = self._write(name, self._merged(self.tables[name], newest), version)
-            folders = {folder: n_batches for folder, n_batches in folders.items() if n_batches > fewest}
-            folders[merged] = fewest * len(newest)
-
-    def _merged(self, table: Table, folders: Collection[str], among: Snapshot | None = None) -> DataFrame:
+    def _compacted(self, name: str, folders: list[_Folder], version: int) -> list[_Folder]:
+        """Merge the newest ``folders`` while enough of them hold equally many batches."""
+        while len(folders) >= FOLDERS_PER_MERGE and folders[-FOLDERS_PER_MERGE]["n_batches"] == folders[-1]["n_batches"]:
+            older, newest = folders[:-FOLDERS_PER_MERGE], folders[-FOLDERS_PER_MERGE:]
+            n_batches = sum(folder["n_batches"] for folder in newest)
+            folders = [*older, self._write(name, self._merged(self.tables[name], newest), version, n_batches)]
+        return folders
+
+    def _merged(self, table: Table, folders: Sequence[_Folder], among: Snapshot | None = None) -> DataFrame:
         """Return one row for each key in ``folders``, deleted keys included."""
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(f"{table.schema}, batch_version bigint")
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        if among is not None:
-            rows = lookup(rows, among, among.df.columns, "left_semi")
+        paths = {f"{self.path}/{folder['path']}": folder["n_buckets"] for folder in folders}
+        schema = f"{table.schema}, batch_version bigint"
+        if table.bucket_by:
+            rows = read_bucketed(self.spark, paths, schema, table.bucket_by, among)
+        else:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            rows = rows if among is None else lookup(rows, among, among.df.columns, "left_semi")
         if table.key and len(folders) > 1:
             values = [column for column in table.types if column not in table.key]
             rows = rows.groupBy(*table.key).agg(*(expr(f"{table.merge.format(name)} AS {name}") for name in values))
         return rows.selectExpr(*table.types)
 
-    def _write(self, name: str, rows: DataFrame, version: int) -> str:
-        folder = f"{name}/{version}-{uuid.uuid4().hex}"
-        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.tables[name].types.items())
-        rows.selectExpr(*typed, f"{version}L AS batch_version").write.parquet(f"{self.path}/{folder}")
-        return folder
+    def _write(self, name: str, rows: DataFrame | Snapshot, version: int, n_batches: int = 1) -> _Folder:
+        table, folder, n_buckets = self.tables[name], f"{name}/{version}-{uuid.uuid4().hex}", 1
+        typed = [f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()]
+        typed.append(f"{version}L AS batch_version")
+        if table.bucket_by:
+            counted = rows if isinstance(rows, Snapshot) else snapshot(rows)
+            n_buckets = write_bucketed(counted.select(*typed), f"{self.path}/{folder}", table.bucket_by)
+        else:
+            (rows.df if isinstance(rows, Snapshot) else rows).selectExpr(*typed).write.parquet(f"{self.path}/{folder}")
+        return _Folder(path=folder, n_batches=n_batches, n_buckets=n_buckets)
 
     def _locate(self, name: str) -> tuple[Any, Any]:
         """Return the Hadoop file system and path of a record, so that any Spark URI will do."""

@@ -15,6 +15,7 @@ from knotwork.operators.degrees import with_degree_centrality
 from knotwork.operators.overlap import triangles_touching
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.sizing import sized_for
+from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot
 from knotwork.sources.store import SUM, Table, TableStore
 from knotwork.streaming.job import StreamJob, arriving_contacts
@@ -29,7 +30,9 @@ class LiveDegreeCentrality(StreamJob):
 
     TABLES = {
         "pairs": Table(
-            "src bigint, dst bigint, live boolean, event_time timestamp_ntz, event_id bigint", ("src", "dst")
+            "src bigint, dst bigint, live boolean, event_time timestamp_ntz, event_id bigint",
+            ("src", "dst"),
+            bucket_by="src",
         ),
         "degrees": Table("id bigint, degree bigint", ("id",), merge=SUM, keep="degree > 0"),
     }
@@ -37,13 +40,13 @@ class LiveDegreeCentrality(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return link_changes(stream)
 
-    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
+    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame | Snapshot]:
         with sized_for(store.spark, batch.rows):
             stored = store.read("pairs", among=batch.distinct("src", "dst"))
             before = stored.selectExpr("src", "dst", "live AS was_live", f"{EVENT_ORDER} AS stored_order")
             joined = last_changes(batch.df).join(before, ["src", "dst"], "left")
-            newer = snapshot(joined.where(f"stored_order IS NULL OR {EVENT_ORDER} > stored_order")).df
-        ends = newer.selectExpr("explode(array(src, dst)) AS id", "int(live) - if(was_live, 1, 0) AS change")
+            newer = snapshot(joined.where(f"stored_order IS NULL OR {EVENT_ORDER} > stored_order"))
+        ends = newer.df.selectExpr("explode(array(src, dst)) AS id", "int(live) - if(was_live, 1, 0) AS change")
         return {"pairs": newer, "degrees": ends.groupBy("id").agg(expr("sum(change) AS degree")).where("degree != 0")}
 
     def result(self) -> DataFrame:
@@ -77,7 +80,7 @@ class DailyHubs(StreamJob):
         in_time = f"coalesce(logged_at <= event_time + INTERVAL {self.allowance_hours} HOURS, false) AS in_time"
         return arriving_contacts(stream).selectExpr("*", in_time, "date(event_time) AS event_day", "dst AS id")
 
-    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
+    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame | Snapshot]:
         key = ["event_day", "id"]
         counted = batch.where("in_time")
         # This filter reaches the Parquet scans, which skip the days before the batch.
@@ -112,33 +115,33 @@ def _per_vertex(new: DataFrame, old: DataFrame, aggregate: str) -> DataFrame:
 class LiveClustering(StreamJob):
     """Keeps the degree and triangle count of every vertex of a growing undirected graph.
 
-    A batch counts only the triangles that its new edges complete, starting from the end of lower
-    degree, so a small batch does not move a hub's neighbourhood. An edge that is already stored
-    changes nothing, so copies of events need no special care.
+    A batch reads only the arcs of the vertices that it names. It counts the triangles that its new
+    edges complete from the end of lower degree, so a small batch does not move a hub's neighbourhood.
+    An edge that is already stored changes nothing, so copies of events need no special care.
     """
 
     TABLES = {
-        "arcs": Table("id bigint, neighbor bigint"),
-        "scores": Table("id bigint, degree bigint, triangles bigint", ("id",), merge=SUM),
+        "arcs": Table("id bigint, neighbor bigint", bucket_by="id"),
+        "scores": Table("id bigint, degree bigint, triangles bigint", ("id",), merge=SUM, bucket_by="id"),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_CONTACT).selectExpr("stack(2, src, dst, dst, src) AS (id, neighbor)")
 
-    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
+    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame | Snapshot]:
         touched, arrived = batch.distinct("id"), batch.where("id != neighbor").distinct("id", "neighbor")
-        stored = store.read("arcs")
-        n_stored = stored.count()
-        with sized_for(store.spark, n_stored + batch.rows):
-            new = snapshot(arrived.df.join(store.read("arcs", among=arrived), ["id", "neighbor"], "left_anti"))
+        before = snapshot(store.read("scores", among=touched), n_arcs="coalesce(sum(degree), 0)")
+        around = store.read("arcs", among=touched)
+        with sized_for(store.spark, before.metrics["n_arcs"] + batch.rows):
+            known = lookup(around, arrived, ["id", "neighbor"], "left_semi")
+            new = snapshot(arrived.df.join(known, ["id", "neighbor"], "left_anti"))
             growth = new.df.selectExpr("id", "1L AS degree")
-            degrees = _per_id([growth, store.read("scores", among=touched)])
             closed = triangles_touching(
                 new.df.where("id < neighbor").selectExpr("id AS src", "neighbor AS dst"),
-                Snapshot(stored.unionByName(new.df), n_stored + new.rows),
-                snapshot(degrees),
+                Snapshot(around.unionByName(new.df), before.metrics["n_arcs"] + new.rows),
+                snapshot(_per_id([growth, before.df])),
             )
-            return {"arcs": new.df, "scores": snapshot(_per_id([touched.df, growth, closed])).df}
+            return {"arcs": new, "scores": snapshot(_per_id([touched.df, growth, closed]))}
 
     def result(self) -> DataFrame:
         """Return ``id, degree, triangles, clustering``."""

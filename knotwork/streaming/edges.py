@@ -9,8 +9,9 @@ from pyspark.sql.functions import expr
 
 from knotwork.functions.events import EVENT_ORDER, IS_CONTACT
 from knotwork.operators.prepare import UNORDERED_PAIR, canonical_edges, merge_parallel_edges
-from knotwork.plans.skew import lookup, narrowed
 from knotwork.plans.snapshots import Snapshot, snapshot
+from knotwork.plans.workspace import scratch_folder
+from knotwork.sources.buckets import read_bucketed, write_bucketed
 from knotwork.sources.edge_files import WELL_FORMED, parse_edge_lines
 from knotwork.sources.store import SUM, Table, TableStore
 from knotwork.streaming.job import StreamJob
@@ -60,7 +61,8 @@ class NewEdges(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, known_edges: DataFrame) -> None:
         super().__init__(spark, path)
-        self._known = snapshot(canonical_edges(known_edges).select("src", "dst"))
+        pairs, folder = snapshot(canonical_edges(known_edges).select("src", "dst")), scratch_folder(spark, "known")
+        self._known = {folder: write_bucketed(pairs, folder, "dst")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(f"{IS_CONTACT} AND src != dst AND event_time IS NOT NULL")
@@ -68,9 +70,9 @@ class NewEdges(StreamJob):
 
     def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
         pair = ["src", "dst"]
-        known = narrowed(self._known, batch.distinct(*pair))
+        known = read_bucketed(store.spark, self._known, "src bigint, dst bigint", "dst", among=batch.distinct(*pair))
         firsts = batch.df.groupBy(*pair).agg(expr(f"min({EVENT_ORDER}) AS first")).select(*pair, "first.*")
-        return {"firsts": lookup(firsts, known, pair, "left_anti")}
+        return {"firsts": firsts.join(known, pair, "left_anti")}
 
     def result(self) -> DataFrame:
         """Return ``src < dst, event_id, first_day``."""

@@ -57,7 +57,7 @@ class StreamJob(ABC):
         """Return the streaming transformation whose output the batches are taken from."""
 
     @abstractmethod
-    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame]:
+    def changes(self, batch: Snapshot, store: TableStore) -> Mapping[str, DataFrame | Snapshot]:
         """Return the rows that ``batch`` adds to each table."""
 
     @abstractmethod

@@ -7,6 +7,7 @@ import pytest
 from knotwork.operators import all_pairs
 from knotwork.plans import sizing, skew
 from knotwork.session import build_session
+from knotwork.sources import buckets
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -28,30 +29,37 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The smallest folder of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
     """A folder of sample tables that are large enough to measure the accuracy of estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Shrink the size limits, so that a few rows take the routes that are meant for billions.
 
-    No table is then broadcast, keys with a handful of rows are salted, and components are searched
-    by joins in several batches.
+    No table is then broadcast, keys with a handful of rows are salted, components are searched by
+    joins in several batches, and stored tables have several buckets.
     """
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(sizing, "MIN_TASK_ROWS", 20)
     monkeypatch.setattr(all_pairs, "MAX_TASK_EDGES", 3)
-    monkeypatch.setattr(all_pairs, "MAX_BATCH_ROWS", 300)
+    monkeypatch.setattr(all_pairs, "MAX_BATCH_ROWS", 1400)
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 20)
 
 
 @pytest.fixture(params=["small", "huge"])
