@@ -152,6 +152,12 @@ def louvain_single_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.louvain_single_level(table(spark, data_dir, "links"), _CLAMPED)
 
 
+def louvain_stop_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what four stop settings cost and gain on the accounts, and save the labels of each."""
+    edges, path = table(spark, data_dir, "links"), scratch_folder(spark, "louvain-stops")
+    return detection.louvain_stop_tuning(edges, path, min_progress=(1, 100), progress_counter=(1, 3))
+
+
 def refine_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Improve the declared groups with Louvain sweeps that keep their labels."""
     return detection.refine_communities(*_links_and_groups(spark, data_dir), _CLAMPED)
@@ -188,6 +194,11 @@ def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.community_evolution(table(spark, data_dir, "links"), table(spark, data_dir, "link_events"))
 
 
+def snapshot_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the circles of guests through the separate snapshots in ``monthly_links``."""
+    return evolution.trace_communities(evolution.snapshot_communities(table(spark, data_dir, "monthly_links")))
+
+
 def community_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every declared group's size, density, conductance and share of modularity."""
     return community_reports.community_profile(*_links_and_groups(spark, data_dir))

@@ -156,15 +156,16 @@ class Level:
                 labels[vertex] = allowed(pick, labels[vertex])
         return labels
 
-    def run(self):
-        moves_before = None
+    def run(self, min_progress=1, progress_counter=1):
+        moves_before, stalls = 0, 0
         while True:
             moves = 0
             for allowed in (min, max):
                 before, self.labels = self.labels, self.swept(allowed)
                 moves += sum(before[vertex] != label for vertex, label in self.labels.items())
             self.passes += 1
-            if moves == 0 or (moves_before is not None and moves >= moves_before - 1):
+            stalls += moves >= moves_before - min_progress
+            if moves == 0 or stalls > progress_counter:
                 return self
             moves_before = moves
 
