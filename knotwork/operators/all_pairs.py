@@ -8,7 +8,7 @@ work by component and by source. There are two routes, chosen by each component'
   results cross the network, never the far more numerous source-vertex pairs.
 * A larger component never enters a single task. It is searched by the joins of
   :mod:`knotwork.operators.paths` or :mod:`knotwork.operators.bit_search`, with its sources taken
-  in batches that bound the saved state.
+  in batches that bound the shuffles and the saved state.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.functions import expr
 
 from knotwork.operators.bit_search import BLOCK_BITS, target_counts
 from knotwork.operators.components import component_members
-from knotwork.operators.paths import reach, route_loads
+from knotwork.operators.paths import reach, route_flows, route_loads
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.ranking import numbered
 from knotwork.plans.sizing import partitions_for, sized_for
@@ -37,11 +37,14 @@ logger = logging.getLogger(__name__)
 # The largest component that a task holds in memory. It takes about 200 bytes for each edge.
 MAX_TASK_EDGES = 1_000_000
 
-# About the most rows of state that one batch of joins keeps.
+# About the most rows that one batch of joins shuffles, which is one for each source and arc.
 MAX_BATCH_ROWS = 2_000_000_000
 
 # A task gets about half a million source-edge visits, but enough sources to repay copying the edges.
-_N_SHARES = "int(ceil(n_sources / least(256, greatest(32, 500000 DIV (component_edges + 1)))))"
+_WANTED_SHARES = "ceil(n_sources / least(256, greatest(32, 500000 DIV (component_edges + 1))))"
+
+# However many sources a component has, it is copied at most so many times for each core.
+COPIES_PER_CORE = 2
 
 # Edges are copied to the shares in arrays of about this many.
 _PACK_EDGES = 10_000
@@ -87,12 +90,6 @@ class Sources:
             counted = with_group_totals(marked, self.members.rows, ["component"], n_sources="count_if(is_source)")
             return replace(self, members=snapshot(counted, **_workload("is_source")))
 
-    def without(self, components: str) -> Sources:
-        """Take no sources from the components whose members satisfy the condition ``components``."""
-        counted = self.members.df.withColumn("n_sources", expr(f"if({components}, 0, n_sources)"))
-        marked = counted.withColumn("is_source", expr("is_source AND n_sources > 0"))
-        return replace(self, members=snapshot(marked, **_workload("is_source")))
-
     def distances(self) -> DataFrame:
         """Return ``root, id, dist`` for every source and each vertex that it reaches."""
         return self._search(SourceShare.distances, _distances, "root bigint, id bigint, dist int")
@@ -127,6 +124,16 @@ class Sources:
         parts = self._search(SourceShare.edge_loads, route_loads, "src bigint, dst bigint, load double")
         return parts.groupBy("src", "dst").agg(expr("sum(load) AS load"))
 
+    def arc_loads(self) -> DataFrame:
+        """Return ``id, neighbor, n_users, load, squares`` for every step on a shortest path from a source.
+
+        ``n_users`` counts the sources that take the step. ``load`` sums their traffic on it and ``squares``
+        the squares of that, both without the one unit that ``id`` itself sends to ``neighbor``.
+        """
+        schema = "id bigint, neighbor bigint, n_users bigint, load double, squares double"
+        parts = self._search(SourceShare.arc_loads, _arc_loads, schema)
+        return parts.groupBy("id", "neighbor").agg(*(expr(f"sum({name}) AS {name}") for name in parts.columns[2:]))
+
     def _search(
         self,
         in_task: Callable[[SourceShare], Iterator[pa.RecordBatch]],
@@ -140,14 +147,14 @@ class Sources:
         def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from in_task(SourceShare(pa.Table.from_batches(list(batches)), directed, max_depth))
 
-        parts = [self._shares().groupBy("component", "share").applyInArrow(search_share, schema)]
+        parts = [self._shares().groupBy("task", "component", "share").applyInArrow(search_share, schema)]
         parts += [snapshot(by_joins(graph, roots, max_depth)).df for graph, roots in self._batches(sources_per_row)]
         return union_all(parts)
 
     def _shares(self) -> DataFrame:
         """Deal the sources of the bounded components into shares, and copy the edges to each share.
 
-        Returns ``component, share`` with either one ``source`` or one pack of ``edges``.
+        Returns ``task, component, share`` with either one ``source`` or one pack of ``edges``.
         """
         # The rows are few for the work they cause, so the work and not their size sets the partition count.
         spark = self.graph.spark
@@ -156,7 +163,8 @@ class Sources:
             partitions_for(spark, self.graph.edges.rows + int(self.members.metrics["visits"]) // _VISITS_PER_ROW),
         )
         bounded = self.members.where(f"component_edges <= {MAX_TASK_EDGES} AND n_sources > 0")
-        places = bounded.select("id AS src", "component", "component_edges", f"{_N_SHARES} AS n_shares")
+        n_shares = f"int(least({_WANTED_SHARES}, {COPIES_PER_CORE * spark.sparkContext.defaultParallelism}))"
+        places = bounded.select("id AS src", "component", "component_edges", f"{n_shares} AS n_shares")
         packs = (
             lookup(self.graph.edges.df, places, "src")
             .selectExpr("*", f"pmod(hash(src, dst), component_edges DIV {_PACK_EDGES} + 1) AS pack")
@@ -166,9 +174,12 @@ class Sources:
         )
         copies = packs.selectExpr("component", "explode(sequence(0, n_shares - 1)) AS share", "edges")
         sources = bounded.df.where("is_source").selectExpr(
-            "component", f"pmod(hash(id), {_N_SHARES}) AS share", "id AS source"
+            "component", f"pmod(hash(id), {n_shares}) AS share", "id AS source"
         )
-        return copies.unionByName(sources, allowMissingColumns=True).repartition(partitions, "component", "share")
+        # The shares of a component go to consecutive tasks; by hash, some of these few large ones would collide.
+        task = f"int(pmod(bigint(hash(component)) + share, {partitions})) AS task"
+        rows = copies.unionByName(sources, allowMissingColumns=True)
+        return rows.selectExpr("*", task).repartitionById(partitions, "task")
 
     def _batches(self, sources_per_row: int) -> Iterator[tuple[SimpleGraph, Snapshot]]:
         """Yield the oversized components, as one graph, with each batch of their ``id, rank`` sources."""
@@ -177,12 +188,12 @@ class Sources:
         vertices = snapshot(
             self.members.df.where(f"component_edges > {MAX_TASK_EDGES} AND n_sources > 0"),
             max_degree="max(degree)",
-            n_pairs="sum(double(n_sources))",
+            visits="sum(double(n_sources) * (degree + 1))",
         )
         edges = snapshot(lookup(self.graph.edges.df, vertices.select("id AS src"), "src", "left_semi"))
         graph = SimpleGraph(edges, vertices.select("id", "degree"), self.graph.directed)
         sources = numbered(vertices.where("is_source"))
-        size = sources_per_row * math.ceil(sources.rows * MAX_BATCH_ROWS / vertices.metrics["n_pairs"])
+        size = sources_per_row * math.ceil(sources.rows * MAX_BATCH_ROWS / vertices.metrics["visits"])
         for done in range(0, sources.rows, size):
             logger.info("searching oversized components: %d of %d sources done", done, sources.rows)
             batch = sources.df.selectExpr("id", f"rank - {done} AS rank").where(f"rank BETWEEN 1 AND {size}")
@@ -204,3 +215,10 @@ def _vertex_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) ->
     return by_vertex.agg(
         expr("sum(if(dist > 0, credit - 1, 0)) AS load"), expr("count(*) AS reached_by"), expr("sum(dist) AS hops")
     )
+
+
+def _arc_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) -> DataFrame:
+    flows = route_flows(graph, roots, max_depth).withColumn("flow", expr("flow - int(root = src)"))
+    return flows.groupBy(expr("src AS id"), expr("dst AS neighbor")).agg(
+        expr("count(*) AS n_users"), expr("sum(flow) AS load"), expr("sum(flow * flow) AS squares")
+    )

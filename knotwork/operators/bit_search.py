@@ -26,12 +26,6 @@ BLOCK_BITS = 64 * len(WORDS)
 ANY_BIT = f"({' | '.join(WORDS)}) != 0"
 
 
-def has_bit(bit: str) -> str:
-    """The condition that the ``WORDS`` of a row have the bit with this number, from 0."""
-    word = " ".join(f"WHEN {position} THEN {name}" for position, name in enumerate(WORDS))
-    return f"getbit(CASE {bit} DIV 64 {word} END, {bit} % 64) = 1"
-
-
 def _start(targets: DataFrame) -> DataFrame:
     bit = f"(rank - 1) % {BLOCK_BITS}"
     own_bit = (

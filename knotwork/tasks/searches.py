@@ -62,6 +62,16 @@ class SourceShare:
                 np.add.at(load, self.arc_edge[arcs], flow)
         yield pa.record_batch({"src": self.ids[self.src], "dst": self.ids[self.dst], "load": load}).filter(load > 0)
 
+    def arc_loads(self) -> Iterator[pa.RecordBatch]:
+        """Yield ``id, neighbor, n_users, load, squares``: the sources on each arc and their traffic beyond one hop."""
+        moments = np.zeros((3, len(self.arc_head)))
+        for _, dist, hops in self._searches():
+            for depth, (arcs, flow) in enumerate(reversed(self._traffic(dist, hops)[1])):
+                for power, sums in enumerate(moments):
+                    np.add.at(sums, arcs, (flow - (depth == 0)) ** power)
+        columns = [np.repeat(self.ids, self.degree), self.ids[self.arc_head], moments[0].astype(np.int64), *moments[1:]]
+        yield pa.record_batch(columns, ["id", "neighbor", "n_users", "load", "squares"]).filter(moments[0] > 0)
+
     def _searches(self) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
         """Yield some sources, their distances (-1 if unreached) and each hop's shortest-path arcs."""
         n = len(self.ids)
