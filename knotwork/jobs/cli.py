@@ -39,7 +39,7 @@ def _add_file_commands(add_command: AddCommand) -> None:
         command.add_argument("--partitions", type=int, help="spread the input over this many partitions")
         command.add_argument("--fail-on-malformed", action="store_true", help="stop at a malformed line")
         command.add_argument(
-            "--single-file", action=argparse.BooleanOptionalAction, help="write one file (default: unless it is huge)"
+            "--single-file", action=argparse.BooleanOptionalAction, help="write one file (default: for vertex measures)"
         )
         return command
 
@@ -57,6 +57,13 @@ def _add_file_commands(add_command: AddCommand) -> None:
     louvain = add_measure("louvain", file_jobs.run_louvain, "multi-level Louvain communities")
     louvain.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.CLAMPED.value)
     louvain.add_argument("--state-path", help="save each level here, and continue from the last one saved")
+    for option, kind, meaning in (
+        ("--min-progress", int, "a pass stalls unless its moves fall by more than this (default: 1)"),
+        ("--progress-counter", int, "end a level with the first stall beyond this many (default: 1)"),
+        ("--min-gain", float, "run another level only after a larger rise in modularity (default: 0.001)"),
+        ("--max-levels", int, "run at most this many levels"),
+    ):
+        louvain.add_argument(option, type=kind, default=argparse.SUPPRESS, help=meaning)
 
 
 def _add_table_commands(add_command: AddCommand) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +19,6 @@ from knotwork.plans.snapshots import snapshot
 from knotwork.sources.edge_files import read_edge_list, read_edge_list_strict, read_numbered_lines, validate_edge_files
 from knotwork.sources.text_output import write_edge_list, write_vertex_scores
 
-# One task writes a file, so a longer result goes into several unless a single one is demanded.
-SINGLE_FILE_LINES = 20_000_000
-
 
 @dataclass(frozen=True)
 class FileJob:
@@ -33,7 +30,8 @@ class FileJob:
         sep: the character between the two ids of a line.
         partitions: spread the input over this many partitions.
         fail_on_malformed: stop at a malformed line instead of setting it aside in ``malformed``.
-        single_file: whether each output is one file. ``None`` decides by ``SINGLE_FILE_LINES``.
+        single_file: whether each output is one file, which one task has to write. ``None`` gives the
+            job's usual layout: one file for the four vertex measures, and several for the other jobs.
     """
 
     spark: SparkSession
@@ -52,18 +50,19 @@ class FileJob:
 
     def write_scores(self, result: DataFrame, column: str, name: str = "scores") -> DataFrame:
         """Compute ``result`` once, write its ``id`` and ``column``, and return it."""
-        saved = snapshot(result)
-        write_vertex_scores(saved.df.select("id", column), f"{self.output_path}/{name}", self._is_single(saved.rows))
-        return saved.df
+        saved = snapshot(result).df
+        write_vertex_scores(saved.select("id", column), f"{self.output_path}/{name}", self.single_file is not False)
+        return saved
 
     def write_edges(self, result: DataFrame, name: str) -> DataFrame:
         """Compute ``result`` once, write it as edge lines, and return it."""
-        saved = snapshot(result)
-        write_edge_list(saved.df, f"{self.output_path}/{name}", self._is_single(saved.rows))
-        return saved.df
+        saved = snapshot(result).df
+        write_edge_list(saved, f"{self.output_path}/{name}", self.single_file is not False)
+        return saved
 
-    def _is_single(self, n_lines: int) -> bool:
-        return n_lines <= SINGLE_FILE_LINES if self.single_file is None else self.single_file
+    def usually_in_parts(self) -> FileJob:
+        """Return the job with several files for each output, unless one was asked for."""
+        return replace(self, single_file=bool(self.single_file))
 
 
 def run_degree_centrality(job: FileJob) -> DataFrame:
@@ -99,23 +98,25 @@ def run_edge_betweenness(job: FileJob, batch_size: int | None = None, state_path
         raise ValueError("batch_size and state_path must be given together")
     edges = job.read()
     scores = edge_betweenness(edges) if batch_size is None else edge_betweenness_batched(edges, batch_size, state_path)
-    return job.write_edges(scores, "scores")
+    return job.usually_in_parts().write_edges(scores, "scores")
 
 
-def run_louvain(job: FileJob, mode: str = Mode.CLAMPED, state_path: str | None = None) -> DataFrame:
+def run_louvain(job: FileJob, mode: str = Mode.CLAMPED, state_path: str | None = None, **stops: float) -> DataFrame:
     """Write every vertex's community to ``communities``, and each level's modularity to ``levels``.
 
     Lines must have exactly two ids, so that a weight column is never silently ignored. With
     ``state_path`` every level is saved there, and a run after a stop continues from the last one.
+    ``stops`` are further fields of ``LouvainOptions``, such as ``min_progress`` and ``progress_counter``.
     """
-    edges, options = job.read(strict=True), LouvainOptions(mode=Mode(mode))
+    edges, options = job.read(strict=True), LouvainOptions(Mode(mode), **stops)
     if state_path is None:
         levels = list(run_levels(GroupedGraph.of(edges), options))
     else:
         levels = read_louvain_levels(write_louvain_levels(edges, state_path, options))
     reports = report_table(job.spark, [level.report for level in levels])
     reports.coalesce(1).write.csv(f"{job.output_path}/levels", header=True)
-    return job.write_scores(final_labels(job.spark, levels, options.mode), "community", "communities")
+    labels = final_labels(job.spark, levels, options.mode)
+    return job.usually_in_parts().write_scores(labels, "community", "communities")
 
 
 def run_validation(job: FileJob) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from knotwork.functions.measures import clustering
+from knotwork.learning.training import MAX_ITERATIONS, require_convergence
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.operators.triangles import local_structure
 from knotwork.plans.sizing import partitions_for
@@ -27,11 +28,13 @@ def role_features(graph: SimpleGraph) -> DataFrame:
     return measures.selectExpr("*", "log1p(degree) AS log_degree", "log1p(neighbor_degree) AS log_neighbor_degree")
 
 
-def cluster_vertex_roles(edges: DataFrame, model_path: str, n_roles: int = 6, n_starts: int = 3) -> DataFrame:
+def cluster_vertex_roles(
+    edges: DataFrame, model_path: str, n_roles: int = 6, n_starts: int = 3, tolerance: float = 1e-4
+) -> DataFrame:
     """Cluster the standardized features by k-means, keeping the best of ``n_starts`` runs.
 
-    The scaling and the centres are saved to ``model_path``. Returns ``id, degree, clustering,
-    neighbor_degree, role``.
+    A run ends once no centre moves by more than ``tolerance`` standard deviations. The scaling and the
+    centres are saved to ``model_path``. Returns ``id, degree, clustering, neighbor_degree, role``.
     """
     graph = SimpleGraph.of(edges)
     columns = ["id", "degree", "clustering", "neighbor_degree"]
@@ -45,7 +48,9 @@ def cluster_vertex_roles(edges: DataFrame, model_path: str, n_roles: int = 6, n_
     scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")
     scaling = Pipeline(stages=[assembler, scaler]).fit(vertices.df)
     points = scaling.transform(vertices.df)
-    runs = (KMeans(k=n_roles, seed=seed, tol=0.02, predictionCol="role").fit(points) for seed in range(n_starts))
+    k_means = KMeans(k=n_roles, maxIter=MAX_ITERATIONS, tol=tolerance, predictionCol="role")
+    runs = (k_means.setSeed(seed).fit(points) for seed in range(n_starts))
     best = min(runs, key=lambda run: run.summary.trainingCost)
+    require_convergence(best.summary.numIter)
     PipelineModel([*scaling.stages, best]).save(model_path)
     return best.transform(points).select(*columns, "role")

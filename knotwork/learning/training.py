@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from knotwork.plans.snapshots import snapshot
 
+# Fits run until they converge. This only keeps one that never would from running for ever.
+MAX_ITERATIONS = 1000
+
 
 def is_held_out(vertex_id: str) -> str:
     """The condition that sets one id in five aside for evaluation."""
@@ -19,7 +22,13 @@ def is_held_out(vertex_id: str) -> str:
 
 def logistic_regression() -> Estimator:
     """Return a logistic model fitted by Newton steps, which needs only a handful of passes."""
-    return GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=10, tol=1e-3)
+    return GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-6)
+
+
+def require_convergence(n_iterations: int) -> None:
+    """Refuse a fit that was stopped by ``MAX_ITERATIONS`` and not by its tolerance."""
+    if n_iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged in {MAX_ITERATIONS} iterations")
 
 
 def fit_and_predict(examples: DataFrame, features: Sequence[str], estimator: Estimator, model_path: str) -> DataFrame:
@@ -36,5 +45,7 @@ def fit_and_predict(examples: DataFrame, features: Sequence[str], estimator: Est
     else:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = Pipeline(stages=[assembler, estimator]).fit(saved.df.where(f"{known} IS NOT NULL"))
+        if isinstance(estimator, GeneralizedLinearRegression):
+            require_convergence(model.stages[-1].summary.numIterations)
     model.save(model_path)
     return model.transform(saved.df)

@@ -15,10 +15,10 @@ MAX_TASK_ROWS = 4_000_000
 # Beyond this a shuffle has so many tiny blocks that it is cheaper to let tasks spill.
 MAX_PARTITIONS = 100_000
 
-# Up to this size planning and compiling a step cost as much as running it. It is therefore planned
-# once and plainly, into code that the next step can reuse.
-SMALL_STEP_ROWS = 10_000_000
-_SMALL_STEP_SETTINGS = {
+# A step over counted rows has its partitions, broadcasts and salts chosen from those counts, so nothing
+# is left to re-plan, and re-planning would shuffle the cached arcs again. At every size it is planned
+# once, into code that the next step of a loop can reuse.
+_COUNTED_STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
@@ -40,10 +40,8 @@ def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     One graph job passes through tables of very different sizes, so no single session-wide
     partition count suits it. The session's own settings are back in force afterwards.
     """
-    settings = {"spark.sql.shuffle.partitions": str(partitions_for(spark, rows))}
-    if rows <= SMALL_STEP_ROWS:
-        settings.update(_SMALL_STEP_SETTINGS)
-    return session_settings(spark, settings)
+    partitions = str(partitions_for(spark, rows))
+    return session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **_COUNTED_STEP_SETTINGS})
 
 
 def sized_by_spark(spark: SparkSession) -> AbstractContextManager[None]:
