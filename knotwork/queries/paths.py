@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.operators import betweenness, centrality_reports, distances, paths, resumable
+from knotwork.operators import betweenness, centrality_reports, distances, paths, resumable, routes
 from knotwork.operators.prepare import graph_vertices
 from knotwork.plans.workspace import scratch_folder
 from knotwork.queries.sql_fragments import (
@@ -27,6 +27,7 @@ from knotwork.queries.tables import saved_table, table
 
 BROKER_HOPS = 3
 SPLITTING_CUTS = 3
+MAX_GROUP_SOURCES = 8192
 
 _FROM_ROOTS = (LINK_EDGES, SIMPLE_GRAPH, ROOT_SOURCES, REACH)
 _FROM_ALL = (SITE_EDGES, SIMPLE_GRAPH, ALL_SOURCES, REACH)
@@ -100,6 +101,11 @@ LANDMARK_DISTANCE_BOUNDS_SQL = statement(
 )
 
 
+def pair_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each suggested pair of accounts is connected, by one shortest route."""
+    return routes.pair_routes(table(spark, data_dir, "links"), table(spark, data_dir, "vertex_pairs"))
+
+
 def all_pairs_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the hop distance of every connected pair of site vertices."""
     return distances.shortest_path_lengths(table(spark, data_dir, "site_links"))
@@ -187,10 +193,10 @@ EDGE_BETWEENNESS_SQL = statement(*_FROM_ALL, traffic_sql(), "SELECT * FROM edge_
 
 
 def edge_betweenness_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact edge betweenness of the sites, saving the scores after each half of the sources."""
+    """Give exact edge betweenness of the sites, saving the scores after each of two or more groups of sources."""
     edges = table(spark, data_dir, "site_links")
-    half = max(1, math.ceil(graph_vertices(edges).count() / 2))
-    return resumable.edge_betweenness_batched(edges, half, scratch_folder(spark, "edge-betweenness"))
+    group_size = min(MAX_GROUP_SOURCES, max(1, math.ceil(graph_vertices(edges).count() / 2)))
+    return resumable.edge_betweenness_batched(edges, group_size, scratch_folder(spark, "edge-betweenness"))
 
 
 EDGE_BETWEENNESS_BATCHED_SQL = EDGE_BETWEENNESS_SQL

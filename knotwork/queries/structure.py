@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.operators import components, cooccurrence, overlap, prepare, triangles
+from knotwork.operators import components, cooccurrence, overlap, prepare, suggestions, triangles
 from knotwork.operators import degrees as degree_measures
+from knotwork.operators import pagerank as random_walks
 from knotwork.operators.changes import contacts
 from knotwork.queries.sql_fragments import (
     CLUSTERING_SCORES,
@@ -18,7 +19,7 @@ from knotwork.queries.sql_fragments import (
     components_sql,
     statement,
 )
-from knotwork.queries.tables import table
+from knotwork.queries.tables import saved_table, table
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +222,30 @@ PAIR_NEIGHBOR_OVERLAP_SQL = statement(
 )
 
 
+def suggest_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save, for every account, the five unlinked accounts with which it has the most neighbours in common."""
+    return saved_table(suggestions.suggest_links(table(spark, data_dir, "links"), top=5), "suggestions")
+
+
+SUGGEST_LINKS_SQL = statement(
+    LINK_EDGES,
+    SIMPLE_GRAPH,
+    """
+    two_hops AS (
+        SELECT a.id, b.other, count(*) AS n FROM arcs a JOIN arcs b ON b.id = a.other WHERE a.id <> b.other GROUP BY ALL
+    )""",
+    """
+    SELECT id, (row_number() OVER (PARTITION BY id ORDER BY n DESC, other))::INTEGER AS rank,
+           other AS candidate, n AS common_neighbors
+    FROM two_hops ANTI JOIN arcs USING (id, other) QUALIFY rank <= 5""",
+)
+
+
+def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every account's PageRank along the weighted contacts."""
+    return saved_table(random_walks.pagerank(table(spark, data_dir, "links"), damping=0.85), "pagerank")
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the connected components of the account graph."""
     return components.connected_components(table(spark, data_dir, "links"))
