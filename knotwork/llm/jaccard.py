@@ -128,7 +128,7 @@ class JaccardJoin:
 
         ``reach`` is the size of the largest partner for which the rest of the set would be enough.
         """
-        above, below = self.threshold.numerator, self.threshold.denominator
+        above, below = self.threshold.as_integer_ratio()
         placed = self.sets.selectExpr("doc_id", "size", "n_shared", "posexplode(prefix) AS (place, gram)")
         reach = f"(n_shared - place) * {above + below} DIV {above} - size AS reach"
         return loop_snapshot(placed.selectExpr("gram", "doc_id", "size", reach, "doc_id AS component"))
@@ -139,8 +139,8 @@ class JaccardJoin:
         others = postings.select("gram", *(f"{name} AS other_{name}" for name in columns))
         met = grid_join(pivots.select("gram", *columns), others, "gram", CELL_POSTINGS)
         possible = met.where("component != other_component AND size <= other_reach AND other_size <= reach")
-        pairs = possible.selectExpr("least(doc_id, other_doc_id) AS doc_id", "greatest(doc_id, other_doc_id) AS other_id")
-        return settled(pairs.distinct())
+        ends = "doc_id, other_doc_id"
+        return settled(possible.selectExpr(f"least({ends}) AS doc_id", f"greatest({ends}) AS other_id").distinct())
 
     def _links(self, candidates: Snapshot) -> DataFrame:
         """Count each candidate's overlap fragment by fragment, and keep those whose sum is large enough."""
@@ -157,7 +157,8 @@ class JaccardJoin:
         summed = joined.groupBy("doc_id", "other_id", expr("size + other_size AS sizes")).agg(
             expr("sum(size(array_intersect(grams, other_grams))) AS overlap")
         )
-        links = summed.where(f"overlap * {self.threshold.denominator} >= (sizes - overlap) * {self.threshold.numerator}")
+        above, below = self.threshold.as_integer_ratio()
+        links = summed.where(f"overlap * {below} >= (sizes - overlap) * {above}")
         return links.selectExpr("doc_id", "other_id", "overlap", "overlap / (sizes - overlap) AS similarity")
 
 

@@ -85,9 +85,8 @@ def train_language_model(
         cost: the penalty for a training text on the wrong side of the margin.
     """
     examples = docs.selectExpr("doc_id", "string(lang) AS label", "text").where(valid_text().rlike(r"\p{L}"))
-    profile = over_texts(
-        lambda texts: pa.array(profiles(texts), _PROFILE), "text", "features array<int>, values array<float>", _BATCH_BYTES
-    )
+    fields = "features array<int>, values array<float>"
+    profile = over_texts(lambda texts: pa.array(profiles(texts), _PROFILE), "text", fields, _BATCH_BYTES)
     profiled = sample_per_label(examples, docs_per_language).withColumn("profile", profile)
     sample = snapshot(profiled.select("label", "rank", "profile.*"), labels="collect_set(label)")
 

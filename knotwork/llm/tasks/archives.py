@@ -69,7 +69,8 @@ def write_archive(records: Iterable[bytes], sink: BinaryIO, level: int) -> int:
         first.append(record)
         first_bytes += len(record)
     try:
-        dictionary = zstandard.train_dictionary(min(_DICTIONARY_BYTES, first_bytes // 16), first, k=256, d=8, level=level)
+        size = min(_DICTIONARY_BYTES, first_bytes // 16)
+        dictionary = zstandard.train_dictionary(size, first, k=256, d=8, level=level)
     except zstandard.ZstdError:
         dictionary = None
     else:

@@ -65,7 +65,7 @@ def plan_windows(offsets: Sequence[int], capacity: int, max_padding: float) -> l
     window count starts at the least possible and rises whenever a window overflows. Once more than
     ``max_padding`` of the room would stay empty, what overflows is cut off and differenced back in.
     """
-    pieces = [(min(capacity, stop - at), at) for start, stop in pairwise(offsets) for at in range(start, stop, capacity)]
+    pieces = [(min(capacity, end - at), at) for start, end in pairwise(offsets) for at in range(start, end, capacity)]
     full = [(capacity, [piece]) for piece in pieces if piece[0] == capacity]
     remainders = [piece for piece in pieces if piece[0] < capacity]
     n_windows, step = -(-offsets[-1] // capacity) - len(full), 1

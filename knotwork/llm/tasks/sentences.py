@@ -76,8 +76,8 @@ def count_features(texts: pa.Array, toxic: np.ndarray) -> pa.Table:
     """Return in how many toxic and how many clean texts each feature occurs."""
     sentences = Sentences.of(texts)
     features = pa.array(sentences.features).dictionary_encode()
-    n_features = len(features.dictionary)
-    pairs = np.sort(owners_of(sentences.per_doc)[sentences.feature_sentences] * n_features + features.indices.to_numpy())
+    n_features, holders = len(features.dictionary), owners_of(sentences.per_doc)[sentences.feature_sentences]
+    pairs = np.sort(holders * n_features + features.indices.to_numpy())
     docs, codes = np.divmod(pairs[run_offsets(pairs)[:-1]], max(1, n_features))
     n_toxic, n_clean = (np.bincount(codes[side], minlength=n_features) for side in (toxic[docs], ~toxic[docs]))
     return pa.table({"feature": features.dictionary, "n_toxic": n_toxic, "n_clean": n_clean})

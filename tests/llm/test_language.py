@@ -18,7 +18,11 @@ SYLLABLES = {
     "pt": ("la", "que", "os", "de", "ção"),
     "xx": ("да", "нет", "ко"),
 }
-TRAINING = [(10 * seed + n, " ".join(prose(seed, 40, SYLLABLES[code])), code) for seed in range(30) for n, code in enumerate(SYLLABLES)]
+TRAINING = [
+    (10 * seed + number, " ".join(prose(seed, 40, SYLLABLES[code])), code)
+    for seed in range(30)
+    for number, code in enumerate(SYLLABLES)
+]
 
 
 @pytest.fixture(scope="module")

@@ -37,9 +37,10 @@ def test_unseen_notices_get_their_families(spark, model):
 def test_odd_rows_and_a_late_paragraph(spark, model, capsys):
     filler = ".\n".join(" ".join(prose(seed, 20)) for seed in range(500))
     twice = f"{filler}.\nAll rights reserved.\n\n\nAll rights reserved."
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (50, twice), (50, twice), (None, "Licensed under the MIT License.")])
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (50, twice), (50, twice), (None, "Licensed under MIT.")])
     scanned = licenses.scan_licenses(docs, model)
-    assert not [node for node in ("Python", "Pandas", "InArrow") if node in physical_plan(scanned, capsys)]
+    plan = physical_plan(scanned, capsys)
+    assert not [node for node in ("Python", "Pandas", "InArrow") if node in plan]
     assert_rows(
         scanned.drop("probability"),
         [

@@ -50,7 +50,8 @@ def matches(board):
 def clusters(n_rows):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((32, 16))
-    return (centres / np.linalg.norm(centres, axis=1)[:, None])[np.arange(n_rows) % 32] + rng.normal(0, 0.02, (n_rows, 16))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    return centres[np.arange(n_rows) % 32] + rng.normal(0, 0.02, (n_rows, 16))
 
 
 @settings(deadline=None)

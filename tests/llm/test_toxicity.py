@@ -28,7 +28,8 @@ def labels_of(spark, rows):
 def model(spark):
     docs = [(doc, sentences(doc, 5, INSULTS[doc % 3] if doc % 4 == 0 else None)) for doc in range(400)]
     docs += [docs[0], (-1, None), (-2, "..."), (None, "no id")]
-    labels = [(doc, int(doc % 4 == 0)) for doc in range(400)] + [(0, 1), (-1, 1), (-2, 1), (1, None), (None, 1), (999, 1)]
+    labels = [(doc, int(doc % 4 == 0)) for doc in range(400)]
+    labels += [(0, 1), (-1, 1), (-2, 1), (1, None), (None, 1), (999, 1)]
     return toxicity.train_toxicity_model(documents(spark, docs), labels_of(spark, labels), docs_per_class=200)
 
 
