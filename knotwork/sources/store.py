@@ -102,7 +102,7 @@ class TableStore:
 
     def _compacted(self, name: str, folders: list[_Folder], version: int) -> list[_Folder]:
         """Merge the newest ``folders`` while enough of them hold equally many batches."""
-        while len(folders) >= FOLDERS_PER_MERGE and folders[-FOLDERS_PER_MERGE]["n_batches"] == folders[-1]["n_batches"]:
+        while sum(folder["n_batches"] == folders[-1]["n_batches"] for folder in folders) >= FOLDERS_PER_MERGE:
             older, newest = folders[:-FOLDERS_PER_MERGE], folders[-FOLDERS_PER_MERGE:]
             n_batches = sum(folder["n_batches"] for folder in newest)
             folders = [*older, self._write(name, self._merged(self.tables[name], newest), version, n_batches)]
