@@ -32,7 +32,7 @@ CELL_POSTINGS = 2000
 # A document in more pairs than this has its segments copied to several tasks.
 PAIRS_PER_COPY = 2000
 
-# Each round has so many times as many pivots for a shingle as the one before.
+# Each step has so many times as many pivots for a shingle as the one before.
 PIVOT_GROWTH = 64
 
 _ORDERED_SETS = (
@@ -102,16 +102,16 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Return ``doc_id, n_shingles, component_id``, the last being the smallest id that links lead to.
 
-        A pair that is already connected need not be counted. So in each round only a few pivots of a
+        A pair that is already connected need not be counted. So in each step only a few pivots of a
         shingle meet its other holders, and then retire. The first is the most typical holder, which
         gathers a group of near copies with one pair for each. Later ones come from outside the
         shingle's largest component, until it has no such holder left and hence no pair undecided.
         """
         postings, links, labels = self._postings(), [], None
-        for number in count():
+        for step in count():
             if not postings.rows:
                 break
-            marked = _with_pivots(_relabelled(postings.df, labels), number)
+            marked = _with_pivots(_relabelled(postings.df, labels), step)
             if not marked.rows:
                 break
             candidates = self._candidates(Snapshot(marked.df.where("pivot"), marked.metrics["n_pivots"]), marked)
@@ -162,8 +162,8 @@ class JaccardJoin:
         return links.selectExpr("doc_id", "other_id", "overlap", "overlap / (sizes - overlap) AS similarity")
 
 
-def _with_pivots(postings: DataFrame, number: int) -> Snapshot:
-    """Keep the postings that can still join two components, and mark this round's pivots among them."""
+def _with_pivots(postings: DataFrame, step: int) -> Snapshot:
+    """Keep the postings that can still join two components, and mark this step's pivots among them."""
     holders = postings.groupBy("gram", "component").agg(
         expr("count(*) AS n"),
         expr("min(size) AS min_size"),
@@ -178,11 +178,11 @@ def _with_pivots(postings: DataFrame, number: int) -> Snapshot:
         expr("~max(typical).id AS typical"),
     )
     undecided = lookup(postings, loop_snapshot(grams.where("n_outside > 0")), "gram")
-    quota = PIVOT_GROWTH**number
-    pivot = f"component != largest AND pmod(xxhash64({number}, doc_id), {2**40}) / {2**40} * n_outside < {quota}"
+    quota = PIVOT_GROWTH**step
+    pivot = f"component != largest AND pmod(xxhash64({step}, doc_id), {2**40}) / {2**40} * n_outside < {quota}"
     marked = undecided.where("size <= max_reach AND min_size <= reach").selectExpr(
         *postings.columns,
-        f"{pivot if number else 'doc_id = typical'} AS pivot",
+        f"{pivot if step else 'doc_id = typical'} AS pivot",
         f"NOT pivot AND n_outside > {quota} AS pending",
     )
     return loop_snapshot(marked, n_pivots="count_if(pivot)", n_pending="count_if(pending)")

@@ -84,10 +84,11 @@ def train_language_model(
             many whole documents, which the languages of a family share evenly.
         cost: the penalty for a training text on the wrong side of the margin.
     """
-    examples = docs.selectExpr("doc_id", "string(lang) AS label", "text").where(valid_text().rlike(r"\p{L}"))
+    lettered = docs.where(valid_text().rlike(r"\p{L}"))
+    texts = sample_per_label(lettered, lettered.selectExpr("doc_id", "string(lang) AS label"), docs_per_language)
     fields = "features array<int>, values array<float>"
     profile = over_texts(lambda texts: pa.array(profiles(texts), _PROFILE), "text", fields, _BATCH_BYTES)
-    profiled = sample_per_label(examples, docs_per_language).withColumn("profile", profile)
+    profiled = texts.withColumn("profile", profile)
     sample = snapshot(profiled.select("label", "rank", "profile.*"), labels="collect_set(label)")
 
     family_of = {code: family for family, codes in families.items() for code in codes}

@@ -15,15 +15,15 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return expr(f"crc32(string(doc_id)) % {n_folds} = {fold}")
 
 
-def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
-    """Pick up to ``size`` documents for each label of ``doc_id, label, text``, numbered from 1 in ``rank``.
+def sample_per_label(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Return ``doc_id, label, rank, text`` for up to ``size`` documents of each label, with ranks from 1.
 
-    Rows with a null in any of the three are left out, and a document counts once for a label. The
-    ids are chosen first, by hash, so that only the chosen texts are moved.
+    ``labels`` has the ``doc_id, label`` of rows of ``docs`` that have a text. Those with a null are left
+    out, and a document counts once for a label. The ids are chosen first, by hash, so that only the
+    chosen texts are moved.
     """
-    usable = examples.select("doc_id", "label", "text").dropna()
-    ids = top_per_group(usable.select("doc_id", "label").distinct(), ["label"], "xxhash64(doc_id), doc_id", size)
-    with session_settings(examples.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
+    ids = top_per_group(labels.dropna().distinct(), ["label"], "xxhash64(doc_id), doc_id", size)
+    with session_settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
         chosen = snapshot(ids)
-    texts = lookup(usable, chosen, ["doc_id", "label"]).groupBy("doc_id", "label", "rank")
+    texts = lookup(docs.select("doc_id", "text"), chosen, "doc_id").groupBy("doc_id", "label", "rank")
     return texts.agg(valid_text(expr("min(text)")).alias("text"))

@@ -17,7 +17,6 @@ from knotwork.llm.columns import over_texts
 from knotwork.llm.sampling import sample_per_label
 from knotwork.llm.tasks.sentences import ToxicityModel, bags_of, count_features, fit_noisy_or
 from knotwork.llm.tasks.texts import bounded_slices
-from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import snapshot
 
 _BATCH_BYTES = 1 << 19
@@ -69,9 +68,9 @@ def train_toxicity_model(
         max_steps: a fit that has not converged by then ends with a warning.
     """
     verdicts = labels.selectExpr("doc_id", "boolean(toxic) AS label").dropna().distinct()
-    known = snapshot(verdicts, share="avg(int(label))")
-    examples = lookup(docs.select("doc_id", "text"), known, "doc_id")
-    sample = snapshot(sample_per_label(examples, docs_per_class), share="avg(int(label))")
+    with_text = docs.where("text IS NOT NULL").select("doc_id").distinct()
+    known = snapshot(verdicts.join(with_text, "doc_id"), share="avg(int(label))")
+    sample = snapshot(sample_per_label(docs, known.df, docs_per_class), share="avg(int(label))")
     true_share, share = known.metrics["share"], sample.metrics["share"]
     harmless = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     if not share:

@@ -34,7 +34,7 @@ def test_odd_rows_and_similarities_exactly_at_the_threshold(spark):
     assert_rows(JaccardJoin.of(docs, n=3, threshold=0.9).components(), expected)
 
 
-def test_no_link_is_lost_over_many_rounds_blocks_and_salts(spark, monkeypatch):
+def test_no_link_is_lost_over_many_steps_blocks_and_salts(spark, monkeypatch):
     limits = {"PIVOT_GROWTH": 6, "CELL_POSTINGS": 20, "PAIRS_PER_COPY": 20}
     for name, value in limits.items():
         monkeypatch.setattr(jaccard, name, value)
