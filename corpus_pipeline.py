@@ -5,11 +5,14 @@ near copies. What is left is encoded and packed. Every stage is written as Parqu
 reads it, so that a lost executor never costs more than a part of the current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.llm import jaccard, language, packing, toxicity
 from knotwork.llm.queries import END_OF_DOCUMENT, default_vocabulary
 from knotwork.queries.tables import saved_table, table
+from knotwork.session import build_session
 
 # A document goes if its most likely language is not more likely than not.
 MIN_LANGUAGE_SCORE = 0.5
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the documents and labels tables")
+    parser.add_argument("output_path", help="a new folder for the padded sequences, as Parquet")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.data_dir)
+    packing.padded_sequences(pieces, pad_id=END_OF_DOCUMENT).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
