@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegralType
 
 from knotwork.llm.tasks.ball_tree import BallTree
@@ -64,6 +65,19 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return typed.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('infinity'))")
 
 
+def _visits(index: DataFrame, queries: DataFrame, wave: range, n_blocks: int) -> PandasCogroupedOps:
+    """Bring each shard of a wave together with each block of queries, in a task of its own."""
+    shards = index.where(f"shard BETWEEN {wave[0]} AND {wave[-1]}")
+    sides = (
+        shards.withColumn("block", expr(f"explode(sequence(0, {n_blocks - 1}))")),
+        queries.withColumn("shard", expr(f"explode(sequence({wave[0]}, {wave[-1]}))")),
+    )
+    n_tasks = min(len(wave) * n_blocks, MAX_PARTITIONS)
+    task = f"int((shard * {n_blocks}L + block) % {n_tasks}) AS task"
+    left, right = (side.selectExpr("*", task).repartitionById(n_tasks, "task") for side in sides)
+    return left.groupBy("task", "shard", "block").cogroup(right.groupBy("task", "shard", "block"))
+
+
 def _sharded_top_k(
     vectors: DataFrame, queries: DataFrame, k: int, index_type: type, options: dict, search: Callable
 ) -> DataFrame:
@@ -94,13 +108,8 @@ def _sharded_top_k(
     best, first, waiting = None, 0, asked.df.withColumn("bar", expr("double(NULL)"))
     while first < n_shards:
         last = min(4 * first + 1, n_shards - 1)
-        shards = index.where(f"shard BETWEEN {first} AND {last}").selectExpr(
-            "*", f"explode(sequence(0, {n_blocks - 1})) AS block"
-        )
-        blocks = waiting.selectExpr("*", f"pmod(hash(id), {n_blocks}) AS block", f"explode(sequence({first}, {last})) AS shard")
-        n_tasks = min(2 * (last - first + 1) * n_blocks, MAX_PARTITIONS)
-        shards, blocks = (side.repartition(n_tasks, "shard", "block").groupBy("shard", "block") for side in (shards, blocks))
-        found = shards.cogroup(blocks).applyInArrow(visit, matches)
+        blocks = waiting.withColumn("block", expr(f"pmod(hash(id), {n_blocks})"))
+        found = _visits(index, blocks, range(first, last + 1), n_blocks).applyInArrow(visit, matches)
         contenders = found if best is None else found.unionByName(best.drop("rank"))
         best = snapshot(top_per_group(contenders, ["query_id"], "score DESC, vec_id", k)).df
         bars = best.where(f"rank = {k}").selectExpr("query_id AS id", "double(score) AS bar")

@@ -8,10 +8,11 @@ is the side of a random hyperplane, and two vectors agree on it with probability
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from knotwork.llm.tasks.arrays import expand_ranges
+from knotwork.llm.tasks.arrays import expand_ranges, run_offsets, starts_run
 from knotwork.llm.tasks.leaderboard import Leaderboard
 
 _BITS = 32
@@ -62,11 +63,9 @@ class PrefixForest:
             active = np.arange(len(group))
             for depth in range(walk.matched.max(initial=0), -1, -1):
                 needed = board.bar[group] / (scale * norms[group]) - _ROUNDING
-                hits = [
-                    rows[points.take(rows, axis=0) @ directions[group[query]] >= needed[query]]
-                    for query, rows in zip(active, walk.ascend(active, depth))
-                ]
-                board.offer(np.repeat(group[active], [len(rows) for rows in hits]), np.concatenate(hits))
+                queries, rows = walk.ascend(active, depth)
+                close = _cosines(directions[group], queries, points, rows) >= needed[queries]
+                board.offer(group[queries[close]], rows[close])
                 cosines = np.clip(board.bar[group[active]] / (scale * norms[group[active]]), -1, 1)
                 active = active[(1 - (1 - np.arccos(cosines) / np.pi) ** depth) ** n_trees > 1 - recall]
                 if not len(active):
@@ -77,29 +76,32 @@ class _Walk:
     """The range that each of a few queries has covered in each tree, and the rows that it has met."""
 
     def __init__(self, keys: np.ndarray, rows: np.ndarray, probes: np.ndarray):
-        self.keys, self.rows, self.probes = keys, rows.ravel(), probes
+        self.keys, self.rows, self.n_rows, self.probes = keys, rows.ravel(), rows.shape[1], probes
         self.low = np.searchsorted(keys, probes)
         self.high = self.low.copy()
         # In a sorted array the longest match is next to the place where the probe would go.
         neighbours = keys.take([self.low - 1, self.low], mode="clip")
         self.matched = _BITS - np.frexp((neighbours ^ probes).min(axis=0))[1]
-        self.met = np.zeros((len(probes), rows.shape[1]), bool)
+        self.met = np.zeros(len(probes) * self.n_rows, bool)
 
-    def ascend(self, queries: np.ndarray, depth: int) -> list[np.ndarray]:
-        """Widen the ranges to the prefixes of ``depth`` bits, and return the rows that each query newly meets."""
+    def ascend(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Widen the ranges to the prefixes of ``depth`` bits, and return the new pairs of a query and a row."""
         which, tree = np.nonzero(self.matched[queries] >= depth)
         cell, width = (queries[which], tree), 1 << (_BITS - depth)
         first = self.probes[cell] // width * width
         low, high = np.searchsorted(self.keys, [first, first + width])
-        starts = np.column_stack((low, self.high[cell])).ravel()
-        lengths = np.column_stack((self.low[cell] - low, high - self.high[cell])).ravel()
+        starts = np.concatenate((low, self.high[cell]))
+        lengths = np.concatenate((self.low[cell] - low, high - self.high[cell]))
         self.low[cell], self.high[cell] = low, high
-        bounds = (2 * np.searchsorted(which, np.arange(len(queries) + 1))).tolist()
-        return [self._new_rows(query, starts[a:b], lengths[a:b]) for query, a, b in zip(queries, bounds, bounds[1:])]
-
-    def _new_rows(self, query: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        if not lengths.any():
-            return starts[:0]
-        before = self.met[query].copy()
-        self.met[query].put(self.rows[expand_ranges(starts, lengths)], True)
-        return np.flatnonzero(self.met[query] != before)
+        pairs = np.repeat(np.tile(cell[0], 2) * self.n_rows, lengths) + self.rows[expand_ranges(starts, lengths)]
+        pairs = np.sort(pairs[~self.met[pairs]].astype(np.int32))
+        self.met[pairs] = True
+        return np.divmod(pairs[starts_run(pairs)], self.n_rows)
+
+
+def _cosines(directions: np.ndarray, queries: np.ndarray, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Multiply out pairs that are sorted by query."""
+    cosines = np.empty(len(rows), np.float32)
+    for start, stop in pairwise(run_offsets(queries).tolist()):
+        cosines[start:stop] = points.take(rows[start:stop], axis=0) @ directions[queries[start]]
+    return cosines

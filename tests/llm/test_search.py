@@ -83,12 +83,12 @@ def test_the_forest_reaches_its_recall_without_any_structure(spread):
 
 
 def test_the_forest_meets_few_rows_where_neighbours_are_close(monkeypatch):
-    matrix, met, new_rows = clusters(4096), [], _Walk._new_rows
-    monkeypatch.setattr(_Walk, "_new_rows", lambda *args: met.append(new_rows(*args)) or met[-1])
+    matrix, met, ascend = clusters(4096), [], _Walk.ascend
+    monkeypatch.setattr(_Walk, "ascend", lambda *args: met.append(ascend(*args)) or met[-1])
     board = board_for(matrix, list(range(50)), k=5)
     PrefixForest.build(matrix, n_trees=64, seed=0).search(board, recall=0.9)
     assert recall_of(matches(board), top_k(dict(enumerate(matrix)), range(50), 5)) >= 0.9
-    assert sum(map(len, met)) < 0.1 * 50 * 4096
+    assert sum(len(rows) for _, rows in met) < 0.1 * 50 * 4096
 
 
 def test_shards_blocks_and_waves_lose_nothing(spark, monkeypatch):
