@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from knotwork.functions.measures import clustering
-from knotwork.learning.training import MAX_ITERATIONS, require_convergence
+from knotwork.learning.training import warn_unless_converged
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.operators.triangles import local_structure
 from knotwork.plans.sizing import partitions_for
@@ -48,9 +48,9 @@ def cluster_vertex_roles(
     scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")
     scaling = Pipeline(stages=[assembler, scaler]).fit(vertices.df)
     points = scaling.transform(vertices.df)
-    k_means = KMeans(k=n_roles, maxIter=MAX_ITERATIONS, tol=tolerance, predictionCol="role")
+    k_means = KMeans(k=n_roles, maxIter=1000, tol=tolerance, predictionCol="role")
     runs = (k_means.setSeed(seed).fit(points) for seed in range(n_starts))
     best = min(runs, key=lambda run: run.summary.trainingCost)
-    require_convergence(best.summary.numIter)
+    warn_unless_converged(best, best.summary.numIter)
     PipelineModel([*scaling.stages, best]).save(model_path)
     return best.transform(points).select(*columns, "role")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from knotwork.plans.snapshots import snapshot
 
-# Fits run until they converge. This only keeps one that never would from running for ever.
-MAX_ITERATIONS = 1000
+logger = logging.getLogger(__name__)
+
+# Newton steps converge in about ten. On a handful of perfectly separable labels they never do.
+_MAX_NEWTON_STEPS = 100
 
 
 def is_held_out(vertex_id: str) -> str:
@@ -22,13 +25,13 @@ def is_held_out(vertex_id: str) -> str:
 
 def logistic_regression() -> Estimator:
     """Return a logistic model fitted by Newton steps, which needs only a handful of passes."""
-    return GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-6)
+    return GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=_MAX_NEWTON_STEPS, tol=1e-6)
 
 
-def require_convergence(n_iterations: int) -> None:
-    """Refuse a fit that was stopped by ``MAX_ITERATIONS`` and not by its tolerance."""
-    if n_iterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"the fit has not converged in {MAX_ITERATIONS} iterations")
+def warn_unless_converged(model: Model, n_iterations: int) -> None:
+    """Say so if a fit was stopped by its iteration limit and not by its tolerance."""
+    if n_iterations >= model.getMaxIter():
+        logger.warning("%s has not converged in %d iterations", type(model).__name__, n_iterations)
 
 
 def fit_and_predict(examples: DataFrame, features: Sequence[str], estimator: Estimator, model_path: str) -> DataFrame:
@@ -46,6 +49,6 @@ def fit_and_predict(examples: DataFrame, features: Sequence[str], estimator: Est
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = Pipeline(stages=[assembler, estimator]).fit(saved.df.where(f"{known} IS NOT NULL"))
         if isinstance(estimator, GeneralizedLinearRegression):
-            require_convergence(model.stages[-1].summary.numIterations)
+            warn_unless_converged(model.stages[-1], model.stages[-1].summary.numIterations)
     model.save(model_path)
     return model.transform(saved.df)
