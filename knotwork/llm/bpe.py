@@ -19,7 +19,7 @@ from knotwork.llm.columns import over_texts
 from knotwork.llm.tasks.merging import Vocabulary, decode_ids, encode_texts
 
 # A partition is indexed in runs of about this much text. An index takes some fifteen times as much memory.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 4 << 20
 
 _DECODE_ROWS = 512
 
@@ -90,3 +90,13 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
                 yield decode_ids(batch.slice(start, _DECODE_ROWS), vocabulary)
 
     return arrow_udf(decoded, "string")(ids)
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """Return ``struct<ids, decoded>``, as ``encode`` and then ``decode`` would, from one Python worker and not two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "decoded"])
+
+    return over_texts(both, text, "ids array<int>, decoded string", INDEX_BYTES)

@@ -52,9 +52,8 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of its ids and its decoded text."""
-    vocabulary = default_vocabulary()
-    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.withColumn("decoded", bpe.decode("ids", vocabulary)).selectExpr(
+    coded = table(spark, data_dir, "documents").withColumn("coded", bpe.round_trip("text", default_vocabulary()))
+    return coded.select("doc_id", "coded.*").selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
