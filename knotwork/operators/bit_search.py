@@ -51,8 +51,8 @@ def _hop(state: DataFrame, adjacency: Adjacency, directed: bool) -> DataFrame:
     return state.where(" OR ".join(f"seen_{word} != 0" for word in WORDS))
 
 
-def target_bits(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
-    """Return ``id, block, dist`` and, in the ``WORDS``, the targets that lie so many hops from ``id``."""
+def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
+    """Return ``id, dist, n_targets``, the targets that lie so many hops from ``id``, with a row for each block."""
     layers = [_start(targets.df)]
     with walk(graph, len(WORDS) * math.ceil(n_ranks / BLOCK_BITS), backward=True) as adjacency:
         while max_depth is None or len(layers) <= max_depth:
@@ -60,11 +60,6 @@ def target_bits(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth:
             if not saved.metrics["advanced"]:
                 break
             layers.append(saved.df)
-    numbered = (layer.selectExpr("id", "block", f"{dist} AS dist", *WORDS) for dist, layer in enumerate(layers))
-    return union_all(numbered).where(ANY_BIT)
-
-
-def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
-    """Count the bits of :func:`target_bits`, as ``id, dist, n_targets`` with one row for each block."""
-    count = " + ".join(f"bit_count({word})" for word in WORDS)
-    return target_bits(graph, targets, n_ranks, max_depth).selectExpr("id", "dist", f"{count} AS n_targets")
+    count = " + ".join(f"bit_count({word})" for word in WORDS) + " AS n_targets"
+    numbered = (layer.selectExpr("id", f"{dist} AS dist", count) for dist, layer in enumerate(layers))
+    return union_all(numbered).where("n_targets > 0")
