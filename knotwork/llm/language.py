@@ -58,12 +58,12 @@ def _fit_machines(sample: DataFrame, duels: list, per_side: int, cost: float) ->
         return np.zeros((N_FEATURES, 0), np.float32)
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("label", "ascending"), ("rank", "ascending")])
+        rows = rows.sort_by([("label", "ascending"), ("doc_id", "ascending")])
         examples = list(zip(rows["features"].to_numpy(), rows["values"].to_numpy()))
         return pa.table({"machine": rows["machine"][:1], "weights": [fit_svm(examples, rows["sign"].to_numpy(), cost)]})
 
     cast = sample.join(broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
-    by_machine = cast.where("rank <= quota").repartition(4 * len(duels), "machine").groupBy("machine")
+    by_machine = cast.where("draw < quota").repartition(4 * len(duels), "machine").groupBy("machine")
     fitted = by_machine.applyInArrow(fit, "machine long, weights array<float>").toArrow().sort_by("machine")
     return np.stack(fitted["weights"].to_numpy(), axis=1)
 
@@ -80,7 +80,7 @@ def train_language_model(
     saw one language always answers with it, and one that saw none always answers ``und``.
 
     Args:
-        docs_per_language: the bound on the training sample. Each side of a machine gets at most so
+        docs_per_language: the bound on the training sample. Each side of a machine gets about so
             many whole documents, which the languages of a family share evenly.
         cost: the penalty for a training text on the wrong side of the margin.
     """
@@ -89,7 +89,7 @@ def train_language_model(
     fields = "features array<int>, values array<float>"
     profile = over_texts(lambda texts: pa.array(profiles(texts), _PROFILE), "text", fields, _BATCH_BYTES)
     profiled = texts.withColumn("profile", profile)
-    sample = snapshot(profiled.select("label", "rank", "profile.*"), labels="collect_set(label)")
+    sample = snapshot(profiled.select("doc_id", "label", "draw", "profile.*"), labels="collect_set(label)")
 
     family_of = {code: family for family, codes in families.items() for code in codes}
     members: dict[str, list[str]] = {}

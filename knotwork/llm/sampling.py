@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from knotwork.llm.columns import valid_text
-from knotwork.plans.ranking import top_per_group
-from knotwork.plans.sizing import session_settings
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import snapshot
 
@@ -16,14 +14,14 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def sample_per_label(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Return ``doc_id, label, rank, text`` for up to ``size`` documents of each label, with ranks from 1.
+    """Return ``doc_id, label, draw, text`` for about ``size`` documents of each label, or all if it has no more.
 
     ``labels`` has the ``doc_id, label`` of rows of ``docs`` that have a text. Those with a null are left
-    out, and a document counts once for a label. The ids are chosen first, by hash, so that only the
-    chosen texts are moved.
+    out, and a document counts once for a label. Each draws, by hash, a number below its label's count
+    and is taken if that is below ``size``. No label is gathered in one task, and only chosen texts are moved.
     """
-    ids = top_per_group(labels.dropna().distinct(), ["label"], "xxhash64(doc_id), doc_id", size)
-    with session_settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
-        chosen = snapshot(ids)
-    texts = lookup(docs.select("doc_id", "text"), chosen, "doc_id").groupBy("doc_id", "label", "rank")
+    known = snapshot(labels.dropna().distinct()).df
+    drawn = lookup(known, snapshot(known.groupBy("label").count()), "label")
+    chosen = drawn.selectExpr("doc_id", "label", "pmod(xxhash64(doc_id), count) AS draw").where(f"draw < {size}")
+    texts = lookup(docs.select("doc_id", "text"), snapshot(chosen), "doc_id").groupBy("doc_id", "label", "draw")
     return texts.agg(valid_text(expr("min(text)")).alias("text"))

@@ -25,6 +25,9 @@ _COUNT_BYTES = 2 << 20
 # How many standard deviations more often than by chance a cue must occur in toxic documents.
 _MIN_EVIDENCE = 3
 
+# And how many times as often as in clean ones. In a large sample even everyday words have the evidence.
+_MIN_RATIO = 2
+
 # Every cue is taken to occur in so many more clean documents, so that a few copies of one text prove nothing.
 _CLEAN_PRIOR = 5
 
@@ -43,7 +46,8 @@ def _likely_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[
     leaning = f"greatest(0D, ln((n_toxic + 1) / (n - n_toxic + {_CLEAN_PRIOR})))"
     rated = totals.selectExpr("*", f"{evidence} AS evidence", f"{leaning} AS leaning")
     likely = rated.where(f"evidence >= {_MIN_EVIDENCE} OR (n_toxic = n AND n > 1)")
-    cues = likely.orderBy(desc("evidence"), "feature").limit(max_cues).toArrow()
+    telling = likely.where(f"n_toxic * {1 - toxic_share}D >= (n - n_toxic) * {_MIN_RATIO * toxic_share}D")
+    cues = telling.orderBy(desc("evidence"), "feature").limit(max_cues).toArrow()
     return cues["feature"].to_numpy(), cues["leaning"].to_numpy()
 
 
@@ -61,8 +65,8 @@ def train_toxicity_model(
     rows count once. Without a toxic example the model scores everything 0.
 
     Args:
-        docs_per_class: the bound on the training sample, in whole documents. The two classes are
-            weighted back to their shares among the labels.
+        docs_per_class: the bound on the training sample. About so many whole documents are drawn from
+            each class, and are weighted back to their shares among the labels.
         max_cues: the most words and stems that may get a weight.
         ridge: how strongly a weight is held to what its cue's counts alone suggest.
         max_steps: a fit that has not converged by then ends with a warning.
@@ -82,9 +86,9 @@ def train_toxicity_model(
     )
     clean_weight = (1 - true_share) / true_share * share / (1 - share) if share < 1 else 1.0
     weighted = sample.df.withColumn("bag", bag).selectExpr(
-        "label", "rank", f"if(label, 1D, {clean_weight}D) AS importance", "bag.*"
+        "label", "doc_id", f"if(label, 1D, {clean_weight}D) AS importance", "bag.*"
     )
-    bags = weighted.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+    bags = weighted.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
     bags = bags.filter(bags["n_sentences"].to_numpy() > 0)
     return fit_noisy_or(bags, cues, leanings, ridge, max_steps) if len(bags) else harmless
 
