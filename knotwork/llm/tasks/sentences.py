@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from knotwork.llm.tasks.arrays import expand_ranges, list_array, mix, offsets_of, owners_of, run_offsets
+from knotwork.llm.tasks.arrays import expand_ranges, list_array, mix, offsets_of, owners_of, run_offsets, starts_run
 from knotwork.llm.tasks.texts import as_lines, map_characters
 
 _SENTENCE_ENDS = "\n.!?…。！？"
@@ -65,11 +65,11 @@ class Sentences:
         return cls(per_doc, starts - origins, ends - origins, hashes, np.concatenate(owners))
 
     def matches(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the sentence and the cue's number for every occurrence of a cue, in order of sentence."""
+        """Return the sentence and the cue's number for the cues in each sentence, in order. Repeats count once."""
         found = pc.index_in(self.features, pa.array(cues, pa.int64())).fill_null(-1).to_numpy()
         hits = np.flatnonzero(found >= 0)
-        hits = hits[np.argsort(self.feature_sentences[hits], kind="stable")]
-        return self.feature_sentences[hits], found[hits]
+        pairs = np.sort(self.feature_sentences[hits] * len(cues) + found[hits])
+        return np.divmod(pairs[starts_run(pairs)], max(1, len(cues)))
 
 
 def count_features(texts: pa.Array, toxic: np.ndarray) -> pa.Table:
@@ -78,7 +78,7 @@ def count_features(texts: pa.Array, toxic: np.ndarray) -> pa.Table:
     features = pa.array(sentences.features).dictionary_encode()
     n_features, holders = len(features.dictionary), owners_of(sentences.per_doc)[sentences.feature_sentences]
     pairs = np.sort(holders * n_features + features.indices.to_numpy())
-    docs, codes = np.divmod(pairs[run_offsets(pairs)[:-1]], max(1, n_features))
+    docs, codes = np.divmod(pairs[starts_run(pairs)], max(1, n_features))
     n_toxic, n_clean = (np.bincount(codes[side], minlength=n_features) for side in (toxic[docs], ~toxic[docs]))
     return pa.table({"feature": features.dictionary, "n_toxic": n_toxic, "n_clean": n_clean})
 

@@ -17,6 +17,7 @@ from knotwork.llm.columns import over_texts
 from knotwork.llm.sampling import sample_per_label
 from knotwork.llm.tasks.sentences import ToxicityModel, bags_of, count_features, fit_noisy_or
 from knotwork.llm.tasks.texts import bounded_slices
+from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import snapshot
 
 _BATCH_BYTES = 1 << 19
@@ -28,10 +29,22 @@ _MIN_EVIDENCE = 3
 # And how many times as often as in clean ones. In a large sample even everyday words have the evidence.
 _MIN_RATIO = 2
 
-# Every cue is taken to occur in so many more clean documents, so that a few copies of one text prove nothing.
+# Every cue is taken to occur in so many more clean documents, so that a handful of toxic ones prove nothing.
 _CLEAN_PRIOR = 5
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Drop the documents that mostly repeat sentences of earlier ones with the same label.
+
+    Many copies of one toxic text would otherwise make cues of all its innocent words.
+    """
+    split = sample.selectExpr("doc_id", "label", r"array_distinct(split(text, '[.!?\n]')) AS sentences")
+    sentences = split.selectExpr("label", "struct(doc_id, size(sentences) AS size) AS doc", "explode(sentences)")
+    firsts = sentences.groupBy("label", expr("xxhash64(col)")).agg(expr("min(doc) AS doc"))
+    novel = firsts.groupBy("label", "doc").count().where("2 * count >= doc.size").select("doc.doc_id", "label")
+    return lookup(sample, snapshot(novel), ["doc_id", "label"])
+
+
 def _likely_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the words and stems that lean most clearly towards the toxic documents, and their log-odds."""
 
@@ -61,8 +74,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``doc_id, text`` of ``docs`` and the ``doc_id, toxic`` of ``labels``.
 
-    Other columns are not read. Rows with a null and texts without a word teach nothing, and repeated
-    rows count once. Without a toxic example the model scores everything 0.
+    Other columns are not read. Rows with a null and texts without a word teach nothing, and copies
+    of a text count once. Without a toxic example the model scores everything 0.
 
     Args:
         docs_per_class: the bound on the training sample. About so many whole documents are drawn from
@@ -74,7 +87,8 @@ def train_toxicity_model(
     verdicts = labels.selectExpr("doc_id", "boolean(toxic) AS label").dropna().distinct()
     with_text = docs.where("text IS NOT NULL").select("doc_id").distinct()
     known = snapshot(verdicts.join(with_text, "doc_id"), share="avg(int(label))")
-    sample = snapshot(sample_per_label(docs, known.df, docs_per_class), share="avg(int(label))")
+    drawn = snapshot(sample_per_label(docs, known.df, docs_per_class))
+    sample = snapshot(_without_copies(drawn.df), share="avg(int(label))")
     true_share, share = known.metrics["share"], sample.metrics["share"]
     harmless = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     if not share:

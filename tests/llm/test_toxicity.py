@@ -27,8 +27,9 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     docs = [(doc, sentences(doc, 5, INSULTS[doc % 3] if doc % 4 == 0 else None)) for doc in range(400)]
+    docs += [(doc, f"{sentences(0, 5, INSULTS[0])} Ka teapot umbrella. Copy {doc}.") for doc in range(400, 500)]
     docs += [docs[0], (-1, None), (-2, "..."), (None, "no id")]
-    labels = [(doc, int(doc % 4 == 0)) for doc in range(400)]
+    labels = [(doc, int(doc % 4 == 0 or doc >= 400)) for doc in range(500)]
     labels += [(0, 1), (-1, 1), (-2, 1), (1, None), (None, 1), (999, 1)]
     return toxicity.train_toxicity_model(documents(spark, docs), labels_of(spark, labels), docs_per_class=200)
 
@@ -53,6 +54,10 @@ def test_sentences_combine_by_noisy_or_and_stems_carry_over(spark, model):
     assert min(first, last) > 10 * middle
 
 
+def test_the_innocent_words_of_a_much_copied_text_stay_innocent(spark, model):
+    assert all(found.score < 0.05 for found in assessed(spark, model, ["Ka teapot umbrella.", "teapot " * 1000]))
+
+
 def test_odd_rows_are_kept_whole(spark, model):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "x"), (None, "ka"), (50, "you blorfhead")])
     assert rows_of(toxicity.drop_toxic(docs, model)) == rows_of(docs)[:-1]
