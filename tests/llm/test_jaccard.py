@@ -68,6 +68,10 @@ def test_dropping_keeps_whole_rows_also_when_nothing_is_broadcast(spark, as_if_h
     assert_rows(kept, [row for row in rows_of(docs) if row[0] not in (7, 9)])
 
 
+def test_a_corpus_without_a_word(spark):
+    assert_rows(JaccardJoin.of(documents(spark, [(1, None), (2, " ")])).components(), [(1, 0, 1), (2, 0, 2)])
+
+
 def test_an_empty_table_and_senseless_settings(spark):
     join = JaccardJoin.of(documents(spark, []))
     assert not rows_of(join.components()) and not rows_of(join.pairs())
