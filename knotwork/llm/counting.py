@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql.functions import col, monotonically_increasing_id
 
 from knotwork.llm.columns import valid_text
@@ -27,6 +27,9 @@ from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 BLOCK_BYTES = 6 << 20
 SHARD_KEYS = 2_500_000
 
+# The input partition in which a block was made, which is the upper part of its number.
+_ORIGIN = "int(shiftright(block, 33))"
+
 
 def settled(df: DataFrame, **metrics: str) -> Snapshot:
     """Checkpoint ``df`` and have Spark drop its shuffle files at once, since nothing can need them again."""
@@ -50,6 +53,7 @@ def word_blocks(docs: DataFrame, role: Column) -> Snapshot:
     )
     return snapshot(
         rows.withColumn("block", monotonically_increasing_id()),
+        n_origins=f"coalesce(max({_ORIGIN}), 0) + 1",
         n_positions="coalesce(sum(n_words + size(doc_ids)), 0)",
         counted_docs=f"coalesce(sum(if(role = {UNCOUNTED}, 0, size(doc_ids))), 0)",
         counted_words=f"coalesce(sum(if(role = {UNCOUNTED}, 0, n_words)), 0)",
@@ -60,7 +64,7 @@ def word_blocks(docs: DataFrame, role: Column) -> Snapshot:
 class CountedBlocks:
     """Word blocks, and for each the corpus-wide totals of its distinct keys in ascending order."""
 
-    blocks: DataFrame
+    blocks: Snapshot
     totals: DataFrame
     n_odd_keys: int
 
@@ -87,10 +91,10 @@ class CountedBlocks:
             return settled(by_shard.applyInArrow(answers, schema), n_odd="coalesce(sum(n_odd_keys), 0)")
 
         waves = [wave(range(first, first + per_wave)) for first in range(0, n_shards, per_wave)]
-        return cls(blocks.df, union_all(done.df for done in waves), sum(done.metrics["n_odd"] for done in waves))
+        return cls(blocks, union_all(done.df for done in waves), sum(done.metrics["n_odd"] for done in waves))
 
     def with_role(self, role: int) -> CountedBlocks:
-        return CountedBlocks(*(df.where(col("role") == role) for df in (self.blocks, self.totals)), self.n_odd_keys)
+        return replace(self, blocks=self.blocks.where(f"role = {role}"), totals=self.totals.where(f"role = {role}"))
 
     def map(self, function: Callable[[Block, np.ndarray], pa.Table], schema: str, totals: str = "totals") -> DataFrame:
         """Apply ``function`` to every block and its ``totals`` or ``totals_without_tuning``."""
@@ -98,5 +102,10 @@ class CountedBlocks:
         def apply(block: pa.Table, answered: pa.Table) -> pa.Table:
             return function(Block.at(block), joined(answered.sort_by("shard")[totals]))
 
+        def by_block(rows: DataFrame) -> GroupedData:
+            # Blocks are few and large, so hashing would pile some up. They are dealt as the input was.
+            dealt = rows.selectExpr("*", f"{_ORIGIN} AS origin")
+            return dealt.repartitionById(self.blocks.metrics["n_origins"], "origin").groupBy("origin", "block")
+
         answered = self.totals.select("block", "shard", totals)
-        return self.blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(apply, schema)
+        return by_block(self.blocks.df).cogroup(by_block(answered)).applyInArrow(apply, schema)

@@ -45,7 +45,7 @@ class ScoredCorpus:
 
 def _tuned_weights(counted: CountedBlocks, training: Corpus) -> np.ndarray:
     tuning = counted.with_role(TUNING)
-    n_docs, n_words = tuning.blocks.selectExpr("coalesce(sum(size(doc_ids)), 0)", "coalesce(sum(n_words), 0)").first()
+    n_docs, n_words = (n or 0 for n in tuning.blocks.df.selectExpr("sum(size(doc_ids))", "sum(n_words)").first())
     retained = replace(training, n_docs=training.n_docs - n_docs, n_tokens=training.n_tokens - n_docs - n_words)
     cells = tuning.map(retained.histogram, "cell long, n long", totals="totals_without_tuning")
     histogram = cells.groupBy("cell").agg(expr("sum(n) AS n")).toArrow().sort_by("cell")
