@@ -95,16 +95,23 @@ def bags_of(texts: pa.Array, cues: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence is toxic with the log-odds of ``bias`` plus the ``weights`` of the ``cues`` in it."""
+    """A sentence is toxic with the log-odds of ``bias`` plus the ``weights`` of the ``cues`` in it.
+
+    The bias stands for offence that no cue explains. A text with more than the ``usual_sentences`` gets
+    no more of it than a usual one, so that length alone never makes it toxic.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    usual_sentences: float = 1.0
 
     def assess(self, texts: pa.Array, min_sentence_score: float) -> pa.Array:
         sentences = Sentences.of(texts)
         (where, which), docs = sentences.matches(self.cues), owners_of(sentences.per_doc)
         hazards = np.logaddexp(0, self.bias + np.bincount(where, self.weights[which], len(docs)))
+        surplus = np.maximum(0, 1 - self.usual_sentences / sentences.per_doc[docs])
+        hazards = np.maximum(0, hazards - surplus * np.logaddexp(0, self.bias))
         scores, doc_scores = -np.expm1(-hazards), 0.0 - np.expm1(-np.bincount(docs, hazards, len(texts)))
         found = np.flatnonzero(scores >= min_sentence_score)
         spans = pa.StructArray.from_arrays(
@@ -130,7 +137,7 @@ def fit_noisy_or(bags: pa.Table, cues: np.ndarray, leanings: np.ndarray, ridge:
     ridges = np.append([_SHARED_RIDGE] * 2, np.full(len(cues), ridge))
 
     def model_at(point: np.ndarray) -> ToxicityModel:
-        return ToxicityModel(cues, point[1] * leanings + point[2:], float(point[0]))
+        return ToxicityModel(cues, point[1] * leanings + point[2:], float(point[0]), float(n_sentences.mean()))
 
     def gradient(model: ToxicityModel) -> np.ndarray:
         hazards = np.logaddexp(0, model.bias + np.bincount(where, model.weights[which]))
