@@ -38,7 +38,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         weighted = lookup(pairs.df.selectExpr("src AS id", "dst AS neighbor", "weight"), vertices, "id")
     arcs = Snapshot(weighted.selectExpr("id", "neighbor", f"{damping}D * weight / out_weight AS share"), pairs.rows)
     state = vertices.df.selectExpr("id", f"{1 / (1 - damping)}D AS visits")
-    with cached_adjacency(arcs, vertices, vertices.metrics["max_degree"]) as adjacency:
+    with cached_adjacency(arcs, vertices, vertices.metrics["max_degree"], single_rows=True) as adjacency:
         while True:
             for _ in range(HOPS_PER_BAND):
                 received = adjacency.send(state.select("id", "visits"), arrivals="visits * share").groupBy("id")

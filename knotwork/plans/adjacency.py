@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from knotwork.plans import skew
 from knotwork.plans.sizing import partitions_for, sized_for
@@ -15,16 +16,20 @@ from knotwork.plans.snapshots import Snapshot
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Cached arcs ``id -> neighbor``, in partitions sorted by ``id`` and with the ``hubs`` split up.
+    """Cached arcs ``id -> neighbor``, partitioned so that no step of a loop shuffles them.
 
-    A step of a loop then shuffles only the rows that it sends, never the arcs. Every vertex also
-    has an arc to itself, marked ``own``, which takes the vertex's row to the aggregation that
-    receives its neighbours' offers. A step therefore reads its state only once, and several steps
-    can be chained into one plan.
+    If the loop's state is within the broadcast bound they lie ``by_receiver``, and offers are made
+    where they are aggregated. Otherwise they are sorted by ``id``, with the ``hubs`` split up, and
+    the offers are shuffled.
+
+    Every vertex also has an arc to itself, marked ``own``, which takes the vertex's row to the
+    aggregation that receives its neighbours' offers. A step therefore reads its state only once,
+    and several steps can be chained into one plan.
     """
 
     arcs: DataFrame
     hubs: skew.Salting
+    by_receiver: bool
 
     def send(self, rows: DataFrame, keys: Sequence[str] = (), when: str = "true", **offers: str) -> DataFrame:
         """Return ``rows`` and, for each that satisfies ``when``, one offer to every neighbour.
@@ -33,7 +38,8 @@ class Adjacency:
         which are expressions over the sender and the arc. The other columns of ``rows`` are null
         in an offer, and the ``offers`` are null in a row.
         """
-        joined = self.arcs.join(self.hubs.replicate(rows).hint("merge"), ["id", *self.hubs.columns])
+        senders = broadcast(rows) if self.by_receiver else self.hubs.replicate(rows).hint("merge")
+        joined = self.arcs.join(senders, ["id", *self.hubs.columns])
         sent = joined.where(f"own OR {when}").selectExpr(
             "neighbor AS id",
             *keys,
@@ -42,12 +48,12 @@ class Adjacency:
         )
         # Without hubs, one shuffle by receiver serves the aggregation and the next join as well.
         # With them it is left to the aggregation, which combines a hub's offers before it shuffles.
-        return sent if self.hubs.columns else sent.repartition("id")
+        return sent if self.by_receiver or self.hubs.columns else sent.repartition("id")
 
 
 @contextmanager
 def cached_adjacency(
-    arcs: Snapshot, vertices: Snapshot, max_degree: int, rows_per_vertex: int = 1
+    arcs: Snapshot, vertices: Snapshot, max_degree: int, rows_per_vertex: int = 1, single_rows: bool = False
 ) -> Iterator[Adjacency]:
     """Cache the arcs, and size the session's shuffles, for the length of a loop over them.
 
@@ -56,6 +62,7 @@ def cached_adjacency(
         vertices: the ``id`` of every vertex.
         max_degree: an upper bound on the arcs that leave or reach one vertex.
         rows_per_vertex: the most rows, or their equal in width, that the loop keeps for a vertex.
+        single_rows: promises one row of a few numbers for each vertex, so that the vertex count bounds the state.
     """
     spark = arcs.df.sparkSession
     n_arcs, rows_per_vertex = arcs.rows + vertices.rows, max(1, rows_per_vertex)
@@ -64,13 +71,15 @@ def cached_adjacency(
     hub_degree = max(1, skew.HOT_KEY_ROWS // rows_per_vertex, n_arcs // (2 * partitions))
     own = vertices.df.selectExpr("id", "id AS neighbor", "true AS own")
     every = arcs.df.selectExpr("*", "false AS own").unionByName(own, allowMissingColumns=True)
+    # A vertex gets at most one offer for each row of the state, so this also bounds what a hub receives.
+    by_receiver = single_rows and vertices.rows <= skew.BROADCAST_ROWS
     with sized_for(spark, n_arcs * rows_per_vertex):
         hubs = skew.Salting()
-        if max_degree > hub_degree:
+        if max_degree > hub_degree and not by_receiver:
             hubs = skew.Salting.probe(arcs.df.selectExpr("explode(array(id, neighbor)) AS id"), hub_degree)
-        keys = ["id", *hubs.columns]
+        keys = ["neighbor"] if by_receiver else ["id", *hubs.columns]
         laid_out = hubs.spread(every).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
         try:
-            yield Adjacency(laid_out, hubs)
+            yield Adjacency(laid_out, hubs, by_receiver)
         finally:
             laid_out.unpersist()

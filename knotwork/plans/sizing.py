@@ -21,6 +21,8 @@ MAX_PARTITIONS = 100_000
 _COUNTED_STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # A small broadcast may have to wait for a long step before it, which is no reason to give up.
+    "spark.sql.broadcastTimeout": "-1",
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",

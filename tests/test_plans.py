@@ -9,6 +9,7 @@ from pyspark.sql.functions import expr
 from knotwork.operators.paths import walk
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans import sizing, skew
+from knotwork.plans.adjacency import cached_adjacency
 from knotwork.plans.ranking import top_per_group, with_total_before
 from knotwork.plans.snapshots import snapshot
 from knotwork.plans.workspace import checkpoint_root, scratch_folder
@@ -124,6 +125,16 @@ def test_chained_steps_all_read_the_cached_arcs(spark, either_size, capsys):
     assert not adjacency.arcs.storageLevel.useMemory
 
 
+@pytest.mark.parametrize(("bound", "by_receiver"), [(4, True), (3, False)])
+def test_a_state_is_broadcast_only_within_the_bound(spark, monkeypatch, capsys, bound, by_receiver):
+    graph = SimpleGraph.of(edge_frame(spark, [(0, 1), (0, 2), (0, 3), (2, 3)]))
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", bound)
+    with cached_adjacency(graph.arcs(), graph.vertices, graph.max_degree, single_rows=True) as adjacency:
+        received = adjacency.send(graph.vertices.df, offer="degree").groupBy("id").agg(expr("sum(offer)"))
+        assert ("BroadcastExchange" in physical_plan(received, capsys)) is by_receiver
+        assert_rows(received, [(0, 5), (1, 3), (2, 5), (3, 5)])
+
+
 def test_the_arcs_of_a_hub_are_spread_over_partitions(spark, as_if_huge):
     graph = SimpleGraph.of(edge_frame(spark, [(0, leaf) for leaf in range(1, 300)]))
     with walk(graph, rows_per_vertex=1) as adjacency:
