@@ -12,6 +12,7 @@ wrapped over several lines stay whole. Case, punctuation and version numbers are
 from __future__ import annotations
 
 import json
+import zlib
 from dataclasses import dataclass
 from itertools import product
 from operator import add
@@ -156,27 +157,46 @@ def train_license_model(docs: DataFrame, background_docs: int = 2000, ridge: flo
     return LicenseModel(dict(zip(vocabulary, weights.round(4).tolist())), intercepts.round(4).tolist(), templates)
 
 
+def _weights_of(gram: Column, model: LicenseModel) -> Column:
+    """Return a feature's weights, or null. Spark searches a map entry by entry, so they are hashed into small ones."""
+    buckets = [{} for _ in range(1 + len(model.weights) // 2)]
+    for feature, weights in model.weights.items():
+        buckets[zlib.crc32(feature.encode()) % len(buckets)][feature] = weights
+    bucket = (F.crc32(gram.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(_constant(buckets, "array<map<string, array<double>>>")[bucket], gram)
+
+
+def _once(value: Column) -> Column:
+    """Make ``value`` a generated column, which a later filter reads instead of computing it again."""
+    return F.explode(F.array(value))
+
+
+def _likely_features(words: Column, model: LicenseModel) -> Column:
+    """Return the distinct words that have a weight, and their pairs with a neighbour. No other pair has one."""
+    singles, space = [gram for gram in model.weights if " " not in gram], F.lit(" ")
+
+    def around(word: Column, place: Column) -> Column:
+        pairs = F.concat(F.get(words, place - 1), space, word), F.concat(word, space, F.get(words, place + 1))
+        return F.when(word.isin(singles), F.array(word, *pairs)).otherwise(F.array())
+
+    return F.array_compact(F.array_distinct(F.flatten(F.transform(words, around))))
+
+
 def _scored_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Return ``doc_id, paragraph, text, grams, logits``. A paragraph without a feature is ordinary, and left out."""
     paragraphs = docs.select("doc_id", F.posexplode(F.split(valid_text(), _PARAGRAPH_BREAK)).alias("paragraph", "text"))
-    # Every pair holds a word that is a feature itself, so pairs are only formed where there is one.
-    singles = [gram for gram in model.weights if " " not in gram]
-    featured = paragraphs.withColumn("words", _words("text")).where(F.exists("words", lambda word: word.isin(singles)))
-    weights = docs.sparkSession.range(1, numPartitions=1).select(
-        F.explode(_constant(model.weights, "map<string, array<double>>")).alias("gram", "weights")
-    )
-    grams = _with_features(featured).select("doc_id", "paragraph", "text", F.explode("grams").alias("gram"))
-    by_paragraph = grams.join(F.broadcast(weights), "gram").groupBy("doc_id", "paragraph", "text")
-    matched = by_paragraph.agg(F.expr("array_sort(collect_set(struct(gram, weights))) AS found"))
-    logits = F.aggregate("found.weights", F.lit(model.intercepts), lambda sums, more: F.zip_with(sums, more, add))
-    return matched.select("doc_id", "paragraph", "text", F.col("found.gram").alias("grams"), logits.alias("logits"))
+    worded = paragraphs.withColumn("words", _once(_words("text")))
+    featured = worded.withColumn("grams", _once(_likely_features(F.col("words"), model))).where("size(grams) > 0")
+    weights = F.array_compact(F.transform("grams", lambda gram: _weights_of(gram, model)))
+    logits = F.aggregate(weights, F.lit(model.intercepts), lambda sums, more: F.zip_with(sums, more, add))
+    return featured.select("doc_id", "paragraph", "text", "grams", _once(logits).alias("logits"))
 
 
 def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
     """Classify every paragraph of ``doc_id, text``, and return those that are more likely licences than not.
 
     Other columns are not read. A null or empty text has no statement, and a repeated row counts once.
-    Of classes that tie, the first in ``CLASSES`` wins.
+    Of classes that tie, the first in ``CLASSES`` wins. Only the statements themselves are shuffled.
 
     Returns:
         ``doc_id``; ``paragraph``, from 0; its ``text``; the ``predicted`` class and its ``probability``;
@@ -195,7 +215,7 @@ def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: flo
         _constant(model.templates, "map<string, array<array<string>>>")[F.col("predicted")],
         lambda template: F.size(F.array_intersect(template, "grams")) / F.size(template),
     )
-    return predicted.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0))).selectExpr(
+    statements = predicted.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0))).selectExpr(
         "doc_id",
         "paragraph",
         "text",
@@ -204,6 +224,7 @@ def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: flo
         "similarity",
         f"if(similarity >= {min_similarity}, predicted, '{UNKNOWN}') AS family",
     )
+    return statements.distinct()
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
