@@ -17,6 +17,9 @@ JOBS = (
     queries.toxicity_scores,
     queries.language_model_scores,
     queries.license_scan,
+    queries.spelling_variants,
+    queries.ranked_bpe_round_trip,
+    queries.tokenizer_alignment,
 )
 
 

@@ -3,20 +3,40 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import array_join, col, expr, lit
-
-from knotwork.llm import bpe, interpolation, jaccard, language, licenses, packing, search, toxicity, warc
+from pyspark.sql.functions import array_join, col, expr, lit, sha2, when
+
+from knotwork.llm import (
+    alignment,
+    bpe,
+    interpolation,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    ranked_bpe,
+    search,
+    spelling,
+    toxicity,
+    warc,
+)
 from knotwork.llm.sampling import in_fold
 from knotwork.plans.workspace import scratch_folder
 from knotwork.queries.tables import table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """Return the path of a file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """Load ``VOCABULARY_FILE`` from ``folder``, or else from the one that ``TOKENIZER_DIR`` names."""
-    return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return bpe.load_vocabulary(tokenizer_path(VOCABULARY_FILE, folder))
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +130,30 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
     return scanned.withColumn("families", array_join("families", ","))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every word of the documents the much more frequent spelling that is one edit away, if there is one."""
+    return spelling.group_spellings(spelling.word_occurrences(table(spark, data_dir, "documents")))
+
+
+def ranked_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document by the multilingual ranks, and give its token count and two digests."""
+    coded = ranked_bpe.round_trip("text", ranked_bpe.load_ranks(tokenizer_path(RANKS_FILE)))
+    rows = table(spark, data_dir, "documents").select("doc_id", coded.alias("coded"))
+    return rows.selectExpr(
+        "doc_id",
+        "length(coded.ids) DIV 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and hold its links against the corpus's."""
+    scored = alignment.score_alignments(
+        table(spark, data_dir, "documents"),
+        alignment.load_tokenizers(tokenizer_path(VOCABULARY_FILE), tokenizer_path(PIECE_MODEL_FILE)),
+        reduce_groups=lambda groups: when(groups == "", "").otherwise(sha2(groups, 256)),
+    )
+    return scored.withColumnRenamed("groups", "groups_sha256")
