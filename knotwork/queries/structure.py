@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.operators import components, cooccurrence, overlap, prepare, suggestions, triangles
+from knotwork.operators import components, cooccurrence, cores, overlap, prepare, suggestions, triangles, trusses
 from knotwork.operators import degrees as degree_measures
 from knotwork.operators import pagerank as random_walks
 from knotwork.operators.changes import contacts
@@ -246,6 +246,16 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_table(random_walks.pagerank(table(spark, data_dir, "links"), damping=0.85), "pagerank")
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save how deep every account lies in the dense core, which many fringe contacts cannot inflate."""
+    return saved_table(cores.core_numbers(table(spark, data_dir, "links")), "cores")
+
+
+def overlapping_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the memberships of the groups in which every contact closes two triangles; an account may have several."""
+    return saved_table(trusses.overlapping_communities(table(spark, data_dir, "links"), k=4), "memberships")
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the connected components of the account graph."""
     return components.connected_components(table(spark, data_dir, "links"))
