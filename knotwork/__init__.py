@@ -22,7 +22,9 @@ from knotwork.operators.communities import (
     singleton_communities,
 )
 from knotwork.operators.components import connected_components
+from knotwork.operators.cores import core_numbers
 from knotwork.operators.degrees import degree_centrality, degrees, graph_summary, weighted_degrees
+from knotwork.operators.detection import detect_communities
 from knotwork.operators.distances import closeness_centrality, shortest_path_lengths
 from knotwork.operators.louvain import (
     LouvainOptions,
@@ -40,8 +42,10 @@ from knotwork.operators.prepare import (
     merge_parallel_edges,
     symmetrize_edges,
 )
+from knotwork.operators.redetection import update_communities
 from knotwork.operators.resumable import edge_betweenness_batched, write_louvain_levels
 from knotwork.operators.triangles import clustering_coefficient, simple_clustering_coefficient, triangle_counts
+from knotwork.operators.trusses import overlapping_communities
 from knotwork.session import build_session
 from knotwork.sources.edge_files import read_edge_list, read_edge_list_strict
 from knotwork.sources.text_output import write_edge_list, write_vertex_scores
@@ -56,9 +60,11 @@ __all__ = [
     "community_totals",
     "community_vertices",
     "connected_components",
+    "core_numbers",
     "dedupe_edges",
     "degree_centrality",
     "degrees",
+    "detect_communities",
     "edge_betweenness",
     "edge_betweenness_batched",
     "edge_betweenness_from_roots",
@@ -75,6 +81,7 @@ __all__ = [
     "modularity",
     "modularity_gains",
     "neighbor_community_weights",
+    "overlapping_communities",
     "read_edge_list",
     "read_edge_list_strict",
     "reassign_communities",
@@ -86,6 +93,7 @@ __all__ = [
     "singleton_communities",
     "symmetrize_edges",
     "triangle_counts",
+    "update_communities",
     "vertex_betweenness",
     "vertex_dependencies",
     "weighted_degrees",

@@ -22,16 +22,16 @@ def _holds_fractions(kind: DataType) -> bool:
     return kind.scale > 0 if isinstance(kind, DecimalType) else isinstance(kind, FloatType | DoubleType)
 
 
-def clean_edges(edges: DataFrame) -> DataFrame:
+def clean_edges(edges: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows with both ends and a positive weight; a missing weight means 1.
 
-    Returns ``src, dst, weight``. Fractional weights are refused, since a cast would silently cut them.
+    Returns ``src, dst, weight`` and ``columns``. Fractional weights are refused, since a cast would silently cut them.
     """
     weighted = "weight" in edges.columns
     if weighted and _holds_fractions(edges.schema["weight"].dataType):
         raise TypeError("weights must be whole numbers; scale them and cast them to bigint first")
     weight = "coalesce(bigint(weight), 1L)" if weighted else "1L"
-    typed = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", f"{weight} AS weight")
+    typed = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", f"{weight} AS weight", *columns)
     return typed.where("src IS NOT NULL AND dst IS NOT NULL AND weight > 0")
 
 
