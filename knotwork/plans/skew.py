@@ -125,20 +125,30 @@ def narrowed(table: Snapshot, keys: Snapshot) -> Snapshot:
     return snapshot(lookup(table.df, keys, keys.df.columns, "left_semi"))
 
 
-def grid_join(left: Snapshot, right: Snapshot, key: str, part_rows: int | None = None) -> DataFrame:
-    """Inner-join two tables of distinct rows in which a key may be hot on either side, or on both.
+def grid_sides(
+    left: Snapshot, right: Snapshot, key: str, part_rows: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt two tables of distinct rows in which a key may be hot on either side, or on both.
 
     Each side is spread by a salt of its own and replicated over the other's. The matches of a hot
     key are so divided among a grid of cells, each with about ``part_rows`` rows from either side.
+
+    Returns:
+        Both sides, and the columns that together with ``key`` name a cell.
     """
     part_rows = part_rows or HOT_KEY_ROWS
     by_left, by_right = (
         Salting.probe(side.df.select(key), part_rows, column) if side.rows > part_rows else Salting()
         for side, column in ((left, "left_salt"), (right, "right_salt"))
     )
-    salts = [*by_left.columns, *by_right.columns]
     left_rows = by_right.replicate(by_left.spread(left.df))
     right_rows = by_left.replicate(by_right.spread(right.df))
+    return left_rows, right_rows, [*by_left.columns, *by_right.columns]
+
+
+def grid_join(left: Snapshot, right: Snapshot, key: str, part_rows: int | None = None) -> DataFrame:
+    """Inner-join two tables in the cells that :func:`grid_sides` makes."""
+    left_rows, right_rows, salts = grid_sides(left, right, key, part_rows)
     return left_rows.join(right_rows.hint("merge"), [key, *salts]).drop(*salts)
 
 
