@@ -1,17 +1,23 @@
 """For every vertex, the unlinked vertices with which it has the most neighbours in common.
 
 Listing all two-hop routes would cost the square of a hub's degree. Routes are therefore listed only
-through ordinary vertices. Each vertex carries a bit for every hub next to it, so the common hubs of a
-pair are a bit count. Vertices with the same bits rank all others alike, and share one short list of
-those that they know only through hubs. The result is exact.
+through ordinary vertices, and each vertex carries the set of its hubs, however many there are. Those
+that it knows only through hubs are found in two steps, and the result is exact.
+
+1. Every combination of a few hubs has a short list: the smallest ids next to all of them. Anybody who is
+   missing from the list of the hubs that they share with a vertex ranks behind that whole list.
+2. Vertices with too many hubs for all their combinations are compared directly, under upper bounds.
+   Hubs are taken from rare to frequent, and only while those that remain could still lift a new
+   candidate to the last of the best so far. Only candidates that beat it are listed.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import desc, expr
+from pyspark.sql.functions import expr
 
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.ranking import top_per_group
@@ -22,68 +28,119 @@ from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 # A short list has so many more names than are wanted, since some turn out to be linked already.
 SPARE_NAMES = 15
 
+# A vertex takes part in the combinations of so many of its hubs, the rarest ones.
+COMBINED_HUBS = 6
+
 # A cell of a grid join pairs so many rows from either side.
 _CELL_ROWS = 2000
 
+# The largest hubs are the bits of one number, and the others a list.
+_HUB_BITS = 63
+
+_COMMON_HUBS = """bit_count(bits & candidate_bits)
+    + if(least(size(rest), size(candidate_rest)) = 0, 0, size(array_intersect(rest, candidate_rest)))"""
+_AS_CANDIDATE = ("id AS candidate", "bits AS candidate_bits", "rest AS candidate_rest")
+_BEST_FIRST = "common_neighbors DESC, candidate"
 
-def _hubs(graph: SimpleGraph, max_hubs: int) -> Snapshot:
-    """Return ``hub, bit`` for the largest vertices with more routes through them than the graph has edges."""
-    largest = graph.vertices.df.where(f"degree > {math.isqrt(graph.edges.rows)}").orderBy(desc("degree"), "id")
-    bit = "shiftleft(1L, row_number() OVER (ORDER BY degree DESC, id)) AS bit"
-    return snapshot(largest.limit(max_hubs).selectExpr("id AS hub", bit))
 
+def _hubs(graph: SimpleGraph) -> Snapshot:
+    """Return ``neighbor, hub`` for the vertices with more routes through them than the graph has edges.
 
-def _short_lists(ties: DataFrame, length: int) -> Snapshot:
-    """Return, for each set of ``hubs``, the first ``length`` candidates by common hubs and then by id."""
-    firsts = snapshot(top_per_group(ties, ["hub", "hubs"], "id", length))
-    sets = firsts.where("rank = 1").select("hub", "hubs")
-    met = grid_join(sets, firsts.select("hub", "id AS candidate", "hubs AS candidate_hubs"), "hub", _CELL_ROWS)
-    scored = met.selectExpr("hubs", "candidate", "bit_count(hubs & candidate_hubs) AS via_hubs").distinct()
-    return snapshot(top_per_group(scored, ["hubs"], "via_hubs DESC, candidate", length))
+    ``hub`` numbers them from the largest. There are at most twice the square root of the number of edges.
+    """
+    largest = graph.vertices.df.where(f"degree > {math.isqrt(graph.edges.rows)}")
+    return snapshot(largest.selectExpr("id AS neighbor", "row_number() OVER (ORDER BY degree DESC, id) - 1 AS hub"))
 
 
-def _known_through_hubs(graph: SimpleGraph, hubs: Snapshot, marked: Snapshot, top: int) -> DataFrame:
-    """Return ``id, candidate, via_hubs``, with at least each vertex's ``top`` unlinked candidates by common hubs."""
-    at_hubs = lookup(graph.arcs().df.selectExpr("id", "neighbor AS hub"), hubs.select("hub"), "hub")
-    ties = snapshot(lookup(at_hubs, marked, "id"))
-    listed = lookup(marked.df, _short_lists(ties.df, top + SPARE_NAMES), "hubs")
-    linked = graph.arcs().df.selectExpr("id", "neighbor AS candidate")
-    # Only a vertex that is linked to most of its list goes through its hubs' neighbours one by one.
-    taken = listed.join(linked, ["id", "candidate"], "left_semi").groupBy("id").count()
-    crowded = snapshot(ties.df.join(taken.where(f"count >= {SPARE_NAMES}"), "id", "left_semi"))
-    met = grid_join(crowded, ties.select("hub", "id AS candidate", "hubs AS candidate_hubs"), "hub", _CELL_ROWS)
-    in_full = met.selectExpr("id", "candidate", "bit_count(hubs & candidate_hubs) AS via_hubs")
-    return listed.select(*in_full.columns).unionByName(in_full)
+def _saved_with_lists(rows: DataFrame, column: str, **metrics: str) -> Snapshot:
+    """Save rows that are not narrow. Each element of the lists in ``column`` counts towards the broadcast bound."""
+    saved = snapshot(rows, n_elements=f"coalesce(sum(size({column})), 0)", **metrics)
+    return replace(saved, rows=max(saved.rows, saved.metrics["n_elements"]))
+
+
+def _hub_sets(arcs: DataFrame) -> Snapshot:
+    """Return ``id`` and its ``hubs`` from rare to frequent, which are also given as ``bits`` and the ``rest``."""
+    by_vertex = arcs.groupBy("id").agg(
+        expr("sort_array(collect_list(hub), false) AS hubs"),
+        expr(f"bit_or(if(hub < {_HUB_BITS}, shiftleft(1L, hub), 0)) AS bits"),
+    )
+    marked = by_vertex.selectExpr("*", f"filter(hubs, hub -> hub >= {_HUB_BITS}) AS rest")
+    return _saved_with_lists(marked, "hubs", n_wide=f"count_if(size(hubs) > {COMBINED_HUBS})")
+
 
+def _with_combinations(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every non-empty ``combination`` of the first of its ``hubs``."""
+    choices = f"explode(sequence(1, shiftleft(1, least(size(hubs), {COMBINED_HUBS})) - 1)) AS choice"
+    chosen = f"filter(slice(hubs, 1, {COMBINED_HUBS}), (hub, place) -> getbit(choice, place) = 1)"
+    return rows.selectExpr("*", choices).withColumn("combination", expr(chosen)).drop("choice")
 
-def suggest_links(edges: DataFrame, top: int = 5, max_hubs: int = 12) -> DataFrame:
+
+def _short_lists(marked: Snapshot, length: int) -> Snapshot:
+    """Return, for each set of ``hubs``, the ``length`` best candidates on the lists of its combinations."""
+    firsts = snapshot(top_per_group(marked.df.where("size(hubs) > 0"), ["hubs"], "id", length)).df
+    named = _with_combinations(firsts).selectExpr("combination", *_AS_CANDIDATE)
+    lists = _saved_with_lists(top_per_group(named, ["combination"], "candidate", length).drop("rank"), "candidate_rest")
+    met = lookup(_with_combinations(firsts.where("rank = 1")), lists, "combination")
+    scored = met.selectExpr("hubs", "candidate", f"{_COMMON_HUBS} AS via_hubs").distinct()
+    return _saved_with_lists(top_per_group(scored, ["hubs"], "via_hubs DESC, candidate", length).drop("rank"), "hubs")
+
+
+def _overlooked(marked: Snapshot, crowded: Snapshot, best: DataFrame, top: int) -> DataFrame:
+    """Return ``id, candidate, common_neighbors`` for what the short lists may have missed and beats ``best``.
+
+    They miss only candidates with many hubs, unless the vertex itself has many or is ``crowded``.
+    """
+    last = best.where(f"rank = {top}").selectExpr("id", "common_neighbors AS bar", "candidate AS bar_holder")
+    ties = marked.df.selectExpr("*", "posexplode(hubs) AS (place, hub)").selectExpr(
+        "id", "bits", "rest", "hub", "size(hubs) - place AS remaining", f"size(hubs) > {COMBINED_HUBS} AS wide"
+    )
+    hopeful = lookup(ties, Snapshot(last, marked.rows), "id", "left").where("remaining >= coalesce(bar, 0)")
+    flagged = lookup(hopeful, crowded.select("id", "true AS crowded"), "id", "left")
+    lists = "explode(if(wide OR crowded, array(2 * hub, 2 * hub + 1), array(2 * hub + 1))) AS list"
+    asking = snapshot(flagged.selectExpr("id", "bits", "rest", "hub", "bar", "bar_holder", lists))
+    entries = ties.selectExpr("2 * hub + int(wide) AS list", "remaining", *_AS_CANDIDATE)
+    met = grid_join(asking, Snapshot(entries, marked.rows), "list", _CELL_ROWS)
+    scored = met.where("remaining >= coalesce(bar, 0) AND id != candidate").withColumn("via_hubs", expr(_COMMON_HUBS))
+    better = scored.where("bar IS NULL OR via_hubs > bar OR (via_hubs = bar AND candidate < bar_holder)")
+    return better.selectExpr("id", "candidate", "bigint(via_hubs) AS common_neighbors")
+
+
+def suggest_links(edges: DataFrame, top: int = 5) -> DataFrame:
     """Return ``id, rank, candidate, common_neighbors`` for each vertex's ``top`` candidates, ties to the smaller id.
 
-    Direction, repeats and loops are ignored. ``max_hubs`` affects only the cost: the short lists
-    compare sets of hubs with each other, of which there can be ``2 ** max_hubs``.
+    Direction, repeats and loops are ignored.
     """
-    if top < 1 or not 0 <= max_hubs < 63:
-        raise ValueError("top must be at least 1, and max_hubs from 0 to 62")
-    graph = SimpleGraph.of(edges)
-    with sized_for(graph.spark, 2 * graph.edges.rows + (top + SPARE_NAMES) * graph.vertices.rows):
-        hubs = _hubs(graph, max_hubs)
-        with_bits = lookup(graph.arcs().df, hubs.select("hub AS neighbor", "bit"), "neighbor", "left")
-        marked = snapshot(with_bits.groupBy("id").agg(expr("coalesce(bit_or(bit), 0) AS hubs")))
-        ordinary = snapshot(lookup(with_bits.where("bit IS NULL").drop("bit"), marked, "id"))
-        through_hubs = _known_through_hubs(graph, hubs, marked, top)
-        centres = lookup(graph.vertices.df, hubs.select("hub AS id"), "id", "left_anti")
+    if top < 1:
+        raise ValueError("top must be at least 1")
+    graph, length = SimpleGraph.of(edges), top + SPARE_NAMES
+    linked = graph.arcs().df.selectExpr("id", "neighbor AS candidate")
+    with sized_for(graph.spark, 2 * graph.edges.rows + length * graph.vertices.rows):
+        hubs = _hubs(graph)
+        arcs = lookup(graph.arcs().df, hubs, "neighbor", "left")
+        marked = _hub_sets(arcs)
+        ordinary = snapshot(lookup(arcs.where("hub IS NULL"), marked, "id").select("neighbor", "id", "bits", "rest"))
+        listed = lookup(marked.df.where("size(hubs) > 0"), _short_lists(marked, length), "hubs")
+        # A vertex that is linked to most of its short list cannot rely on it.
+        taken = listed.join(linked, ["id", "candidate"], "left_semi").groupBy("id").count()
+        crowded = snapshot(taken.where(f"count >= {SPARE_NAMES}"))
+        centres = lookup(graph.vertices.df, hubs.select("neighbor AS id"), "id", "left_anti")
         n_routes = int(centres.selectExpr("coalesce(sum(pow(degree, 2)), 0)").first()[0])
-    with sized_for(graph.spark, n_routes + (top + SPARE_NAMES) * graph.vertices.rows):
-        others = ordinary.select("neighbor", "id AS candidate", "hubs AS candidate_hubs")
-        routes = grid_join(ordinary, others, "neighbor", _CELL_ROWS)
+    with sized_for(graph.spark, n_routes + length * marked.rows):
+        routes = grid_join(ordinary, ordinary.select("neighbor", *_AS_CANDIDATE), "neighbor", _CELL_ROWS)
         evidence = [
-            routes.selectExpr("id", "candidate", "bit_count(hubs & candidate_hubs) AS via_hubs", "1L AS n_routes"),
-            through_hubs.selectExpr("*", "0L AS n_routes"),
-            graph.arcs().df.selectExpr("id", "neighbor AS candidate", "int(NULL) AS via_hubs", "0L AS n_routes"),
+            routes.selectExpr("id", "candidate", f"{_COMMON_HUBS} AS via_hubs", "1L AS n_routes"),
+            listed.selectExpr("id", "candidate", "via_hubs", "0L AS n_routes"),
+            linked.selectExpr("*", "int(NULL) AS via_hubs", "0L AS n_routes"),
         ]
         pairs = union_all(evidence).where("id != candidate").groupBy("id", "candidate")
         scored = pairs.agg(
             expr("sum(n_routes) + max(via_hubs) AS common_neighbors"), expr("bool_or(via_hubs IS NULL) AS linked")
         )
-        best = top_per_group(scored.where("NOT linked"), ["id"], "common_neighbors DESC, candidate", top)
-        return snapshot(best.select("id", "rank", "candidate", "common_neighbors")).df
+        best = snapshot(top_per_group(scored.where("NOT linked").drop("linked"), ["id"], _BEST_FIRST, top)).df
+        if marked.metrics["n_wide"] or crowded.rows:
+            found = _overlooked(marked, crowded, best, top).distinct().join(linked, ["id", "candidate"], "left_anti")
+            # A candidate with routes through ordinary vertices too is among the best already, with its full count.
+            both = found.unionByName(best.drop("rank")).groupBy("id", "candidate")
+            merged = both.agg(expr("max(common_neighbors) AS common_neighbors"))
+            best = snapshot(top_per_group(merged, ["id"], _BEST_FIRST, top)).df
+    return best.select("id", "rank", "candidate", "common_neighbors")
