@@ -1,90 +1,151 @@
-"""What the licence classifier learns from: public licence wording, and the ways in which notices cite it."""
+"""What the licence classifier learns from: public licence texts, and the ways in which notices cite them."""
 
-# The names under which each family is cited.
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+# The names under which each family is cited, without versions.
 NAMES = {
-    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
-    "apache": ("Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache-2.0"),
-    "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
-    "cc-by": (
-        "Creative Commons Attribution 4.0 International License",
-        "Creative Commons Attribution License",
-        "CC BY 4.0",
-    ),
+    "agpl": ("GNU Affero General Public License", "Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL"),
+    "apache": ("Apache License", "Apache Software License", "Apache-2.0"),
+    "bsd": ("BSD License", "New BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-style license", "BSD"),
+    "cc-by": ("Creative Commons Attribution", "Creative Commons Attribution License", "CC BY"),
     "cc-by-nc": (
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial",
         "Creative Commons Attribution-NonCommercial-ShareAlike License",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution Non-Commercial",
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
     ),
-    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
-    "cc-by-sa": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
-    "epl": ("Eclipse Public License", "Eclipse Public License v2.0", "EPL-2.0"),
-    "gpl": ("GNU General Public License", "GNU General Public License, version 3", "GNU GPL", "GPL-2.0", "GPLv3"),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs", "CC BY-ND"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike", "CC BY-SA"),
+    "cddl": ("Common Development and Distribution License", "CDDL"),
+    "epl": ("Eclipse Public License", "EPL"),
+    "gpl": ("GNU General Public License", "General Public License", "GNU GPL", "GPL"),
     "isc": ("ISC License", "ISC"),
-    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1", "LGPLv3"),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "Lesser General Public License",
+        "Lesser GPL",
+        "GNU LGPL",
+        "LGPL",
+    ),
     "mit": ("MIT License", "MIT", "Expat License"),
-    "mpl": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
-    "public-domain": ("CC0 1.0 Universal", "CC0-1.0", "Unlicense"),
+    "mpl": ("Mozilla Public License", "MPL"),
+    "psf": ("Python Software Foundation License", "PSF License", "PSF-2.0"),
+    "public-domain": ("Creative Commons Zero", "CC0", "Unlicense"),
+    "zlib": ("zlib License", "zlib/libpng License", "Zlib"),
 }
 
-# Passages of the licences themselves, or of their standard headers.
-PASSAGES = {
-    "agpl": ("You should have received a copy of the GNU Affero General Public License along with this program.",),
-    "apache": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
-    ),
-    "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-    ),
-    "gpl": ("You should have received a copy of the GNU General Public License along with this program.",),
-    "isc": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-    ),
-    "lgpl": ("You should have received a copy of the GNU Lesser General Public License along with this library.",),
-    "mit": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files",
-        "The above copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
-    ),
-    "proprietary": (
-        "All rights reserved.",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
-    ),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain.",
-        "This work is dedicated to the public domain.",
-    ),
+# What may follow a name.
+VERSIONS = ("", "", "", " 2.0", ", Version 2.0", " v3", "-3.0-or-later", "-2.0-only", " 4.0 International", " license")
+
+# Notices that name no licence, by family and by the phrase that confirms them. The placeholder _ stands
+# for any word that the model has never seen.
+DECLARATIONS = {
+    "proprietary": {
+        "all rights reserved": ("{}.", "Copyright 2020 _ _. {}.", "(c) 2020 _ Inc. {}.", "Copyright (C) _, {} by _."),
+        "unauthorized copying": (
+            "{} of this file, via any medium, is strictly prohibited.",
+            "{} or distribution is prohibited.",
+        ),
+        "proprietary and confidential": ("{}.", "This software is the {} information of _ Inc."),
+        "no part of this": (
+            "{} publication may be reproduced without the prior written permission of the publisher.",
+            "{} book may be reproduced, stored or transmitted in any form or by any means without permission.",
+        ),
+    },
+    "public-domain": {
+        "public domain": (
+            "This work is dedicated to the {}.",
+            "This file is in the {}.",
+            "This code has been placed in the {} by its author.",
+            "Written by _ _ and released into the {}.",
+            "License: {}",
+        ),
+    },
 }
 
-# Sentences that cite a licence by name.
+# Sentences that grant a licence by name.
 NOTICES = (
     "Licensed under {}.",
     "Licensed under the {}.",
     "Released under the {}.",
     "This work is licensed under the {}.",
-    "Text is available under the {}.",
+    "This work is licensed under a {}.",
+    "Text is available under the {}; additional terms may apply.",
     "Distributed under the terms of the {}.",
     "This source code is subject to the terms of the {}.",
-    "Use of this source code is governed by a {}.",
+    "Use of this source code is governed by a {} that can be found in the LICENSE file.",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {}.",
-    "Copyright 2020. All rights reserved. Licensed under the {}.",
     "SPDX-License-Identifier: {}",
     "License: {}",
+    "@license {}",
+    "Copyright 2020 _ _ SPDX-License-Identifier: {}",
+    "_ is open source software, licensed under the {}. See LICENSE for details.",
+    "This program and the accompanying materials are made available under the terms of the {}.",
+    "The contents of this file are subject to the {}.",
+    "You may use, copy and share it under the conditions of the {}.",
+    "The data is published under {}.",
+    "The documentation is provided under a {}.",
+    "Image by _ _, shared under {}.",
+    "This package is covered by the {}.",
+    "All other files are under the {}.",
+    "_ is {} licensed.",
+    "This is an open access article distributed under the {}, which permits use in any medium.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {}.",
+    "The license of this project is the {}.",
+    "This library is free software, distributed under the {}.",
+    "The library and this program are both {} licensed.",
+    "This software and its modules may be used under the {}.",
+)
+
+# Headings, which grant a licence only if its name is spelled out.
+HEADINGS = ("{}", "The {}", "{} Copyright (c) 2020 _ _", "Copyright 2020 _ _, {}.")
+
+# Sentences that grant two licences.
+DUAL_NOTICES = (
+    "SPDX-License-Identifier: {} OR {}",
+    "License: {} and {}",
+    "Dual licensed under the {} and {} licenses.",
+    "Licensed under either the {} or the {}, at your option.",
+    "The code is released under the {}. The images are available under {}.",
+    "This file is distributed under the {}, with portions under the {}.",
+)
+
+# Sentences that only talk about a licence, made up as counterexamples.
+MENTIONS = (
+    "The {} is a popular choice for free software.",
+    "She wrote an essay about the {}.",
+    "What is the difference between the {} and other licenses?",
+    "The court ruled that the {} is enforceable.",
+    "The history of the {} goes back to 1990.",
+    "Critics say that the {} is a license designed for lawyers.",
+    "We discussed the {} at the meeting.",
+    "This text resembles the {}, which is a copyleft license.",
+    "Have you read the {}?",
+    "A new draft of the {} was published last year.",
+    "Many companies avoid the {}, and others prefer it.",
+    "He compared the {} with a recipe.",
 )
 
-# Licences of no listed family. The placeholder stands for any name that the model has never seen.
-OTHER_NAMES = ("_ License", "_ Public License", "_ License, Version 2.0", "_ Software License", "_ 1.0", "_")
+# Licences of no listed family.
+OTHER_NAMES = (
+    "_ License",
+    "_ _ License",
+    "_ Public License",
+    "_ Software License",
+    "_ Open _ License",
+    "_ Free _ License",
+    "_ License Agreement",
+)
 
 # Ordinary sentences that use the same words, made up as counterexamples.
 COUNTEREXAMPLES = (
     "She studied at MIT.",
     "Er kommt mit der Bahn.",
+    "Mit etwas Glück kommt sie mit.",
     "The Apache server was released in version 2.0 last year.",
     "You need a license to drive, and the fee is modest.",
     "The prisoner was released under guard.",
@@ -97,10 +158,67 @@ COUNTEREXAMPLES = (
     "The eclipse was an international event.",
     "The software runs on BSD and GNU systems, and in Mozilla browsers.",
     "The domain was distributed without permission in 2020.",
+    "The bar lost its liquor license.",
+    "The casino was licensed under the gaming law.",
+    "A nurse who is licensed under this act may work in any hospital.",
+    "They applied for a marriage license under the old rules.",
+    "The pilot showed the officer her license and was allowed to go.",
+    "A hunting license is available at the town hall, subject to the usual conditions.",
+    "The license plate was found under the bridge.",
+    "Doctors are licensed by the state, and the license must be renewed every year.",
+    "The album was released under a different name.",
+    "The report was published under the title of the original work.",
+    "Food was distributed under the supervision of the mayor.",
+    "The files are under the desk, and all other documents are available on request.",
+    "Grants are available under the new program.",
+    "The damage is covered by the insurance, subject to the terms of the policy.",
+    "The island is governed by a council that can be found in the capital.",
+    "Under the terms of the peace agreement both parties must withdraw.",
+    "This file is not up to date.",
+    "Copyright 2020 _ _",
+    "Copyright (c) 2020 _ Inc.",
+    "See the file for more details.",
+    "The function returns a copy of the object, which you may modify without changing the original.",
+    "To install the software, download the source code and follow the instructions in the documentation.",
+    "If you use this version of the library, you must link the program with the following files.",
+    "The following conditions must be met before the application can be used in any other way.",
+    "For example, the name of the author is included in the header of each file of the package.",
+    "This section describes the interface, and the next one gives additional information about the data.",
+    "Each user has the right to access the network, provided that the system is running.",
+    "In the event of fire, leave the building by the means described in the notice above.",
+    "The company makes no claim about the quality or performance of the product in the report.",
+    "A third party was responsible for the loss of data, and the result of the action is known.",
+    "It is possible to combine the modules in any form, as long as they have the same purpose.",
+    "The author of the work received a patent for a machine that makes copies of keys.",
 )
 
-# Words so common that they are no features, alone or in pairs.
+# What follows one of these, up to the end of its clause, is denied or only given as an example.
+HEDGES = (
+    "not", "never", "no longer", "neither", "nor", "unlike", "such as", "rather than", "instead of",
+    "compatible with", "incompatible with", "formerly", "previously",
+)
+
+# Words so common that they are features only in a pair with another word.
 STOP_WORDS = frozenset(
-    "0 a all and any are be by can for have in into is it may no not of or shall should the this to v via "
-    "with without you".split()
+    """0 a about after all also an and any are as at be been before both but by can do does each either for from
+    had has have he her here his how i if in into is it its may more most must no not of on one only or other our
+    out over s same shall she should so some such than that the their them then there these they this those to
+    too two up us v via was we were what when where which while who will with without would you your""".split()
 )
+
+# A template that holds only what it adds to another.
+BASED_ON = {"AGPL-3.0": "GPL-3.0"}
+
+Templates = dict[str, dict[str, str]]
+
+
+def load_templates(folder: Traversable | None = None) -> Templates:
+    """Read the texts ``<folder>/<family>/<name>.txt`` by family and name; by default those of the library."""
+    folder = folder or files(__package__) / "license_templates"
+    paths = sorted((kin.name, file.name) for kin in folder.iterdir() if kin.is_dir() for file in kin.iterdir())
+    texts = {file.removesuffix(".txt"): (folder / family / file).read_text("utf-8") for family, file in paths}
+    templates: Templates = {}
+    for family, file in paths:
+        name = file.removesuffix(".txt")
+        templates.setdefault(family, {})[name] = f"{texts[name]}\n{texts.get(BASED_ON.get(name), '')}"
+    return templates

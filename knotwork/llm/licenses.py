@@ -1,246 +1,276 @@
-"""Finding licence statements with a paragraph classifier, without any Python on the executors.
+"""Finding the licences that documents state, without any Python on the executors.
 
-A multinomial logistic regression over the words and word pairs of a paragraph chooses between the
-licence families, ``unknown`` (a licence of another family) and ``none`` (ordinary text). Its
-probabilities are calibrated on held-out examples. A family is reported only if the paragraph also
-contains most of one of its templates; a prediction that is not so confirmed becomes ``unknown``.
+A sparse logistic regression over words and word pairs reads every paragraph where it lies. It tells
+licence statements from ordinary text and scores each family separately. Only the statements go on, and
+a predicted family is reported only if a template confirms it, in one of two ways:
 
-A paragraph ends at a blank line, or at a line break after the end of a sentence, so that sentences
-wrapped over several lines stay whole. Case, punctuation and version numbers are ignored.
-"""
+- The document's statements together match a full text of that family, across paragraphs. A paragraph
+  of such a text belongs to it, whichever other licences it mentions.
+- The paragraph is a notice and spells out one of the family's names, outside any denial.
+
+A statement that is confirmed in neither way is ``unknown``, provided that it is a notice or shares some
+of its phrases with any of the licence texts.
 
-from __future__ import annotations
+Only ``doc_id`` and ``text`` are read. A null or empty text has no statement, a repeated row counts once,
+the texts of one id (or of the null id) are one document, and an empty table gives no rows. Texts are
+read whole, in memory that follows the longest one.
+"""
 
-import json
 import zlib
-from dataclasses import dataclass
-from itertools import product
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.columns import valid_text
-from knotwork.llm.license_texts import COUNTEREXAMPLES, NAMES, NOTICES, OTHER_NAMES, PASSAGES, STOP_WORDS
+from knotwork.llm.license_features import (
+    PARAGRAPH_BREAK,
+    constant,
+    features,
+    is_among,
+    named_families,
+    once,
+    passages_of,
+    shingles,
+    words_of,
+)
+from knotwork.llm.license_training import KINDS, LicenseModel
+from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot
 
-NONE, UNKNOWN = "none", "unknown"
-CLASSES = [NONE, UNKNOWN, *sorted({*NAMES, *PASSAGES})]
+NONE, UNKNOWN, PROPRIETARY = "none", "unknown", "proprietary"
 
-_PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
-_ABOUT_LICENSING = r"(?i)licen[cs]|copyright|rights reserved|permission|public domain"
+# Fewer shingles than this are too few to be an excerpt of one licence rather than another.
+MIN_EXCERPT_SHINGLES = 20
 
-# Every wording is shown so many times: alone or after ordinary text, and whole or with words missing.
-# The longer it is, the larger a share it can lose and still be recognized.
-_VARIANTS = 6
-_MISSING_PERCENT = "(variant - 3) * size(words) * 0.6"
+# A text that adds less than this share of itself to closer ones is only their relative.
+_MIN_ADDED_SHARE = 0.08
 
-_TEMPERATURES = (0.4, 0.5, 0.63, 0.8, 1.0, 1.25, 1.6, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+# Unconfirmed terms need so many shingles, and this share of theirs, from the licence texts as a whole.
+_MIN_LEGAL_SHINGLES, _MIN_LEGAL_SHARE = 5, 0.2
 
+# Unconfirmed paragraphs with less than this share of a document's licence words are the local wording of
+# its other licences. With so many words, they are a licence of their own that outranks a mere notice.
+_MIN_UNKNOWN_SHARE = 0.2
+_WHOLE_LICENSE_WORDS = 200
 
-@dataclass(frozen=True)
-class LicenseModel:
-    """The calibrated classifier and the templates. Its size depends only on the licence texts.
+# Within such a licence, a clause of so many words only mentions the licence that it names.
+_CLAUSE_WORDS = 20
 
-    Attributes:
-        weights: for each word or word pair, what it adds to the log-odds of each of ``CLASSES``.
-        templates: for each family, the features of each of its names and passages.
-    """
 
-    weights: dict[str, list[float]]
-    intercepts: list[float]
-    templates: dict[str, list[list[str]]]
+def _probabilities(model: LicenseModel, outputs: slice) -> Column:
+    """Apply some of the regressions to ``features``.
 
+    Spark searches a map entry by entry, so the weights are hashed into many small ones.
+    """
+    buckets = [{} for _ in range(1 + len(model.weights) // 2)]
+    for feature, weights in model.weights.items():
+        if any(weights[outputs]):
+            buckets[zlib.crc32(feature.encode()) % len(buckets)][feature] = weights[outputs]
+    table = constant(buckets, "array<map<string, array<double>>>")
 
-def _constant(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
+    def weights_of(feature: Column) -> Column:
+        return F.try_element_at(table[(F.crc32(feature.cast("binary")) % len(buckets)).cast("int")], feature)
 
+    known = F.array_compact(F.transform("features", weights_of))
+    logits = F.aggregate(known, F.lit(model.intercepts[outputs]), lambda sums, more: F.zip_with(sums, more, add))
+    return F.transform(logits, lambda logit: 1 / (1 + F.exp(-logit)))
 
-def _words(text: Column | str) -> Column:
-    """Split into lower-case words. Every number becomes 0, and ``_`` stands for a word that is never seen."""
-    plain = F.replace(F.lower(F.regexp_replace(text, r"[0-9][0-9.]*", " 0 ")), F.lit("licenc"), F.lit("licens"))
-    return F.array_remove(F.split(plain, r"[^\p{L}0_]+"), "")
 
+def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Return the paragraphs that are more likely licence statements than not, without a shuffle.
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add ``grams``: the distinct ``words`` and pairs of neighbours, except those of stop words alone."""
-    words, common = F.col("words"), sorted(STOP_WORDS)
-    singles = F.filter(words, lambda word: ~word.isin(common))
-    pairs = F.zip_with(
-        words,
-        F.slice(words, 2, F.size(words)),
-        lambda first, second: F.when(~(first.isin(common) & second.isin(common)), F.concat(first, F.lit(" "), second)),
+    Returns:
+        ``doc_id``; ``paragraph``, from 0; its ``text``; the probabilities that it is a ``notice`` and that
+        it is ``terms``; the ``chances`` of the model's families, in their order; and the families ``named``.
+    """
+    paragraphs = docs.select("doc_id", F.posexplode(F.split(valid_text(), PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    passages = paragraphs.withColumn("text", F.explode(passages_of(F.col("text"))))
+    worded = passages.withColumn("words", once(words_of("text", asserted_only=True)))
+    telling = is_among([feature for feature in model.weights if " " not in feature])
+    featured = worded.withColumn("features", once(features(telling))).where("size(features) > 0")
+    kinds = featured.withColumn("kinds", once(_probabilities(model, slice(len(KINDS)))))
+    return kinds.where("array_max(kinds) >= 0.5").select(
+        "doc_id",
+        "paragraph",
+        "text",
+        *(F.col("kinds")[place].alias(kind) for place, kind in enumerate(KINDS)),
+        _probabilities(model, slice(len(KINDS), None)).alias("chances"),
+        named_families(model.names).alias("named"),
     )
-    return rows.withColumn("grams", F.array_compact(F.array_union(singles, pairs)))
-
-
-def _wordings(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
-    """Return ``number, family, words`` for pairs of a family and a text."""
-    numbered = F.posexplode(_constant(texts, "array<array<string>>")).alias("number", "pair")
-    rows = spark.range(1, numPartitions=1).select(numbered)
-    return rows.select("number", F.expr("pair[0] AS family"), _words(F.expr("pair[1]")).alias("words"))
-
 
-def _background(docs: DataFrame, size: int) -> Snapshot:
-    """Return ``slot, words`` for one line each of up to ``size`` documents, unless it is about licensing."""
-    lines = docs.select("doc_id", F.split(valid_text(), "\n").alias("lines"))
-    drawn = lines.selectExpr("xxhash64(doc_id) AS draw", "get(lines, pmod(hash(doc_id), size(lines))) AS line")
-    ordinary = drawn.orderBy("draw", "line").limit(size).where(~F.col("line").rlike(_ABOUT_LICENSING))
-    slot = F.expr("row_number() OVER (ORDER BY draw, line) AS slot")
-    return snapshot(ordinary.select(slot, _words("line").alias("words")))
 
+def _with_shingles(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", once(words_of("text"))).withColumn("shingles", once(shingles()))
 
-def _examples(wordings: DataFrame, background: Snapshot) -> DataFrame:
-    """Return ``label, grams, held_out``. Ordinary text is the background, and stray words of the wordings."""
-    variants = wordings.selectExpr("*", f"explode(sequence(1, {_VARIANTS})) AS variant").selectExpr(
-        "family",
-        f"filter(words, (word, place) -> pmod(hash(number, variant, place), 100) >= {_MISSING_PERCENT}) AS words",
-        "variant > 1 AND pmod(hash(variant, number), 4) = 0 AS held_out",
-        f"if(variant % 2 = 0, 1 + pmod(hash(number, variant), {max(1, background.rows)}), -number) AS slot",
-    )
-    in_context = variants.join(background.df.selectExpr("slot", "words AS context"), "slot", "left").selectExpr(
-        "family", "concat(coalesce(context, array()), words) AS words", "held_out"
-    )
-    some = "filter(words, (word, place) -> pmod(hash(number, place), 3) = 0)"
-    stray = wordings.selectExpr("number AS slot", f"flatten(transform({some}, word -> array(word, '_'))) AS words")
-    ordinary = background.df.unionByName(stray).selectExpr(f"'{NONE}' AS family", "words", "slot % 4 = 0 AS held_out")
-    label = F.array_position(F.lit(CLASSES), F.col("family")).cast("int") - 1
-    return _with_features(in_context.unionByName(ordinary)).select(label.alias("label"), "grams", "held_out")
 
+def _templates(spark: SparkSession, model: LicenseModel) -> Snapshot:
+    """Return ``template, family, size, shingles``, and the families that each template ``mentions``."""
+    listed = [[name, family, text] for family, known in model.templates.items() for name, text in known.items()]
+    rows = spark.range(1, numPartitions=1).select(F.explode(constant(listed, "array<array<string>>")))
+    shingled = _with_shingles(rows.selectExpr("col[0] AS template", "col[1] AS family", "col[2] AS text"))
+    mentions = named_families(model.names).alias("mentions")
+    sized = shingled.select("template", "family", F.size("shingles").alias("size"), "shingles", mentions)
+    return snapshot(sized, n_shingles="sum(size)")
 
-def _calibration(held_out: DataFrame) -> tuple[float, float]:
-    """Return the temperature, and the shift of ``unknown``, that give ``label, logits`` the least log loss."""
-    grid = _constant(list(product(_TEMPERATURES, _UNKNOWN_SHIFTS)), "array<array<double>>")
-    tried = held_out.withColumn("setting", F.explode(grid))
-    adjusted = f"transform(logits, (x, class) -> x / setting[0] + if(class = {CLASSES.index(UNKNOWN)}, setting[1], 0))"
-    loss = "avg(ln(aggregate(logits, 0D, (total, x) -> total + exp(x))) - logits[label]) AS loss"
-    losses = tried.withColumn("logits", F.expr(adjusted)).groupBy("setting").agg(F.expr(loss))
-    return tuple(losses.orderBy("loss", "setting").first().setting)
 
+def _document_matches(hits: DataFrame, sizes: DataFrame, templates: Snapshot, min_similarity: float) -> Snapshot:
+    """Compare the statements of each document, taken together, with each template that they touch.
 
-def train_license_model(docs: DataFrame, background_docs: int = 2000, ridge: float = 1e-4) -> LicenseModel:
-    """Learn the licence wordings, and from ``doc_id, text`` what ordinary text looks like.
-
-    Args:
-        background_docs: the bound on the sample of documents, each of which gives one line as a counterexample.
-        ridge: the penalty on the squared weights.
+    Related licences share much of their text, so a template is confirmed only for what it adds to closer ones.
     """
-    spark = docs.sparkSession
-    names = [(family, name) for family, known in {**NAMES, UNKNOWN: OTHER_NAMES}.items() for name in known]
-    passages = [(family, passage) for family, known in PASSAGES.items() for passage in known]
-    notices = [(family, notice.format(name)) for family, name in names for notice in NOTICES]
-    # A passage or a counterexample is shown as often as a name, which appears in every notice.
-    wordings = _wordings(spark, notices + (passages + [(NONE, text) for text in COUNTEREXAMPLES]) * len(NOTICES))
-
-    grams = _with_features(wordings.where(F.col("family") != NONE)).select(F.explode("grams").alias("gram"))
-    vocabulary = sorted(grams.where(~F.col("gram").contains("_")).agg(F.collect_set("gram")).first()[0])
-    patterns = _with_features(_wordings(spark, names + passages)).where(F.col("family") != UNKNOWN)
-    templates = {family: [] for family in CLASSES}
-    for family, features in patterns.agg(F.collect_list(F.struct("family", "grams"))).first()[0]:
-        templates[family].append(features)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
-    vectors = vectorizer.transform(_examples(wordings, _background(docs, background_docs))).drop("grams")
-    # There are some ten thousand short examples. One partition in a fixed order makes the fit repeatable.
-    examples = snapshot(vectors.repartition(1).sortWithinPartitions("label", "features")).df
-    regression = LogisticRegression(family="multinomial", regParam=ridge, standardization=False, maxIter=1000, tol=1e-5)
-    fitted = regression.fit(examples.where("NOT held_out"))
-    held_out = fitted.transform(examples.where("held_out"))
-    temperature, shift = _calibration(held_out.select("label", vector_to_array("rawPrediction").alias("logits")))
-    intercepts = fitted.interceptVector.toArray() / temperature
-    intercepts[CLASSES.index(UNKNOWN)] += shift
-    weights = fitted.coefficientMatrix.toArray().T / temperature
-    return LicenseModel(dict(zip(vocabulary, weights.round(4).tolist())), intercepts.round(4).tolist(), templates)
-
-
-def _weights_of(gram: Column, model: LicenseModel) -> Column:
-    """Return a feature's weights, or null. Spark searches a map entry by entry, so they are hashed into small ones."""
-    buckets = [{} for _ in range(1 + len(model.weights) // 2)]
-    for feature, weights in model.weights.items():
-        buckets[zlib.crc32(feature.encode()) % len(buckets)][feature] = weights
-    bucket = (F.crc32(gram.cast("binary")) % len(buckets)).cast("int")
-    return F.try_element_at(_constant(buckets, "array<map<string, array<double>>>")[bucket], gram)
-
-
-def _once(value: Column) -> Column:
-    """Make ``value`` a generated column, which a later filter reads instead of computing it again."""
-    return F.explode(F.array(value))
-
-
-def _likely_features(words: Column, model: LicenseModel) -> Column:
-    """Return the distinct words that have a weight, and their pairs with a neighbour. No other pair has one."""
-    singles, space = [gram for gram in model.weights if " " not in gram], F.lit(" ")
-
-    def around(word: Column, place: Column) -> Column:
-        pairs = F.concat(F.get(words, place - 1), space, word), F.concat(word, space, F.get(words, place + 1))
-        return F.when(word.isin(singles), F.array(word, *pairs)).otherwise(F.array())
-
-    return F.array_compact(F.array_distinct(F.flatten(F.transform(words, around))))
+    overlaps = hits.groupBy("doc", "template").agg(
+        F.expr("collect_set(shingle) AS shared"), F.expr("bool_or(array_contains(foreseen, family)) AS foreseen")
+    )
+    compared = lookup(overlaps, templates.select("template", "size"), "template").join(sizes.hint("merge"), "doc")
+    rated = compared.selectExpr(
+        "*",
+        f"least(size, greatest(doc_size, {MIN_EXCERPT_SHINGLES})) AS smaller",
+        "size(shared) / smaller AS similarity",
+        "size(shared) / (size + doc_size) AS closeness",
+        f"if(foreseen AND similarity >= {min_similarity}, shared, array()) AS claimed",
+    )
+    closest_first = "sort_array(collect_list(struct(closeness, template, similarity, smaller, claimed)), false)"
+    added = "size(array_except(one.claimed, flatten(slice(rated, 1, place).claimed)))"
+    confirmed = f"size(one.claimed) > 0 AND {added} >= {_MIN_ADDED_SHARE} * one.smaller AS confirmed"
+    decided = f"transform(rated, (one, place) -> struct(one.template, one.similarity, one.closeness, {confirmed}))"
+    by_doc = rated.groupBy("doc").agg(F.expr(f"{closest_first} AS rated"))
+    return snapshot(by_doc.selectExpr("doc", f"inline({decided})"))
+
+
+def _template_matches(statements: DataFrame, templates: Snapshot, min_similarity: float) -> DataFrame:
+    """Return ``doc, statement, matches``: the templates with which it shares shingles, the closest first."""
+    postings = templates.df.selectExpr("template", "family", "explode(shingles) AS shingle")
+    shingled = statements.selectExpr("doc", "statement", "foreseen", "explode(shingles) AS shingle")
+    hits = lookup(shingled, Snapshot(postings, templates.metrics["n_shingles"]), "shingle")
+    sizes = shingled.groupBy("doc").agg(F.expr("count(DISTINCT shingle) AS doc_size"))
+    shared = hits.groupBy("doc", "statement", "template").agg(F.collect_list("shingle").alias("shared"))
+    decided = lookup(shared, _document_matches(hits, sizes, templates, min_similarity), ["doc", "template"])
+    described = lookup(decided, templates.select("template", "family", "size", "mentions"), "template")
+    match = "struct(size(shared) AS n_shared, closeness, template, family, size, mentions, shared, similarity, confirmed)"
+    return described.groupBy("doc", "statement").agg(F.expr(f"sort_array(collect_list({match}), false) AS matches"))
+
+
+_CONFIRMED = "coalesce(filter(matches, match -> match.confirmed), array())"
+
+# A confirmed text claims a paragraph if it explains half of it, or of itself, beyond what closer texts do.
+_CLAIMS = """filter(confirmed, (match, place) ->
+    2 * size(array_except(match.shared, flatten(slice(confirmed, 1, place).shared))) >= least(n_shingles, match.size)
+)"""
+
+# A name that a claiming text itself mentions grants nothing, unless the paragraph departs from that text.
+_CITED = """array_except(
+    if(notice >= 0.5, array_intersect(foreseen, named), array()),
+    concat(claims.family, flatten(filter(claims, one -> one.n_shared >= 0.8 * least(n_shingles, one.size)).mentions))
+)"""
+
+_SOUNDS_LEGAL = f"""
+    size(array_distinct(flatten(matches.shared))) >= greatest({_MIN_LEGAL_SHINGLES}, {_MIN_LEGAL_SHARE} * n_shingles)
+"""
 
+_LIKELIEST = "families[int(array_position(chances, array_max(chances))) - 1]"
 
-def _scored_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Return ``doc_id, paragraph, text, grams, logits``. A paragraph without a feature is ordinary, and left out."""
-    paragraphs = docs.select("doc_id", F.posexplode(F.split(valid_text(), _PARAGRAPH_BREAK)).alias("paragraph", "text"))
-    worded = paragraphs.withColumn("words", _once(_words("text")))
-    featured = worded.withColumn("grams", _once(_likely_features(F.col("words"), model))).where("size(grams) > 0")
-    weights = F.array_compact(F.transform("grams", lambda gram: _weights_of(gram, model)))
-    logits = F.aggregate(weights, F.lit(model.intercepts), lambda sums, more: F.zip_with(sums, more, add))
-    return featured.select("doc_id", "paragraph", "text", "grams", _once(logits).alias("logits"))
+_FINDINGS = f"""if(
+    size(claims) + size(cited) > 0,
+    concat(
+        transform(claims, claim -> struct(claim.family AS predicted, claim.family, claim.template, claim.similarity)),
+        transform(cited, name -> struct(name AS predicted, name AS family, string(NULL) AS template, 1D AS similarity))
+    ),
+    array(struct(
+        if(size(foreseen) > 0, {_LIKELIEST}, '{UNKNOWN}') AS predicted,
+        '{UNKNOWN}' AS family,
+        string(NULL) AS template,
+        coalesce(array_max(matches.similarity), 0D) AS similarity
+    ))
+)"""
 
 
 def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
-    """Classify every paragraph of ``doc_id, text``, and return those that are more likely licences than not.
+    """Return a row for every family of every paragraph that states a licence.
 
-    Other columns are not read. A null or empty text has no statement, and a repeated row counts once.
-    Of classes that tie, the first in ``CLASSES`` wins. Only the statements themselves are shuffled.
+    Args:
+        min_similarity: a full text is confirmed if the document's statements cover this share of its runs
+            of three words, or if it covers this share of theirs, as it does for an excerpt.
 
     Returns:
-        ``doc_id``; ``paragraph``, from 0; its ``text``; the ``predicted`` class and its ``probability``;
-        ``similarity``, the largest share of a template of that family that the paragraph contains; and
-        ``family``, which is the prediction if that share reaches ``min_similarity``, or else ``unknown``.
+        ``doc_id, paragraph, text, n_words``; the ``predicted`` class, the first by name on a tie, and the
+        classifier's ``probability`` for it; ``family``, which is that class if it was confirmed and else
+        ``unknown``; and the confirming ``template`` with its ``similarity``. A name has a null template.
     """
-    scored = _scored_paragraphs(docs, model).selectExpr(
-        "*",
-        "transform(logits, x -> exp(x - array_max(logits))) AS odds",
-        "aggregate(odds, 0D, (sum, x) -> sum + x) AS total",
-        "slice(odds, 2, size(odds)) AS license_odds",
-        "int(array_position(license_odds, array_max(license_odds))) AS best",
-    )
-    predicted = scored.where("odds[0] < total / 2").withColumn("predicted", F.lit(CLASSES)[F.col("best")])
-    shares = F.transform(
-        _constant(model.templates, "map<string, array<array<string>>>")[F.col("predicted")],
-        lambda template: F.size(F.array_intersect(template, "grams")) / F.size(template),
+    families = F.lit(model.families)
+    classified = _with_shingles(classify_paragraphs(docs, model).distinct()).withColumns(
+        {
+            # As a struct, a null id joins like any other.
+            "doc": F.struct("doc_id"),
+            "statement": F.xxhash64("paragraph", "text"),
+            "n_words": F.size("words"),
+            "n_shingles": F.size("shingles"),
+            "foreseen": F.filter(families, lambda _, place: F.col("chances")[place] >= 0.5),
+        }
     )
-    statements = predicted.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0))).selectExpr(
+    statements = snapshot(classified.drop("words")).df
+    matches = _template_matches(statements, _templates(docs.sparkSession, model), min_similarity)
+    found = statements.join(matches.hint("merge"), ["doc", "statement"], "left").withColumn("families", families)
+    for name, step in {"confirmed": _CONFIRMED, "claims": _CLAIMS, "cited": _CITED}.items():
+        found = found.withColumn(name, once(F.expr(step)))
+    found = found.where(f"notice >= 0.5 OR size(claims) > 0 OR {_SOUNDS_LEGAL}")
+    chance = "coalesce(get(chances, int(array_position(families, predicted)) - 1), 1 - array_max(chances))"
+    return found.selectExpr("*", f"inline({_FINDINGS})").selectExpr(
         "doc_id",
         "paragraph",
         "text",
+        "n_words",
         "predicted",
-        "odds[best] / total AS probability",
+        f"greatest(notice, terms) * {chance} AS probability",
+        "family",
+        "template",
         "similarity",
-        f"if(similarity >= {min_similarity}, predicted, '{UNKNOWN}') AS family",
     )
-    return statements.distinct()
+
+
+# Why ``one`` of the families ``stated`` in a document does not count, in the order in which they are tested.
+_VOID = (
+    f"one.family = '{UNKNOWN}' AND one.n_words < {_MIN_UNKNOWN_SHARE} * aggregate(stated.n_words, 0L, (a, b) -> a + b)",
+    f"""one.in_clauses AND exists(stated, other ->
+        other.family = '{UNKNOWN}' AND other.weighty AND other.earliness > one.earliness AND other.last > one.last
+    )""",
+    f"one.family = '{PROPRIETARY}' AND exists(stated, other -> other.family != one.family AND other.last >= one.last)",
+)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
-    """Return one row for each ``doc_id``, with its ``n_statements`` and the sorted ``families`` of them.
+    """Return one row for each ``doc_id``, with the sorted ``families`` that it states and their ``n_statements``.
 
-    ``license`` is the family of the most probable confirmed statement, the earliest on a tie, and comes
-    with its ``probability`` and ``paragraph``. It is ``unknown`` if none is confirmed, and ``none``
-    for a document without a statement, such as one with a null or empty text.
+    ``license`` is the family whose statements have the most words, the earliest on a tie, and comes with
+    the ``probability`` and ``paragraph`` of its likeliest one. A few lines that are ``unknown`` never outrank
+    a confirmed family. It is ``none`` for a document without a statement. A reservation of rights is not
+    ``proprietary`` if a licence follows it, as in the copyright line that heads many licences. Nor does
+    a family count that is named only in the clauses of an unknown licence.
     """
-    ranked = f"struct(family != '{UNKNOWN}', probability, -paragraph, family, paragraph) AS statement"
-    statements = license_statements(docs, model, min_similarity).selectExpr("doc_id", ranked)
-    by_doc = statements.unionByName(docs.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
-    return by_doc.agg(
-        F.expr(f"coalesce(max(statement).family, '{NONE}') AS license"),
-        F.expr("max(statement).probability AS probability"),
-        F.expr("max(statement).paragraph AS paragraph"),
-        F.expr("array_sort(collect_set(statement.family)) AS families"),
-        F.expr("count(statement) AS n_statements"),
+    by_family = license_statements(docs, model, min_similarity).groupBy("doc_id", "family")
+    stated = by_family.agg(
+        F.expr(
+            f"""struct(
+                family != '{UNKNOWN}' OR sum(n_words) >= {_WHOLE_LICENSE_WORDS} AS weighty,
+                sum(n_words) AS n_words,
+                -min(paragraph) AS earliness,
+                family,
+                max(struct(probability, -paragraph AS earliness)) AS likeliest,
+                max(paragraph) AS last,
+                count(*) AS n,
+                count(template) = 0 AND min(n_words) >= {_CLAUSE_WORDS} AS in_clauses
+            ) AS stated"""
+        )
+    )
+    by_doc = stated.unionByName(docs.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+    kept = by_doc.agg(F.collect_list("stated").alias("stated"))
+    for void in _VOID:
+        kept = kept.withColumn("stated", F.expr(f"filter(stated, one -> NOT ({void}))"))
+    return kept.selectExpr(
+        "doc_id",
+        f"coalesce(array_max(stated).family, '{NONE}') AS license",
+        "array_max(stated).likeliest.probability AS probability",
+        "-array_max(stated).likeliest.earliness AS paragraph",
+        "array_sort(stated.family) AS families",
+        "aggregate(stated.n, 0L, (sum, n) -> sum + n) AS n_statements",
     )

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from knotwork.llm.licenses import LicenseModel
+from knotwork.llm.license_training import LicenseModel
 from knotwork.llm.tasks.margins import Choice, LanguageModel
 from knotwork.llm.tasks.sentences import ToxicityModel
 

@@ -1,8 +1,16 @@
 """The licence classifier, on notices that it was not trained on. Holders and odd licences are made up."""
 
+import math
+import re
+import textwrap
+from itertools import pairwise
+from pathlib import Path
+from pydoc_data.topics import topics
+
+import numpy as np
 import pytest
 
-from knotwork.llm import licenses, queries
+from knotwork.llm import license_texts, license_training, licenses, queries
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 from tests.support import assert_rows, physical_plan, rows_of
 
@@ -19,13 +27,27 @@ NOTICES = {
     "The general opened a public park, and all were free to use it.": "none",
     "Wir fahren mit dem Zug.": "none",
     "His driving license was in the car.": "none",
+    "He renewed his fishing license under the new terms.": "none",
+    "This file is not licensed under the MIT License.": "none",
+    "It isn't under the GPL but is released under the BSD license.": "bsd",
+    "Nobody wrote the GNU General Public License in a day.": "none",
+    "This library is MIT-licensed.": "mit",
+    "SPDX-License-Identifier: Frobnitz-1.0": "unknown",
 }
 
+TEXTS = {name: (kin, text) for kin, known in license_texts.load_templates().items() for name, text in known.items()}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
     """Trained on an empty corpus, so on the built-in wordings alone."""
-    return licenses.train_license_model(documents(spark, []))
+    return license_training.train_license_model(documents(spark, []))
+
+
+def scanned(spark, model, texts):
+    """Return the ``license`` and the ``families`` of each text."""
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)), model)
+    return [(row.license, row.families) for row in sorted(found.collect())]
 
 
 def test_unseen_notices_get_their_families(spark, model):
@@ -34,15 +56,79 @@ def test_unseen_notices_get_their_families(spark, model):
     assert {texts[doc]: family for doc, family in rows_of(found)} == NOTICES
 
 
+def test_full_texts_get_only_their_own_family_however_they_are_laid_out(spark, model):
+    def commented(text):
+        paragraphs = (textwrap.fill(" ".join(part.split()), 50) for part in text.split("\n\n"))
+        return textwrap.indent("Copyright 2031 Nobody.\nAll rights reserved.\n" + "\n\n".join(paragraphs), " * ")
+
+    layouts = (str, commented, lambda text: " ".join(text.upper().split()))
+    cases = [(name, family, layout(text)) for name, (family, text) in TEXTS.items() for layout in layouts]
+    found = scanned(spark, model, [text for *_, text in cases])
+    assert [(name, got) for (name, family, _), got in zip(cases, found) if got != (family, [family])] == []
+
+
+def test_several_licences_in_one_document_or_one_paragraph(spark, model):
+    cases = {
+        "SPDX-License-Identifier: MIT OR GPL-3.0": ["gpl", "mit"],
+        "Licensed under the MIT License. Parts are licensed under the GNU General Public License.": ["gpl", "mit"],
+        f"{TEXTS['GPL-2.0'][1]}\n{TEXTS['LGPL-2.1'][1]}": ["gpl", "lgpl"],
+        f"{TEXTS['Apache-2.0'][1]}\nThe icons are released under CC BY-SA 4.0.": ["apache", "cc-by-sa"],
+        "The photo is shared under CC BY 4.0.\nCopyright 2031 Nobody. All rights reserved.": ["cc-by", "proprietary"],
+    }
+    assert [families for _, families in scanned(spark, model, cases)] == list(cases.values())
+
+
+def test_families_that_were_never_seen_are_unknown(spark, model):
+    templates = {family: known for family, known in model.templates.items() if family not in ("epl", "psf", "zlib")}
+    without = license_training.train_license_model(documents(spark, []), templates)
+    unnamed = [re.sub("(?i)eclipse|python|psf", "Frobnitz", TEXTS[name][1]) for name in ("EPL-2.0", "PSF-2.0", "Zlib")]
+    assert [license for license, _ in scanned(spark, without, unnamed)] == ["unknown"] * 3
+    assert model.calibration_error < 0.05
+
+
+def test_the_licences_of_the_operating_system(spark, model):
+    expected = {"Artistic": "unknown", "BSD": "bsd", "GFDL-1.2": "unknown", "GFDL-1.3": "unknown", "LGPL-2": "lgpl"}
+    paths = [Path("/usr/share/common-licenses", name) for name in expected]
+    if not all(path.exists() for path in paths):
+        pytest.skip("this system has no copies of the common licences")
+    found = scanned(spark, model, [path.read_text() for path in paths])
+    assert found == [(family, [family]) for family in expected.values()]
+
+
+def test_technical_english_is_hardly_ever_a_licence(spark, model):
+    found = [license for license, _ in scanned(spark, model, topics.values())]
+    assert set(found) <= {"none", "unknown"} and found.count("unknown") <= 0.03 * len(found)
+
+
+def test_the_scan_applies_the_weights_as_plain_sums_do(spark, model):
+    def probabilities(text):
+        words = re.findall(r"[^\W\d]+|0", re.sub(r"\d+(\.\d+)*", " 0 ", text).lower().replace("licenc", "licens"))
+        present = {*words, *map(" ".join, pairwise(["^", *words, "$"]))} & model.weights.keys()
+        logits = map(sum, zip(model.intercepts, *(model.weights[feature] for feature in present)))
+        return [1 / (1 + math.exp(-logit)) for logit in logits]
+
+    texts = [text for text in NOTICES if not re.search("not|n't", text)]
+    found = licenses.classify_paragraphs(documents(spark, enumerate(texts)), model).collect()
+    expected = {text: pytest.approx(chances) for text in texts if max((chances := probabilities(text))[:2]) >= 0.5}
+    assert {row.text: [row.notice, row.terms, *row.chances] for row in found} == expected
+
+
+def test_the_fit_finds_the_shares_of_noisy_targets_and_skips_missing_ones():
+    rows = [np.array([0]), np.array([1])] * 500
+    targets = np.array([[1, 0], [0, np.nan]] * 400 + [[0, 1], [1, 1]] * 100)
+    fitted = license_training.sigmoid(license_training.fit_logistic(rows, targets, n_features=2, epochs=20))
+    assert fitted == pytest.approx(np.array([[0.8, 0.2], [0.2, 1]]), abs=0.03)
+
+
 def test_odd_rows_and_a_late_paragraph(spark, model, capsys):
     filler = ".\n".join(" ".join(prose(seed, 20)) for seed in range(500))
     twice = f"{filler}.\nAll rights reserved.\n\n\nAll rights reserved."
     docs = documents(spark, [*enumerate(ODD_TEXTS), (50, twice), (50, twice), (None, "Licensed under MIT.")])
-    scanned = licenses.scan_licenses(docs, model)
-    plan = physical_plan(scanned, capsys)
+    found = licenses.scan_licenses(docs, model)
+    plan = physical_plan(found, capsys) + physical_plan(licenses.classify_paragraphs(docs, model), capsys)
     assert not [node for node in ("Python", "Pandas", "InArrow") if node in plan]
     assert_rows(
-        scanned.drop("probability"),
+        found.drop("probability"),
         [
             *((doc, "none", None, [], 0) for doc in range(len(ODD_TEXTS))),
             (50, "proprietary", 500, ["proprietary"], 2),

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from knotwork.llm.licenses import LicenseModel
+from knotwork.llm.license_training import LicenseModel
 from knotwork.llm.models import load_model, save_model
 from knotwork.llm.tasks.margins import N_FEATURES, Choice, LanguageModel
 from knotwork.llm.tasks.sentences import Sentences, ToxicityModel
@@ -33,7 +33,7 @@ def test_a_language_model_keeps_its_predictions(spark, tmp_path):
 
 
 def test_a_license_model_comes_back_equal_and_is_not_overwritten(spark, tmp_path):
-    model = LicenseModel({"mit license": [-0.1, 2.5]}, [1.0, -1.0], {"mit": [["mit license"]], "none": []})
+    model = LicenseModel(["mit"], {"mit": [2.0, -0.1, 2.5]}, [-1.0] * 3, {"mit": "mit"}, {"mit": {"MIT": "text"}}, 0.02)
     assert reloaded(spark, model, tmp_path) == model
     with pytest.raises(AnalysisException):
         reloaded(spark, model, tmp_path)
