@@ -11,6 +11,7 @@ from knotwork.llm import (
     interpolation,
     jaccard,
     language,
+    license_training,
     licenses,
     packing,
     ranked_bpe,
@@ -55,8 +56,9 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and describe the records as they are read back."""
     folder = scratch_folder(spark, "archives")
-    warc.write_warc(table(spark, data_dir, "pages"), folder)
-    return warc.read_warc(spark, folder).select(
+    written = warc.write_warc(table(spark, data_dir, "pages"), folder)
+    largest = written.selectExpr(f"greatest(max(max_record_bytes), {warc.MAX_RECORD_BYTES})").first()[0]
+    return warc.read_warc(spark, folder, max_record_bytes=largest).select(
         warc.page_id_of("record_id").alias("page_id"),
         "payload_bytes",
         expr("substring_index(payload_digest, ':', -1) AS payload_digest"),
@@ -128,7 +130,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the licence families that it states."""
     docs = table(spark, data_dir, "documents")
-    scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
+    scanned = licenses.scan_licenses(docs, license_training.train_license_model(docs))
     return scanned.withColumn("families", array_join("families", ","))
 
 

@@ -26,6 +26,9 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
 
+# Unless told otherwise, the reader takes a larger record for a decompression bomb.
+MAX_RECORD_BYTES = 256 << 20
+
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -58,11 +61,12 @@ def write_warc(
     min_revisit_bytes: int | None = 0,
     level: int = 3,
 ) -> DataFrame:
-    """Write a record for each row of ``page_id, url, html`` to a new ``folder``, and return ``path, n_records``.
+    """Write a record for each row of ``page_id, url, html`` to a new ``folder``.
 
     The payload is the html in UTF-8, and empty for null. A null or empty url becomes ``about:blank``,
     and what a URI may not hold is percent-encoded. Rows without an id are left out, a repeated row is
-    written again, and other columns are not read.
+    written again, and other columns are not read. An empty table gives an empty folder. A page may have
+    any length, and a task holds a few copies of its longest one.
 
     Each partition becomes one file. It gets its final name only when it is complete, and a task that
     is run again replaces it, so no record is lost or doubled.
@@ -71,6 +75,9 @@ def write_warc(
         crawl: makes the record ids, ``<urn:crawl:CRAWL:PAGE_ID>``, unique among archives.
         min_revisit_bytes: of equal payloads with at least so many bytes, only that with the largest
             id is stored, and the others become revisit records. ``None`` stores all.
+
+    Returns:
+        For each file its ``path``, ``n_records``, and the ``max_record_bytes`` that reading it needs.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -90,7 +97,15 @@ def write_warc(
         return record_bytes(fields, head.encode() + page["payload"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record(page) for batch in batches for page in batch.to_pylist())
+        largest = 0
+
+        def measured(data: bytes) -> bytes:
+            nonlocal largest
+            # A record that does not compress grows a little in its frame.
+            largest = max(largest, len(data) + len(data) // 128 + 128)
+            return data
+
+        records = (measured(record(page)) for batch in batches for page in batch.to_pylist())
         if first := next(records, None):
             files, directory = located(folder)
             name = f"part-{TaskContext.get().partitionId():06d}.warc.zst"
@@ -99,7 +114,8 @@ def write_warc(
             with files.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as sink:
                 n_records = write_archive(chain([first], records), sink, level)
             files.move(unfinished, posixpath.join(directory, name))
-            yield pa.record_batch({"path": [posixpath.join(folder, name)], "n_records": [n_records]})
+            written = {"path": posixpath.join(folder, name), "n_records": n_records, "max_record_bytes": largest}
+            yield pa.RecordBatch.from_pylist([written])
 
     rows = pages.where("page_id IS NOT NULL").selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
     described = _with_originals(rows, min_revisit_bytes).selectExpr(
@@ -112,10 +128,12 @@ def write_warc(
     )
     # Writing no rows makes the folder, and fails if it already exists.
     rows.limit(0).selectExpr("page_id", "'' AS line").write.partitionBy("page_id").text(folder)
-    return snapshot(described.mapInArrow(write, "path string, n_records long")).df
+    return snapshot(described.mapInArrow(write, "path string, n_records long, max_record_bytes long")).df
 
 
-def read_warc(spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Read every ``.warc.zst`` file under ``folder``, checking each record's headers, length and digests.
 
     A bad record, or one above ``max_record_bytes``, fails the job. Unless ``strict``, it instead gives a
