@@ -1,4 +1,4 @@
-"""Repeatable folds and bounded training samples."""
+"""Choosing rows: repeatable folds, bounded training samples, and one row for each id."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
@@ -25,3 +25,13 @@ def sample_per_label(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     chosen = drawn.selectExpr("doc_id", "label", "pmod(xxhash64(doc_id), count) AS draw").where(f"draw < {size}")
     texts = lookup(docs.select("doc_id", "text"), snapshot(chosen), "doc_id").groupBy("doc_id", "label", "draw")
     return texts.agg(valid_text(expr("min(text)")).alias("text"))
+
+
+def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Return the non-null ids in ``key``, each with its smallest ``value``. Only repeated ids' values are shuffled."""
+    values = rows.select(key, value).where(f"{key} IS NOT NULL")
+    repeated = snapshot(values.groupBy(key).count().where("count > 1").select(key))
+    if not repeated.rows:
+        return values
+    merged = lookup(values, repeated, key, "left_semi").groupBy(key).agg(expr(f"min({value}) AS {value}"))
+    return lookup(values, repeated, key, "left_anti").unionByName(merged)

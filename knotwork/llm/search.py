@@ -1,36 +1,59 @@
-"""Top-k search by inner product: exact on ball trees, or approximate on hash-prefix forests.
+"""Top-k search by inner product: exact on ball trees, or approximate on a hash-prefix forest.
 
-Vectors are dealt by hash of id into shards of bounded size, which also spreads any group of copies,
-and every shard is indexed once. Blocks of queries then visit the shards in waves that grow fourfold.
-Between waves each query's current kth score is shared with the shards still to come, which prune by it.
+Both indexes put similar vectors in the same shard. A small directory, fitted on a bounded sample,
+divides the space into cells: balls for the exact search, and ranges of hash strings for the forest.
+Every row is then placed in a cell, and the cells are cut into shards of bounded size, which also spreads
+any group of copies.
+
+A query first visits its own shard. Its kth score then tells, from the directory alone, which other
+shards are worth a visit, in waves that reach ever further. Only those pairs of a query and a shard are
+formed, and a shard that nobody visits is not shuffled. Vectors without any cluster structure let few
+shards be spared; the result is then as good, but costs about as much as scoring every pair.
 
 Both tables have the columns ``vec_id`` and ``embedding``; others are not read. A row takes no part if
 its id or vector is null, or if a component is null or not finite. A repeated id counts once, with its
 smallest vector. Short vectors are padded with zeros. A query never matches the row with its own id.
-The result is ``query_id, rank, vec_id, score``, with ranks from 1 and ties going to the smaller id.
+The result is ``query_id, rank, vec_id, score``, with ranks from 1 and ties going to the smaller id. It
+has no rows if either table is empty.
 """
 
+from __future__ import annotations
+
 import io
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
-from pyspark.sql.types import IntegralType
-
-from knotwork.llm.tasks.ball_tree import BallTree
-from knotwork.llm.tasks.leaderboard import Leaderboard, matrix_of
+from pyspark.sql.types import FloatType, IntegralType
+
+from knotwork.llm.counting import settled
+from knotwork.llm.sampling import one_row_per_id
+from knotwork.llm.tasks.arrays import as_lists, list_array, matrix_of, offsets_of
+from knotwork.llm.tasks.ball_tree import BallDirectory
+from knotwork.llm.tasks.layout import Layout
+from knotwork.llm.tasks.leaderboard import Leaderboard, widened
 from knotwork.llm.tasks.prefix_forest import PrefixForest
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.sizing import MAX_PARTITIONS
-from knotwork.plans.snapshots import snapshot
+from knotwork.plans.skew import lookup
+from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
 
 SHARD_ROWS = 8192
-BLOCK_QUERIES = 4096
+
+# A shard is copied once for every so many queries that visit it in one wave.
+BLOCK_QUERIES = 32_768
+
+# The directory is fitted on about so many vector components. It decides only where rows lie.
+SAMPLE_VALUES = 4 << 20
+
+_QUERIES_AT_ONCE = 4096
+
+Directory = BallDirectory | PrefixForest
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, leaf_size: int = 128) -> DataFrame:
@@ -39,79 +62,149 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, leaf_size: int =
     Integer vectors are scored exactly, as 64-bit integers, and refused if they are too long for that.
     Others are scored in double precision. A leaf holds between ``leaf_size`` and twice as many rows.
     """
-    integral = all(isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (vectors, queries))
-    vectors, queries = (_usable(df, "bigint" if integral else "double") for df in (vectors, queries))
-    return _sharded_top_k(vectors, queries, k, BallTree, {"leaf_size": leaf_size}, BallTree.search)
+    integral = _all_of(IntegralType, vectors, queries)
+    vectors, queries = _usable(vectors, queries, number="bigint" if integral else None)
+    return _top_k(vectors, queries, k, partial(BallDirectory.fit, leaf_size=leaf_size))
 
 
 def approximate_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.9, n_trees: int = 64, seed: int = 0
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.9, n_trees: int = 8, seed: int = 0
 ) -> DataFrame:
     """Return the ``k`` highest inner products found for every query, or all if there are fewer.
 
     Each of the true best is found with a probability of at least ``recall``, whatever the data: a
-    query without close neighbours looks at more candidates. More trees mean fewer candidates and a
-    larger index. Scores are exact, in double precision. Zero vectors take no part.
+    query without close neighbours looks at more candidates. Every tree holds a copy of the vectors, and
+    more trees mean fewer candidates. Scores are exact, in double precision. Zero vectors take no part.
     """
-    if not 0 < recall < 1:
-        raise ValueError("recall must be above 0 and below 1")
-    vectors, queries = (_usable(df, "double").where("exists(vector, x -> x != 0)") for df in (vectors, queries))
-    search = partial(PrefixForest.search, recall=recall)
-    return _sharded_top_k(vectors, queries, k, PrefixForest, {"n_trees": n_trees, "seed": seed}, search)
-
-
-def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS id", f"cast(embedding AS array<{number}>) AS vector")
-    return typed.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('infinity'))")
-
-
-def _visits(index: DataFrame, queries: DataFrame, wave: range, n_blocks: int) -> PandasCogroupedOps:
-    """Bring each shard of a wave together with each block of queries, in a task of its own."""
-    shards = index.where(f"shard BETWEEN {wave[0]} AND {wave[-1]}")
-    sides = (
-        shards.withColumn("block", expr(f"explode(sequence(0, {n_blocks - 1}))")),
-        queries.withColumn("shard", expr(f"explode(sequence({wave[0]}, {wave[-1]}))")),
-    )
-    n_tasks = min(len(wave) * n_blocks, MAX_PARTITIONS)
-    task = f"int((shard * {n_blocks}L + block) % {n_tasks}) AS task"
-    left, right = (side.selectExpr("*", task).repartitionById(n_tasks, "task") for side in sides)
-    return left.groupBy("task", "shard", "block").cogroup(right.groupBy("task", "shard", "block"))
-
-
-def _sharded_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int, index_type: type, options: dict, search: Callable
-) -> DataFrame:
+    if not 0 < recall < 1 or n_trees < 1:
+        raise ValueError("recall must be above 0 and below 1, and n_trees positive")
+    vectors, queries = (df.where("exists(vector, x -> x != 0)") for df in _usable(vectors, queries))
+    return _top_k(vectors, queries, k, partial(PrefixForest.fit, recall=recall, n_trees=n_trees, seed=seed))
+
+
+def _all_of(kind: type, *tables: DataFrame) -> bool:
+    return all(isinstance(df.schema["embedding"].dataType.elementType, kind) for df in tables)
+
+
+def _usable(*tables: DataFrame, number: str | None = None) -> Iterator[DataFrame]:
+    """Single precision is kept as it is while vectors are stored and moved, and widened in the tasks."""
+    number = number or ("float" if _all_of(FloatType, *tables) else "double")
+    for df in tables:
+        typed = df.selectExpr("bigint(vec_id) AS id", f"cast(embedding AS array<{number}>) AS vector")
+        yield typed.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('infinity'))")
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The ``shards`` of a table, as ``shard, stored``, and what tells a query where to go."""
+
+    directory: Directory
+    layout: Layout
+    width: int
+    shards: DataFrame
+
+    @classmethod
+    def of(cls, vectors: DataFrame, fit: Callable[..., Directory]) -> _Index | None:
+        longest = "max(sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * double(x))))"
+        n_rows, width, scale = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)", longest).first()
+        if not n_rows:
+            return None
+        drawn = vectors.where(f"pmod(xxhash64(id), {n_rows}) < {max(256, SAMPLE_VALUES // width)}")
+        directory = fit(widened(matrix_of(drawn.toArrow().sort_by("id")["vector"], width)), n_rows, scale)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, distances = directory.place(widened(matrix_of(batch["vector"], width)))
+                columns = [*batch.columns, as_lists(keys), as_lists(directory.cells_of(keys)), distances]
+                yield pa.record_batch(columns, ["id", "vector", "keys", "cells", "distance"])
+
+        row = f"id long, vector {vectors.schema['vector'].dataType.simpleString()}"
+        placed = snapshot(vectors.mapInArrow(place, f"{row}, keys array<long>, cells array<long>, distance double")).df
+        by_cell = placed.selectExpr("explode(cells) AS cell", "distance").groupBy("cell")
+        cells, *measured = map(np.asarray, by_cell.agg(expr("count(*)"), expr("max(distance)")).toArrow().columns)
+        sizes, radii = (np.bincount(cells, values, directory.n_cells) for values in measured)
+        layout = Layout(offsets_of(sizes.astype(np.int64)), radii, n_rows, math.ceil(n_rows / SHARD_ROWS))
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for keys in matrix_of(batch["keys"]).T:
+                    shards = layout.deal(directory.cells_of(keys), batch["id"].to_numpy()).astype(np.int32)
+                    yield pa.record_batch([*batch.columns[:2], keys, shards], ["id", "vector", "key", "shard"])
+
+        def build(rows: pa.Table) -> pa.Table:
+            rows, stored = rows.sort_by("id"), io.BytesIO()
+            matrix = matrix_of(rows["vector"], width)
+            np.savez(stored, ids=rows["id"], vectors=matrix, **directory.index(matrix, rows["key"].to_numpy()))
+            return pa.table({"shard": rows["shard"][:1], "stored": [stored.getvalue()]})
+
+        dealt = placed.select("id", "vector", "keys").mapInArrow(deal, f"{row}, key long, shard int")
+        by_shard = dealt.repartitionById(min(layout.n_shards, MAX_PARTITIONS), "shard").groupBy("shard")
+        return cls(directory, layout, width, settled(by_shard.applyInArrow(build, "shard int, stored binary")).df)
+
+    def route(self, queries: DataFrame, reach: int) -> Snapshot:
+        """Give ``id, vector, bar, homes, reached`` the ``shards`` to visit next. Null ``homes`` are found first."""
+        directory, layout, width = self.directory, self.layout, self.width
+
+        def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(1, SAMPLE_VALUES // layout.n_shards)
+            for batch in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+                matrix, ids, known = widened(matrix_of(batch["vector"], width)), batch["id"].to_numpy(), batch["homes"]
+                homes = directory.locate(matrix, ids, layout) if known.null_count else matrix_of(known)
+                bar, reached = batch["bar"].fill_null(-np.inf).to_numpy(), batch["reached"].to_numpy()
+                n_shards, shards, reached = directory.route(matrix, homes, bar, reached, layout, reach)
+                columns = [*batch.columns[:3], as_lists(homes), reached, list_array(shards, offsets_of(n_shards))]
+                yield pa.record_batch(columns, [*batch.schema.names, "shards"])
+
+        fields = ", ".join(f"{name} {kind}" for name, kind in queries.dtypes)
+        return loop_snapshot(queries.mapInArrow(routed, f"{fields}, shards array<long>"), n_visits="sum(size(shards))")
+
+    def visit(self, routed: Snapshot, k: int, matches: str) -> DataFrame:
+        """Bring each shard together with blocks of the queries that want it, and return their ``k`` best there."""
+        directory, width = self.directory, self.width
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not (len(shard) and len(block)):
+                return pa.table({})
+            arrays = dict(np.load(io.BytesIO(shard["stored"][0].as_py())))
+            ids, vectors, found = arrays.pop("ids"), widened(arrays.pop("vectors")), []
+            for some in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+                matrix, bar = widened(matrix_of(some["vector"], width)), some["bar"].fill_null(-np.inf).to_numpy()
+                board = Leaderboard(some["id"].to_numpy(), matrix, bar, ids, vectors, k)
+                directory.search(board, matrix_of(some["homes"]), **arrays)
+                found.append(board.table())
+            return pa.concat_tables(found)
+
+        visits = routed.df.selectExpr("id", "vector", "bar", "homes", "explode(cast(shards AS array<int>)) AS shard")
+        counted = visits.groupBy("shard").agg(expr(f"int(ceil(count(*) / {BLOCK_QUERIES})) AS n_blocks"))
+        wanted = snapshot(counted, n_blocks="sum(n_blocks)")
+        n_tasks = min(wanted.metrics["n_blocks"], MAX_PARTITIONS)
+        sides = (self.shards, "explode(sequence(0, n_blocks - 1))"), (visits, "pmod(hash(id), n_blocks)")
+        left, right = (
+            lookup(side, wanted, "shard")
+            .withColumn("block", expr(block))
+            .withColumn("task", expr(f"int((shard + block * {self.layout.n_shards}L) % {n_tasks})"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "shard", "block")
+            for side, block in sides
+        )
+        return left.cogroup(right).applyInArrow(search, matches)
+
+
+def _top_k(vectors: DataFrame, queries: DataFrame, k: int, fit: Callable[..., Directory]) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
-    n_rows, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-    asked = snapshot(queries.groupBy("id").agg(expr(f"slice(min(vector), 1, {width}) AS vector")))
-    n_shards, n_blocks = max(1, math.ceil(n_rows / SHARD_ROWS)), max(1, math.ceil(asked.rows / BLOCK_QUERIES))
-    matches = f"query_id long, vec_id long, score {vectors.schema['vector'].dataType.elementType.simpleString()}"
-
-    def build(rows: pa.Table) -> pa.Table:
-        (ids, matrix), stored = matrix_of(rows, width), io.BytesIO()
-        np.savez(stored, ids=ids, vectors=matrix, **vars(index_type.build(matrix, **options)))
-        return pa.table({"shard": rows["shard"][:1], "stored": [stored.getvalue()]})
-
-    def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return pa.table({})
-        arrays = dict(np.load(io.BytesIO(shard["stored"][0].as_py())))
-        board = Leaderboard(block, arrays.pop("ids"), arrays.pop("vectors"), k)
-        search(index_type(**arrays), board)
-        return board.table()
-
-    sharded = vectors.withColumn("shard", expr(f"int(pmod(xxhash64(id), {n_shards}))"))
-    by_shard = sharded.repartitionById(min(n_shards, MAX_PARTITIONS), "shard").groupBy("shard")
-    index = snapshot(by_shard.applyInArrow(build, "shard int, stored binary")).df
-
-    best, first, waiting = None, 0, asked.df.withColumn("bar", expr("double(NULL)"))
-    while first < n_shards:
-        last = min(4 * first + 1, n_shards - 1)
-        blocks = waiting.withColumn("block", expr(f"pmod(hash(id), {n_blocks})"))
-        found = _visits(index, blocks, range(first, last + 1), n_blocks).applyInArrow(visit, matches)
-        contenders = found if best is None else found.unionByName(best.drop("rank"))
-        best = snapshot(top_per_group(contenders, ["query_id"], "score DESC, vec_id", k)).df
+    score = "long" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
+    best = vectors.limit(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", f"cast(id AS {score}) AS score")
+    if not (index := _Index.of(one_row_per_id(vectors, "id", "vector"), fit)):
+        return best
+    asked = queries.groupBy("id").agg(expr(f"slice(min(vector), 1, {index.width}) AS vector"))
+    waiting = asked.selectExpr("*", "double(NULL) AS bar", "cast(NULL AS array<long>) AS homes", "0L AS reached")
+    for reach in index.layout.reaches:
+        routed = index.route(waiting, reach)
+        if routed.metrics["n_visits"]:
+            found = index.visit(routed, k, f"query_id long, vec_id long, score {score}")
+            contenders = found.unionByName(best.drop("rank")).distinct()
+            best = settled(top_per_group(contenders, ["query_id"], "score DESC, vec_id", k)).df
         bars = best.where(f"rank = {k}").selectExpr("query_id AS id", "double(score) AS bar")
-        first, waiting = last + 1, asked.df.join(bars, "id", "left")
+        waiting = routed.df.drop("bar").join(bars.hint("merge"), "id", "left").select(*waiting.columns)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -39,6 +40,22 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Return the rows of a matrix as Arrow lists."""
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """Return Arrow lists as the rows of a matrix, padded with zeros to ``width`` or to the longest."""
+    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    width = width or int(lengths.max(initial=0))
+    if (lengths == width).all():
+        return values.reshape(len(lengths), width)
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    matrix[owners_of(lengths), expand_ranges(0, lengths)] = values
+    return matrix
+
+
 def binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     """Cut ``data`` into Arrow byte strings without copying it."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from knotwork.llm.tasks.arrays import run_offsets
-from knotwork.llm.tasks.leaderboard import Leaderboard
+from knotwork.llm.tasks.arrays import expand_ranges, run_offsets, starts_run
+from knotwork.llm.tasks.layout import Layout
+from knotwork.llm.tasks.leaderboard import ROUNDING, Leaderboard
 
-# Rounding never moves an inner product by more than this share of the product of the two lengths.
-_ROUNDING = 1e-9
+# The balls of the directory travel with every task. In a larger table each of them holds more rows.
+MAX_CELLS = 4096
+
+_SAMPLE_ROWS_PER_CELL = 8
+_MEAN_STEPS = 3
+_PRODUCTS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,7 @@ class BallTree:
         largest = norms * np.linalg.norm(points, axis=1).max()
         if board.vectors.dtype.kind == "i" and largest.max() >= 2.0**63:
             raise OverflowError("these integer vectors are too long for 64-bit inner products")
-        slack, first_leaf = _ROUNDING * largest, len(self.radii) // 2
+        slack, first_leaf = ROUNDING * largest, len(self.radii) // 2
         open_bounds = np.full((len(queries), len(self.radii)), -np.inf)
         open_bounds[:, 0] = np.inf
         active = np.arange(len(queries))
@@ -80,3 +86,87 @@ class BallTree:
             asking.append(together[which])
             found.append(start + place)
         return np.concatenate(asking), self.order[np.concatenate(found)]
+
+
+def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    step = max(1, _PRODUCTS_AT_ONCE // n_columns)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each point's nearest centre and its distance from it."""
+    halves, cells = np.einsum("ij,ij->i", centres, centres) / 2, np.zeros(len(points), np.int64)
+    for rows in _chunks(len(points), len(centres)):
+        cells[rows] = (points[rows] @ centres.T - halves).argmax(axis=1)
+    return cells, np.linalg.norm(points - centres[cells], axis=1)
+
+
+@dataclass(frozen=True)
+class BallDirectory:
+    """The balls above the shards' own trees. A row lies in the cell of the nearest of the ``centres``."""
+
+    centres: np.ndarray
+    scale: float
+    leaf_size: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_rows: int, scale: float, leaf_size: int) -> BallDirectory:
+        """Choose centres by k-means, from seeds that favour far points, and put those that are close side by side."""
+        points, rng = sample.astype(float), np.random.default_rng(0)
+        n_cells, centres = min(n_rows // leaf_size, len(points) // _SAMPLE_ROWS_PER_CELL, MAX_CELLS), points[:1]
+        while len(centres) < n_cells and (gaps := _nearest(points, centres)[1] ** 2).any():
+            n_new = min(len(centres), n_cells - len(centres), np.count_nonzero(gaps))
+            centres = np.vstack((centres, rng.choice(points, n_new, replace=False, p=gaps / gaps.sum())))
+        for _ in range(_MEAN_STEPS):
+            cells = _nearest(points, centres)[0]
+            offsets = run_offsets(np.sort(cells))
+            centres = np.add.reduceat(points[np.argsort(cells)], offsets[:-1]) / np.diff(offsets)[:, None]
+        return cls(centres[BallTree.build(centres, leaf_size=1).order], scale, leaf_size)
+
+    @property
+    def n_cells(self) -> int:
+        return len(self.centres)
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each row's only key, which is its cell, and its distance from the centre."""
+        cells, distances = _nearest(vectors.astype(float), self.centres)
+        return cells[:, None], distances
+
+    def cells_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys
+
+    def locate(self, queries: np.ndarray, ids: np.ndarray, layout: Layout) -> np.ndarray:
+        """Return for each query a shard of the cell whose centre scores highest."""
+        occupied, best = np.flatnonzero(np.diff(layout.offsets)), np.zeros(len(queries), np.int64)
+        for rows in _chunks(len(queries), len(occupied)):
+            best[rows] = (queries[rows] @ self.centres[occupied].T).argmax(axis=1)
+        return layout.deal(occupied[best], ids)[:, None]
+
+    def route(
+        self, queries: np.ndarray, homes: np.ndarray, bar: np.ndarray, reached: np.ndarray, layout: Layout, reach: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return how many shards each query wants next, which they are, and how far from its home it has then been.
+
+        It wants those, less than ``reach`` away, that hold a part of a cell whose bound reaches its ``bar``.
+        """
+        occupied = np.flatnonzero(np.diff(layout.offsets))
+        firsts = layout.shard_at(layout.offsets[occupied])
+        n_spanned = layout.shard_at(layout.offsets[occupied + 1] - 1) + 1 - firsts
+        radii, pairs = layout.radii[occupied] + ROUNDING * self.scale, []
+        for rows in _chunks(len(queries), len(occupied) + layout.n_shards):
+            bounds = queries[rows] @ self.centres[occupied].T + np.outer(np.linalg.norm(queries[rows], axis=1), radii)
+            asking, cells = np.nonzero(bounds >= bar[rows, None])
+            asking = rows.start + np.repeat(asking, n_spanned[cells])
+            shards = expand_ranges(firsts[cells], n_spanned[cells])
+            away = np.abs(shards - homes[asking, 0])
+            wanted = (starts_run(asking) | starts_run(shards)) & (away >= reached[asking]) & (away < reach)
+            pairs.append((asking[wanted], shards[wanted]))
+        asking, shards = map(np.concatenate, zip(*pairs))
+        return np.bincount(asking, minlength=len(queries)), shards, np.full(len(queries), reach)
+
+    def index(self, vectors: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray]:
+        """Build a shard's tree."""
+        return vars(BallTree.build(vectors, self.leaf_size))
+
+    def search(self, board: Leaderboard, homes: np.ndarray, **tree: np.ndarray) -> None:
+        BallTree(**tree).search(board)

@@ -4,37 +4,41 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from knotwork.llm.tasks.arrays import expand_ranges, owners_of, run_offsets, starts_run
+from knotwork.llm.tasks.arrays import expand_ranges, run_offsets, starts_run
 
 _PAIRS_AT_ONCE = 1 << 14
 
+# Rounding never moves an inner product by more than this share of the product of the two lengths.
+ROUNDING = 1e-9
 
-def matrix_of(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct ids, in ascending order, and the smallest vector of each, padded with zeros."""
-    lengths, values = pc.list_value_length(rows["vector"]).to_numpy(), pc.list_flatten(rows["vector"]).to_numpy()
-    ids, matrix = rows["id"].to_numpy(), np.zeros((len(rows), width), values.dtype)
-    matrix[owners_of(lengths), expand_ranges(0, lengths)] = values
-    order = np.argsort(ids)
-    if not starts_run(ids[order]).all():
-        order = np.lexsort((*matrix.T[::-1], ids))
-    order = order[starts_run(ids[order])]
-    return ids[order], matrix[order]
+
+def widened(matrix: np.ndarray) -> np.ndarray:
+    """Return floating-point numbers in double precision, and integers as they are."""
+    return matrix.astype(float, copy=False) if matrix.dtype.kind == "f" else matrix
 
 
 class Leaderboard:
-    """Keeps each query's ``k`` best matches, ties going to the smaller id.
+    """Keeps each query's ``k`` best among ``vectors``, whose ``ids`` ascend. Ties go to the smaller id.
 
     ``bar`` is the score that a match must reach: the query's kth score here or in an earlier shard.
     """
 
-    def __init__(self, queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.query_ids, self.queries = matrix_of(queries, vectors.shape[1])
-        self.bar = queries.sort_by("id")["bar"].fill_null(-np.inf).to_numpy().copy()
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, bar: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    ):
+        self.query_ids, self.queries, self.bar = query_ids, queries, bar.copy()
         self.ids, self.vectors, self.k = ids, vectors, k
-        self.rows = np.full((len(self.bar), k), -1)
-        self.scores = np.zeros((len(self.bar), k), vectors.dtype)
+        self.rows = np.full((len(bar), k), -1)
+        self.scores = np.zeros((len(bar), k), vectors.dtype)
+
+    def raised_bar(self, queries: np.ndarray, scores: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        """Return what each query's row of ``scores``, which are off by up to ``slack``, must reach to matter."""
+        bar = self.bar[queries] - slack
+        if scores.shape[1] > self.k and np.count_nonzero(scores >= bar[:, None]) > 4 * self.k * len(queries):
+            # One of the best may be the query's own row.
+            return np.maximum(bar, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1] - 2 * slack)
+        return bar
 
     def offer(self, queries: np.ndarray, rows: np.ndarray) -> None:
         """Score new pairs exactly, adding the products from left to right, and keep the best."""

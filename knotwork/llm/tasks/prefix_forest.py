@@ -1,107 +1,153 @@
 """Approximate maximum inner-product search on a forest of hash prefixes (Bawa and others, 2005).
 
-Vectors are scaled to the shard's longest one and lifted onto the unit sphere by one more coordinate,
+Vectors are scaled to the table's longest one and lifted onto the unit sphere by one more coordinate,
 which turns the largest inner product into the smallest angle (Neyshabur and Srebro, 2015). A hash bit
 is the side of a random hyperplane, and two vectors agree on it with probability ``1 - angle / pi``.
+
+A tree is the whole table sorted by hash string, so the rows below a prefix are one range of it, and a
+shard is one range too. A key is a tree's number followed by a hash string.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from knotwork.llm.tasks.arrays import expand_ranges, run_offsets, starts_run
-from knotwork.llm.tasks.leaderboard import Leaderboard
+from knotwork.llm.tasks.arrays import expand_ranges, run_offsets
+from knotwork.llm.tasks.layout import Layout
+from knotwork.llm.tasks.leaderboard import ROUNDING, Leaderboard
 
 _BITS = 32
 
-# Queries walk the trees in groups that can meet at most so many rows in all.
-_PAIRS_PER_GROUP = 1 << 20
-
-# Candidates are screened in single precision, which is off by less than this, before they are scored exactly.
-_ROUNDING = 1e-4
+# Queries that meet the same range of at least so many rows share one matrix product.
+_SHARED_RANGE_ROWS = 8
+_PRODUCTS_AT_ONCE = 1 << 20
 
 
-def _hashes(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Return the hash string of every point in every tree, as a row for each tree."""
-    sides = (points @ normals[: points.shape[1]] > 0 for normals in planes)
-    return np.array([np.packbits(bits, axis=1).view(">u4")[:, 0] for bits in sides], np.uint32)
+def _prefix_range(keys: np.ndarray, depth: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the first and the last key that share ``depth`` hash bits with each key."""
+    free = (1 << (_BITS - np.asarray(depth, np.int64))) - 1
+    return keys & ~free, keys | free
 
 
 @dataclass(frozen=True)
 class PrefixForest:
-    """For each tree the sorted ``hashes`` and their ``rows``. The rows below a node are a range of that array."""
+    """The hyperplanes of every tree, and the keys at which its cells start."""
 
     planes: np.ndarray
-    hashes: np.ndarray
-    rows: np.ndarray
+    scale: float
+    recall: float
+    cell_starts: np.ndarray
 
     @classmethod
-    def build(cls, vectors: np.ndarray, n_trees: int, seed: int) -> PrefixForest:
-        planes = np.random.default_rng(seed).standard_normal((n_trees, vectors.shape[1] + 1, _BITS), np.float32)
-        norms = np.linalg.norm(vectors, axis=1)
-        lifted = np.column_stack((vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)))
-        hashes = _hashes(lifted.astype(np.float32), planes)
-        rows = np.argsort(hashes, axis=1)
-        return cls(planes, np.take_along_axis(hashes, rows, axis=1), rows.astype(np.min_scalar_type(len(vectors))))
-
-    def search(self, board: Leaderboard, recall: float) -> None:
-        """Descend to each query's longest matching prefixes, then ascend in all trees together.
-
-        A query stops at the first depth at which any row that beats its kth score shares a prefix
-        with it, in some tree, with probability ``recall``. At depth 0 it has met every row.
+    def fit(cls, sample: np.ndarray, n_rows: int, scale: float, recall: float, n_trees: int, seed: int) -> PrefixForest:
+        """Draw the hyperplanes, and start a cell at every key of the sample."""
+        planes = np.random.default_rng(seed).standard_normal((n_trees, sample.shape[1] + 1, _BITS))
+        roots = np.arange(n_trees) << _BITS
+        forest = cls(planes, scale, recall, roots)
+        return replace(forest, cell_starts=np.union1d(roots, np.sort(forest.place(sample)[0], axis=0)[1:]))
+
+    @property
+    def n_cells(self) -> int:
+        return len(self.cell_starts)
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each row's key in every tree. Cells have no centre, so its distance from one is 0."""
+        scaled = vectors / self.scale
+        lift = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))
+        return self._keys(np.column_stack((scaled, lift))), np.zeros(len(vectors))
+
+    def cells_of(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.cell_starts, keys, side="right") - 1
+
+    def locate(self, queries: np.ndarray, ids: np.ndarray, layout: Layout) -> np.ndarray:
+        """Return each query's key in every tree."""
+        return self._keys(queries)
+
+    def route(
+        self, queries: np.ndarray, homes: np.ndarray, bar: np.ndarray, reached: np.ndarray, layout: Layout, reach: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ascend in all trees to the same depth: as far as ``bar`` demands, but to no more than ``reach`` shards.
+
+        ``reached`` counts the depths that a query has covered, from the longest prefix up.
         """
-        (n_trees, n_rows), norms = self.hashes.shape, np.linalg.norm(board.queries, axis=1)
-        scale = np.linalg.norm(board.vectors, axis=1).max()
-        points, directions = (board.vectors / scale).astype("f4"), (board.queries / norms[:, None]).astype("f4")
-        trees = np.arange(n_trees)[:, None] << _BITS
-        keys, probes = (trees | self.hashes).ravel(), (trees | _hashes(directions, self.planes)).T
-        for group in np.array_split(np.arange(len(probes)), -(-len(probes) * n_rows // _PAIRS_PER_GROUP)):
-            walk = _Walk(keys, self.rows, probes[group])
-            active = np.arange(len(group))
-            for depth in range(walk.matched.max(initial=0), -1, -1):
-                needed = board.bar[group] / (scale * norms[group]) - _ROUNDING
-                queries, rows = walk.ascend(active, depth)
-                close = _cosines(directions[group], queries, points, rows) >= needed[queries]
-                board.offer(group[queries[close]], rows[close])
-                cosines = np.clip(board.bar[group[active]] / (scale * norms[group[active]]), -1, 1)
-                active = active[(1 - (1 - np.arccos(cosines) / np.pi) ** depth) ** n_trees > 1 - recall]
-                if not len(active):
-                    break
-
-
-class _Walk:
-    """The range that each of a few queries has covered in each tree, and the rows that it has met."""
-
-    def __init__(self, keys: np.ndarray, rows: np.ndarray, probes: np.ndarray):
-        self.keys, self.rows, self.n_rows, self.probes = keys, rows.ravel(), rows.shape[1], probes
-        self.low = np.searchsorted(keys, probes)
-        self.high = self.low.copy()
+        shallowest = _BITS if reach == 1 < layout.per_copy else (layout.per_copy // reach).bit_length() - 1
+        now_reached = np.maximum(reached, _BITS + 1 - np.maximum(self._depth_for(bar, queries), shallowest))
+        first, stop = self._shards(homes, _BITS + 1 - now_reached, layout)
+        done_first, done_stop = self._shards(homes, np.minimum(_BITS + 1 - reached, _BITS), layout)
+        done_stop = np.where(reached[:, None] > 0, done_stop, done_first)
+        starts, lengths = np.hstack((first, done_stop)), np.hstack((done_first - first, stop - done_stop))
+        return lengths.sum(axis=1), expand_ranges(starts.ravel(), lengths.ravel()), now_reached
+
+    def index(self, vectors: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray]:
+        """Sort a shard by hash string."""
+        rows = np.argsort(keys, kind="stable")
+        return {"keys": keys[rows], "rows": rows.astype(np.int32)}
+
+    def search(self, board: Leaderboard, homes: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
+        """Descend to each query's longest matching prefix in a shard, and ascend until its kth score is safe."""
+        probes, points = homes[:, keys[0] >> _BITS], board.vectors[rows]
+        low = np.searchsorted(keys, probes)
+        high = low.copy()
         # In a sorted array the longest match is next to the place where the probe would go.
-        neighbours = keys.take([self.low - 1, self.low], mode="clip")
-        self.matched = _BITS - np.frexp((neighbours ^ probes).min(axis=0))[1]
-        self.met = np.zeros(len(probes) * self.n_rows, bool)
-
-    def ascend(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the ranges to the prefixes of ``depth`` bits, and return the new pairs of a query and a row."""
-        which, tree = np.nonzero(self.matched[queries] >= depth)
-        cell, width = (queries[which], tree), 1 << (_BITS - depth)
-        first = self.probes[cell] // width * width
-        low, high = np.searchsorted(self.keys, [first, first + width])
-        starts = np.concatenate((low, self.high[cell]))
-        lengths = np.concatenate((self.low[cell] - low, high - self.high[cell]))
-        self.low[cell], self.high[cell] = low, high
-        pairs = np.repeat(np.tile(cell[0], 2) * self.n_rows, lengths) + self.rows[expand_ranges(starts, lengths)]
-        pairs = np.sort(pairs[~self.met[pairs]].astype(np.int32))
-        self.met[pairs] = True
-        return np.divmod(pairs[starts_run(pairs)], self.n_rows)
-
-
-def _cosines(directions: np.ndarray, queries: np.ndarray, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Multiply out pairs that are sorted by query."""
-    cosines = np.empty(len(rows), np.float32)
-    for start, stop in pairwise(run_offsets(queries).tolist()):
-        cosines[start:stop] = points.take(rows[start:stop], axis=0) @ directions[queries[start]]
-    return cosines
+        matched = _BITS - np.frexp((keys.take([low - 1, low], mode="clip") ^ probes).min(axis=0))[1]
+        slack = ROUNDING * self.scale * np.linalg.norm(board.queries, axis=1)
+        for depth in range(matched.max(), -1, -1):
+            active = np.flatnonzero((matched >= depth) & (self._depth_for(board.bar, board.queries) <= depth))
+            first, last = _prefix_range(probes[active], depth)
+            wider_low, wider_high = np.searchsorted(keys, first), np.searchsorted(keys, last, side="right")
+            starts = np.concatenate((wider_low, high[active]))
+            lengths = np.concatenate((low[active] - wider_low, wider_high - high[active]))
+            low[active], high[active] = wider_low, wider_high
+            for asking, found in _screened(board, slack, points, np.tile(active, 2), starts, lengths):
+                board.offer(asking, rows[found])
+
+    def _keys(self, points: np.ndarray) -> np.ndarray:
+        sides = (points @ normals[: points.shape[1]] > 0 for normals in self.planes)
+        hashes = np.column_stack([np.packbits(bits, axis=1).view(">u4") for bits in sides]).astype(np.int64)
+        return np.arange(len(self.planes)) << _BITS | hashes
+
+    def _depth_for(self, bar: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Return the longest prefix that a row scoring ``bar`` shares, in some tree, with probability ``recall``."""
+        cosines = np.clip(bar / (self.scale * np.linalg.norm(queries, axis=1)), -1, 1)
+        agreement = np.clip(1 - np.arccos(cosines) / np.pi, ROUNDING, 1 - ROUNDING)
+        in_one_tree = 1 - (1 - self.recall) ** (1 / len(self.planes))
+        return np.minimum(np.log(in_one_tree) / np.log(agreement), _BITS).astype(np.int64)
+
+    def _shards(self, homes: np.ndarray, depths: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+        """Return the first shard, and the one after the last, that hold each query's prefix in each tree."""
+        first, last = map(self.cells_of, _prefix_range(homes, depths[:, None]))
+        tree_starts = np.arange(len(self.planes)) * layout.n_rows
+        start = np.minimum(layout.offsets[first], tree_starts + layout.n_rows - 1)
+        return layout.shard_at(start), layout.shard_at(np.maximum(layout.offsets[last + 1] - 1, tree_starts)) + 1
+
+
+def _screened(
+    board: Leaderboard,
+    slack: np.ndarray,
+    points: np.ndarray,
+    asking: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the pairs of an ``asking`` query and a place in its range that may reach its bar, some at a time."""
+    short = lengths < _SHARED_RANGE_ROWS
+    queries, places = np.repeat(asking[short], lengths[short]), expand_ranges(starts[short], lengths[short])
+    close = np.einsum("ij,ij->i", board.queries[queries], points[places]) >= (board.bar - slack)[queries]
+    found, n_found = [(queries[close], places[close])], 0
+
+    ranges = starts << _BITS | lengths
+    long = np.flatnonzero(~short)[np.argsort(ranges[~short])]
+    for group in np.split(long, run_offsets(ranges[long])[:-1])[1:]:
+        start, length = starts[group[0]], lengths[group[0]]
+        for together in np.array_split(asking[group], -(-len(group) * length // _PRODUCTS_AT_ONCE)):
+            scores = board.queries[together] @ points[start : start + length].T
+            which, place = np.nonzero(scores >= board.raised_bar(together, scores, slack[together])[:, None])
+            found.append((together[which], start + place))
+            if (n_found := n_found + len(place)) > _PRODUCTS_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, n_found = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))

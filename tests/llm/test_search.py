@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from knotwork.llm import queries, search
+from knotwork.llm.tasks import layout, prefix_forest
 from knotwork.llm.tasks.ball_tree import BallTree
 from knotwork.llm.tasks.leaderboard import Leaderboard
-from knotwork.llm.tasks.prefix_forest import PrefixForest, _Walk
+from knotwork.llm.tasks.prefix_forest import PrefixForest
 from tests.llm.corpora import stored, with_clashing_columns
 from tests.support import rows_of
 
@@ -33,9 +34,20 @@ def top_k(vectors, query_ids, k):
     return sorted(rows)
 
 
-def board_for(matrix, query_rows, k, bar=None):
-    block = {"id": query_rows, "vector": list(matrix[query_rows]), "bar": pa.array([bar] * len(query_rows), "f8")}
-    return Leaderboard(pa.table(block), np.arange(len(matrix)), matrix, k)
+def board_for(matrix, query_rows, k, bar=-np.inf):
+    bars = np.full(len(query_rows), bar)
+    return Leaderboard(np.array(query_rows), matrix[query_rows], bars, np.arange(len(matrix)), matrix, k)
+
+
+def forest_matches(matrix, query_rows, k):
+    """Search each tree as one shard, and pass the kth scores on from tree to tree."""
+    forest = PrefixForest.fit(matrix, len(matrix), np.linalg.norm(matrix, axis=1).max(), 0.9, n_trees=8, seed=0)
+    found, bar = [], np.full(len(query_rows), -np.inf)
+    for keys in forest.place(matrix)[0].T:
+        board = board_for(matrix, query_rows, k, bar)
+        forest.search(board, forest.locate(board.queries, board.query_ids, None), **forest.index(matrix, keys))
+        found, bar = found + matches(board), board.bar
+    return found
 
 
 def recall_of(found, exact):
@@ -77,23 +89,39 @@ def test_bounds_spare_most_leaves_and_a_shared_score_spares_all(monkeypatch):
 def test_the_forest_reaches_its_recall_without_any_structure(spread):
     rng = np.random.default_rng(1)
     matrix = rng.standard_normal((3000, 48)) * rng.lognormal(0, spread, (3000, 1))
-    board = board_for(matrix, list(range(60)), k=20)
-    PrefixForest.build(matrix, n_trees=64, seed=0).search(board, recall=0.9)
-    assert recall_of(matches(board), top_k(dict(enumerate(matrix)), range(60), 20)) >= 0.9
+    found = forest_matches(matrix, list(range(60)), k=20)
+    assert recall_of(found, top_k(dict(enumerate(matrix)), range(60), 20)) >= 0.9
 
 
 def test_the_forest_meets_few_rows_where_neighbours_are_close(monkeypatch):
-    matrix, met, ascend = clusters(4096), [], _Walk.ascend
-    monkeypatch.setattr(_Walk, "ascend", lambda *args: met.append(ascend(*args)) or met[-1])
-    board = board_for(matrix, list(range(50)), k=5)
-    PrefixForest.build(matrix, n_trees=64, seed=0).search(board, recall=0.9)
-    assert recall_of(matches(board), top_k(dict(enumerate(matrix)), range(50), 5)) >= 0.9
-    assert sum(len(rows) for _, rows in met) < 0.1 * 50 * 4096
+    matrix, met, screened = clusters(4096), [], prefix_forest._screened
+    monkeypatch.setattr(prefix_forest, "_screened", lambda *args: met.append(args[-1].sum()) or screened(*args))
+    assert recall_of(forest_matches(matrix, list(range(50)), k=5), top_k(dict(enumerate(matrix)), range(50), 5)) >= 0.9
+    assert sum(met) / 8 < 0.025 * 50 * 4096
+
+
+@pytest.mark.parametrize("function", [search.exact_top_k, search.approximate_top_k])
+def test_queries_among_clusters_visit_few_of_the_shards(spark, monkeypatch, function):
+    monkeypatch.setattr(search, "SHARD_ROWS", 400)
+    shares, visit = [], search._Index.visit
+
+    def counted(index, routed, *rest):
+        shares.append(routed.metrics["n_visits"] / routed.rows / index.layout.n_shards)
+        return visit(index, routed, *rest)
+
+    monkeypatch.setattr(search._Index, "visit", counted)
+    matrix = clusters(12_000)
+    vectors = embeddings(spark, enumerate(matrix))
+    found = sorted(rows_of(function(vectors, vectors.where("vec_id % 101 = 0"), 5)))
+    exact = top_k(dict(enumerate(matrix)), range(0, 12_000, 101), 5)
+    assert found == exact if function is search.exact_top_k else recall_of(found, exact) >= 0.9
+    assert sum(shares) < 0.15
 
 
 def test_shards_blocks_and_waves_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ROWS", 100)
     monkeypatch.setattr(search, "BLOCK_QUERIES", 25)
+    monkeypatch.setattr(layout, "WAVE_GROWTH", 2)
     matrix = np.random.default_rng(2).integers(-4, 5, (400, 6))
     matrix[::3] = matrix[0]
     vectors = embeddings(spark, enumerate(matrix), pa.int64())
