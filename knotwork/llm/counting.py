@@ -4,6 +4,10 @@ A join would shuffle one row for every n-gram occurrence, there and back. Here d
 blocks. A block sends each of its distinct keys once, with its count, to the shard that owns the key's
 range, and gets back bare totals in the same order. That costs about nine bytes for a key, and even a
 key in every document reaches its shard only once per block. Blocks and shards have bounded sizes.
+
+A large corpus has so many shards that a message to each would hold only a key or two. No sender
+therefore writes more than ``FAN_OUT`` in a wave. It addresses whole spans of shards, where a relay merges
+the questions of several senders into about a block's worth, asks on, and divides the answers.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +25,25 @@ from pyspark.sql.functions import col, monotonically_increasing_id
 
 from knotwork.llm.columns import valid_text
 from knotwork.llm.tasks.texts import bounded_slices
-from knotwork.llm.tasks.words import UNCOUNTED, Block, answers, block_row, joined, questions
+from knotwork.llm.tasks.words import (
+    UNCOUNTED,
+    Block,
+    answers,
+    block_row,
+    joined,
+    merged_questions,
+    passed_back,
+    questions,
+)
 from knotwork.plans.sizing import MAX_PARTITIONS, session_settings
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 
 BLOCK_BYTES = 6 << 20
 SHARD_KEYS = 2_500_000
+FAN_OUT = 256
+
+_QUESTIONS = "shard int, block long, role long, keys binary, counts binary"
+_ANSWERS = "shard int, block long, role long, totals binary, totals_without_tuning binary, n_odd_keys long"
 
 # The input partition in which a block was made, which is the upper part of its number.
 _ORIGIN = "int(shiftright(block, 33))"
@@ -60,6 +78,35 @@ def word_blocks(docs: DataFrame, role: Column) -> Snapshot:
     )
 
 
+def spans_for(n_shards: int) -> list[int]:
+    """Return for how many shards a message is meant on each leg of its way: as few legs as may be, and even ones."""
+    n_legs = next(n for n in count(1) if FAN_OUT**n >= n_shards)
+    fan_out = next(n for n in count(1) if n**n_legs >= n_shards)
+    return [fan_out**leg for leg in reversed(range(n_legs))]
+
+
+def _answered(asked: DataFrame, n_senders: int, n_shards: int, shards: range, spans: list[int]) -> DataFrame:
+    """Answer messages to ``shards``, of which each has come from at most ``n_senders`` for one role.
+
+    ``spans`` are those of the legs that are still to go.
+    """
+    if not spans:
+        by_shard = asked.repartitionById(min(len(shards), MAX_PARTITIONS), "shard").groupBy("shard")
+        return by_shard.applyInArrow(answers, _ANSWERS)
+    narrower = range(shards.start, shards.stop, spans[0])
+    n_relays = max(1, math.ceil(n_senders * narrower.step / shards.step))
+
+    def by_relay(rows: DataFrame, relay: str) -> GroupedData:
+        keyed = rows.selectExpr("*", f"(shard - {shards.start}) DIV {shards.step} AS span", f"{relay} AS relay")
+        keys = ("span", "relay", "role")
+        return keyed.repartition(min(len(shards) * n_relays, MAX_PARTITIONS), *keys).groupBy(*keys)
+
+    gathered = by_relay(asked, f"pmod(xxhash64(block), {n_relays})")
+    merged = gathered.applyInArrow(lambda rows: merged_questions(rows, n_shards, narrower), _QUESTIONS)
+    replies = settled(_answered(merged, n_relays, n_shards, narrower, spans[1:])).df
+    return gathered.cogroup(by_relay(replies, "block")).applyInArrow(passed_back, _ANSWERS)
+
+
 @dataclass(frozen=True)
 class CountedBlocks:
     """Word blocks, and for each the corpus-wide totals of its distinct keys in ascending order."""
@@ -76,7 +123,7 @@ class CountedBlocks:
         """
         n_waves = keys_per_word + 1
         per_wave = max(1, math.ceil(keys_per_word * blocks.metrics["n_positions"] / n_waves / SHARD_KEYS))
-        n_shards = n_waves * per_wave
+        n_shards, (widest, *spans) = n_waves * per_wave, spans_for(per_wave)
 
         def wave(shards: range) -> Snapshot:
             def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +132,10 @@ class CountedBlocks:
                         block = Block.at(batch, row)
                         yield from questions(number, block.role, keys_of(block), n_shards, shards).to_batches()
 
-            asked = blocks.df.mapInArrow(ask, "shard int, block long, role long, keys binary, counts binary")
-            schema = "shard int, block long, role long, totals binary, totals_without_tuning binary, n_odd_keys long"
-            by_shard = asked.repartitionById(min(per_wave, MAX_PARTITIONS), "shard").groupBy("shard")
-            return settled(by_shard.applyInArrow(answers, schema), n_odd="coalesce(sum(n_odd_keys), 0)")
+            answered = _answered(blocks.df.mapInArrow(ask, _QUESTIONS), blocks.rows, n_shards, shards, spans)
+            return settled(answered, n_odd="coalesce(sum(n_odd_keys), 0)")
 
-        waves = [wave(range(first, first + per_wave)) for first in range(0, n_shards, per_wave)]
+        waves = [wave(range(first, first + per_wave, widest)) for first in range(0, n_shards, per_wave)]
         return cls(blocks, union_all(done.df for done in waves), sum(done.metrics["n_odd"] for done in waves))
 
     def with_role(self, role: int) -> CountedBlocks:

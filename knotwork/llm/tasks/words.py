@@ -82,39 +82,72 @@ def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def questions(block: int, role: int, keys: np.ndarray, n_shards: int, shards: range) -> pa.Table:
-    """Address a block's distinct keys, with their counts, to those of ``shards`` whose ranges they fall in."""
+    """Address a block's distinct keys, with their counts, to those of ``shards`` whose ranges they fall in.
+
+    If ``shards`` has a step, each stands for all up to the next.
+    """
     width = -(-(2**64) // n_shards)
     asked = (keys >= shards.start * width) & (keys <= min(shards.stop * width, 2**64) - 1)
     keys, counts = np.unique(keys[asked], return_counts=True)
-    addresses = keys // width if n_shards > 1 else np.zeros(len(keys), int)
+    return _messages(block, role, keys, counts * (role != UNCOUNTED), n_shards, shards)
+
+
+def merged_questions(asked: pa.Table, n_shards: int, shards: range) -> pa.Table:
+    """Ask on behalf of several senders of one role, as the ``relay`` that they share."""
+    keys, places = _distinct_keys(asked)
+    counts = np.bincount(places, joined(asked["counts"]))
+    return _messages(asked["relay"][0].as_py(), asked["role"][0].as_py(), keys, counts, n_shards, shards)
+
+
+def answers(asked: pa.Table) -> pa.Table:
+    """Total the counts of one shard's keys, and give each sender the totals in the order in which it asked.
+
+    The first answer also says how many odd keys were counted, so the lowest bit can mark a kind of key.
+    """
+    (keys, places), counts = _distinct_keys(asked), joined(asked["counts"])
+    tuning = np.repeat(asked["role"].to_numpy() == TUNING, _sizes(asked))
+    totals, untuned = np.bincount(places, counts), np.bincount(places, counts * ~tuning)
+    return _replies(asked, places, totals, untuned, np.count_nonzero(keys[totals > 0] & 1))
+
+
+def passed_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    """Divide what a relay was ``answered`` among the senders for which it had ``asked``."""
+    answered = answered.sort_by("shard")
+    totals, untuned = joined(answered["totals"]), joined(answered["totals_without_tuning"].drop_null())
+    return _replies(asked, _distinct_keys(asked)[1], totals, untuned, pc.sum(answered["n_odd_keys"]).as_py())
+
+
+def _sizes(asked: pa.Table) -> np.ndarray:
+    return pc.binary_length(asked["keys"]).to_numpy() // 8
+
+
+def _distinct_keys(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.frombuffer(b"".join(asked["keys"].to_pylist()), "<u8"), return_inverse=True)
+
+
+def _messages(sender: int, role: int, keys: np.ndarray, counts: np.ndarray, n_shards: int, shards: range) -> pa.Table:
+    owners = (keys // -(-(2**64) // n_shards)).astype(int) if n_shards > 1 else np.zeros(len(keys), int)
+    addresses = owners - (owners - shards.start) % shards.step
     runs = list(pairwise(run_offsets(addresses).tolist()))
     columns = {
         "shard": pa.array([int(addresses[start]) for start, _ in runs], pa.int32()),
-        "block": [block] * len(runs),
+        "block": [sender] * len(runs),
         "role": [role] * len(runs),
         "keys": [keys[start:stop].astype("<u8").tobytes() for start, stop in runs],
-        "counts": [packed(counts[start:stop] * (role != UNCOUNTED)) for start, stop in runs],
+        "counts": [packed(counts[start:stop]) for start, stop in runs],
     }
     return pa.table(columns)
 
 
-def answers(asked: pa.Table) -> pa.Table:
-    """Total the counts of one shard's keys, and give each block the totals in the order in which it asked.
-
-    The first answer also says how many odd keys were counted, so the lowest bit can mark a kind of key.
-    """
-    sizes = pc.binary_length(asked["keys"]).to_numpy() // 8
-    keys, places = np.unique(np.frombuffer(b"".join(asked["keys"].to_pylist()), "<u8"), return_inverse=True)
-    counts, tuning = joined(asked["counts"]), asked["role"].to_numpy() == TUNING
-    totals, untuned = np.bincount(places, counts), np.bincount(places, counts * np.repeat(~tuning, sizes))
-    by_block = np.split(places, np.cumsum(sizes)[:-1])
-    others = [packed(untuned[own]) if wanted else None for own, wanted in zip(by_block, tuning)]
+def _replies(asked: pa.Table, places: np.ndarray, totals: np.ndarray, untuned: np.ndarray, n_odd: int) -> pa.Table:
+    by_sender, tuning = np.split(places, np.cumsum(_sizes(asked))[:-1]), asked["role"].to_numpy() == TUNING
+    others = [packed(untuned[own]) if wanted else None for own, wanted in zip(by_sender, tuning)]
     columns = {
         "shard": asked["shard"],
         "block": asked["block"],
         "role": asked["role"],
-        "totals": [packed(totals[own]) for own in by_block],
+        "totals": [packed(totals[own]) for own in by_sender],
         "totals_without_tuning": pa.array(others, pa.binary()),
-        "n_odd_keys": [np.count_nonzero(keys[totals > 0] & 1)] + [0] * (len(asked) - 1),
+        "n_odd_keys": [n_odd] + [0] * (len(asked) - 1),
     }
     return pa.table(columns)
