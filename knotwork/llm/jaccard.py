@@ -5,50 +5,52 @@ fragments. A document's set so falls into segments, each stored once. The overla
 counted in every fragment separately and then summed.
 
 Only pairs that can still reach the threshold are counted: their first common shingle has to come so
-early in both sets that enough is left behind it. That loses no link, and frequent words and shared
-passages, which come last, bring no pairs together. Shingles are compared by 64-bit hashes.
+early in both sets that enough is left behind it. Frequent words and shared passages come last, and so
+bring no pairs together. Documents that do share early shingles, as form letters do, meet in the cells
+of a grid with a small sketch of their segments. Only the pairs that the sketches cannot rule out leave
+a cell. None of this loses a link. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, lit
+from pyspark.sql.functions import expr, lit, xxhash64
 
 from knotwork.llm.counting import CountedBlocks, settled, word_blocks
+from knotwork.llm.sampling import one_row_per_id
+from knotwork.llm.tasks.cells import possible_pairs, whole_cells
 from knotwork.llm.tasks.shingles import ordered_sets, shingle_sets
 from knotwork.llm.tasks.words import COUNTED
 from knotwork.operators.components import with_leaders
-from knotwork.plans.skew import Salting, grid_join, lookup
+from knotwork.plans.sizing import partitions_for
+from knotwork.plans.skew import Salting, grid_sides, lookup
 from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot, union_all
 
-# One cell of a shingle's grid compares so many postings from either side.
-CELL_POSTINGS = 2000
+# One cell of a list's grid compares so many postings from either side.
+CELL_POSTINGS = 4000
+
+# Shuffling a posting takes about as long as comparing so many sketches.
+POSTING_COST = 200
 
 # A document in more pairs than this has its segments copied to several tasks.
 PAIRS_PER_COPY = 2000
 
-# Each step has so many times as many pivots for a shingle as the one before.
+# Each step has so many times as many pivots for a list as the one before.
 PIVOT_GROWTH = 64
 
+_SKETCH = ("size", "n_shared", "segment_sizes", "signature")
 _ORDERED_SETS = (
     "doc_id long, size long, n_shared long, fingerprint binary, prefix array<long>, "
-    "segments array<struct<fragment: int, grams: array<long>>>"
+    "segments array<struct<fragment: int, grams: array<long>>>, segment_sizes array<int>, signature binary"
 )
-
-
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Return ``doc_id, text``, where a repeated id has its smallest text. Only such rows are shuffled."""
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    repeated = snapshot(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.rows:
-        return texts
-    merged = lookup(texts, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(expr("min(text) AS text"))
-    return lookup(texts, repeated, "doc_id", "left_anti").unionByName(merged)
+_CANDIDATES = "doc_id long, other_id long, component long, other_component long, slack long"
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class JaccardJoin:
 
     Attributes:
         members: ``doc_id, n_shingles, representative`` for every document.
-        sets: ``doc_id, size, n_shared, prefix, segments`` for the representatives that might link.
+        sets: ``doc_id, prefix, segments`` and the sketch, for the representatives that might link.
     """
 
     threshold: Fraction
@@ -71,7 +73,8 @@ class JaccardJoin:
         Only ``doc_id`` and ``text`` are read. Words are split at ASCII white space, with A-Z lower-cased.
         A text of fewer than ``n`` words is one shingle. One that is null or has no word has the empty
         set, which links with nothing. Rows without an id are ignored, and a repeated id counts once,
-        with its smallest text. A similarity exactly at the threshold is a link.
+        with its smallest text. A similarity exactly at the threshold is a link, and an empty table
+        gives no rows. A text is never cut, so a task needs about fifty times the memory of its longest one.
 
         Args:
             band_bits: a fragment spans document frequencies that differ by up to this power of two.
@@ -79,7 +82,7 @@ class JaccardJoin:
         exact = Fraction(threshold).limit_denominator(10_000)
         if n < 1 or band_bits < 1 or not 0 < exact <= 1:
             raise ValueError("n and band_bits must be positive, and threshold above 0 and at most 1")
-        blocks = word_blocks(_one_row_per_id(docs), lit(COUNTED))
+        blocks = word_blocks(one_row_per_id(docs, "doc_id", "text"), lit(COUNTED))
         counted = CountedBlocks.of(blocks, lambda block: shingle_sets(block, n)[0], keys_per_word=1)
         sets = settled(counted.map(partial(ordered_sets, n=n, threshold=exact, band_bits=band_bits), _ORDERED_SETS)).df
 
@@ -103,11 +106,18 @@ class JaccardJoin:
         """Return ``doc_id, n_shingles, component_id``, the last being the smallest id that links lead to.
 
         A pair that is already connected need not be counted. So in each step only a few pivots of a
-        shingle meet its other holders, and then retire. The first is the most typical holder, which
+        list meet its other holders, and then retire. The first is the most typical holder, which
         gathers a group of near copies with one pair for each. Later ones come from outside the
-        shingle's largest component, until it has no such holder left and hence no pair undecided.
+        list's largest component, until it has no such holder left and hence no pair undecided.
         """
         postings, links, labels = self._postings(), [], None
+
+        def connected(candidates: Snapshot) -> Snapshot | None:
+            if not (candidates.rows and (found := settled(self._links(candidates))).rows):
+                return labels
+            links.append(found.select("doc_id AS src", "other_id AS dst"))
+            return _smallest_connected(links)
+
         for step in count():
             if not postings.rows:
                 break
@@ -115,32 +125,48 @@ class JaccardJoin:
             if not marked.rows:
                 break
             candidates = self._candidates(Snapshot(marked.df.where("pivot"), marked.metrics["n_pivots"]), marked)
-            if candidates.rows and (found := settled(self._links(candidates))).rows:
-                links.append(found.select("doc_id AS src", "other_id AS dst"))
-                labels = _smallest_connected(links)
+            if candidates.rows > marked.rows:
+                labels = connected(_most_promising(candidates))
+                candidates = _still_apart(candidates, labels)
+            labels = connected(candidates)
             postings = Snapshot(marked.df.where("pending").select(*postings.df.columns), marked.metrics["n_pending"])
         members = self.members.selectExpr("doc_id AS member", "n_shingles", "representative AS doc_id")
         labelled = _relabelled(members.withColumn("component", expr("doc_id")), labels)
         return labelled.selectExpr("member AS doc_id", "n_shingles", "component AS component_id")
 
     def _postings(self) -> Snapshot:
-        """List the shingles that could be the first one that a set has in common with a partner.
+        """Put each set, with its sketch, on lists such that any two that link share one.
 
-        ``reach`` is the size of the largest partner for which the rest of the set would be enough.
+        A set belongs on the list of each shingle that could be the first one that it has in common with a
+        partner. ``reach`` is the size of the largest partner for which the rest of the set would be enough.
+        Similar sets share many such lists. Those with the same smallest id are therefore pooled, unless
+        their holders differ so much that the pool would cost more.
         """
         above, below = self.threshold.as_integer_ratio()
         placed = self.sets.selectExpr("doc_id", "size", "n_shared", "posexplode(prefix) AS (place, gram)")
         reach = f"(n_shared - place) * {above + below} DIV {above} - size AS reach"
-        return loop_snapshot(placed.selectExpr("gram", "doc_id", "size", reach, "doc_id AS component"))
-
-    @staticmethod
-    def _candidates(pivots: Snapshot, postings: Snapshot) -> Snapshot:
-        columns = ("doc_id", "size", "reach", "component")
-        others = postings.select("gram", *(f"{name} AS other_{name}" for name in columns))
-        met = grid_join(pivots.select("gram", *columns), others, "gram", CELL_POSTINGS)
-        possible = met.where("component != other_component AND size <= other_reach AND other_size <= reach")
-        ends = "doc_id, other_doc_id"
-        return settled(possible.selectExpr(f"least({ends}) AS doc_id", f"greatest({ends}) AS other_id").distinct())
+        by_gram = loop_snapshot(placed.selectExpr("gram", "doc_id", reach)).df
+        lists = by_gram.groupBy("gram").agg(expr("min(doc_id) AS pool"), expr("count(*) AS n")).where("n > 1")
+        listed = lookup(by_gram, snapshot(lists), "gram")
+        holders = listed.groupBy("pool", "doc_id").agg(expr(f"sum(n + {POSTING_COST}) AS cost"))
+        pools = holders.groupBy("pool").agg(expr(f"count(*) + {POSTING_COST} > avg(cost) AS wasteful"))
+        chosen = lookup(listed, snapshot(pools.where("wasteful")), "pool", "left")
+        pooled = chosen.groupBy(expr("if(wasteful, gram, xxhash64(pool)) AS list"), "doc_id")
+        sketches = self.sets.selectExpr("doc_id", *_SKETCH, "doc_id AS component").hint("merge")
+        return loop_snapshot(pooled.agg(expr("max(reach) AS reach")).join(sketches, "doc_id"))
+
+    def _candidates(self, pivots: Snapshot, postings: Snapshot) -> Snapshot:
+        """Hold each pivot against the postings of its list, and return the pairs that may link."""
+        threshold, columns = self.threshold, ("list", "doc_id", "component", "reach", *_SKETCH)
+
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pairs for rows in whole_cells(batches) for pairs in possible_pairs(rows, threshold))
+
+        left, right, salts = grid_sides(pivots.select(*columns), postings.select(*columns), "list", CELL_POSTINGS)
+        sides = left.withColumn("pivot", lit(True)).unionByName(right.withColumn("pivot", lit(False)))
+        n_tasks = partitions_for(sides.sparkSession, postings.rows * (POSTING_COST if salts else 1))
+        cells = sides.withColumn("cell", xxhash64("list", *salts)).repartition(n_tasks, "cell")
+        return settled(cells.sortWithinPartitions("cell").mapInArrow(compared, _CANDIDATES).distinct())
 
     def _links(self, candidates: Snapshot) -> DataFrame:
         """Count each candidate's overlap fragment by fragment, and keep those whose sum is large enough."""
@@ -148,7 +174,7 @@ class JaccardJoin:
         sets = lookup(self.sets, involved.distinct("doc_id"), "doc_id", "left_semi")
         segments = sets.selectExpr("doc_id", "size", "inline(segments)")
         others = segments.selectExpr("doc_id AS other_id", "size AS other_size", "fragment", "grams AS other_grams")
-        joined = candidates.df
+        joined = candidates.df.select("doc_id", "other_id")
         for side, keys in ((segments, ["doc_id"]), (others, ["other_id", "fragment"])):
             busy = candidates.rows > PAIRS_PER_COPY
             salting = Salting.probe(candidates.df.select(keys[0]), PAIRS_PER_COPY) if busy else Salting()
@@ -164,20 +190,20 @@ class JaccardJoin:
 
 def _with_pivots(postings: DataFrame, step: int) -> Snapshot:
     """Keep the postings that can still join two components, and mark this step's pivots among them."""
-    holders = postings.groupBy("gram", "component").agg(
+    holders = postings.groupBy("list", "component").agg(
         expr("count(*) AS n"),
         expr("min(size) AS min_size"),
         expr("max(reach) AS max_reach"),
         expr("max(struct(reach / size AS slack, ~doc_id AS id)) AS typical"),
     )
-    grams = holders.groupBy("gram").agg(
+    lists = holders.groupBy("list").agg(
         expr("sum(n) - max(n) AS n_outside"),
         expr("max(struct(n, component)).component AS largest"),
         expr("min(min_size) AS min_size"),
         expr("max(max_reach) AS max_reach"),
         expr("~max(typical).id AS typical"),
     )
-    undecided = lookup(postings, loop_snapshot(grams.where("n_outside > 0")), "gram")
+    undecided = lookup(postings, loop_snapshot(lists.where("n_outside > 0")), "list")
     quota = PIVOT_GROWTH**step
     pivot = f"component != largest AND pmod(xxhash64({step}, doc_id), {2**40}) / {2**40} * n_outside < {quota}"
     marked = undecided.where("size <= max_reach AND min_size <= reach").selectExpr(
@@ -188,6 +214,21 @@ def _with_pivots(postings: DataFrame, step: int) -> Snapshot:
     return loop_snapshot(marked, n_pivots="count_if(pivot)", n_pending="count_if(pending)")
 
 
+def _most_promising(candidates: Snapshot) -> Snapshot:
+    """Return each component's candidate with the most slack. Counting these first makes most others needless."""
+    ends = candidates.df.selectExpr("explode(array(component, other_component)) AS end", "slack", "doc_id", "other_id")
+    best = ends.groupBy("end").agg(expr("max(struct(slack, doc_id, other_id)) AS pair"))
+    return snapshot(best.select("pair.doc_id", "pair.other_id").distinct())
+
+
+def _still_apart(candidates: Snapshot, labels: Snapshot | None) -> Snapshot:
+    if labels is None:
+        return candidates
+    labelled = lookup(candidates.df.select("doc_id", "other_id"), labels, "doc_id", "left")
+    both = lookup(labelled, labels.select("doc_id AS other_id", "label AS other_label"), "other_id", "left")
+    return snapshot(both.where("(label = other_label) IS NOT TRUE").select("doc_id", "other_id"))
+
+
 def _smallest_connected(links: list[Snapshot]) -> Snapshot:
     """Return ``doc_id, label`` for the ends of the links, where ``label`` is the smallest id connected to it."""
     edges = Snapshot(union_all(part.df for part in links), sum(part.rows for part in links))

@@ -15,6 +15,9 @@ from knotwork.llm.tasks.words import Block, extended
 
 _SEGMENT = pa.struct([("fragment", pa.int32()), ("grams", pa.list_(pa.int64()))])
 
+# A signature has at least so many bits for each shingle in which its set may differ from a linked one.
+_BITS_PER_DIFFERENCE = 16
+
 
 def shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Return each document's distinct shingle hashes in ascending order, and their offsets."""
@@ -32,6 +35,12 @@ def shingle_sets(block: Block, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[distinct], offsets_of(distinct)[offsets]
 
 
+def signature_of(grams: np.ndarray, size: int, threshold: Fraction) -> bytes:
+    """Return the parity of the ``grams`` that fall on each bit, for a set that has ``size`` in all."""
+    n_bits = 1 << max(6, (math.ceil(_BITS_PER_DIFFERENCE * size * (1 - threshold) / threshold) - 1).bit_length())
+    return np.packbits(np.bincount(grams % n_bits, minlength=n_bits) & 1).tobytes()
+
+
 def ordered_sets(block: Block, totals: np.ndarray, n: int, threshold: Fraction, band_bits: int) -> pa.Table:
     """Describe each document's set, given the document frequencies of the block's distinct shingles.
 
@@ -43,7 +52,7 @@ def ordered_sets(block: Block, totals: np.ndarray, n: int, threshold: Fraction,
     frequencies = totals[np.unique(grams, return_inverse=True)[1]]
     sizes, n_shared = np.diff(offsets), np.diff(offsets_of(frequencies > 1)[offsets])
     linkable = np.flatnonzero((sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator))
-    fingerprints, prefixes, segments = ([None] * len(sizes) for _ in range(3))
+    fingerprints, prefixes, segments, segment_sizes, signatures = ([None] * len(sizes) for _ in range(5))
     spelled_out = set()
     for doc in linkable[np.argsort(block.doc_ids.to_numpy()[linkable])].tolist():
         own = slice(offsets[doc], offsets[doc + 1])
@@ -55,6 +64,8 @@ def ordered_sets(block: Block, totals: np.ndarray, n: int, threshold: Fraction,
         shared, fragments = grams[own][order].view(np.int64), np.frexp(frequencies[own][order])[1] // band_bits
         prefixes[doc] = shared[: len(shared) - math.ceil(threshold * int(sizes[doc])) + 1]
         segments[doc] = [(fragments[start], shared[start:stop]) for start, stop in pairwise(run_offsets(fragments))]
+        segment_sizes[doc] = np.bincount(fragments).astype(np.int32)
+        signatures[doc] = signature_of(shared, int(sizes[doc]), threshold)
     columns = {
         "doc_id": block.doc_ids,
         "size": sizes,
@@ -62,5 +73,7 @@ def ordered_sets(block: Block, totals: np.ndarray, n: int, threshold: Fraction,
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "prefix": pa.array(prefixes, pa.list_(pa.int64())),
         "segments": pa.array(segments, pa.list_(_SEGMENT)),
+        "segment_sizes": pa.array(segment_sizes, pa.list_(pa.int32())),
+        "signature": pa.array(signatures, pa.binary()),
     }
     return pa.table(columns)

@@ -1,11 +1,18 @@
 """The Jaccard join, against counting the overlap of every pair."""
 
 import random
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from knotwork.llm import counting, jaccard, queries
 from knotwork.llm.jaccard import JaccardJoin
+from knotwork.llm.tasks.cells import Signatures, whole_cells
+from knotwork.llm.tasks.shingles import signature_of
 from tests.llm.corpora import ODD_TEXTS, documents, jaccard_components, jaccard_links, prose, stored
 from tests.support import assert_rows, rows_of
 
@@ -23,6 +30,13 @@ def tangle(n_docs):
     return {doc - 5: " ".join(rng.sample("abcdefghijklmn", rng.randint(5, 9))) for doc in range(n_docs)}
 
 
+def form_letters(n_docs, n_slots=20):
+    """One text of 300 words, with slots that each take one of four words."""
+    rng, slots = random.Random(5), range(7, 7 + 14 * n_slots, 14)
+    filled = ([f"w{at}-{rng.randrange(4)}" if at in slots else f"w{at}" for at in range(300)] for _ in range(n_docs))
+    return dict(enumerate(map(" ".join, filled)))
+
+
 def test_odd_rows_and_similarities_exactly_at_the_threshold(spark):
     words = [f"w{place}" for place in range(14)]
     chain = [words[:12], words[:11], words[:13], words[2:]]
@@ -39,7 +53,8 @@ def test_no_link_is_lost_over_many_steps_blocks_and_salts(spark, monkeypatch):
     for name, value in limits.items():
         monkeypatch.setattr(jaccard, name, value)
     monkeypatch.setattr(counting, "BLOCK_BYTES", 4000)
-    monkeypatch.setattr(counting, "SHARD_KEYS", 200)
+    monkeypatch.setattr(counting, "SHARD_KEYS", 100)
+    monkeypatch.setattr(counting, "FAN_OUT", 2)
     texts = tangle(90)
     join = JaccardJoin.of(documents(spark, texts.items()), n=1, threshold=0.75, band_bits=1)
     assert_rows(join.components(), jaccard_components(texts, 1, 0.75))
@@ -58,6 +73,42 @@ def test_large_groups_and_shared_passages_cost_a_linear_number_of_pairs(spark, m
     assert sum(counted) < 5 * 400
 
 
+def test_form_letters_shuffle_rows_in_proportion_to_their_number(spark, monkeypatch):
+    shuffled, candidates = [], JaccardJoin._candidates
+
+    def counted(join, pivots, postings):
+        pairs = candidates(join, pivots, postings)
+        shuffled[-1] += pivots.rows + postings.rows + pairs.rows
+        return pairs
+
+    monkeypatch.setattr(JaccardJoin, "_candidates", counted)
+    for n_docs in (1600, 800, 400):
+        shuffled.append(0)
+        texts = form_letters(n_docs)
+        texts |= {-1 - doc: texts[doc].replace("w1 ", "other ") for doc in range(5)}
+        found = JaccardJoin.of(documents(spark, texts.items()), n=3, threshold=0.9).components()
+    assert_rows(found, jaccard_components(texts, 3, 0.9))
+    assert shuffled[0] < 2.3 * shuffled[1] < 2.3**2 * shuffled[2] and shuffled[0] < 25 * 1600
+
+
+def test_form_letters_that_link_in_chains_are_all_found(spark):
+    texts = form_letters(300, n_slots=9)
+    found = JaccardJoin.of(documents(spark, texts.items()), n=3, threshold=0.9).components()
+    assert_rows(found, jaccard_components(texts, 3, 0.9))
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(-300, 300), min_size=1), min_size=2, max_size=2), st.sampled_from([1, 4]))
+def test_signatures_of_any_widths_never_overstate_a_difference(sets, fold):
+    signatures = pa.chunked_array([[signature_of(np.array(list(own)), len(own), Fraction(1, 2)) for own in sets]])
+    assert Signatures(signatures).differences(np.array([0]), np.array([1]), fold) <= len(sets[0] ^ sets[1])
+
+
+def test_no_cell_is_cut_between_batches():
+    batches = [pa.record_batch({"cell": pa.array(cells, "i8")}) for cells in ([1, 2], [2], [], [3], [3, 4, 5], [5])]
+    assert [rows["cell"].to_pylist() for rows in whole_cells(batches)] == [[1], [2, 2], [3, 3, 4], [5, 5]]
+
+
 def test_dropping_keeps_whole_rows_also_when_nothing_is_broadcast(spark, as_if_huge):
     base = prose(0, 200)
     rows = [(7, edited(base, 1, 1)), (4, " ".join(base)), (4, " ".join(base)), (9, " ".join(base).upper())]
