@@ -2,23 +2,25 @@
 
 Both steps are one-versus-one linear support vector machines over hashed character n-grams of the
 whole text. Close relatives so get a machine that looks only for what separates them, and a text is
-held against the pairs of one family instead of all pairs of languages.
+held against the pairs of one family instead of all pairs of languages. A machine has 64 KB of weights,
+and every task gets all of them: about 700 for 150 languages.
 """
 
+import math
 from collections.abc import Collection, Iterator, Mapping
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import broadcast
+from pyspark.sql.functions import broadcast, col
 
 from knotwork.llm.columns import over_texts, valid_text
 from knotwork.llm.sampling import sample_per_label
-from knotwork.llm.tasks.margins import N_FEATURES, Choice, LanguageModel, fit_svm, profiles
+from knotwork.llm.tasks.margins import N_FEATURES, Choice, LanguageModel, fit_svm, lookalikes, profiles
 from knotwork.plans.snapshots import snapshot
 
-# ISO 639-1 codes by language family. Any other label is a family of its own.
+# ISO 639-1 codes by language family. Other labels are grouped by how their texts look.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -32,9 +34,6 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
 }
 
-# A machine has 64 KB of weights and every task gets all of them.
-MAX_MACHINES = 2000
-
 _BATCH_BYTES = 1 << 20
 _PROFILE = pa.struct([("features", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
@@ -46,8 +45,28 @@ def _duels(members: Mapping[str, list[str]]) -> Iterator[tuple[list[str], list[s
         yield from (([first], [second]) for first, second in combinations(languages, 2))
 
 
+def _lookalike_families(sample: DataFrame, labels: list[str]) -> dict[str, str]:
+    """Give labels of no known family one by their mean profiles, named after its members.
+
+    Families of about the cube root of twice the number of labels need the fewest machines.
+    """
+    if len(labels) < 2:
+        return {label: label for label in labels}
+
+    def summed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        features, values = (np.concatenate(rows[name].to_numpy()) for name in ("features", "values"))
+        return pa.table({"label": rows["label"][:1], "total": [np.bincount(features, values, N_FEATURES).astype("f4")]})
+
+    by_label = sample.where(col("label").isin(labels)).groupBy("label")
+    totals = by_label.applyInArrow(summed, "label string, total array<float>").toArrow().sort_by("label")
+    groups = lookalikes(np.stack(totals["total"].to_numpy()), math.ceil((2 * len(labels)) ** (1 / 3)))
+    named = [totals["label"].take(group).to_pylist() for group in groups]
+    return {label: "+".join(members) for members in named for label in members}
+
+
 def _fit_machines(sample: DataFrame, duels: list, per_side: int, cost: float) -> np.ndarray:
-    """Fit each machine in a task of its own, and return a column of weights for each."""
+    """Fit the machines side by side in tasks, and return a column of weights for each."""
     roles = [
         {"machine": machine, "label": label, "sign": sign, "quota": max(1, per_side // len(side))}
         for machine, duel in enumerate(duels)
@@ -63,8 +82,10 @@ def _fit_machines(sample: DataFrame, duels: list, per_side: int, cost: float) ->
         return pa.table({"machine": rows["machine"][:1], "weights": [fit_svm(examples, rows["sign"].to_numpy(), cost)]})
 
     cast = sample.join(broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
-    by_machine = cast.where("draw < quota").repartition(4 * len(duels), "machine").groupBy("machine")
-    fitted = by_machine.applyInArrow(fit, "machine long, weights array<float>").toArrow().sort_by("machine")
+    n_tasks = min(len(duels), 4 * sample.sparkSession.sparkContext.defaultParallelism)
+    taking_part = cast.where("draw < quota").withColumn("machine", col("machine").cast("int"))
+    by_machine = taking_part.repartitionById(n_tasks, "machine").groupBy("machine")
+    fitted = by_machine.applyInArrow(fit, "machine int, weights array<float>").toArrow().sort_by("machine")
     return np.stack(fitted["weights"].to_numpy(), axis=1)
 
 
@@ -76,10 +97,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``doc_id, text, lang``; other columns are not read.
 
-    Rows with a null or without a letter teach nothing, and a repeated row counts once. A model that
-    saw one language always answers with it, and one that saw none always answers ``und``.
+    Rows with a null or without a letter teach nothing, and a repeated row counts once. An id with two
+    labels is an example of both, with its smallest text. A model that saw one language always answers
+    with it, and one that saw none, as from an empty table, always answers ``und``.
 
     Args:
+        families: the labels of each family. Any number of others may occur, and are grouped by their profiles.
         docs_per_language: the bound on the training sample. Each side of a machine gets about so
             many whole documents, which the languages of a family share evenly.
         cost: the penalty for a training text on the wrong side of the margin.
@@ -92,12 +115,11 @@ def train_language_model(
     sample = snapshot(profiled.select("doc_id", "label", "draw", "profile.*"), labels="collect_set(label)")
 
     family_of = {code: family for family, codes in families.items() for code in codes}
+    family_of |= _lookalike_families(sample.df, sorted(set(sample.metrics["labels"]) - set(family_of)))
     members: dict[str, list[str]] = {}
-    for family, label in sorted((family_of.get(label, label), label) for label in sample.metrics["labels"]):
+    for family, label in sorted((family_of[label], label) for label in sample.metrics["labels"]):
         members.setdefault(family, []).append(label)
     n_machines = [len(names) * (len(names) - 1) // 2 for names in (members, *members.values())]
-    if sum(n_machines) > MAX_MACHINES:
-        raise ValueError(f"{sum(n_machines)} pairs are too many; group the labels into families")
     weights = _fit_machines(sample.df, list(_duels(members)), docs_per_language, cost)
     between, *within = map(np.ascontiguousarray, np.split(weights, np.cumsum(n_machines)[:-1], axis=1))
     choices = {family: Choice(members[family], columns) for family, columns in zip(members, within)}
@@ -109,7 +131,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 
     ``score`` is a confidence from 0 to 1 that falls with the winner's narrowest margin at either
     step. An exact tie goes to the name that sorts first. A text that is null or has no letter is
-    ``und`` with score 0.
+    ``und`` with score 0. A text is never cut, so a task needs about eighty times the memory of its longest one.
     """
     return over_texts(model.predict, text, "family string, lang string, score double", _BATCH_BYTES)
 

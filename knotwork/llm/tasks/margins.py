@@ -45,6 +45,21 @@ def profiles(texts: pa.Array) -> Iterator[Profile]:
         yield features.astype(np.int32), np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
 
 
+def lookalikes(totals: np.ndarray, size: int) -> list[list[int]]:
+    """Group rows by the mean cosine between their members, always joining the closest two that fit in ``size``."""
+    directions = totals / np.linalg.norm(totals, axis=1)[:, None]
+    cosines, sizes = (directions @ directions.T).astype(float).round(5), np.ones(len(totals), int)
+    np.fill_diagonal(cosines, -np.inf)
+    groups = {row: [row] for row in range(len(totals))}
+    while (possible := np.where(sizes[:, None] + sizes <= size, cosines, -np.inf)).max() > -np.inf:
+        kept, joined = sorted(divmod(int(possible.argmax()), len(sizes)))
+        cosines[kept] = cosines[:, kept] = np.average(cosines[[kept, joined]], axis=0, weights=sizes[[kept, joined]])
+        cosines[joined] = cosines[:, joined] = -np.inf
+        sizes[kept] += sizes[joined]
+        groups[kept] += groups.pop(joined)
+    return [sorted(group) for group in groups.values()]
+
+
 def fit_svm(examples: Sequence[Profile], signs: np.ndarray, cost: float, tolerance: float = 0.05) -> np.ndarray:
     """Fit squared hinge loss by dual coordinate descent (Hsieh and others, 2008), both sides weighing alike.
 

@@ -37,6 +37,17 @@ def stored(data_dir, name, *columns):
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def with_changed_column(data_dir, folder, name, column, change):
+    """Copy the documents and labels to ``folder``, with ``change(doc_id, value)`` in one column of one of them."""
+    for other in ("documents", "labels"):
+        table = pq.read_table(f"{data_dir}/{other}.parquet")
+        if other == name:
+            values = pa.array([change(*row) for row in stored(data_dir, name, "doc_id", column)], table[column].type)
+            table = table.set_column(table.column_names.index(column), column, values)
+        pq.write_table(table, folder / f"{other}.parquet")
+    return str(folder)
+
+
 def fold_of(doc_id, n_folds):
     return zlib.crc32(str(doc_id).encode()) % n_folds
 

@@ -1,13 +1,17 @@
 """Language identification, on made-up languages and by held-out accuracy."""
 
+import random
+from collections import Counter
+from itertools import combinations, permutations
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from knotwork.llm import language, queries
-from knotwork.llm.tasks.margins import N_FEATURES, Choice, fit_svm
-from tests.llm.corpora import documents, fold_of, prose, stored
+from knotwork.llm.tasks.margins import N_FEATURES, Choice, fit_svm, profiles
+from tests.llm.corpora import documents, fold_of, prose, stored, with_changed_column
 from tests.support import rows_of
 
 # Two pairs of close relatives, which differ in one syllable, and a language of no known family.
@@ -70,6 +74,51 @@ def test_one_language_or_none_to_learn_from(spark):
     assert identified(spark, none, ["hola"]) == [("und", "und", 0.0)]
 
 
+def test_a_hundred_and_fifty_labels_of_no_known_family(spark):
+    rng, sounds = random.Random(0), [first + second for first in "bcdfghjklmnprstvwz" for second in "aeiouy"]
+    stocks = [rng.sample(sounds, 5) for _ in range(25)]
+    syllables = {f"x{number:03}": stocks[number % 25] + rng.sample(sounds, 3) for number in range(150)}
+    rows = [(code, " ".join(prose(seed, 60, parts))) for code, parts in syllables.items() for seed in range(4)]
+    many = language.train_language_model(documents(spark, [(doc, text, code) for doc, (code, text) in enumerate(rows)]))
+    assert sum(choice.weights.shape[1] for choice in (many.families, *many.languages.values())) < 800
+    found = identified(spark, many, [" ".join(prose(99, 60, parts)) for parts in syllables.values()])
+    assert mean(code == wanted and score >= 0.5 for (_, code, score), wanted in zip(found, syllables)) >= 0.95
+
+
+def test_an_id_with_two_labels_is_an_example_of_both(spark):
+    twice = language.train_language_model(documents(spark, [(1, "hej", "sv"), (1, "hej", "da")]))
+    assert twice.languages["germanic"].names == ["da", "sv"]
+    assert identified(spark, twice, ["hej"])[0][2] == pytest.approx(0.5, abs=0.1)
+
+
+def test_predictions_are_the_votes_of_the_machines_counted_one_by_one(spark, model):
+    def winner(choice, profile):
+        votes = Counter(choice.names[:1] if len(choice.names) == 1 else [])
+        for weights, (first, second) in zip(choice.weights.T, combinations(choice.names, 2)):
+            votes[first if sum(weights[feature] * value for feature, value in zip(*profile)) >= 0 else second] += 1
+        return votes.most_common(1)[0][0]
+
+    mixed = [" ".join(prose(7, 30, one) + prose(8, 10, other)) for one, other in permutations(SYLLABLES.values(), 2)]
+    families = [(winner(model.families, profile), profile) for profile in profiles(pa.array(mixed))]
+    expected = [(family, winner(model.languages[family], profile)) for family, profile in families]
+    assert [found[:2] for found in identified(spark, model, mixed)] == expected
+
+
+def test_a_profile_holds_the_frequencies_of_the_letter_runs():
+    letters = " hej då hej "
+    counts = Counter(letters[at : at + n] for n in range(1, 5) for at in range(len(letters) - n + 1))
+    ((_, values),) = profiles(pa.array(["Hej, då 42 HEJ"]))
+    assert sorted(values**2) == pytest.approx(sorted(n / counts.total() for n in counts.values()))
+
+
+def test_held_out_labels_change_nothing(spark, data_dir, tmp_path):
+    def mislabelled(doc, lang):
+        return "zz" if fold_of(doc, 4) == 2 else lang
+
+    changed = with_changed_column(data_dir, tmp_path, "documents", "lang", mislabelled)
+    assert sorted(rows_of(queries.language_id(spark, changed))) == sorted(rows_of(queries.language_id(spark, data_dir)))
+
+
 def test_the_machine_reaches_the_optimum_and_a_tie_goes_to_the_first_name():
     examples = [(np.array([feature]), np.ones(1)) for feature in (0, 1)]
     weights = fit_svm(examples, np.array([1, -1]), cost=2.0, tolerance=1e-9)
