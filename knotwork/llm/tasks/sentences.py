@@ -95,23 +95,27 @@ def bags_of(texts: pa.Array, cues: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence is toxic with the log-odds of ``bias`` plus the ``weights`` of the ``cues`` in it.
+    """A leaky noisy-or. Hazards add up, and a hazard ``h`` is a probability of ``1 - exp(-h)``.
 
-    The bias stands for offence that no cue explains. A text with more than the ``usual_sentences`` gets
-    no more of it than a usual one, so that length alone never makes it toxic.
+    A sentence has the log-odds of ``bias`` plus the ``weights`` of the ``cues`` in it, and its hazard is
+    what they add to that of a sentence without any. The ``leak`` stands for offence that no cue explains.
+    Every document has it once, spread over its sentences, so length alone makes no text toxic.
     """
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
-    usual_sentences: float = 1.0
+    leak: float = 0.0
+
+    def hazards(self, logits: np.ndarray) -> np.ndarray:
+        """Return the hazards of sentences with these log-odds, without the leak. Fitting and scoring both use it."""
+        return np.maximum(0, np.logaddexp(0, logits) - np.logaddexp(0, self.bias))
 
     def assess(self, texts: pa.Array, min_sentence_score: float) -> pa.Array:
         sentences = Sentences.of(texts)
         (where, which), docs = sentences.matches(self.cues), owners_of(sentences.per_doc)
-        hazards = np.logaddexp(0, self.bias + np.bincount(where, self.weights[which], len(docs)))
-        surplus = np.maximum(0, 1 - self.usual_sentences / sentences.per_doc[docs])
-        hazards = np.maximum(0, hazards - surplus * np.logaddexp(0, self.bias))
+        logits = self.bias + np.bincount(where, self.weights[which], len(docs))
+        hazards = self.hazards(logits) + self.leak / sentences.per_doc[docs]
         scores, doc_scores = -np.expm1(-hazards), 0.0 - np.expm1(-np.bincount(docs, hazards, len(texts)))
         found = np.flatnonzero(scores >= min_sentence_score)
         spans = pa.StructArray.from_arrays(
@@ -124,31 +128,33 @@ class ToxicityModel:
 def fit_noisy_or(bags: pa.Table, cues: np.ndarray, leanings: np.ndarray, ridge: float, max_steps: int) -> ToxicityModel:
     """Maximize the weighted likelihood of the bags' labels, by resilient propagation.
 
-    A document is toxic unless all its sentences are clean. The sentences without a cue all have the
-    same score, so they enter only as a count. A weight is pulled not towards 0 but towards a learned
-    multiple of its cue's leaning; otherwise an insult that always came with others would get none.
+    A document is toxic unless all its sentences are clean. The sentences without a cue enter
+    only through the leak, which is learned as what the bias gives a document of the usual length. A
+    weight is pulled not towards 0 but towards a learned multiple of its cue's leaning; otherwise an
+    insult that always came with others would get none.
     """
     n_sentences, importance = bags["n_sentences"].to_numpy(), bags["importance"].to_numpy()
     toxic, firsts = bags["label"].to_numpy(), offsets_of(n_sentences)
     hit_sentences = firsts[pc.list_parent_indices(bags["sentences"])] + pc.list_flatten(bags["sentences"]).to_numpy()
     cued, where = np.unique(hit_sentences, return_inverse=True)
     which, docs = pc.list_flatten(bags["cues"]).to_numpy(), np.searchsorted(firsts, cued, side="right") - 1
-    n_plain = n_sentences - np.bincount(docs, minlength=len(bags))
-    ridges = np.append([_SHARED_RIDGE] * 2, np.full(len(cues), ridge))
+    ridges, usual = np.append([_SHARED_RIDGE] * 2, np.full(len(cues), ridge)), n_sentences.mean()
 
     def model_at(point: np.ndarray) -> ToxicityModel:
-        return ToxicityModel(cues, point[1] * leanings + point[2:], float(point[0]), float(n_sentences.mean()))
+        (bias, trust), own = point[:2], point[2:]
+        return ToxicityModel(cues, trust * leanings + own, float(bias), float(usual * np.logaddexp(0, bias)))
 
     def gradient(model: ToxicityModel) -> np.ndarray:
-        hazards = np.logaddexp(0, model.bias + np.bincount(where, model.weights[which]))
-        plain_hazard = np.logaddexp(0, model.bias)
-        totals = np.bincount(docs, hazards, len(bags)) + n_plain * plain_hazard
+        logits = model.bias + np.bincount(where, model.weights[which])
+        totals = np.bincount(docs, model.hazards(logits), len(bags)) + model.leak
         by_doc = importance * np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        by_sentence = by_doc[docs] * -np.expm1(-hazards)
+        by_hazard = by_doc[docs] * (logits >= model.bias)
+        by_sentence = by_hazard * -np.expm1(-np.logaddexp(0, logits))
         by_cue = np.bincount(which, by_sentence[where], len(cues))
-        return np.append([by_sentence.sum() - np.expm1(-plain_hazard) * (by_doc @ n_plain), by_cue @ leanings], by_cue)
+        by_base = (usual * by_doc.sum() - by_hazard.sum()) * -np.expm1(-np.logaddexp(0, model.bias))
+        return np.append([by_sentence.sum() + by_base, by_cue @ leanings], by_cue)
 
-    point = np.append(-np.log1p(n_sentences.mean()), np.zeros(len(cues) + 1))
+    point = np.append([-np.log1p(usual), 1], np.zeros(len(cues)))
     steps, last = np.full(len(point), 0.1), np.zeros(len(point))
     for _ in range(max_steps):
         slope = np.sign(gradient(model_at(point)) + ridges * point)

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import desc, expr
+from pyspark.sql.functions import expr
 
 from knotwork.llm.columns import over_texts
 from knotwork.llm.sampling import sample_per_label
@@ -45,8 +45,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return lookup(sample, snapshot(novel), ["doc_id", "label"])
 
 
-def _likely_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the words and stems that lean most clearly towards the toxic documents, and their log-odds."""
+def _likely_cues(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return all words and stems that lean clearly towards the toxic documents, and their log-odds."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +60,7 @@ def _likely_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[
     rated = totals.selectExpr("*", f"{evidence} AS evidence", f"{leaning} AS leaning")
     likely = rated.where(f"evidence >= {_MIN_EVIDENCE} OR (n_toxic = n AND n > 1)")
     telling = likely.where(f"n_toxic * {1 - toxic_share}D >= (n - n_toxic) * {_MIN_RATIO * toxic_share}D")
-    cues = telling.orderBy(desc("evidence"), "feature").limit(max_cues).toArrow()
+    cues = telling.select("feature", "leaning").toArrow().sort_by("feature")
     return cues["feature"].to_numpy(), cues["leaning"].to_numpy()
 
 
@@ -68,19 +68,18 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     docs_per_class: int = 4000,
-    max_cues: int = 5000,
     ridge: float = 0.1,
     max_steps: int = 5000,
 ) -> ToxicityModel:
     """Learn from the ``doc_id, text`` of ``docs`` and the ``doc_id, toxic`` of ``labels``.
 
     Other columns are not read. Rows with a null and texts without a word teach nothing, and copies
-    of a text count once. Without a toxic example the model scores everything 0.
+    of a text count once. An id with both labels is an example of each, with its smallest text. Without a
+    toxic example, as from empty tables, the model scores everything 0.
 
     Args:
         docs_per_class: the bound on the training sample. About so many whole documents are drawn from
             each class, and are weighted back to their shares among the labels.
-        max_cues: the most words and stems that may get a weight.
         ridge: how strongly a weight is held to what its cue's counts alone suggest.
         max_steps: a fit that has not converged by then ends with a warning.
     """
@@ -94,7 +93,7 @@ def train_toxicity_model(
     if not share:
         return harmless
 
-    cues, leanings = _likely_cues(sample.df, share, max_cues)
+    cues, leanings = _likely_cues(sample.df, share)
     bag = over_texts(
         partial(bags_of, cues=cues), "text", "n_sentences long, sentences array<long>, cues array<int>", _BATCH_BYTES
     )
@@ -113,11 +112,12 @@ def assess_toxicity(text: Column | str, model: ToxicityModel, min_sentence_score
     ``score`` is the probability that some sentence is toxic, and 0 for a text that is null or has no
     word. ``sentences`` lists those that reach ``min_sentence_score``, in order, as ``start, end,
     score``. Offsets count characters from 0, from a sentence's first word to the end of its last.
+    A text is never cut, so a task needs about eighty times the memory of its longest one.
     """
     returns = "score double, sentences array<struct<start: long, end: long, score: double>>"
     return over_texts(partial(model.assess, min_sentence_score=min_sentence_score), text, returns, _BATCH_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep, unchanged, the rows whose ``text`` scores below ``threshold``."""
+    """Keep, unchanged, the rows whose ``text`` scores below ``threshold``. Repeated rows share their fate."""
     return docs.where(assess_toxicity("text", model)["score"] < threshold)

@@ -2,12 +2,16 @@
 
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from knotwork.llm import queries, toxicity
+from knotwork.llm.tasks.sentences import Sentences, bags_of, fit_noisy_or
 from tests import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, fold_of, prose, stored, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, fold_of, prose, stored, with_changed_column, with_clashing_columns
 from tests.support import frame, rows_of
 
 INSULTS = ("blorfhead", "snixxer", "wumbat")
@@ -54,6 +58,47 @@ def test_sentences_combine_by_noisy_or_and_stems_carry_over(spark, model):
     assert min(first, last) > 10 * middle
 
 
+def test_scores_are_the_noisy_or_worked_out_sentence_by_sentence(spark, model):
+    weights = dict(zip(model.cues.tolist(), model.weights.tolist()))
+
+    def score(text):
+        clean = math.exp(-model.leak)
+        for sentence in re.split(r"[.!?\n]", text):
+            cues = set(Sentences.of(pa.array([sentence])).features.tolist())
+            logit = model.bias + sum(weights.get(cue, 0) for cue in cues)
+            clean *= min(1, (1 + math.exp(model.bias)) / (1 + math.exp(logit)))
+        return 1 - clean
+
+    texts = [sentences(seed, 1 + seed % 40, [None, *INSULTS, "snixxing"][seed % 5]) for seed in range(600, 660)]
+    assert [found.score for found in assessed(spark, model, texts)] == pytest.approx(list(map(score, texts)))
+
+
+def test_the_fitted_scores_match_the_shares_of_toxic_documents_whatever_their_length():
+    kinds = {"ka. " * 2: 10, "ka. " * 200: 10, "ka. wumbat.": 70, "ka. " * 200 + "wumbat.": 70}
+    texts = pa.array([text for text in kinds for _ in range(100)])
+    cues = Sentences.of(pa.array(["wumbat"])).features[:1]
+    bags = pa.Table.from_struct_array(bags_of(texts, cues)).append_column("importance", [np.ones(400)])
+    bags = bags.append_column("label", [[number < n_toxic for n_toxic in kinds.values() for number in range(100)]])
+    fitted = fit_noisy_or(bags, cues, np.ones(1), ridge=0.01, max_steps=5000)
+    scores = fitted.assess(pa.array(kinds), 1.0).field("score")
+    assert scores.to_pylist() == pytest.approx([0.1, 0.1, 0.7, 0.7], abs=0.01)
+
+
+def test_held_out_labels_change_nothing(spark, larger_data_dir, tmp_path):
+    def flipped(doc, toxic):
+        return 1 - toxic if fold_of(doc, 5) == 0 else toxic
+
+    changed = queries.toxicity_scores(spark, with_changed_column(larger_data_dir, tmp_path, "labels", "toxic", flipped))
+    assert sorted(rows_of(changed)) == sorted(rows_of(queries.toxicity_scores(spark, larger_data_dir)))
+
+
+def test_an_id_with_both_labels_and_an_empty_table(spark):
+    labels, nothing = labels_of(spark, [(1, 0), (1, 1)]), documents(spark, [])
+    torn = toxicity.train_toxicity_model(documents(spark, [(1, "ka lo")]), labels)
+    assert assessed(spark, torn, ["ka lo"])[0].score == pytest.approx(0.5, abs=0.01)
+    assert not rows_of(toxicity.drop_toxic(nothing, toxicity.train_toxicity_model(nothing, labels)))
+
+
 def test_the_innocent_words_of_a_much_copied_text_stay_innocent(spark, model):
     assert all(found.score < 0.05 for found in assessed(spark, model, ["Ka teapot umbrella.", "teapot " * 1000]))
 
