@@ -3,6 +3,9 @@
 Toxic documents go first, then those in no recognizable language, then all but one of each group of
 near copies. What is left is encoded and packed. Every stage is written as Parquet before the next one
 reads it, so that a lost executor never costs more than a part of the current stage.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. The filtering
+stages return rows unchanged, extra columns included, and treat repeated rows alike.
 """
 
 import argparse
@@ -19,26 +22,35 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the ``labels`` table finds toxic. Empty texts stay."""
+    """Drop the documents that a model trained on the ``labels`` table finds toxic.
+
+    A score of exactly one half is toxic. Null and empty texts stay, and all do if no label is toxic.
+    """
     return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, table(spark, sf_dir, "labels")))
 
 
 def keep_recognized_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's languages, those without a letter among them.
 
-    If no document has a ``lang`` there is nothing to judge by, and all stay.
+    A score exactly at the limit stays. If no document has a ``lang`` there is nothing to judge by, and all stay.
     """
     model = language.train_language_model(docs)
     return language.keep_languages(docs, model, min_score=MIN_LANGUAGE_SCORE) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Exactly 80% is enough. Rows without an id or without a word stay, as do all rows of a kept id.
+    """
     return jaccard.drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, and return the pieces with their ids."""
+    """Pack the documents into sequences of 2048 tokens, and return the pieces with their ids.
+
+    A null or empty text is just its end token, a long one spans sequences, and a repeated row is packed again.
+    """
     return packing.pack_documents(docs, default_vocabulary(), END_OF_DOCUMENT)
 
 
@@ -64,7 +76,7 @@ def main() -> None:
     parser.add_argument("output_path", help="a new folder for the padded sequences, as Parquet")
     arguments = parser.parse_args()
     pieces = run(build_session(), arguments.data_dir)
-    packing.padded_sequences(pieces, pad_id=END_OF_DOCUMENT).write.parquet(arguments.output_path)
+    packing.padded_sequences(pieces, pad_id=END_OF_DOCUMENT, spare_powers=True).write.parquet(arguments.output_path)
 
 
 if __name__ == "__main__":

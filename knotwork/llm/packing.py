@@ -30,7 +30,9 @@ def pack_documents(
     Karmarkar-Karp differencing, in a way that depends on neither row order nor partitioning.
 
     Only ``doc_id`` and ``text`` are read. Every document ends with ``end_id``, which is all that a null
-    or empty text has. Each row is packed as it is, also with a repeated or null ``doc_id``.
+    or empty text has. Each row is packed as it is, also with a repeated or null ``doc_id``, and an empty
+    table gives no rows. Pieces of equal length are taken in the order of id and then text. A text is
+    encoded whole, so a task needs about thirty times the memory of its longest one.
 
     Args:
         max_padding: the share of a lot's room that may stay empty, unless the fewest possible sequences
@@ -60,11 +62,13 @@ def pack_documents(
     )
 
 
-def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048, spare_powers: bool = False) -> DataFrame:
     """Join packed pieces into ``sequence_id, n_tokens, doc_ids, offsets, ids``, with ``ids`` padded to ``capacity``.
 
-    ``doc_ids`` and ``offsets`` list the pieces in order, which is what an attention mask is built from.
+    ``doc_ids`` and ``offsets`` list the pieces in order, which is what an attention mask is built from. With
+    ``spare_powers``, a sequence whose length is a power of two stays as it is.
     """
+    length = f"int(if({spare_powers} AND bit_count(n_tokens) = 1, n_tokens, {capacity}))"
     joined = "aggregate(pieces.ids, X'', (before, ids) -> concat(before, ids))"
     in_order = expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (
@@ -75,6 +79,6 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
             "n_tokens",
             "pieces.doc_id AS doc_ids",
             "pieces.offset AS offsets",
-            f"rpad({joined}, {4 * capacity}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids",
+            f"rpad({joined}, 4 * {length}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids",
         )
     )

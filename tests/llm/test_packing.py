@@ -43,6 +43,16 @@ def test_differencing_gives_the_textbook_partitions(n_windows, totals):
     assert [total for total, _ in windows] == totals
 
 
+@pytest.mark.parametrize("n_windows", [2, 3, 7, 40])
+def test_differencing_equals_merging_whole_rows_of_totals(n_windows):
+    lengths = np.random.default_rng(n_windows).integers(1, 10**12, 90).tolist()
+    partitions = [[0] * (n_windows - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda totals: totals[-1] - totals[0])
+        partitions.append(sorted(map(sum, zip(partitions.pop(), reversed(partitions.pop())))))
+    assert [total for total, _ in largest_differencing([(length, 0) for length in lengths], n_windows)] == partitions[0]
+
+
 def test_windows_are_added_while_the_padding_allows_and_documents_cut_after_that():
     offsets = [0, 6, 12, 18]
     assert [total for total, _ in plan_windows(offsets, 10, max_padding=0.5)] == [6, 6, 6]
@@ -79,6 +89,12 @@ def test_a_repeated_row_is_packed_twice_and_an_empty_table_gives_nothing(spark,
     assert not rows_of(packing.pack_documents(documents(spark, []), vocabulary, end_id=1))
 
 
+@pytest.mark.parametrize(("text", "n_ids"), [("a b c", 4), ("a b", 2048)])
+def test_a_length_that_is_a_power_of_two_can_be_spared_its_padding(spark, vocabulary, text, n_ids):
+    pieces = packing.pack_documents(documents(spark, [(5, text)]), vocabulary, end_id=1)
+    assert len(packing.padded_sequences(pieces, pad_id=1, spare_powers=True).first().ids) == 4 * n_ids
+
+
 def test_the_job_wastes_under_one_percent(spark, larger_data_dir, tokenizer):
     texts = stored(larger_data_dir, "documents", "doc_id", "text")
     ids = {doc: [*tokenizer.encode(text or "").ids, 1] for doc, text in texts}
