@@ -17,7 +17,9 @@ PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 
 _PASSAGE_CHARACTERS = 1000
 
-_HEDGED_CLAUSE = rf"(?s)(?:\b(?:{'|'.join(HEDGES)})|n['’]t)\b.*?(?=[.,;:!?()]|\b(?:but|except|copyright|spdx)\b|$)"
+# Looking at the first letter spares most places the slower tests.
+_HEDGE = rf"(?=[{''.join(sorted({hedge[0] for hedge in HEDGES}))}])(?:(?<![a-z])(?:{'|'.join(HEDGES)})|n['’]t)\b"
+_HEDGED_CLAUSE = rf"(?s){_HEDGE}.*?(?=[.,;:!?()]|\b(?:but|except|copyright|spdx)\b|$)"
 
 
 def constant(value: object, schema: str) -> Column:

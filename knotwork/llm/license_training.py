@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -60,7 +61,7 @@ class LicenseModel:
     calibration_error: float
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class _Example:
     """A ``text``, the ``outputs`` that it should raise, and those about which it is ``silent``.
 
@@ -71,7 +72,7 @@ class _Example:
     text: str
     outputs: frozenset[str] = frozenset()
     silent: frozenset[str] = frozenset()
-    features: frozenset[str] = frozenset()
+    features: tuple[str, ...] = ()
 
 
 def _citations(rng: random.Random) -> Iterator[_Example]:
@@ -123,12 +124,16 @@ def _passages(templates: texts.Templates, rng: random.Random) -> Iterator[_Examp
                 yield _Example(wording, " ".join(rng.sample(some, len(some))))
 
 
-def _evaluated(spark: SparkSession, given: Sequence[str], of_words: Column) -> list:
+def _evaluated(spark: SparkSession, given: Sequence[str], of_words: Column) -> list[str]:
     """Return an expression over ``words`` for each of the built-in texts, in order."""
     rows = spark.range(1, numPartitions=1).select(F.posexplode(constant(given, "array<string>")))
     worded = rows.select("pos", once(words_of("col", asserted_only=True)).alias("words"))
-    found = worded.agg(F.sort_array(F.collect_list(F.struct("pos", of_words.alias("value"))))["value"])
-    return found.first()[0]
+    found = worded.agg(F.sort_array(F.collect_list(F.struct("pos", of_words.alias("value")))).alias("found"))
+    return found.select("found.value").first()[0]
+
+
+def _listed(joined: str) -> tuple[str, ...]:
+    return tuple(map(sys.intern, filter(None, joined.split(","))))
 
 
 def _names(spark: SparkSession) -> dict[str, str]:
@@ -139,11 +144,15 @@ def _names(spark: SparkSession) -> dict[str, str]:
 
 
 def _with_features(spark: SparkSession, examples: list[_Example], names: dict[str, str]) -> Iterator[_Example]:
-    described = F.array(features(f"NOT {is_among(texts.STOP_WORDS)}"), named_families(names))
-    for example, (found, named) in zip(examples, _evaluated(spark, [example.text for example in examples], described)):
+    lists = features(f"NOT {is_among(texts.STOP_WORDS)}"), named_families(names)
+    distinct = sorted({example.text for example in examples})
+    joined = _evaluated(spark, distinct, F.concat_ws(";", *(F.array_join(some, ",") for some in lists)))
+    described = {text: tuple(map(_listed, both.split(";"))) for text, both in zip(distinct, joined)}
+    for example in examples:
+        found, named = described[example.text]
         # Terms may be about the licences that they name, and may grant their own.
         undecided = {*named, *([NOTICE] if example.outputs & {*named} else [])} if TERMS in example.outputs else set()
-        yield replace(example, silent=example.silent | (undecided - example.outputs), features=frozenset(found))
+        yield replace(example, silent=example.silent | (undecided - example.outputs), features=found)
 
 
 def _background(docs: DataFrame, size: int, vocabulary: set[str]) -> list[_Example]:
@@ -152,18 +161,18 @@ def _background(docs: DataFrame, size: int, vocabulary: set[str]) -> list[_Examp
     drawn = lines.selectExpr("xxhash64(doc_id) AS draw", "get(lines, pmod(hash(doc_id), size(lines))) AS line")
     ordinary = drawn.orderBy("draw", "line").limit(size).where(~F.col("line").rlike(_ABOUT_LICENSING))
     worded = ordinary.select(once(words_of("line", asserted_only=True)).alias("words"))
-    featured = worded.select(once(features(is_among({word for word in vocabulary if " " not in word}))).alias("found"))
-    known = featured.selectExpr(f"filter(found, word -> {is_among(vocabulary)}) AS found")
-    found = known.agg(F.sort_array(F.collect_list("found"))).first()[0]
-    return [_Example(wording, "", features=frozenset(some)) for wording, some in enumerate(found)]
+    present = features(is_among({word for word in vocabulary if " " not in word}))
+    known = F.array_join(F.array_intersect(constant(sorted(vocabulary), "array<string>"), present), ",")
+    found = worded.agg(F.sort_array(F.collect_list(known)).alias("found")).first()[0]
+    return [_Example(wording, "", features=_listed(some)) for wording, some in enumerate(found)]
 
 
 def _in_context(examples: list[_Example], names: set[str], rng: random.Random) -> Iterator[_Example]:
     """Yield some of the citations again, each in one paragraph with ordinary text that has none of the ``names``."""
-    ordinary = [example.features for example in examples if not example.outputs and not example.features & names]
+    ordinary = [row.features for row in examples if not row.outputs and names.isdisjoint(row.features)]
     for example in examples:
         if example.outputs and TERMS not in example.outputs and rng.random() < 0.3:
-            yield replace(example, features=example.features | rng.choice(ordinary))
+            yield replace(example, features=example.features + rng.choice(ordinary))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -248,9 +257,10 @@ def train_license_model(
 
     # Feature 0 is in every row, and its weights are the intercepts.
     places = {feature: place for place, feature in enumerate(sorted(vocabulary), start=1)}
-    rows = [np.array([0, *sorted(places[feature] for feature in row.features & vocabulary)]) for row in examples]
+    rows = [np.array([0, *sorted(places[feature] for feature in vocabulary & {*row.features})]) for row in examples]
     outputs = [*KINDS, *families]
-    targets = np.array([[np.nan if key in row.silent else key in row.outputs for key in outputs] for row in examples])
+    wanted = (np.nan if key in row.silent else key in row.outputs for row in examples for key in outputs)
+    targets = np.fromiter(wanted, np.float32).reshape(-1, len(outputs))
     # The families are told apart only where some licence is spoken of.
     targets[[not example.outputs for example in examples], len(KINDS) :] = np.nan
     folds = np.array([example.wording % N_FOLDS for example in examples])

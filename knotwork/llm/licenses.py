@@ -17,7 +17,6 @@ read whole, in memory that follows the longest one.
 """
 
 import zlib
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,19 +60,23 @@ _CLAUSE_WORDS = 20
 def _probabilities(model: LicenseModel, outputs: slice) -> Column:
     """Apply some of the regressions to ``features``.
 
-    Spark searches a map entry by entry, so the weights are hashed into many small ones.
+    Spark searches a map entry by entry, and ships a nested literal object by object. The weights are
+    therefore hashed into short strings of the form ``;feature:weight,weight;feature:...``.
     """
-    buckets = [{} for _ in range(1 + len(model.weights) // 2)]
+    buckets = [""] * (1 + len(model.weights) // 2)
     for feature, weights in model.weights.items():
-        if any(weights[outputs]):
-            buckets[zlib.crc32(feature.encode()) % len(buckets)][feature] = weights[outputs]
-    table = constant(buckets, "array<map<string, array<double>>>")
+        buckets[zlib.crc32(feature.encode()) % len(buckets)] += f";{feature}:{','.join(map(str, weights[outputs]))}"
+    table = constant(buckets, "array<string>")
 
     def weights_of(feature: Column) -> Column:
-        return F.try_element_at(table[(F.crc32(feature.cast("binary")) % len(buckets)).cast("int")], feature)
+        bucket = table[(F.crc32(feature.cast("binary")) % len(buckets)).cast("int")]
+        return F.substring_index(F.split_part(bucket, F.concat(F.lit(";"), feature, F.lit(":")), F.lit(2)), ";", 1)
 
-    known = F.array_compact(F.transform("features", weights_of))
-    logits = F.aggregate(known, F.lit(model.intercepts[outputs]), lambda sums, more: F.zip_with(sums, more, add))
+    def added(sums: Column, weights: Column) -> Column:
+        return F.transform(sums, lambda sum_, place: sum_ + F.split_part(weights, F.lit(","), place + 1).cast("double"))
+
+    known = F.array_remove(F.transform("features", weights_of), "")
+    logits = F.aggregate(known, F.lit(model.intercepts[outputs]), added)
     return F.transform(logits, lambda logit: 1 / (1 + F.exp(-logit)))
 
 
@@ -147,8 +150,9 @@ def _template_matches(statements: DataFrame, templates: Snapshot, min_similarity
     shared = hits.groupBy("doc", "statement", "template").agg(F.collect_list("shingle").alias("shared"))
     decided = lookup(shared, _document_matches(hits, sizes, templates, min_similarity), ["doc", "template"])
     described = lookup(decided, templates.select("template", "family", "size", "mentions"), "template")
-    match = "struct(size(shared) AS n_shared, closeness, template, family, size, mentions, shared, similarity, confirmed)"
-    return described.groupBy("doc", "statement").agg(F.expr(f"sort_array(collect_list({match}), false) AS matches"))
+    fields = "size(shared) AS n_shared, closeness, template, family, size, mentions, shared, similarity, confirmed"
+    closest_first = F.expr(f"sort_array(collect_list(struct({fields})), false) AS matches")
+    return described.groupBy("doc", "statement").agg(closest_first)
 
 
 _CONFIRMED = "coalesce(filter(matches, match -> match.confirmed), array())"
