@@ -3,6 +3,9 @@
 A task does not encode word by word. It indexes where every pair of tokens occurs in its texts and
 applies each merge rule once, to all of that pair's positions. Nothing is shuffled. The vocabulary is
 read where the job is started and travels with the tasks, so executors need no copy of its file.
+
+Repeated rows give repeated results, and an empty table gives none. A text is never cut, so a task's
+memory follows its longest one.
 """
 
 import json

@@ -59,8 +59,7 @@ def score_documents(docs: DataFrame, in_training: Column, order: int = 3, tuning
     is all that a null or empty text has. Every row is counted and scored as it is, also with a repeated
     or null ``doc_id``. All unknown words together are one further token, so without training rows
     everything scores 0. To score against a trusted corpus, put both in one table and flag its rows.
-    An empty table gives no rows. A text is never cut, so a task needs about a hundred times the memory
-    of its longest one.
+    An empty table gives no rows. A text is never cut, so a task's memory follows its longest one.
 
     Args:
         tuning_percent: the share of the training documents, chosen by hash of id, that tunes the weights.

@@ -74,7 +74,7 @@ class JaccardJoin:
         A text of fewer than ``n`` words is one shingle. One that is null or has no word has the empty
         set, which links with nothing. Rows without an id are ignored, and a repeated id counts once,
         with its smallest text. A similarity exactly at the threshold is a link, and an empty table
-        gives no rows. A text is never cut, so a task needs about fifty times the memory of its longest one.
+        gives no rows. A text is never cut, so a task's memory follows its longest one.
 
         Args:
             band_bits: a fragment spans document frequencies that differ by up to this power of two.

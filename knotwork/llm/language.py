@@ -131,7 +131,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 
     ``score`` is a confidence from 0 to 1 that falls with the winner's narrowest margin at either
     step. An exact tie goes to the name that sorts first. A text that is null or has no letter is
-    ``und`` with score 0. A text is never cut, so a task needs about eighty times the memory of its longest one.
+    ``und`` with score 0. A text is never cut, so a task's memory follows its longest one.
     """
     return over_texts(model.predict, text, "family string, lang string, score double", _BATCH_BYTES)
 

@@ -32,7 +32,7 @@ def pack_documents(
     Only ``doc_id`` and ``text`` are read. Every document ends with ``end_id``, which is all that a null
     or empty text has. Each row is packed as it is, also with a repeated or null ``doc_id``, and an empty
     table gives no rows. Pieces of equal length are taken in the order of id and then text. A text is
-    encoded whole, so a task needs about thirty times the memory of its longest one.
+    encoded whole, so a task's memory follows its longest one.
 
     Args:
         max_padding: the share of a lot's room that may stay empty, unless the fewest possible sequences

@@ -112,7 +112,7 @@ def assess_toxicity(text: Column | str, model: ToxicityModel, min_sentence_score
     ``score`` is the probability that some sentence is toxic, and 0 for a text that is null or has no
     word. ``sentences`` lists those that reach ``min_sentence_score``, in order, as ``start, end,
     score``. Offsets count characters from 0, from a sentence's first word to the end of its last.
-    A text is never cut, so a task needs about eighty times the memory of its longest one.
+    A text is never cut, so a task's memory follows its longest one.
     """
     returns = "score double, sentences array<struct<start: long, end: long, score: double>>"
     return over_texts(partial(model.assess, min_sentence_score=min_sentence_score), text, returns, _BATCH_BYTES)
