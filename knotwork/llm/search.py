@@ -19,7 +19,6 @@ has no rows if either table is empty.
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import arrow_udf, expr
 from pyspark.sql.types import FloatType, IntegralType
 
 from knotwork.llm.counting import settled
@@ -73,8 +72,8 @@ def approximate_top_k(
     """Return the ``k`` highest inner products found for every query, or all if there are fewer.
 
     Each of the true best is found with a probability of at least ``recall``, whatever the data: a
-    query without close neighbours looks at more candidates. Every tree holds a copy of the vectors, and
-    more trees mean fewer candidates. Scores are exact, in double precision. Zero vectors take no part.
+    query without close neighbours looks at more candidates. More trees mean fewer candidates, but a vector
+    is moved once for each tree. Scores are exact, in double precision. Zero vectors take no part.
     """
     if not 0 < recall < 1 or n_trees < 1:
         raise ValueError("recall must be above 0 and below 1, and n_trees positive")
@@ -96,12 +95,15 @@ def _usable(*tables: DataFrame, number: str | None = None) -> Iterator[DataFrame
 
 @dataclass(frozen=True)
 class _Index:
-    """The ``shards`` of a table, as ``shard, stored``, and what tells a query where to go."""
+    """A table's ``entries``, as ``id, vector, key, shard``, and what tells a query where to go.
+
+    Each vector is stored once, with all its keys. A shard is gathered and ordered only where it is visited.
+    """
 
     directory: Directory
     layout: Layout
     width: int
-    shards: DataFrame
+    entries: DataFrame
 
     @classmethod
     def of(cls, vectors: DataFrame, fit: Callable[..., Directory]) -> _Index | None:
@@ -125,21 +127,13 @@ class _Index:
         sizes, radii = (np.bincount(cells, values, directory.n_cells) for values in measured)
         layout = Layout(offsets_of(sizes.astype(np.int64)), radii, n_rows, math.ceil(n_rows / SHARD_ROWS))
 
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for keys in matrix_of(batch["keys"]).T:
-                    shards = layout.deal(directory.cells_of(keys), batch["id"].to_numpy()).astype(np.int32)
-                    yield pa.record_batch([*batch.columns[:2], keys, shards], ["id", "vector", "key", "shard"])
-
-        def build(rows: pa.Table) -> pa.Table:
-            rows, stored = rows.sort_by("id"), io.BytesIO()
-            matrix = matrix_of(rows["vector"], width)
-            np.savez(stored, ids=rows["id"], vectors=matrix, **directory.index(matrix, rows["key"].to_numpy()))
-            return pa.table({"shard": rows["shard"][:1], "stored": [stored.getvalue()]})
+        @arrow_udf("array<int>")
+        def deal(ids: pa.Array, cells: pa.Array) -> pa.Array:
+            return as_lists(layout.deal(matrix_of(cells), ids.to_numpy()[:, None]).astype(np.int32))
 
-        dealt = placed.select("id", "vector", "keys").mapInArrow(deal, f"{row}, key long, shard int")
-        by_shard = dealt.repartitionById(min(layout.n_shards, MAX_PARTITIONS), "shard").groupBy("shard")
-        return cls(directory, layout, width, settled(by_shard.applyInArrow(build, "shard int, stored binary")).df)
+        dealt = placed.withColumn("shards", deal("id", "cells"))
+        entries = dealt.selectExpr("id", "vector", "inline(arrays_zip(keys, shards)) AS (key, shard)")
+        return cls(directory, layout, width, entries)
 
     def route(self, queries: DataFrame, reach: int) -> Snapshot:
         """Give ``id, vector, bar, homes, reached`` the ``shards`` to visit next. Null ``homes`` are found first."""
@@ -165,8 +159,9 @@ class _Index:
         def search(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(shard) and len(block)):
                 return pa.table({})
-            arrays = dict(np.load(io.BytesIO(shard["stored"][0].as_py())))
-            ids, vectors, found = arrays.pop("ids"), widened(arrays.pop("vectors")), []
+            shard, found = shard.sort_by("id"), []
+            ids, vectors = shard["id"].to_numpy(), widened(matrix_of(shard["vector"], width))
+            arrays = directory.index(vectors, shard["key"].to_numpy())
             for some in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
                 matrix, bar = widened(matrix_of(some["vector"], width)), some["bar"].fill_null(-np.inf).to_numpy()
                 board = Leaderboard(some["id"].to_numpy(), matrix, bar, ids, vectors, k)
@@ -178,7 +173,7 @@ class _Index:
         counted = visits.groupBy("shard").agg(expr(f"int(ceil(count(*) / {BLOCK_QUERIES})) AS n_blocks"))
         wanted = snapshot(counted, n_blocks="sum(n_blocks)")
         n_tasks = min(wanted.metrics["n_blocks"], MAX_PARTITIONS)
-        sides = (self.shards, "explode(sequence(0, n_blocks - 1))"), (visits, "pmod(hash(id), n_blocks)")
+        sides = (self.entries, "explode(sequence(0, n_blocks - 1))"), (visits, "pmod(hash(id), n_blocks)")
         left, right = (
             lookup(side, wanted, "shard")
             .withColumn("block", expr(block))
