@@ -35,6 +35,9 @@ CELL_POSTINGS = 5000
 
 _POSTINGS_PER_WORD = 12
 
+# Merging is sized by the entries that a posting is held against, of which there are about so many.
+_MEETINGS_PER_POSTING = 32
+
 # Edit distance takes time that grows with the square of the length. Long words are instead bisected
 # for their first difference, and compared behind it.
 _IS_LONG = "length(word) > 64"
@@ -84,6 +87,7 @@ def near_pairs(words: Snapshot, dictionary: GramDictionary | None = None) -> Sna
         spread = words.df.select("word").repartition(partitions_for(spark, n_postings), "word")
         dictionary = dictionary or gram_dictionary(spread)
         postings = snapshot(spread.mapInArrow(index, from_arrow_schema(POSTINGS)))
+    with sized_for(spark, _MEETINGS_PER_POSTING * postings.rows):
         entries = postings.select("list", "word AS other", "signature AS other_signature", "affected AS other_affected")
         merged = grid_join(postings.where("probe"), entries, "list", CELL_POSTINGS).where(
             "bit_count(signature & ~other_signature) <= affected"
