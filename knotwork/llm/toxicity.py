@@ -38,7 +38,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     Many copies of one toxic text would otherwise make cues of all its innocent words.
     """
-    split = sample.selectExpr("doc_id", "label", r"array_distinct(split(text, '[.!?\n]')) AS sentences")
+    split = sample.selectExpr("doc_id", "label", r"array_except(split(text, '[.!?\n]'), array('')) AS sentences")
     sentences = split.selectExpr("label", "struct(doc_id, size(sentences) AS size) AS doc", "explode(sentences)")
     firsts = sentences.groupBy("label", expr("xxhash64(col)")).agg(expr("min(doc) AS doc"))
     novel = firsts.groupBy("label", "doc").count().where("2 * count >= doc.size").select("doc.doc_id", "label")

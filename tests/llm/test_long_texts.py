@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from knotwork.llm import queries
+from knotwork.llm import queries, toxicity
 from tests.llm.corpora import fold_of, prose
 from tests.support import rows_of
 
@@ -26,7 +26,7 @@ def text():
 @pytest.fixture(scope="module")
 def tables(text, tmp_path_factory):
     folder, ids = tmp_path_factory.mktemp("long"), list(range(len(SENTENCES)))
-    texts = [sentence + "Ka blorfhead." * (doc % 4 == 0) for doc, sentence in enumerate(SENTENCES)]
+    texts = [sentence + "Blorfhead." * (doc % 4 == 0) for doc, sentence in enumerate(SENTENCES)]
     docs = {"doc_id": [*ids, LONG], "text": [*texts, text], "lang": ["xx"] * (len(ids) + 1)}
     pq.write_table(pa.table(docs), folder / "documents.parquet")
     pq.write_table(pa.table({"doc_id": ids, "toxic": [int(doc % 4 == 0) for doc in ids]}), folder / "labels.parquet")
@@ -46,6 +46,12 @@ def test_the_classifiers_read_to_the_end(text, row_of):
     assert row_of(queries.license_scan).families == "mit"
 
 
+def test_length_alone_makes_no_text_toxic(spark, tables):
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    polite = docs.where(f"doc_id = {LONG}").selectExpr("replace(text, 'blorfhead') AS text")
+    assert toxicity.drop_toxic(polite, toxicity.train_toxicity_model(docs, labels)).count() == 1
+
+
 def test_every_word_is_counted(spark, tables, text, row_of):
     words = text.lower().split()
     assert row_of(queries.ngram_jaccard_join).n_shingles == len(set(zip(words, words[1:], words[2:])))
