@@ -31,6 +31,11 @@ class Adjacency:
     hubs: skew.Salting
     by_receiver: bool
 
+    def leaving(self, rows: DataFrame) -> DataFrame:
+        """Join ``rows`` to the arcs that leave their ``id``, the ``own`` arc included."""
+        senders = broadcast(rows) if self.by_receiver else self.hubs.replicate(rows).hint("merge")
+        return self.arcs.join(senders, ["id", *self.hubs.columns])
+
     def send(self, rows: DataFrame, keys: Sequence[str] = (), when: str = "true", **offers: str) -> DataFrame:
         """Return ``rows`` and, for each that satisfies ``when``, one offer to every neighbour.
 
@@ -38,8 +43,7 @@ class Adjacency:
         which are expressions over the sender and the arc. The other columns of ``rows`` are null
         in an offer, and the ``offers`` are null in a row.
         """
-        senders = broadcast(rows) if self.by_receiver else self.hubs.replicate(rows).hint("merge")
-        joined = self.arcs.join(senders, ["id", *self.hubs.columns])
+        joined = self.leaving(rows)
         sent = joined.where(f"own OR {when}").selectExpr(
             "neighbor AS id",
             *keys,

@@ -57,9 +57,10 @@ class Salting:
         """What a spread side and a replicated one are joined on, besides their keys."""
         return [] if self.hot is None else [self.column]
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal out the rows of hot keys by their content, so that a retried task deals alike."""
-        content = ", ".join(f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal out the rows of hot keys by their content, or ``by`` some of it, so that a retried task deals alike."""
+        columns = by or [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        content = ", ".join(f"`{name}`" for name in columns)
         return self._with_salt(rows, f"coalesce(int(pmod(xxhash64({content}), n_parts)), 0)")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
