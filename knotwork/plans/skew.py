@@ -46,8 +46,20 @@ class Salting:
         part_rows = part_rows or HOT_KEY_ROWS
         fraction = min(1.0, _SAMPLES_PER_PART / part_rows)
         counts = keys.sample(fraction, seed=0).selectExpr("xxhash64(*) AS key_hash").groupBy("key_hash")
-        heavy = counts.agg(expr(f"int(ceil(count(*) / {fraction * part_rows}D)) AS n_parts")).where("n_parts > 1")
-        hot = snapshot(heavy.orderBy(desc("n_parts")).limit(MAX_HOT_KEYS))
+        parts = counts.agg(expr(f"int(ceil(count(*) / {fraction * part_rows}D)) AS n_parts"))
+        return cls._of_parts(keys, parts, column)
+
+    @classmethod
+    def of_counts(cls, counts: Snapshot, key: str) -> Salting:
+        """Find the hot keys without a probe, from each ``key``'s ``n_uses`` and their measured ``max_uses``."""
+        if (counts.metrics["max_uses"] or 0) <= HOT_KEY_ROWS:
+            return cls()
+        parts = counts.select(f"xxhash64({key}) AS key_hash", f"int(ceil(n_uses / {HOT_KEY_ROWS})) AS n_parts")
+        return cls._of_parts(counts.df.select(key), parts.df, "salt")
+
+    @classmethod
+    def _of_parts(cls, keys: DataFrame, parts: DataFrame, column: str) -> Salting:
+        hot = snapshot(parts.where("n_parts > 1").orderBy(desc("n_parts")).limit(MAX_HOT_KEYS))
         # Equal numbers of different types hash differently, so both sides are hashed as the probed type.
         typed = (f"try_cast({field.name} AS {field.dataType.simpleString()})" for field in keys.schema)
         return cls(tuple(typed), hot.df if hot.rows else None, column)
@@ -83,7 +95,12 @@ class Salting:
 
 
 def lookup(
-    rows: DataFrame, table: Snapshot, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame,
+    table: Snapshot,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows for each key.
 
@@ -94,11 +111,12 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: some or all of the key columns, with the same hot values as in ``rows``. Finding
             the hot keys there spares a second evaluation of ``rows`` that are costly to compute.
+        salting: the hot keys, if they are known already.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if table.rows <= BROADCAST_ROWS:
         return rows.join(broadcast(table.df), keys, how)
-    salting = Salting.probe(rows.select(*keys) if keys_like is None else keys_like)
+    salting = salting or Salting.probe(rows.select(*keys) if keys_like is None else keys_like)
     # Hashing the table spares sorting the rows, but each partition of it must then fit in memory.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if table.rows <= partitions * BROADCAST_ROWS else "merge"

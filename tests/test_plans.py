@@ -85,6 +85,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_bounded_parts(spark):
     assert salting.spread(rows).groupBy("key", "salt").count().agg({"count": "max"}).first()[0] < 6_000
 
 
+def test_counted_keys_are_cut_into_parts_only_beyond_the_limit(spark):
+    counts = frame(spark, [(1, skew.HOT_KEY_ROWS), (2, 2 * skew.HOT_KEY_ROWS + 1)], "key, n_uses")
+    salting = skew.Salting.of_counts(snapshot(counts, max_uses="max(n_uses)"), "key")
+    assert_rows(salting.replicate(counts.select("key")), [(1, 0), (2, 0), (2, 1), (2, 2)])
+    for few in (counts.where("key = 1"), counts.where("key = 0")):
+        assert not skew.Salting.of_counts(snapshot(few, max_uses="max(n_uses)"), "key").columns
+
+
 def test_only_a_large_table_is_narrowed_and_only_by_few_keys(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 5)
     few, many = snapshot(spark.range(3)), snapshot(spark.range(2, 50))
