@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.periodicGC.interval": "5min",
     # Loops run the same generated code many times; the default cache of 100 classes evicts it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation of every task takes at least one page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Both of these add to the cost of every plan, and loops build hundreds.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
