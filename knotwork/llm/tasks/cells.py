@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,11 @@ _WORDS_AT_ONCE = 1 << 20
 # Most pairs are far apart, which signatures folded to a quarter of their width already show.
 _FOLDS = (4, 1)
 
+# From so many pairs on, it is cheaper to compare a cell's signatures as a table than to list the pairs.
+CROWDED_PAIRS = 20_000
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``cell`` so that no cell is cut."""
@@ -67,6 +72,39 @@ class Signatures:
                 counts[some] = np.bitwise_count(differing).sum(axis=1)
         return counts
 
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, allowances: np.ndarray, fold: int) -> Iterator[Pairs]:
+        """Yield the pairs of a left and a right row whose :meth:`differences` are within their two allowances."""
+        for lefts, rights in product(self._by_width(left), self._by_width(right)):
+            matrix, places = self._folded(max(1, min(self.widths[lefts[0]], self.widths[rights[0]]) // fold))
+            right_words, right_allowances = matrix[places[rights]].T.copy(), allowances[rights]
+            for some in np.array_split(lefts, -(-len(lefts) * len(rights) // _PAIRS_AT_ONCE)):
+                slack = allowances[some, None] + right_allowances
+                for own, others in zip(matrix[places[some]].T, right_words):
+                    slack -= np.bitwise_count(own[:, None] ^ others)
+                if len(close := np.flatnonzero(slack >= 0)):
+                    yield some[close // len(rights)], rights[close % len(rights)]
+
+    def _by_width(self, rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[self.widths[rows] == width] for width in np.unique(self.widths[rows])]
+
+
+def _meetings(
+    cells: np.ndarray, is_pivot: np.ndarray, signatures: Signatures, allowances: np.ndarray
+) -> Iterator[Pairs]:
+    """Pair each pivot with the other rows of its cell, and in a crowded cell only with the close ones."""
+    pivots, others = np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot)
+    starts = np.searchsorted(cells[others], cells[pivots])
+    lengths = np.searchsorted(cells[others], cells[pivots], side="right") - starts
+    bounds = run_offsets(cells[pivots])
+    for cell in np.flatnonzero(np.diff(bounds) * lengths[bounds[:-1]] >= CROWDED_PAIRS):
+        first, stop = bounds[cell : cell + 2]
+        holders = others[starts[first] : starts[first] + lengths[first]]
+        yield from signatures.close_pairs(pivots[first:stop], holders, allowances, _FOLDS[0])
+        lengths[first:stop] = 0
+    for first, stop in pairwise(run_offsets(offsets_of(lengths)[:-1] // _PAIRS_AT_ONCE).tolist()):
+        some = slice(first, stop)
+        yield np.repeat(pivots[some], lengths[some]), others[expand_ranges(starts[some], lengths[some])]
+
 
 def possible_pairs(rows: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Yield the pairs of a ``pivot`` and another row of its cell that no bound rules out.
@@ -79,12 +117,10 @@ def possible_pairs(rows: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBat
         rows[name].to_numpy() for name in ("cell", "doc_id", "component", "size", "n_shared", "reach", "pivot")
     )
     segment_sizes, signatures = matrix_of(rows["segment_sizes"]), Signatures(rows["signature"])
-    (above, below), pivots, others = threshold.as_integer_ratio(), np.flatnonzero(is_pivot), np.flatnonzero(~is_pivot)
-    starts = np.searchsorted(cells[others], cells[pivots])
-    lengths = np.searchsorted(cells[others], cells[pivots], side="right") - starts
-    for first, stop in pairwise(run_offsets(offsets_of(lengths)[:-1] // _PAIRS_AT_ONCE).tolist()):
-        left = np.repeat(pivots[first:stop], lengths[first:stop])
-        right = others[expand_ranges(starts[first:stop], lengths[first:stop])]
+    above, below = threshold.as_integer_ratio()
+    # Each set's part of what a pair is allowed, rounded up so that two parts are never less than the whole.
+    allowances = (-(-sizes * (below - above) // (below + above)) - (sizes - n_shared)).astype(np.int32)
+    for left, right in _meetings(cells, is_pivot, signatures, allowances):
         within_reach = (sizes[left] <= reaches[right]) & (sizes[right] <= reaches[left])
         kept = within_reach & (components[left] != components[right])
         left, right = left[kept], right[kept]

@@ -2,6 +2,8 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,9 @@ from hypothesis import strategies as st
 
 from knotwork.llm import counting, jaccard, queries
 from knotwork.llm.jaccard import JaccardJoin
-from knotwork.llm.tasks.cells import Signatures, whole_cells
+from knotwork.llm.tasks.cells import Signatures, possible_pairs, whole_cells
 from knotwork.llm.tasks.shingles import signature_of
-from tests.llm.corpora import ODD_TEXTS, documents, jaccard_components, jaccard_links, prose, stored
+from tests.llm.corpora import ODD_TEXTS, documents, jaccard_components, jaccard_links, prose, shingles_of, stored
 from tests.support import assert_rows, rows_of
 
 
@@ -37,6 +39,30 @@ def form_letters(n_docs, n_slots=20):
     return dict(enumerate(map(" ".join, filled)))
 
 
+def cell_rows(sets, threshold):
+    """Put sets, given as ``(cell, shared hashes, number of others)``, into their cells as pivots and as holders."""
+    rows = [
+        {
+            "cell": cell,
+            "doc_id": doc,
+            "component": doc,
+            "size": len(shared) + n_private,
+            "n_shared": len(shared),
+            "reach": 10**9,
+            "segment_sizes": [len(shared)],
+            "signature": signature_of(np.array(list(shared)), len(shared) + n_private, threshold),
+            "pivot": pivot,
+        }
+        for doc, (cell, shared, n_private) in enumerate(sets)
+        for pivot in (True, False)
+    ]
+    return pa.Table.from_pylist(rows).sort_by("cell")
+
+
+def pairs_left_open(rows, threshold):
+    return sorted(tuple(row.values()) for pairs in possible_pairs(rows, threshold) for row in pairs.to_pylist())
+
+
 def test_odd_rows_and_similarities_exactly_at_the_threshold(spark):
     words = [f"w{place}" for place in range(14)]
     chain = [words[:12], words[:11], words[:13], words[2:]]
@@ -104,6 +130,40 @@ def test_signatures_of_any_widths_never_overstate_a_difference(sets, fold):
     assert Signatures(signatures).differences(np.array([0]), np.array([1]), fold) <= len(sets[0] ^ sets[1])
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 4), st.integers(5, 45), st.integers(0, 2)), min_size=1),
+    st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]),
+    st.sampled_from([1, 10]),
+)
+def test_crowded_cells_leave_the_same_pairs_open_and_lose_no_link(ranges, threshold, crowded_pairs):
+    sets = [(cell, set(range(start, stop)), n_private) for cell, start, stop, n_private in ranges]
+    rows = cell_rows(sets, threshold)
+    with patch("knotwork.llm.tasks.cells.CROWDED_PAIRS", crowded_pairs):
+        found = pairs_left_open(rows, threshold)
+    assert found == pairs_left_open(rows, threshold)
+    assert {pair[:2] for pair in found} >= {
+        (doc, other)
+        for (doc, (cell, own, n_own)), (other, (other_cell, theirs, n_theirs)) in combinations(enumerate(sets), 2)
+        if cell == other_cell and len(own & theirs) >= threshold * (len(own | theirs) + n_own + n_theirs)
+    }
+
+
+def test_a_cell_full_of_form_letters_lists_fewer_pairs_than_it_has_rows(monkeypatch):
+    numbers, threshold, listed, differences = {}, Fraction(9, 10), [], Signatures.differences
+
+    def counted(signatures, left, right, fold):
+        listed.extend(zip(left, right))
+        return differences(signatures, left, right, fold)
+
+    monkeypatch.setattr(Signatures, "differences", counted)
+    letters = (sorted(shingles_of(text, 3)) for text in form_letters(600).values())
+    sets = [(0, {numbers.setdefault(gram, len(numbers)) for gram in grams}, 0) for grams in letters]
+    rows = cell_rows([*sets, sets[0]], threshold)
+    assert (0, 600) in {pair[:2] for pair in pairs_left_open(rows, threshold)}
+    assert len(set(listed)) < len(rows)
+
+
 def test_no_cell_is_cut_between_batches():
     batches = [pa.record_batch({"cell": pa.array(cells, "i8")}) for cells in ([1, 2], [2], [], [3], [3, 4, 5], [5])]
     assert [rows["cell"].to_pylist() for rows in whole_cells(batches)] == [[1], [2, 2], [3, 3, 4], [5, 5]]
