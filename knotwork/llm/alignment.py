@@ -9,12 +9,13 @@ B token that it overlaps.
 
 A text that is null or empty, or that either side does not reproduce byte for byte, has no tokens. Every
 row is a document, also with a repeated or null ``doc_id``; other columns are not read, and an empty table
-gives no rows. A text is never cut, so a task needs about a hundred times the memory of its longest one.
+gives no rows. A long text is counted and scored in windows that end at spaces, with the same result as if
+it were whole. :func:`align` returns every token, and so takes about a hundred times the memory of a text.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from knotwork.llm.bpe import load_vocabulary
 from knotwork.llm.columns import valid_text
 from knotwork.llm.counting import settled
-from knotwork.llm.tasks.intervals import CommonPairs, TokenizerPair
+from knotwork.llm.tasks.intervals import CommonPairs, TokenizerPair, pair_counts
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot
 
@@ -81,7 +82,8 @@ def link_counts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = (aligned.pair_counts() for batch in batches for aligned in tokenizers.align(batch["text"]))
+        aligned = (windows for batch in batches for windows in tokenizers.align_in_windows(batch["text"]))
+        tables = chain.from_iterable(map(pair_counts, aligned))
         while some := list(islice(tables, _TABLES_PER_TOTAL)):
             by_pair = pa.concat_tables(some).group_by("pair", use_threads=False)
             yield from by_pair.aggregate([("n_docs", "sum")]).to_batches()
@@ -120,16 +122,7 @@ def score_alignments(
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numerals = tokenizers.numerals()
-        for aligned in (aligned for texts in batches for aligned in tokenizers.align(texts)):
-            columns = {
-                "n_a": np.diff(aligned.a.offsets),
-                "n_b": np.diff(aligned.b.offsets),
-                "n_groups": np.diff(aligned.group_offsets),
-                "n_links": np.diff(aligned.link_offsets),
-                **common.scores(aligned),
-                "groups": aligned.notation(numerals),
-            }
-            yield pa.StructArray.from_arrays(columns.values(), list(columns))
+        return (common.scores(windows, numerals) for texts in batches for windows in tokenizers.align_in_windows(texts))
 
     scored = docs.select("doc_id", arrow_udf(scores, _SCORES)(valid_text()).alias("found")).select("doc_id", "found.*")
     if reduce_groups:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from knotwork.llm.tasks.texts import bounded_slices
 ENCODE_BYTES = 4 << 20
 ALIGN_BYTES = 128 << 10
 
+# No group reaches over the end of a word, so a long text can be counted and scored so many words at a time.
+WINDOW_WORDS = 1 << 16
+
 _ENCODED_WORD = pa.struct({"a": pa.list_(pa.int32()), "b": pa.list_(pa.int32()), "exact": pa.bool_()})
 
 
@@ -102,12 +107,6 @@ class Alignment:
         coded = pa.array(self.a.ids[self.link_a].astype(np.int64) << 32 | self.b.ids[self.link_b]).dictionary_encode()
         return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
-    def pair_counts(self) -> pa.Table:
-        """Return ``pair, n_docs``: how many of the texts hold each pair linked."""
-        pairs, places = self.id_pairs()
-        holdings = np.sort(owners_of(np.diff(self.link_offsets)) << 32 | places)
-        return pa.table({"pair": pairs, "n_docs": np.bincount(holdings[starts_run(holdings)] & 0xFFFFFFFF)})
-
     def details(self) -> pa.StructArray:
         """Return each text's tokens, groups and links, numbering tokens from the text's own first."""
         (groups, links), (a_first, b_first) = (self.group_offsets, self.link_offsets), (self.a.offsets, self.b.offsets)
@@ -123,8 +122,11 @@ class Alignment:
         columns = {"a": self.a.spans(), "b": self.b.spans(), "groups": grouped, "links": linked}
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-    def notation(self, numerals: pa.Array) -> pa.Array:
-        """Write each text's groups as ``a1,a2|b1;a3|b2,b3``. ``numerals`` has every id followed by a comma."""
+    def notation(self, numerals: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the bytes of the groups, as in ``a1,a2|b1;a3|b2,b3;``, and where each text starts among them.
+
+        ``numerals`` has every id followed by a comma.
+        """
         ids = np.empty(len(self.a.ids) + len(self.b.ids), np.int32)
         ids[np.arange(len(self.a.ids)) + np.repeat(self.group_b[:-1], np.diff(self.group_a))] = self.a.ids
         ids[np.arange(len(self.b.ids)) + np.repeat(self.group_a[1:], np.diff(self.group_b))] = self.b.ids
@@ -132,7 +134,25 @@ class Alignment:
         data = data.copy()
         data[ends[self.group_a[1:] + self.group_b[:-1]] - 1] = ord("|")
         data[ends[self.group_a[1:] + self.group_b[1:]] - 1] = ord(";")
-        return pc.binary_slice(binary_array(data, ends[self.a.offsets + self.b.offsets]), 0, -1).cast(pa.string())
+        return data, ends[self.a.offsets + self.b.offsets]
+
+
+def pair_counts(windows: Iterable[Alignment]) -> Iterator[pa.Table]:
+    """Yield ``pair, n_docs`` for each window. A text counts for a pair in the first window where it links it."""
+    last_text, counted = -1, np.zeros(0, np.int64)
+    for window in windows:
+        pairs, of_link = window.id_pairs()
+        if not len(pairs):
+            continue
+        holdings = np.sort(owners_of(np.diff(window.link_offsets)) << 32 | of_link)
+        holdings = holdings[starts_run(holdings)]
+        texts, places = holdings >> 32, holdings & 0xFFFFFFFF
+        new = texts != last_text
+        new[~new] = ~np.isin(pairs[places[~new]], counted)
+        yield pa.table({"pair": pairs, "n_docs": np.bincount(places[new], minlength=len(pairs))})
+        if texts[-1] != last_text:
+            last_text, counted = texts[-1], counted[:0]
+        counted = np.append(counted, pairs[places[new & (texts == last_text)]])
 
 
 @dataclass(frozen=True)
@@ -149,6 +169,10 @@ class TokenizerPair:
 
     def align(self, texts: pa.Array) -> Iterator[Alignment]:
         """Align texts, a few at a time and in order. One that either side does not spell exactly has no tokens."""
+        return chain.from_iterable(self.align_in_windows(texts, sys.maxsize))
+
+    def align_in_windows(self, texts: pa.Array, window_words: int = WINDOW_WORDS) -> Iterator[Iterator[Alignment]]:
+        """Like :meth:`align`, but give every few texts as successive windows, each with its part of all of them."""
         memory = WordMemory(self._encoded, _ENCODED_WORD)
         sizes = {"a": pc.binary_length(self.a.tokens).to_numpy(), "b": pc.binary_length(self.b_tokens).to_numpy()}
         for run in bounded_slices(texts, ENCODE_BYTES):
@@ -160,8 +184,7 @@ class TokenizerPair:
             for rows in bounded_slices(spaced, ALIGN_BYTES):
                 n_words = np.diff(firsts[rows.start : rows.stop + 1])
                 kept = places[firsts[rows.start] : firsts[rows.stop]][np.repeat(exact[rows], n_words)]
-                offsets = offsets_of(n_words * exact[rows])
-                yield Alignment.of(*(Tokens.of(encoded.field(side).take(kept), offsets, sizes[side]) for side in "ab"))
+                yield _windows(encoded, kept, offsets_of(n_words * exact[rows]), sizes, window_words)
 
     def numerals(self) -> pa.Array:
         """Return what :meth:`Alignment.notation` writes for each id."""
@@ -189,6 +212,16 @@ class TokenizerPair:
         return pa.StructArray.from_arrays([a_ids, b_ids, exact], type=_ENCODED_WORD)
 
 
+def _windows(
+    encoded: pa.StructArray, places: np.ndarray, text_offsets: np.ndarray, sizes: dict[str, np.ndarray], n_words: int
+) -> Iterator[Alignment]:
+    """Align texts whose words are at ``places`` in ``encoded``. There is one window even if there is no word."""
+    for first in range(0, max(1, len(places)), n_words):
+        words = places[first : first + n_words]
+        offsets = (text_offsets - first).clip(0, len(words))
+        yield Alignment.of(*(Tokens.of(encoded.field(side).take(words), offsets, sizes[side]) for side in "ab"))
+
+
 def _spelled(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     data, bounds = bytes_of(tokens.take(ids.values))
     return binary_array(data, bounds[ids.offsets.to_numpy()])
@@ -202,8 +235,15 @@ class CommonPairs:
     n_docs: np.ndarray
     is_best: np.ndarray
 
-    def scores(self, alignment: Alignment) -> dict[str, np.ndarray | pa.Array]:
+    def scores(self, windows: Iterable[Alignment], numerals: pa.Array) -> pa.StructArray:
         """Total each text's links over these pairs, and list the pairs of its other links as ``rare_pairs``."""
+        totals, rare, written = zip(*((*self._totals(window), window.notation(numerals)) for window in windows))
+        groups = pc.binary_slice(binary_array(*_end_to_end(written)), 0, -1).cast(pa.string())
+        names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "rare_pairs", "groups"]
+        return pa.StructArray.from_arrays([*sum(totals), list_array(*_end_to_end(rare)), groups], names)
+
+    def _totals(self, alignment: Alignment) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Return the six numbers of :meth:`scores` as rows, and the rare pairs with each text's offset in them."""
         (pairs, of_link), offsets = alignment.id_pairs(), alignment.link_offsets
         places = np.searchsorted(self.pairs, pairs)
         known = places < len(self.pairs)
@@ -215,5 +255,12 @@ class CommonPairs:
             return np.diff(offsets_of(of_pair[of_link])[offsets])
 
         rare = np.flatnonzero(~known[of_link])
-        rare_pairs = list_array(pairs[of_link[rare]], np.searchsorted(rare, offsets))
-        return {"n_best": total(self.is_best), "count_sum": total(self.n_docs), "rare_pairs": rare_pairs}
+        sizes = np.diff([alignment.a.offsets, alignment.b.offsets, alignment.group_offsets, offsets])
+        totals = np.vstack((sizes, total(self.is_best), total(self.n_docs)))
+        return totals, (pairs[of_link[rare]], np.searchsorted(rare, offsets))
+
+
+def _end_to_end(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Join the values and the offsets that successive windows have for the same texts."""
+    values, offsets = zip(*parts)
+    return np.concatenate(values), sum(offsets)

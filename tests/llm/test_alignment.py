@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from knotwork.llm import alignment, queries
+from knotwork.llm.tasks.intervals import CommonPairs, pair_counts
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 from tests.support import assert_rows
 
@@ -29,6 +31,11 @@ def tokenizers(paths):
     return alignment.load_tokenizers(*paths)
 
 
+@pytest.fixture(scope="module")
+def numerals(tokenizers):
+    return tokenizers.numerals()
+
+
 @pytest.fixture(scope="module")
 def plain(paths):
     """A function that gives what ``align`` should, from whole-text encodings by the libraries."""
@@ -91,6 +98,38 @@ def test_any_texts_get_the_tokens_groups_and_links_of_a_plain_walk(tokenizers, p
     assert found == list(map(plain, texts))
 
 
+@settings(deadline=None, max_examples=60)
+@given(texts=st.lists(st.none() | st.text("   \nab字▁", max_size=40), min_size=1, max_size=5), n_words=st.integers(1, 6))
+def test_windows_of_any_size_count_and_score_as_whole_texts_do(tokenizers, numerals, plain, texts, n_words):
+    column, counts = pa.array(texts, pa.string()), Counter()
+    for windows in tokenizers.align_in_windows(column, n_words):
+        for table in pair_counts(windows):
+            counts.update(dict(zip(*table.to_pydict().values())))
+    linked = [[a_id << 32 | b_id for a_id, b_id in linked_ids(plain(text))] for text in texts]
+    assert counts == Counter(pair for pairs in linked for pair in set(pairs))
+
+    known = sorted(counts)[::2]
+    n_docs = np.array([counts[pair] for pair in known], np.int64)
+    common = CommonPairs(np.array(known, np.int64), n_docs, is_best=n_docs > 1)
+    scored = (common.scores(windows, numerals) for windows in tokenizers.align_in_windows(column, n_words))
+    assert [tuple(row.values()) for rows in scored for row in rows.to_pylist()] == [
+        (
+            *map(len, plain(text).values()),
+            sum(counts[pair] > 1 for pair in pairs if pair in known),
+            sum(counts[pair] for pair in pairs if pair in known),
+            [pair for pair in pairs if pair not in known],
+            notation(plain(text)),
+        )
+        for text, pairs in zip(texts, linked)
+    ]
+
+
+def test_a_long_text_is_never_aligned_at_once_and_counts_once_for_a_pair(tokenizers):
+    [windows] = map(list, tokenizers.align_in_windows(pa.array([" ".join(["long"] * 10_000)]), 1000))
+    assert [len(window.link_a) for window in windows] == [1000] * 10
+    assert [table["n_docs"].to_pylist() for table in pair_counts(windows)] == [[1]] + [[0]] * 9
+
+
 def test_spans_as_a_column(spark, tokenizers, plain):
     texts = [None, "", *TRICKY_TEXTS]
     aligned = documents(spark, enumerate(texts)).select(alignment.align("text", tokenizers).alias("found"))
