@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex, normalizers
 
 from knotwork.llm import queries, ranked_bpe
 from knotwork.llm.tasks import contraction, memory
@@ -54,6 +55,15 @@ def test_any_text_is_encoded_as_the_library_does(coder, library, texts):
     assert_round_trip(coder, library, texts)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_the_library_that_classifies_characters_for_the_split_has_the_same_unicode(kind):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matching = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    without_others = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str
+    kept = "".join(without_others(characters[at : at + 2000]) for at in range(0, len(characters), 2000))
+    assert set(kept) == set(matching.decode(matching.encode_ordinary(characters)))
+
+
 def test_long_words_are_spliced_exactly(coder, library):
     rng = random.Random(0)
     runs = [f"{head}{unit * 3001}" for unit in ("a", " ", "-", "ab", "hah", "0", "字", "\n") for head in ("", " x", "e")]
