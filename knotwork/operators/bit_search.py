@@ -1,7 +1,8 @@
 """Hop distances to many targets at once, with one bit for each target (Then et al., 2014).
 
 Where only distances matter and not the paths, 256 searches share a single row for each vertex. That
-shuffles a small fraction of what :mod:`knotwork.operators.paths` would for the same targets.
+shuffles a small fraction of what :mod:`knotwork.operators.paths` would for the same targets. In a large
+graph the bits travel without their rows, packed, between the blocks of :mod:`knotwork.plans.blocks`.
 
 ``targets`` has an ``id`` and a ``rank`` from 1 to ``n_ranks`` that is unique within the target's
 component. Ranks 1 to 256 are the bits of block 0, the next 256 those of block 1, and so on.
@@ -10,6 +11,7 @@ component. Ranks 1 to 256 are the bits of block 0, the next 256 those of block 1
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -17,7 +19,9 @@ from pyspark.sql.functions import expr
 from knotwork.operators.paths import walk
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.adjacency import Adjacency
+from knotwork.plans.blocks import Blocks, cached_blocks, figure, named, suits_blocks
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
+from knotwork.tasks import bits
 
 # The 64-bit columns that hold one block.
 WORDS = ("word0", "word1", "word2", "word3")
@@ -51,8 +55,7 @@ def _hop(state: DataFrame, adjacency: Adjacency, directed: bool) -> DataFrame:
     return state.where(" OR ".join(f"seen_{word} != 0" for word in WORDS))
 
 
-def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
-    """Return ``id, dist, n_targets``, the targets that lie so many hops from ``id``, with a row for each block."""
+def _counts_by_joins(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None) -> DataFrame:
     layers = [_start(targets.df)]
     with walk(graph, len(WORDS) * math.ceil(n_ranks / BLOCK_BITS), backward=True) as adjacency:
         while max_depth is None or len(layers) <= max_depth:
@@ -63,3 +66,28 @@ def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth
     count = " + ".join(f"bit_count({word})" for word in WORDS) + " AS n_targets"
     numbered = (layer.selectExpr("id", f"{dist} AS dist", count) for dist, layer in enumerate(layers))
     return union_all(numbered).where("n_targets > 0")
+
+
+def _counts_in_blocks(blocks: Blocks, targets: Snapshot, ranks: range, max_depth: int | None) -> DataFrame:
+    chosen = targets.df.selectExpr("id", f"rank - {ranks.start} AS bit").where(f"bit >= 0 AND bit < {len(ranks)}")
+    layers = [snapshot(blocks.step(blocks.pack(chosen), partial(bits.start, n_words=math.ceil(len(ranks) / 64)))).df]
+    while max_depth is None or len(layers) <= max_depth:
+        sent = blocks.step(named(layers[-1], "front", "active"), bits.send).union(named(layers[-1], "seen"))
+        received = blocks.step(sent, partial(bits.receive, dist=len(layers)), arcs=True)
+        saved = snapshot(received, n_active=figure("n_active"))
+        if not saved.metrics["n_active"]:
+            break
+        layers.append(saved.df)
+    counts = union_all(named(layer, f"counts{dist}") for dist, layer in enumerate(layers))
+    return blocks.stream(counts, partial(bits.counts, n_layers=len(layers)), "id bigint, dist int, n_targets int")
+
+
+def target_counts(graph: SimpleGraph, targets: Snapshot, n_ranks: int, max_depth: int | None = None) -> DataFrame:
+    """Return ``id, dist, n_targets``, the targets that lie so many hops from ``id``, in one row or several."""
+    arcs, ranks = graph.arcs(backward=True), range(1, max(1, n_ranks) + 1)
+    if not suits_blocks(arcs, graph.max_degree):
+        return _counts_by_joins(graph, targets, n_ranks, max_depth)
+    with cached_blocks(arcs, graph.vertices.select("id")) as blocks:
+        size = 64 * blocks.width
+        batches = (ranks[first : first + size] for first in range(0, len(ranks), size))
+        return union_all(_counts_in_blocks(blocks, targets, batch, max_depth) for batch in batches)
