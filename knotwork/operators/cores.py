@@ -4,7 +4,8 @@ A vertex's core number is the largest ``h`` for which it has ``h`` neighbours wi
 least ``h``. Starting from the degrees and applying that rule lowers every bound to the exact value
 (Montresor, De Pellegrini and Miorandi, 2013). All cores are so peeled at the same time, and the number
 of steps does not depend on how many there are. A vertex receives only a count for each distinct bound
-among its neighbours, so a hub's neighbours are never gathered.
+among its neighbours, so a hub's neighbours are never gathered in a row. A large graph can need hundreds
+of steps, and takes them in the blocks of :mod:`knotwork.plans.blocks`.
 """
 
 from __future__ import annotations
@@ -15,14 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from knotwork.operators.components import with_leaders
+from knotwork.operators.paths import HOPS_PER_BAND
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.adjacency import Adjacency, cached_adjacency
+from knotwork.plans.blocks import cached_blocks, figure, named, suits_blocks
 from knotwork.plans.skew import lookup, lookup_ends, with_group_totals
 from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
+from knotwork.tasks import bounds as block_bounds
 
 # A chain loses one vertex at each end in a step. After every so many steps all such are undone at once.
 STEPS_PER_COLLAPSE = 24
 
+# Undoing chains joins rows, so among the cheaper steps in blocks it pays only so many times less often.
+_PACKED_STEPS_PER_STEP = 8
+
 
 def _lowered(bounds: DataFrame, adjacency: Adjacency, floor: int) -> Snapshot:
     """Apply the rule once. No bound can fall below the ``floor``, so those that are no higher need not be sent."""
@@ -54,6 +61,26 @@ def _collapsed(graph: SimpleGraph, bounds: Snapshot) -> Snapshot:
     return loop_snapshot(lowered, floor=f"least(min(if(falls, bound, NULL)), {bounds.metrics['floor']})")
 
 
+def _bounds_in_blocks(graph: SimpleGraph) -> DataFrame:
+    """Return ``id, degree, bound`` once no bound falls any more."""
+    bounds = graph.vertices.select("id", "degree AS bound")
+    with cached_blocks(graph.arcs(), graph.vertices) as blocks:
+        while True:
+            state = blocks.step(blocks.pack(bounds.df.selectExpr("id", "int(bound) AS bound")), block_bounds.offer)
+            for _ in range(0, STEPS_PER_COLLAPSE * _PACKED_STEPS_PER_STEP, HOPS_PER_BAND):
+                for _ in range(HOPS_PER_BAND):
+                    state = blocks.step(state, block_bounds.lower, arcs=True)
+                saved = snapshot(state, n_fallen=figure("n_fallen"))
+                state = saved.df
+                if not saved.metrics["n_fallen"]:
+                    break
+            rows = blocks.table(named(state, "bound"), block_bounds.rows, "id bigint, degree bigint, bound bigint")
+            bounds = loop_snapshot(rows, floor="coalesce(min(bound), 0)")
+            if not saved.metrics["n_fallen"]:
+                return bounds.df
+            bounds = _collapsed(graph, bounds)
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Return ``id, degree, core_number`` for every vertex.
 
@@ -61,6 +88,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     within it. Direction, weights and repeats are ignored, and a vertex with only a loop has 0 for both.
     """
     graph = SimpleGraph.of(edges)
+    if suits_blocks(graph.arcs(), graph.max_degree):
+        return _bounds_in_blocks(graph).withColumnRenamed("bound", "core_number")
     bounds, floor = graph.vertices.select("id", "degree", "degree AS bound"), 1
     with cached_adjacency(graph.arcs(), graph.vertices, graph.max_degree, single_rows=True) as adjacency:
         for step in count(1):
