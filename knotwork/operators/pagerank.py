@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Generator
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -10,13 +13,41 @@ from pyspark.sql.functions import expr
 from knotwork.operators.paths import HOPS_PER_BAND
 from knotwork.operators.prepare import merge_parallel_edges, saved_pairs
 from knotwork.plans.adjacency import cached_adjacency
+from knotwork.plans.blocks import cached_blocks, figure, suits_blocks
 from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot
+from knotwork.tasks import visits
 
 logger = logging.getLogger(__name__)
 
 
+def _bands_by_joins(arcs: Snapshot, vertices: Snapshot, state: DataFrame) -> Generator[Snapshot, None, None]:
+    """Yield ``id, visits`` after every few steps, with their ``total`` and the last step's largest ``change``."""
+    with cached_adjacency(arcs, vertices, vertices.metrics["max_degree"], single_rows=True) as adjacency:
+        while True:
+            for _ in range(HOPS_PER_BAND):
+                received = adjacency.send(state.select("id", "visits"), arrivals="visits * share").groupBy("id")
+                state = received.agg(expr("1 + coalesce(sum(arrivals), 0) AS visits"), expr("max(visits) AS before"))
+            saved = snapshot(state, change="coalesce(max(abs(visits - before)), 0)", total="coalesce(sum(visits), 1)")
+            state = saved.df
+            yield saved
+
+
+def _bands_in_blocks(arcs: Snapshot, vertices: Snapshot, state: DataFrame) -> Generator[Snapshot, None, None]:
+    """The same for a large graph, where a step shuffles one bare number for each vertex and neighbouring block."""
+    with cached_blocks(arcs, vertices.select("id")) as blocks:
+        state = blocks.pack(state)
+        while True:
+            state = blocks.step(state, visits.offer)
+            for remaining in reversed(range(1, HOPS_PER_BAND)):
+                state = blocks.step(state, partial(visits.pass_on, remember=remaining == 1), arcs=True)
+            settled = blocks.step(state, visits.settle, arcs=True)
+            saved = snapshot(settled, change=figure("change", "max"), total=figure("total"))
+            state = saved.df
+            yield Snapshot(blocks.stream(state, visits.rows, "id bigint, visits double"), vertices.rows, saved.metrics)
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Return ``id, pagerank``, the share of its time that a random walker spends at each vertex.
 
@@ -38,14 +69,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         weighted = lookup(pairs.df.selectExpr("src AS id", "dst AS neighbor", "weight"), vertices, "id")
     arcs = Snapshot(weighted.selectExpr("id", "neighbor", f"{damping}D * weight / out_weight AS share"), pairs.rows)
     state = vertices.df.selectExpr("id", f"{1 / (1 - damping)}D AS visits")
-    with cached_adjacency(arcs, vertices, vertices.metrics["max_degree"], single_rows=True) as adjacency:
+    plan = _bands_in_blocks if suits_blocks(arcs, vertices.metrics["max_degree"]) else _bands_by_joins
+    with closing(plan(arcs, vertices, state)) as bands:
         while True:
-            for _ in range(HOPS_PER_BAND):
-                received = adjacency.send(state.select("id", "visits"), arrivals="visits * share").groupBy("id")
-                state = received.agg(expr("1 + coalesce(sum(arrivals), 0) AS visits"), expr("max(visits) AS before"))
-            saved = snapshot(state, change="coalesce(max(abs(visits - before)), 0)", total="coalesce(sum(visits), 1)")
-            state = saved.df
+            saved = next(bands)
             logger.info("the visits changed by at most %g", saved.metrics["change"])
             # The total is off by the same share as its terms.
             if saved.metrics["change"] <= tolerance / (2 + tolerance):
-                return state.selectExpr("id", f"visits / {saved.metrics['total']}D AS pagerank")
+                return saved.df.selectExpr("id", f"visits / {saved.metrics['total']}D AS pagerank")
