@@ -91,6 +91,17 @@ class Sources:
             counted = with_group_totals(marked, self.members.rows, ["component"], n_sources="count_if(is_source)")
             return replace(self, members=snapshot(counted, **_workload("is_source")))
 
+    def around(self, chosen: Snapshot) -> Sources:
+        """Like :meth:`only`, but also drop the components without a source. Those are scanned and not shuffled."""
+        everyone = self.members.df.drop("is_source", "n_sources")
+        with sized_for(self.graph.spark, self.graph.edges.rows):
+            homes = lookup(everyone, chosen.select("id"), "id", "left_semi").groupBy("component")
+            touched = lookup(everyone, snapshot(homes.agg(expr("count(*) AS n_sources"))), "component")
+            marked = lookup(touched, chosen.select("id", "true AS is_source"), "id", "left").fillna(False)
+            members = snapshot(marked, max_degree="max(degree)", **_workload("is_source"))
+            edges = snapshot(lookup(self.graph.edges.df, members.select("id AS src"), "src", "left_semi"))
+        return Sources(SimpleGraph(edges, members.select("id", "degree"), self.graph.directed), members, self.max_depth)
+
     def distances(self) -> DataFrame:
         """Return ``root, id, dist`` for every source and each vertex that it reaches."""
         return self._search(SourceShare.distances, _distances, "root bigint, id bigint, dist int")

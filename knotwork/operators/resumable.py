@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,15 @@ from knotwork.operators.louvain import Level, LevelReport, LouvainOptions, repor
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.ranking import numbered
 from knotwork.plans.sizing import sized_for
-from knotwork.plans.snapshots import snapshot
+from knotwork.plans.snapshots import Snapshot, snapshot
 from knotwork.sources.store import SUM, Table, TableStore
 
+# The sources of a component are numbered together, those of a huge one in pieces that a task can sort.
+_COMPONENT_PIECE = "struct(component, pmod(xxhash64(id), component_size DIV 100000 + 1))"
+
+# The graph is cut into so many parts, and each part again, so that no group has to scan all of it.
+_PARTS_PER_CUT = 16
+
 BETWEENNESS_TABLES = {"loads": Table("src bigint, dst bigint, load double", ("src", "dst"), merge=SUM)}
 
 LOUVAIN_TABLES = {
@@ -27,25 +34,38 @@ LOUVAIN_TABLES = {
 }
 
 
+def _by_group(sources: Sources, ranks: DataFrame, groups: range, size: int) -> Iterator[tuple[int, Sources]]:
+    """Yield each group of ``size`` consecutive ranks, as the sources of only their own components."""
+    step = math.ceil(len(groups) / _PARTS_PER_CUT)
+    for some in (groups[first : first + step] for first in range(0, len(groups), step)):
+        chosen = ranks.where(f"(rank - 1) DIV {size} BETWEEN {some[0]} AND {some[-1]}")
+        if len(some) == 1:
+            yield some[0], sources.around(Snapshot(chosen, size))
+        else:
+            saved = snapshot(chosen)
+            yield from _by_group(sources.around(saved), saved.df, some, size)
+
+
 def edge_betweenness_batched(
     edges: DataFrame, batch_size: int, path: str, both_directions: bool = True, halve: bool = False
 ) -> DataFrame:
     """Compute exact edge betweenness from ``batch_size`` sources at a time.
 
     Each group's partial scores are saved under ``path``. Run again after a stop, the job skips the
-    groups that are saved. The result is that of
+    groups that are saved. Sources are grouped by component, so a group searches, shuffles and saves only
+    its own part of the graph. The result is that of
     :func:`~knotwork.operators.betweenness.edge_betweenness`.
     """
     if batch_size < 1:
         raise ValueError(f"batch_size must be at least 1, not {batch_size}")
     graph = SimpleGraph.of(edges)
-    job = f"edge betweenness of {graph.edges.digest()} on {graph.vertices.digest()} in groups of {batch_size}"
+    job = f"edge betweenness of {graph.edges.digest()} on {graph.vertices.digest()} by component in {batch_size}s"
     store = TableStore(graph.spark, path, BETWEENNESS_TABLES, job)
     unfinished = range(store.version + 1, math.ceil(graph.vertices.rows / batch_size))
     if unfinished:
-        everyone, ranks = Sources.every_vertex(graph), numbered(graph.vertices)
-        for group in unfinished:
-            sources = everyone.only(ranks.df.where(f"(rank - 1) DIV {batch_size} = {group}"))
+        everyone = Sources.every_vertex(graph)
+        ranks = numbered(everyone.members, together=_COMPONENT_PIECE)
+        for group, sources in _by_group(everyone, ranks.df, unfinished, batch_size):
             store.commit({"loads": sources.edge_loads()}, version=group)
     return edge_scores(store.read("loads"), both_directions, halve)
 

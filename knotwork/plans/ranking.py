@@ -49,9 +49,12 @@ def with_total_before(rows: DataFrame, value: str, bucket: str, order: str, keys
     )
 
 
-def numbered(ids: Snapshot) -> Snapshot:
-    """Give distinct ids the ``rank`` 1, 2, ..., in an arbitrary order that is the same in every run."""
-    bucket = f"pmod(xxhash64(id), {ids.rows // _BUCKET_ROWS + 1})"
+def numbered(ids: Snapshot, together: str = "id") -> Snapshot:
+    """Give distinct ids the ``rank`` 1, 2, ..., in an arbitrary order that is the same in every run.
+
+    Ids that are equal in the expression ``together`` get consecutive ranks, and are sorted in one task.
+    """
+    bucket = f"pmod(xxhash64(together), {ids.rows // _BUCKET_ROWS + 1})"
     with sized_for(ids.df.sparkSession, ids.rows):
-        counted = with_total_before(ids.df.select("id"), "1", bucket, "id")
+        counted = with_total_before(ids.df.selectExpr("id", f"{together} AS together"), "1", bucket, "together, id")
         return snapshot(counted.selectExpr("id", "total_before + 1 AS rank"))
