@@ -2,7 +2,8 @@
 
 Paths are unweighted and of any length. ``roots`` is a table with an ``id`` column, or ``None`` for
 every vertex; ids that are null or on no edge give no rows. State is kept as narrow ``root, id`` rows,
-so neither a large graph nor many roots can make a row or a task large.
+so neither a large graph nor many roots can make a row or a task large. A large undirected graph with
+a bounded number of roots is searched by :mod:`knotwork.operators.block_search`, which shuffles far less.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from knotwork.operators import block_search
 from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
 from knotwork.plans.adjacency import Adjacency, cached_adjacency
 from knotwork.plans.skew import lookup
@@ -136,8 +138,12 @@ def route_flows(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = Non
 def route_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = None) -> DataFrame:
     """Sum the flows of all roots into ``src, dst, load``, with each edge as the graph stores it."""
     ends = ("src", "dst") if graph.directed else UNORDERED_PAIR
-    flows = route_flows(graph, roots, max_depth).selectExpr(*ends, "flow")
-    return flows.groupBy("src", "dst").agg(expr("sum(flow) AS load"))
+    if block_search.suits(graph, roots):
+        loads = block_search.arc_loads(graph, roots, max_depth, first_unit=True)
+        flows = loads.selectExpr("id AS src", "neighbor AS dst", "load AS flow")
+    else:
+        flows = route_flows(graph, roots, max_depth)
+    return flows.selectExpr(*ends, "flow").groupBy("src", "dst").agg(expr("sum(flow) AS load"))
 
 
 def shortest_path_counts(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
