@@ -130,6 +130,8 @@ def route_edges(graph: SimpleGraph, reached: Snapshot, *columns: str) -> DataFra
 
 def route_flows(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = None) -> DataFrame:
     """Return ``root, src, dst, path_share, flow`` for the edges on shortest routes."""
+    if block_search.suits(graph, roots):
+        return block_search.route_edges(graph, roots, max_depth, flows=True)
     routes = route_edges(graph, reach(graph, roots, max_depth, credit=True), "n_paths", "credit")
     share = "near.n_paths / far.n_paths"
     return routes.selectExpr("root", "src", "dst", f"{share} AS path_share", f"{share} * far.credit AS flow")
