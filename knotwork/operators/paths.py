@@ -103,6 +103,8 @@ def _with_credit(bands: Sequence[_Band], adjacency: Adjacency) -> list[_Band]:
 
 def reach(graph: SimpleGraph, roots: Snapshot, max_depth: int | None = None, credit: bool = False) -> Snapshot:
     """Return ``root, id, dist, n_paths``, and ``credit`` on request, for all that the roots reach."""
+    if block_search.suits(graph, roots):
+        return block_search.reach(graph, roots, max_depth, credit)
     with walk(graph, roots.rows) as adjacency:
         bands = _search(roots, adjacency, graph.directed, max_depth)
         if credit and not graph.directed:
