@@ -34,6 +34,9 @@ COMBINED_HUBS = 6
 # A cell of a grid join pairs so many rows from either side.
 _CELL_ROWS = 2000
 
+# The candidates of a hub are ranked in so many parts first.
+_HUB_PARTS = 1024
+
 # The largest hubs are the bits of one number, and the others a list.
 _HUB_BITS = 63
 
@@ -105,6 +108,16 @@ def _overlooked(marked: Snapshot, crowded: Snapshot, best: DataFrame, top: int)
     return better.selectExpr("id", "candidate", "bigint(via_hubs) AS common_neighbors")
 
 
+def _by_vertex(evidence: DataFrame, hubs: Snapshot) -> DataFrame:
+    """Shuffle ``id, candidate`` rows so that they can be both counted and ranked where they land.
+
+    All rows of an ordinary vertex are one ``part``. Those of a hub are divided by candidate.
+    """
+    marked = lookup(evidence, hubs.select("neighbor AS id", "hub"), "id", "left")
+    part = f"nvl2(hub, pmod(hash(candidate), {_HUB_PARTS}), 0) AS part"
+    return marked.selectExpr(*evidence.columns, part).repartition("id", "part")
+
+
 def suggest_links(edges: DataFrame, top: int = 5) -> DataFrame:
     """Return ``id, rank, candidate, common_neighbors`` for each vertex's ``top`` candidates, ties to the smaller id.
 
@@ -132,11 +145,12 @@ def suggest_links(edges: DataFrame, top: int = 5) -> DataFrame:
             listed.selectExpr("id", "candidate", "via_hubs", "0L AS n_routes"),
             linked.selectExpr("*", "int(NULL) AS via_hubs", "0L AS n_routes"),
         ]
-        pairs = union_all(evidence).where("id != candidate").groupBy("id", "candidate")
+        pairs = _by_vertex(union_all(evidence).where("id != candidate"), hubs).groupBy("id", "part", "candidate")
         scored = pairs.agg(
             expr("sum(n_routes) + max(via_hubs) AS common_neighbors"), expr("bool_or(via_hubs IS NULL) AS linked")
         )
-        best = snapshot(top_per_group(scored.where("NOT linked").drop("linked"), ["id"], _BEST_FIRST, top)).df
+        of_parts = top_per_group(scored.where("NOT linked"), ["id", "part"], _BEST_FIRST, top)
+        best = snapshot(top_per_group(of_parts.drop("linked", "part", "rank"), ["id"], _BEST_FIRST, top)).df
         if marked.metrics["n_wide"] or crowded.rows:
             found = _overlooked(marked, crowded, best, top).distinct().join(linked, ["id", "candidate"], "left_anti")
             # A candidate with routes through ordinary vertices too is among the best already, with its full count.
