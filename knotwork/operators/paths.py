@@ -159,7 +159,10 @@ def shortest_path_counts(edges: DataFrame, roots: DataFrame | None, directed: bo
 def shortest_path_dag(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
     """Return ``root, src, dst`` for every edge whose ``dst`` is one hop farther from the root."""
     graph = SimpleGraph.of(edges, directed)
-    return route_edges(graph, reach(graph, root_vertices(graph, roots))).select("root", "src", "dst")
+    starts = root_vertices(graph, roots)
+    if block_search.suits(graph, starts):
+        return block_search.route_edges(graph, starts, None, flows=False)
+    return route_edges(graph, reach(graph, starts)).select("root", "src", "dst")
 
 
 def vertex_dependencies(edges: DataFrame, roots: DataFrame | None, directed: bool = False) -> DataFrame:
