@@ -6,12 +6,12 @@ from contextlib import closing
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import sweeps
+from knotwork.operators import louvain, sweeps
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from tests import brute_force
 from tests.graphs import clique_ring
-from tests.support import edge_frame, frame, shuffled_bytes
+from tests.support import assert_rows, edge_frame, frame, shuffled_bytes
 from tests.test_sweeps import check_passes
 
 
@@ -42,3 +42,17 @@ def test_a_pass_after_few_moves_does_not_send_all_labels_again(spark, in_three_b
     with closing(sweeps.passes(graph, Mode.STANDARD)) as states:
         assert [next(states).metrics["n_moves"] for _ in range(2)] == [1, 1]
         assert 0 < shuffled_bytes(spark, lambda: next(states)) < 2 * n_vertices
+
+
+@pytest.fixture
+def no_labelled_edges(monkeypatch):
+    monkeypatch.setattr(GroupedGraph, "labelled_edges", lambda _: pytest.fail("labels were joined to the edges"))
+
+
+def test_stop_settings_are_scored_without_joining_the_edges(spark, in_three_blocks, no_labelled_edges, tmp_path):
+    edges, expected = loose_groups(100), []
+    for min_progress in (1, 100):
+        level = brute_force.first_level(edges, "clamped").run(min_progress, 1)
+        scores = float(brute_force.modularity(edges, level.labels)), float(level.quality())
+        expected.append((min_progress, 1, level.passes, len(level.sigma_tot()), *scores))
+    assert_rows(louvain.louvain_stop_tuning(edge_frame(spark, edges), str(tmp_path), (1, 100)), expected)
