@@ -6,7 +6,7 @@ from contextlib import closing
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import louvain, sweeps
+from knotwork.operators import louvain, resumable, sweeps
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from tests import brute_force
@@ -56,3 +56,13 @@ def test_stop_settings_are_scored_without_joining_the_edges(spark, in_three_bloc
         scores = float(brute_force.modularity(edges, level.labels)), float(level.quality())
         expected.append((min_progress, 1, level.passes, len(level.sigma_tot()), *scores))
     assert_rows(louvain.louvain_stop_tuning(edge_frame(spark, edges), str(tmp_path), (1, 100)), expected)
+
+
+def test_saved_levels_are_contracted_without_joining_the_edges(spark, in_three_blocks, no_labelled_edges, tmp_path):
+    edges, options = loose_groups(60), louvain.LouvainOptions(mode="clamped")
+    levels = list(enumerate(brute_force.louvain_levels(edges, "clamped")))
+    assert len(levels) > 1
+    store = resumable.write_louvain_levels(edge_frame(spark, edges), str(tmp_path), options)
+    states = [(n, v, label, level.sigma_tot()[label]) for n, level in levels for v, label in level.labels.items()]
+    assert_rows(store.read("states").select("level", "id", "community", "sigma_tot"), states)
+    assert_rows(store.read("levels").select("modularity"), [(float(level.quality()),) for _, level in levels])
