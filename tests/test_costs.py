@@ -9,6 +9,7 @@ from knotwork.functions.modularity import Mode
 from knotwork.operators import louvain, resumable, sweeps
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
+from knotwork.plans.adjacency import Adjacency
 from tests import brute_force
 from tests.graphs import clique_ring
 from tests.support import assert_rows, edge_frame, frame, shuffled_bytes
@@ -66,3 +67,10 @@ def test_saved_levels_are_contracted_without_joining_the_edges(spark, in_three_b
     states = [(n, v, label, level.sigma_tot()[label]) for n, level in levels for v, label in level.labels.items()]
     assert_rows(store.read("states").select("level", "id", "community", "sigma_tot"), states)
     assert_rows(store.read("levels").select("modularity"), [(float(level.quality()),) for _, level in levels])
+
+
+@pytest.mark.parametrize("partner", ["id DIV 2 * 2", "id"], ids=["pairs", "only loops"])
+def test_many_vertices_with_few_edges_are_not_broadcast_in_every_sweep(spark, monkeypatch, partner):
+    monkeypatch.setattr(Adjacency, "leaving", lambda *_: pytest.fail("labels were broadcast to the arcs"))
+    labels = louvain.louvain(spark.range(30_000).selectExpr("id AS src", f"{partner} AS dst"))
+    assert labels.count() == labels.where(f"community = {partner}").count() == 30_000
