@@ -8,7 +8,7 @@ carried along. Rows are made last, after the traffic of all roots has been added
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -93,6 +93,16 @@ def vertex_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None) ->
         return blocks.stream(sums, fronts.vertex_loads, "id bigint, load double, reached_by bigint, hops bigint")
 
 
+def _arc_sums(blocks: Blocks, batches: Sequence[np.ndarray], max_depth: int | None, first_unit: bool) -> DataFrame:
+    sums = blocks.nothing()
+    for batch in batches:
+        layers = _layers(blocks, batch, max_depth, credit=True).df
+        offers = blocks.step(layers, partial(fronts.offer_paths, width=len(batch)))
+        add = partial(fronts.add_arc_loads, width=len(batch), first_unit=first_unit)
+        sums = snapshot(blocks.step(union_all([layers, offers, sums]), add, arcs=True)).df
+    return sums
+
+
 def arc_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None, first_unit: bool) -> DataFrame:
     """Return ``id, neighbor, n_users, load, squares``: the roots on each arc, their flows and the squares of those.
 
@@ -100,11 +110,20 @@ def arc_loads(graph: SimpleGraph, roots: Snapshot, max_depth: int | None, first_
     """
     schema = "id bigint, neighbor bigint, n_users bigint, load double, squares double"
     with _blocks(graph) as blocks:
-        sums = blocks.nothing()
-        for batch in blocks.batches(roots):
-            layers = _layers(blocks, batch, max_depth, credit=True).df
-            offers = blocks.step(layers, partial(fronts.offer_paths, width=len(batch)))
-            add = partial(fronts.add_arc_loads, width=len(batch), first_unit=first_unit)
-            sums = snapshot(blocks.step(union_all([layers, offers, sums]), add, arcs=True)).df
+        sums = _arc_sums(blocks, blocks.batches(roots), max_depth, first_unit)
         ids = snapshot(blocks.step(blocks.nothing(), fronts.offer_ids)).df
         return blocks.stream(sums.union(ids), fronts.arc_loads, schema, arcs=True)
+
+
+def bridge_loads(graph: SimpleGraph, roots: Snapshot, members: Snapshot) -> DataFrame:
+    """Return ``src, dst, src_community, dst_community, load`` for the arcs in use between two communities.
+
+    ``members`` gives every vertex's ``id, community``. Arcs are labelled where they lie, without a join.
+    """
+    schema = "src bigint, dst bigint, src_community bigint, dst_community bigint, load double"
+    with cached_blocks(graph.arcs(), members) as blocks:
+        *earlier, last = blocks.batches(roots)
+        sums = _arc_sums(blocks, earlier, None, first_unit=True)
+        layers = _layers(blocks, last, None, credit=True).df
+        parcels = union_all([layers, blocks.step(layers, partial(fronts.offer_members, width=len(last))), sums])
+        return blocks.table(parcels, partial(fronts.bridge_loads, width=len(last)), schema, arcs=True)

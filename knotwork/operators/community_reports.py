@@ -10,13 +10,14 @@ from pyspark.sql.functions import expr
 
 from knotwork.functions.measures import pairs_among
 from knotwork.functions.modularity import modularity_share
+from knotwork.operators import block_search
 from knotwork.operators.communities import GroupedGraph
 from knotwork.operators.components import with_leaders
 from knotwork.operators.paths import root_vertices, route_loads
-from knotwork.operators.prepare import SimpleGraph
+from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.skew import lookup, lookup_ends, with_group_totals
-from knotwork.plans.snapshots import snapshot
+from knotwork.plans.snapshots import Snapshot, snapshot
 
 _INNER_LINK = "src_community = dst_community AND src != dst"
 
@@ -99,19 +100,30 @@ def community_leaders(edges: DataFrame, communities: DataFrame, top: int = 3) ->
     )
 
 
+def _bridges(graph: SimpleGraph, roots: Snapshot, labels: Snapshot) -> DataFrame:
+    """Return ``community_a < community_b, load`` for each edge in use between two communities."""
+    a, b = "coalesce(src_community, src)", "coalesce(dst_community, dst)"
+    sides = f"least({a}, {b}) AS community_a", f"greatest({a}, {b}) AS community_b"
+    if ("community", "bigint") not in labels.df.dtypes or not block_search.suits(graph, roots):
+        labelled = lookup_ends(snapshot(route_loads(graph, roots)).df, labels, "community", how="left")
+        return labelled.where(f"{a} != {b}").selectExpr(*sides, "load")
+    members = graph.vertices.df.join(labels.df, "id", "left").selectExpr("id", "coalesce(community, id) AS community")
+    arcs = block_search.bridge_loads(graph, roots, Snapshot(members, graph.vertices.rows))
+    # An edge has at most two arcs, so summing before the shuffle would fill memory and spare nothing.
+    by_edge = arcs.selectExpr(*sides, *UNORDERED_PAIR, "load").repartition("src", "dst")
+    return by_edge.groupBy("src", "dst", "community_a", "community_b").agg(expr("sum(load) AS load"))
+
+
 def community_bridge_load(edges: DataFrame, communities: DataFrame, roots: DataFrame) -> DataFrame:
     """Sum the shortest-path traffic from ``roots`` on the edges between each two communities.
 
     Returns ``community_a < community_b, n_edges, total_load, max_load`` over the edges in use.
     """
     graph = SimpleGraph.of(edges)
-    loads = snapshot(route_loads(graph, root_vertices(graph, roots))).df
-    labels = snapshot(communities.groupBy("id").agg(expr("min(community) AS community")))
-    a, b = "coalesce(src_community, src)", "coalesce(dst_community, dst)"
+    labels = snapshot(communities.groupBy("id").agg(expr("coalesce(min(community), bigint(id)) AS community")))
     return (
-        lookup_ends(loads, labels, "community", how="left")
-        .where(f"{a} != {b}")
-        .groupBy(expr(f"least({a}, {b}) AS community_a"), expr(f"greatest({a}, {b}) AS community_b"))
+        _bridges(graph, root_vertices(graph, roots), labels)
+        .groupBy("community_a", "community_b")
         .agg(expr("count(*) AS n_edges"), expr("sum(load) AS total_load"), expr("max(load) AS max_load"))
     )
 

@@ -128,11 +128,7 @@ def steps(block: Block, roots: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"root": roots[search], "src": tails[arcs], "dst": block["id"][place], **traffic})
 
 
-def add_arc_loads(block: Block, width: int, first_unit: bool) -> Iterator[Parcel]:
-    """Add to the ``sums`` of each arc the roots that use it, their flows and the squares of those.
-
-    Without the ``first_unit``, what a root sends to its own neighbour is no part of a flow.
-    """
+def _arc_sums(block: Block, width: int, first_unit: bool) -> np.ndarray:
     dists, n_paths, credit = _matrices(block, width, "paths", "credit")
     if not first_unit:
         credit[dists == 1] -= 1
@@ -141,7 +137,15 @@ def add_arc_loads(block: Block, width: int, first_unit: bool) -> Iterator[Parcel
         flow = share * credit.take(cells)
         for total, term in zip(sums, (1.0, flow, flow * flow)):
             np.add.at(total, arcs, term)
-    yield block.keep(sums=sums)
+    return sums
+
+
+def add_arc_loads(block: Block, width: int, first_unit: bool) -> Iterator[Parcel]:
+    """Add to the ``sums`` of each arc the roots that use it, their flows and the squares of those.
+
+    Without the ``first_unit``, what a root sends to its own neighbour is no part of a flow.
+    """
+    yield block.keep(sums=_arc_sums(block, width, first_unit))
 
 
 def arc_loads(block: Block) -> Iterator[pa.RecordBatch]:
@@ -150,3 +154,19 @@ def arc_loads(block: Block) -> Iterator[pa.RecordBatch]:
     ends = [block.along_arcs(block["near_id"]), block["id"][block["arc_target"]]]
     loads = pa.table([*ends, n_users.astype(np.int64), *moments], ["id", "neighbor", "n_users", "load", "squares"])
     yield from loads.filter(n_users > 0).to_batches(VISITS_AT_ONCE)
+
+
+def offer_members(block: Block, width: int) -> Iterator[Parcel]:
+    """Tell the neighbours every vertex's id and ``community`` along with its distances and path counts."""
+    yield from offer_paths(block, width)
+    yield from block.offer(near_id=block["id"], near_community=block["community"])
+
+
+def bridge_loads(block: Block, width: int) -> pa.Table:
+    """Add the last flows to the ``sums``, and return the arcs in use whose ends differ in their ``community``."""
+    load, target = _arc_sums(block, width, first_unit=True)[1], block["arc_target"]
+    source = block.along_arcs(np.arange(len(block["near_id"]), dtype=np.int32))
+    arcs = np.flatnonzero((load > 0) & (block["near_community"][source] != block["community"][target]))
+    source, target = source[arcs], target[arcs]
+    labels = {"src_community": block["near_community"][source], "dst_community": block["community"][target]}
+    return pa.table({"src": block["near_id"][source], "dst": block["id"][target], **labels, "load": load[arcs]})

@@ -6,13 +6,13 @@ from contextlib import closing
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import louvain, resumable, sweeps
+from knotwork.operators import community_reports, louvain, resumable, sweeps
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
 from tests import brute_force
-from tests.graphs import clique_ring
-from tests.support import assert_rows, edge_frame, frame, shuffled_bytes
+from tests.graphs import TWO_PARTS, clique_ring
+from tests.support import assert_rows, edge_frame, frame, id_frame, shuffled_bytes
 from tests.test_sweeps import check_passes
 
 
@@ -74,3 +74,16 @@ def test_many_vertices_with_few_edges_are_not_broadcast_in_every_sweep(spark, mo
     monkeypatch.setattr(Adjacency, "leaving", lambda *_: pytest.fail("labels were broadcast to the arcs"))
     labels = louvain.louvain(spark.range(30_000).selectExpr("id AS src", f"{partner} AS dst"))
     assert labels.count() == labels.where(f"community = {partner}").count() == 30_000
+
+
+def test_bridges_are_labelled_without_a_join_over_several_batches_of_roots(spark, in_three_blocks, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_CELLS", 9)
+    monkeypatch.setattr(community_reports, "lookup_ends", lambda *_, **__: pytest.fail("labels were joined to edges"))
+    roots, groups, loads = (0, 3, 8), [*((v, 100 + v % 3) for v in range(9)), (1, 500), (9, None), (999, 1)], {}
+    labels = brute_force.grouping(TWO_PARTS, groups)
+    for (src, dst), load in brute_force.edge_betweenness(brute_force.neighbors_of(TWO_PARTS), roots).items():
+        if labels[src] < labels[dst]:
+            loads.setdefault((labels[src], labels[dst]), []).append(load)
+    tables = edge_frame(spark, TWO_PARTS), frame(spark, groups, "id, community"), id_frame(spark, roots)
+    expected = [(*pair, len(each), sum(each), max(each)) for pair, each in loads.items()]
+    assert_rows(community_reports.community_bridge_load(*tables), expected)
