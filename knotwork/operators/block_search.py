@@ -70,6 +70,21 @@ def reach(graph: SimpleGraph, roots: Snapshot, max_depth: int | None, credit: bo
     return Snapshot(union_all(parts), n_rows)
 
 
+def distance_lists(graph: SimpleGraph, roots: Snapshot) -> list[Snapshot]:
+    """Return ``id, dists`` for each batch of roots, with a negative distance where a root does not reach the vertex.
+
+    A snapshot's ``rows`` counts array entries, so that the broadcast bound holds for them too.
+    """
+    tables = []
+    with _blocks(graph) as blocks:
+        for batch in blocks.batches(roots):
+            masks = _layers(blocks, batch, None, credit=False).df.where("startswith(name, 'at')")
+            lists = partial(fronts.distance_lists, width=len(batch))
+            saved = snapshot(blocks.stream(masks, lists, "id bigint, dists array<int>"))
+            tables.append(Snapshot(saved.df, saved.rows * len(batch)))
+    return tables
+
+
 def route_edges(graph: SimpleGraph, roots: Snapshot, max_depth: int | None, flows: bool) -> DataFrame:
     """Return ``root, src, dst`` for the edges on shortest routes, and ``path_share, flow`` on request."""
     schema, parts = "root bigint, src bigint, dst bigint" + ", path_share double, flow double" * flows, []

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from knotwork.operators import block_search
 from knotwork.operators.all_pairs import Sources
 from knotwork.operators.paths import reach, root_vertices, shortest_path_counts
 from knotwork.operators.prepare import SimpleGraph
-from knotwork.plans.skew import lookup
+from knotwork.plans.skew import lookup, lookup_ends
+from knotwork.plans.snapshots import Snapshot, union_all
 
 # Closeness by normalization; {others} stands for the number of vertices in the graph less one.
 CLOSENESS_FORMULAS = {
@@ -69,6 +71,22 @@ def component_path_summary(edges: DataFrame) -> DataFrame:
     )
 
 
+def _landmark_distances(graph: SimpleGraph, roots: Snapshot, pairs: DataFrame) -> DataFrame:
+    """Return ``pair_id, to_src, to_dst`` by landmark. Every pair has a row; ``to_dst`` is null unless both are reached.
+
+    In a large graph a pair is joined to one row for each end, and gets its rows by landmark only after the shuffles.
+    """
+    if block_search.suits(graph, roots):
+        lists = block_search.distance_lists(graph, roots)
+        joined = union_all(lookup_ends(pairs, dists, "dists", how="left") for dists in lists)
+        shared = "filter(arrays_zip(src_dists, dst_dists), hops -> hops.src_dists >= 0 AND hops.dst_dists >= 0)"
+        return joined.selectExpr("pair_id", f"inline_outer({shared}) AS (to_src, to_dst)")
+    reached = reach(graph, roots)
+    to_src, to_dst = (reached.select("root", f"id AS {end}", f"dist AS to_{end}") for end in ("src", "dst"))
+    joined = lookup(pairs, to_src, "src", "left")
+    return lookup(joined, to_dst, ["dst", "root"], "left", keys_like=pairs.select("dst"))
+
+
 def landmark_distance_bounds(edges: DataFrame, landmarks: DataFrame, pairs: DataFrame) -> DataFrame:
     """Bound the distance of each ``pair_id, src, dst`` by the triangle inequality.
 
@@ -76,11 +94,8 @@ def landmark_distance_bounds(edges: DataFrame, landmarks: DataFrame, pairs: Data
     ``n_roots`` counts the landmarks that reach both; without one the bounds are null.
     """
     graph = SimpleGraph.of(edges)
-    reached = reach(graph, root_vertices(graph, landmarks))
     proper = pairs.where("src != dst").select("pair_id", "src", "dst")
-    to_src, to_dst = (reached.select("root", f"id AS {end}", f"dist AS to_{end}") for end in ("src", "dst"))
-    joined = lookup(proper, to_src, "src", "left")
-    joined = lookup(joined, to_dst, ["dst", "root"], "left", keys_like=proper.select("dst"))
+    joined = _landmark_distances(graph, root_vertices(graph, landmarks), proper)
     return joined.groupBy("pair_id").agg(
         expr("int(count(to_dst)) AS n_roots"),
         expr("max(abs(to_src - to_dst)) AS lower_bound"),

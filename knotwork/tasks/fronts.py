@@ -78,6 +78,15 @@ def reached(block: Block, roots: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**cells, "n_paths": block[f"paths{dist}"], **credit})
 
 
+def distance_lists(block: Block, width: int) -> Iterator[pa.RecordBatch]:
+    """Yield ``id, dists`` for the vertices that some root reaches; the distance to any other root is negative."""
+    (dists,) = _matrices(block, width)
+    places = np.flatnonzero((dists >= 0).any(axis=1))
+    offsets = np.arange(len(places) + 1, dtype=np.int32) * width
+    lists = pa.ListArray.from_arrays(offsets, dists[places].ravel().astype(np.int32))
+    yield pa.record_batch({"id": block["id"][places], "dists": lists})
+
+
 def add_vertex_loads(block: Block, width: int) -> Iterator[Parcel]:
     """Add to the ``sums`` of each vertex the traffic through it, the roots that reach it and their distances."""
     dists, credit = _matrices(block, width, "credit")

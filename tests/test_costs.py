@@ -2,11 +2,12 @@
 
 import random
 from contextlib import closing
+from itertools import combinations
 
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import community_reports, louvain, resumable, sweeps
+from knotwork.operators import community_reports, distances, louvain, resumable, sweeps
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
@@ -87,3 +88,18 @@ def test_bridges_are_labelled_without_a_join_over_several_batches_of_roots(spark
     tables = edge_frame(spark, TWO_PARTS), frame(spark, groups, "id, community"), id_frame(spark, roots)
     expected = [(*pair, len(each), sum(each), max(each)) for pair, each in loads.items()]
     assert_rows(community_reports.community_bridge_load(*tables), expected)
+
+
+def test_landmark_bounds_need_no_row_for_each_landmark_and_vertex(spark, in_three_blocks, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_CELLS", 9)
+    monkeypatch.setattr(distances, "reach", lambda *_: pytest.fail("every landmark's distances became rows"))
+    roots, neighbors, expected = (0, 3, 8), brute_force.neighbors_of(TWO_PARTS), []
+    pairs = [(number, *ends) for number, ends in enumerate(combinations([*neighbors, 999], 2))]
+    tables = [brute_force.distances(neighbors, root) for root in roots]
+    for number, src, dst in pairs:
+        hops = [(dists[src], dists[dst]) for dists in tables if {src, dst} <= dists.keys()]
+        lower, upper = max((abs(a - b) for a, b in hops), default=None), min(map(sum, hops), default=None)
+        expected.append((number, len(hops), lower, upper))
+    asked = frame(spark, [*pairs, (-1, 2, 2), (-2, None, 2)], "pair_id, src, dst")
+    bounds = distances.landmark_distance_bounds(edge_frame(spark, TWO_PARTS), id_frame(spark, roots), asked)
+    assert_rows(bounds, expected)
