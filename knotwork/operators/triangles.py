@@ -8,6 +8,8 @@ ends' arrays (Schank and Wagner, 2005). Pairs of neighbours are never listed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -34,18 +36,21 @@ def higher_neighbors(graph: SimpleGraph) -> Snapshot:
         return Snapshot(snapshot(lists).df, graph.edges.rows)
 
 
-def triangle_fans(lists: Snapshot, keep_edge: str = "true") -> DataFrame:
+def triangle_fans(lists: Snapshot, keep_edge: str = "true", carried: Sequence[str] = ()) -> DataFrame:
     """Return each triangle once, as ``low, mid, highs``: an edge and the corners that complete it.
 
-    ``keep_edge`` is a condition on ``low`` and ``mid`` that selects the edges to look at.
+    ``keep_edge`` is a condition on ``low`` and ``mid`` that selects the edges to look at. The ``carried``
+    columns of ``lists`` come along as ``low_<column>`` and ``mid_<column>``, and with them the ``position``
+    of ``mid`` in the list of ``low``, what lies ``beyond_mid`` in that list, and the ``higher`` list of ``mid``.
     """
-    edges = lists.df.selectExpr("id AS low", "higher", "posexplode(higher) AS (position, mid)")
+    of_low, of_mid = ([f"{name} AS {end}_{name}" for name in carried] for end in ("low", "mid"))
+    edges = lists.df.selectExpr("id AS low", "higher", "posexplode(higher) AS (position, mid)", *carried)
     candidates = edges.where(f"position + 1 < size(higher) AND {keep_edge}").selectExpr(
-        "low", "mid", "slice(higher, position + 2, size(higher) - position - 1) AS beyond_mid"
-    )
-    return lookup(candidates, lists.select("id AS mid", "higher"), "mid").selectExpr(
-        "low", "mid", "array_intersect(beyond_mid, higher) AS highs"
+        "low", "mid", "slice(higher, position + 2, size(higher) - position - 1) AS beyond_mid", "position", *of_low
     )
+    joined = lookup(candidates, lists.select("id AS mid", "higher", *of_mid), "mid")
+    fans = joined.selectExpr("*", "array_intersect(beyond_mid, higher) AS highs")
+    return fans if carried else fans.select("low", "mid", "highs")
 
 
 def corner_counts(fans: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The k-truss is the largest set of edges of which each lies in ``k - 2`` triangle
 a community where triangles that share an edge connect them, so a vertex can be in several or in none.
 
 Triangles are listed once, without pairing the neighbours of a hub. A step of the peeling then marks those
-that have lost an edge and shuffles only their sides, so late steps, which remove little, move little.
+that have lost an edge and shuffles only their sides, and late steps, which remove little, only scan them.
 """
 
 from __future__ import annotations
@@ -13,25 +13,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr, monotonically_increasing_id
 
 from knotwork.operators.components import with_leaders
-from knotwork.operators.prepare import SimpleGraph
+from knotwork.operators.prepare import UNORDERED_PAIR, SimpleGraph
 from knotwork.operators.triangles import higher_neighbors, triangle_fans
+from knotwork.plans import skew
 from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup, with_group_totals
 from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
 
-_SIDES = {"first": ("low", "mid"), "second": ("low", "high"), "third": ("mid", "high")}
+_SIDES = ("first", "second", "third")
 
 
-def _triangles(graph: SimpleGraph, numbered: Snapshot) -> Snapshot:
-    """Return every triangle as the ids of its three sides."""
-    corners = snapshot(triangle_fans(higher_neighbors(graph)).selectExpr("low", "mid", "explode(highs) AS high"))
-    with sized_for(graph.spark, corners.rows + numbered.rows):
-        triangles = corners.df
-        for side, ends in _SIDES.items():
-            pair = f"least({', '.join(ends)}) AS src", f"greatest({', '.join(ends)}) AS dst"
-            ids, keyed = numbered.select("src", "dst", f"id AS {side}"), triangles.selectExpr("*", *pair)
-            triangles = lookup(keyed, ids, ["src", "dst"], keys_like=corners.df.selectExpr(*pair)).drop("src", "dst")
-        return loop_snapshot(triangles.select(*_SIDES))
+def _numbered_lists(graph: SimpleGraph) -> Snapshot:
+    """Return ``id, higher, start``. The edges to a vertex's higher neighbours are numbered on from ``start``."""
+    entries = higher_neighbors(graph).df.selectExpr("*", "posexplode(higher) AS (position, neighbor)")
+    heads = entries.withColumn("start", monotonically_increasing_id()).where("position = 0")
+    return Snapshot(loop_snapshot(heads.select("id", "higher", "start")).df, graph.edges.rows)
+
+
+def _triangles(lists: Snapshot) -> Snapshot:
+    """Return every triangle as the ids of its three sides, which follow from their places in the lists."""
+    corners = triangle_fans(lists, carried=["start"]).selectExpr("*", "explode(highs) AS high")
+    return snapshot(
+        corners.selectExpr(
+            "low_start + position AS first",
+            "low_start + position + array_position(beyond_mid, high) AS second",
+            "mid_start + array_position(higher, high) - 1 AS third",
+        )
+    )
 
 
 def _per_side(triangles: DataFrame, name: str) -> DataFrame:
@@ -39,6 +47,26 @@ def _per_side(triangles: DataFrame, name: str) -> DataFrame:
     return sides.groupBy("id").agg(expr(f"count(*) AS {name}"))
 
 
+def _judged(triangles: DataFrame, weak: Snapshot) -> DataFrame:
+    """Mark as ``broken`` the triangles that have a side among the ``weak`` edges."""
+    marked = triangles
+    for side in _SIDES:
+        lost = weak.select(f"id AS {side}", f"true AS {side}_lost")
+        marked = lookup(marked, lost, side, "left", keys_like=triangles.select(side))
+    return marked.selectExpr(*_SIDES, f"coalesce({', '.join(f'{side}_lost' for side in _SIDES)}, false) AS broken")
+
+
+def _doomed(triangles: DataFrame, edges: Snapshot, min_support: int) -> Snapshot:
+    """Return the edges in too few triangles and, while they can be broadcast, all those that fall with them."""
+    weak, n_before = Snapshot(edges.df.where(f"support < {min_support}"), edges.metrics["n_weak"]), 0
+    # When an edge falls it is in fewer than min_support triangles, which bounds the sides that lose one.
+    while weak.rows > n_before and (n_sides := 3 * (min_support - 1) * weak.rows) <= skew.BROADCAST_ROWS:
+        losses = Snapshot(_per_side(_judged(triangles, weak).where("broken"), "loss"), n_sides)
+        fallen = lookup(edges.df, losses, "id").where(f"support - loss < {min_support}")
+        weak, n_before = loop_snapshot(fallen.select("id")), weak.rows
+    return weak
+
+
 def _peeled(triangles: Snapshot, min_support: int) -> tuple[Snapshot, Snapshot]:
     """Return the triangles, and the ``id`` of the edges, that are left once no edge is in too few."""
     spark, counts = triangles.df.sparkSession, {"n_weak": f"count_if(support < {min_support})"}
@@ -46,12 +74,8 @@ def _peeled(triangles: Snapshot, min_support: int) -> tuple[Snapshot, Snapshot]:
         edges = snapshot(_per_side(triangles.df, "support"), **counts)
     while edges.metrics["n_weak"]:
         with sized_for(spark, triangles.rows + edges.rows):
-            weak, marked = Snapshot(edges.df.where(f"support < {min_support}"), edges.metrics["n_weak"]), triangles.df
-            for side in _SIDES:
-                lost = weak.select(f"id AS {side}", f"true AS {side}_lost")
-                marked = lookup(marked, lost, side, "left", keys_like=triangles.df.select(side))
-            broken = f"coalesce({', '.join(f'{side}_lost' for side in _SIDES)}, false) AS broken"
-            judged = loop_snapshot(marked.selectExpr(*_SIDES, broken), n_broken="count_if(broken)")
+            marked = _judged(triangles.df, _doomed(triangles.df, edges, min_support))
+            judged = loop_snapshot(marked, n_broken="count_if(broken)")
             losses = Snapshot(_per_side(judged.df.where("broken"), "loss"), 3 * judged.metrics["n_broken"])
             kept = lookup(edges.df.where(f"support >= {min_support}"), losses, "id", "left")
             left = kept.selectExpr("id", "support - zeroifnull(loss) AS support").where("support > 0")
@@ -68,10 +92,12 @@ def truss_edges(edges: DataFrame, k: int = 4) -> DataFrame:
         raise ValueError(f"k must be at least 3, not {k}")
     graph = SimpleGraph.of(edges)
     with sized_for(graph.spark, graph.edges.rows):
-        numbered = snapshot(graph.edges.df.withColumn("id", monotonically_increasing_id()))
-        triangles, kept = _peeled(_triangles(graph, numbered), k - 2)
+        lists = _numbered_lists(graph)
+        entries = lists.df.selectExpr("id AS src", "start", "posexplode(higher) AS (position, dst)")
+        numbered = entries.selectExpr(*UNORDERED_PAIR, "start + position AS id")
+        triangles, kept = _peeled(_triangles(lists), k - 2)
         ties = triangles.df.selectExpr("first AS src", "explode(array(second, third)) AS dst")
-        led = with_leaders(lookup(numbered.df, kept, "id", "left_semi"), Snapshot(ties, 2 * triangles.rows))
+        led = with_leaders(lookup(numbered, kept, "id", "left_semi"), Snapshot(ties, 2 * triangles.rows))
         named = with_group_totals(led, kept.rows, ["leader"], name="min(struct(src, dst))")
         return snapshot(named.selectExpr("src", "dst", "name.src AS community_src", "name.dst AS community_dst")).df
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import community_reports, distances, louvain, resumable, sweeps
+from knotwork.operators import community_reports, distances, louvain, resumable, sweeps, trusses
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
@@ -103,3 +103,12 @@ def test_landmark_bounds_need_no_row_for_each_landmark_and_vertex(spark, in_thre
     asked = frame(spark, [*pairs, (-1, 2, 2), (-2, None, 2)], "pair_id, src, dst")
     bounds = distances.landmark_distance_bounds(edge_frame(spark, TWO_PARTS), id_frame(spark, roots), asked)
     assert_rows(bounds, expected)
+
+
+def test_a_strip_of_triangles_unravels_without_saving_all_triangles_at_every_step(spark, monkeypatch):
+    saved, save = [], trusses.loop_snapshot
+    monkeypatch.setattr(trusses, "loop_snapshot", lambda df, **metrics: saved.append(df.columns) or save(df, **metrics))
+    cone = [*((v, v + 1) for v in range(10, 18)), *((0, v) for v in range(10, 19))]
+    members = trusses.overlapping_communities(edge_frame(spark, [*combinations(range(5), 2), *cone]))
+    assert_rows(members, [(0, 1, v, 4, 5) for v in range(5)])
+    assert sum("broken" in columns for columns in saved) == 1
