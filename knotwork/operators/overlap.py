@@ -83,3 +83,24 @@ def triangles_touching(edges: DataFrame, arcs: Snapshot, degrees: Snapshot) -> D
     corners = ("least(src, neighbor) AS a", "greatest(src, least(dst, neighbor)) AS b", "greatest(dst, neighbor) AS c")
     triangles = common_neighbors(pairs, arcs).selectExpr(*corners).distinct()
     return triangles.selectExpr("explode(array(a, b, c)) AS id").groupBy("id").agg(expr("count(*) AS triangles"))
+
+
+def triangle_changes(arcs: Snapshot, degrees: Snapshot) -> DataFrame:
+    """Return ``id, delta``: the triangles that each corner gains less those that it loses, from one search for both.
+
+    Args:
+        arcs: distinct ``id, neighbor``, at least those of the changed edges' ends, and whether each exists
+            ``before`` and ``after``.
+        degrees: as for :func:`triangles_touching`.
+    """
+    changed = arcs.df.where("before != after AND id < neighbor")
+    pairs = lookup_ends(changed.selectExpr("id AS src", "neighbor AS dst", "after AS added"), degrees, "degree")
+    from_src, coexists = "src_degree <= dst_degree", "if(added, after, before)"
+    ends = snapshot(pairs.selectExpr(f"if({from_src}, src, dst) AS id", f"if({from_src}, dst, src) AS other", "added"))
+    listed = grid_join(ends, narrowed(arcs, ends.distinct("id")), "id").where(coexists)
+    candidates = snapshot(listed.selectExpr("other AS id", "id AS other", "neighbor", "added"))
+    closing = narrowed(arcs, candidates.distinct("id", "neighbor"))
+    closed = lookup(candidates.df, closing, ["neighbor", "id"]).where(coexists)
+    triangles = closed.selectExpr("sort_array(array(id, other, neighbor)) AS corners", "added").distinct()
+    corners = triangles.selectExpr("explode(corners) AS id", "added")
+    return corners.groupBy("id").agg(expr("sum(if(added, 1, -1)) AS delta"))

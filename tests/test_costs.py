@@ -2,18 +2,19 @@
 
 import random
 from contextlib import closing
+from datetime import datetime
 from itertools import combinations
 
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import community_reports, distances, louvain, resumable, sweeps, trusses
+from knotwork.operators import changes, community_reports, distances, louvain, overlap, resumable, sweeps, trusses
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
 from tests import brute_force
 from tests.graphs import TWO_PARTS, clique_ring
-from tests.support import assert_rows, edge_frame, frame, id_frame, shuffled_bytes
+from tests.support import assert_rows, edge_frame, event_frame, frame, id_frame, shuffled_bytes
 from tests.test_sweeps import check_passes
 
 
@@ -112,3 +113,13 @@ def test_a_strip_of_triangles_unravels_without_saving_all_triangles_at_every_ste
     members = trusses.overlapping_communities(edge_frame(spark, [*combinations(range(5), 2), *cone]))
     assert_rows(members, [(0, 1, v, 4, 5) for v in range(5)])
     assert sum("broken" in columns for columns in saved) == 1
+
+
+def test_triangles_that_come_and_go_are_found_in_one_search(spark, either_size, monkeypatch, tmp_path):
+    searches, search = [], overlap.grid_join
+    monkeypatch.setattr(overlap, "grid_join", lambda *sides: searches.append(sides) or search(*sides))
+    table = changes.TriangleTable.create(edge_frame(spark, [(1, 2), (2, 1), (3, 2), (1, 3), (3, 3)]), str(tmp_path))
+    batch = [(1, 2, "remove"), (3, 2, "remove"), (4, 1, "add"), (4, 2, "add"), (3, 4, "add")]
+    events = [(number, *change, 1, datetime(2025, 1, 1), datetime(2025, 1, 1)) for number, change in enumerate(batch)]
+    assert_rows(table.apply(event_frame(spark, events)), [(1, 1, 2), (4, 0, 2)])
+    assert len(searches) == 1
