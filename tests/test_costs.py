@@ -8,13 +8,23 @@ from itertools import combinations
 import pytest
 
 from knotwork.functions.modularity import Mode
-from knotwork.operators import changes, community_reports, distances, louvain, overlap, resumable, sweeps, trusses
+from knotwork.operators import (
+    changes,
+    community_reports,
+    detection,
+    distances,
+    louvain,
+    overlap,
+    resumable,
+    sweeps,
+    trusses,
+)
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
 from tests import brute_force
 from tests.graphs import TWO_PARTS, clique_ring
-from tests.support import assert_rows, edge_frame, event_frame, frame, id_frame, shuffled_bytes
+from tests.support import assert_rows, edge_frame, event_frame, frame, id_frame, rows_of, shuffled_bytes
 from tests.test_sweeps import check_passes
 
 
@@ -123,3 +133,11 @@ def test_triangles_that_come_and_go_are_found_in_one_search(spark, either_size,
     events = [(number, *change, 1, datetime(2025, 1, 1), datetime(2025, 1, 1)) for number, change in enumerate(batch)]
     assert_rows(table.apply(event_frame(spark, events)), [(1, 1, 2), (4, 0, 2)])
     assert len(searches) == 1
+
+
+def test_detection_contracts_and_splits_without_joining_the_edges(spark, request, monkeypatch):
+    edges = edge_frame(spark, clique_ring(12, size=3))
+    by_joins = rows_of(detection.detect_communities(edges))
+    request.getfixturevalue("in_three_blocks")
+    monkeypatch.setattr(detection, "lookup_ends", lambda *_: pytest.fail("labels were joined to the edges"))
+    assert_rows(detection.detect_communities(edges), by_joins)
