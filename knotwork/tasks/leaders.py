@@ -25,12 +25,23 @@ def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _leaders(pa.Table.from_batches(chunk))
 
 
+def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Number the vertices by rank. Returns a place of each among all ends, and the numbers of both ends of every edge.
+
+    Sorting in place and counting in 32 bits takes far less memory than ``np.unique``.
+    """
+    ranks = np.concatenate([*edges["src_rank"].chunks, *edges["dst_rank"].chunks])
+    order = np.argsort(ranks).astype(np.int32)
+    ranks.sort()
+    is_first, ends = np.r_[True, ranks[1:] != ranks[:-1]], np.empty(len(order), np.int32)
+    ends[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order[is_first], ends.reshape(2, -1)
+
+
 def _leaders(edges: pa.Table) -> pa.RecordBatch:
-    ranks = np.concatenate([edges["src_rank"], edges["dst_rank"]])
-    _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
-    ids = np.concatenate([edges["src"], edges["dst"]])[first_seen]
-    ends = ends.reshape(2, -1)
-    leader = np.arange(len(ids))
+    seen_at, ends = _numbered(edges)
+    ids = np.concatenate([*edges["src"].chunks, *edges["dst"].chunks])[seen_at]
+    leader = np.arange(len(ids), dtype=np.int32)
     while ends.size:
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(leader, higher := leader[leader]):

@@ -1,10 +1,13 @@
 """What the plans for large graphs shuffle, save and hold in memory, with their results checked on the way."""
 
 import random
+import tracemalloc
 from contextlib import closing
 from datetime import datetime
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from knotwork.functions.modularity import Mode
@@ -22,6 +25,7 @@ from knotwork.operators import (
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
+from knotwork.tasks.leaders import local_leaders
 from tests import brute_force
 from tests.graphs import TWO_PARTS, clique_ring
 from tests.support import assert_rows, edge_frame, event_frame, frame, id_frame, rows_of, shuffled_bytes
@@ -141,3 +145,16 @@ def test_detection_contracts_and_splits_without_joining_the_edges(spark, request
     request.getfixturevalue("in_three_blocks")
     monkeypatch.setattr(detection, "lookup_ends", lambda *_: pytest.fail("labels were joined to the edges"))
     assert_rows(detection.detect_communities(edges), by_joins)
+
+
+def test_joining_up_a_chunk_of_edges_takes_few_bytes_for_each():
+    src = 2 * np.random.default_rng(0).permutation(200_000)
+    edges = pa.record_batch({"src": src, "dst": src + 1, "src_rank": -src, "dst_rank": -src - 1})
+    tracemalloc.start()
+    try:
+        (led,) = local_leaders([edges])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(led) == 2 * len(src) and np.array_equal(led["leader"], led["id"].to_numpy() | 1)
+    assert peak < 80 * len(src)
