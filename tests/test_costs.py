@@ -158,3 +158,7 @@ def test_joining_up_a_chunk_of_edges_takes_few_bytes_for_each():
         tracemalloc.stop()
     assert len(led) == 2 * len(src) and np.array_equal(led["leader"], led["id"].to_numpy() | 1)
     assert peak < 80 * len(src)
+
+
+def test_standard_levels_are_reported_without_joining_the_edges(spark, in_three_blocks, no_labelled_edges):
+    assert_rows(louvain.louvain_levels(edge_frame(spark, TWO_PARTS)), [(0, 3, 4, 227 / 648), (1, 2, 2, 65 / 162)])
