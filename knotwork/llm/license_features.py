@@ -6,9 +6,10 @@ no statement drowns in it. Case, punctuation and version numbers are ignored.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.license_texts import HEDGES
@@ -23,10 +24,15 @@ _HEDGED_CLAUSE = rf"(?s){_HEDGE}.*?(?=[.,;:!?()]|\b(?:but|except|copyright|spdx)
 
 
 def constant(value: object, schema: str) -> Column:
-    """Return a nested literal of any size as a single expression."""
+    """Return a nested literal as a single expression. Spark prints it in full whenever it describes the plan."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
+def given_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """Return ``columns`` as a table. Unlike a :func:`constant`, its content is no part of a plan's description."""
+    return spark.createDataFrame(pa.table(columns))
+
+
 def once(value: Column) -> Column:
     """Make ``value`` a generated column, which later expressions read instead of computing it again."""
     return F.explode(F.array(value))

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from knotwork.llm import license_texts as texts
 from knotwork.llm.columns import valid_text
-from knotwork.llm.license_features import PARAGRAPH_BREAK, constant, features, is_among, named_families, once, words_of
+from knotwork.llm.license_features import (
+    PARAGRAPH_BREAK,
+    features,
+    given_table,
+    is_among,
+    named_families,
+    once,
+    words_of,
+)
 
 NOTICE, TERMS = KINDS = ("notice", "terms")
 N_FOLDS = 3
@@ -126,10 +134,9 @@ def _passages(templates: texts.Templates, rng: random.Random) -> Iterator[_Examp
 
 def _evaluated(spark: SparkSession, given: Sequence[str], of_words: Column) -> list[str]:
     """Return an expression over ``words`` for each of the built-in texts, in order."""
-    rows = spark.range(1, numPartitions=1).select(F.posexplode(constant(given, "array<string>")))
-    worded = rows.select("pos", once(words_of("col", asserted_only=True)).alias("words"))
-    found = worded.agg(F.sort_array(F.collect_list(F.struct("pos", of_words.alias("value")))).alias("found"))
-    return found.select("found.value").first()[0]
+    rows = given_table(spark, place=range(len(given)), text=given)
+    worded = rows.select("place", once(words_of("text", asserted_only=True)).alias("words"))
+    return [value for _, value in sorted(worded.select("place", of_words.alias("value")).collect())]
 
 
 def _listed(joined: str) -> tuple[str, ...]:
@@ -162,8 +169,9 @@ def _background(docs: DataFrame, size: int, vocabulary: set[str]) -> list[_Examp
     ordinary = drawn.orderBy("draw", "line").limit(size).where(~F.col("line").rlike(_ABOUT_LICENSING))
     worded = ordinary.select(once(words_of("line", asserted_only=True)).alias("words"))
     present = features(is_among({word for word in vocabulary if " " not in word}))
-    known = F.array_join(F.array_intersect(constant(sorted(vocabulary), "array<string>"), present), ",")
-    found = worded.agg(F.sort_array(F.collect_list(known)).alias("found")).first()[0]
+    listed = given_table(docs.sparkSession, vocabulary=[sorted(vocabulary)]).scalar()
+    known = F.array_join(F.array_intersect(listed, present), ",")
+    found = sorted(row.known for row in worded.select(known.alias("known")).collect())
     return [_Example(wording, "", features=_listed(some)) for wording, some in enumerate(found)]
 
 

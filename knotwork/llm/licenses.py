@@ -26,6 +26,7 @@ from knotwork.llm.license_features import (
     PARAGRAPH_BREAK,
     constant,
     features,
+    given_table,
     is_among,
     named_families,
     once,
@@ -34,6 +35,7 @@ from knotwork.llm.license_features import (
     words_of,
 )
 from knotwork.llm.license_training import KINDS, LicenseModel
+from knotwork.plans.sizing import session_settings
 from knotwork.plans.skew import lookup
 from knotwork.plans.snapshots import Snapshot, snapshot
 
@@ -56,6 +58,10 @@ _WHOLE_LICENSE_WORDS = 200
 # Within such a licence, a clause of so many words only mentions the licence that it names.
 _CLAUSE_WORDS = 20
 
+# The weights are a part of the scan's plan, which adaptive execution would copy and describe again after every
+# stage, all in the driver's memory. The scan has no join, so there is nothing to re-plan.
+_SCAN_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxPlanStringLength": "20000"}
+
 
 def _probabilities(model: LicenseModel, outputs: slice) -> Column:
     """Apply some of the regressions to ``features``.
@@ -109,9 +115,9 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
 
 def _templates(spark: SparkSession, model: LicenseModel) -> Snapshot:
     """Return ``template, family, size, shingles``, and the families that each template ``mentions``."""
-    listed = [[name, family, text] for family, known in model.templates.items() for name, text in known.items()]
-    rows = spark.range(1, numPartitions=1).select(F.explode(constant(listed, "array<array<string>>")))
-    shingled = _with_shingles(rows.selectExpr("col[0] AS template", "col[1] AS family", "col[2] AS text"))
+    listed = [(name, family, text) for family, known in model.templates.items() for name, text in known.items()]
+    names, families, texts = zip(*listed)
+    shingled = _with_shingles(given_table(spark, template=names, family=families, text=texts).coalesce(1))
     mentions = named_families(model.names).alias("mentions")
     sized = shingled.select("template", "family", F.size("shingles").alias("size"), "shingles", mentions)
     return snapshot(sized, n_shingles="sum(size)")
@@ -212,7 +218,8 @@ def license_statements(docs: DataFrame, model: LicenseModel, min_similarity: flo
             "foreseen": F.filter(families, lambda _, place: F.col("chances")[place] >= 0.5),
         }
     )
-    statements = snapshot(classified.drop("words")).df
+    with session_settings(docs.sparkSession, _SCAN_SETTINGS):
+        statements = snapshot(classified.drop("words")).df
     matches = _template_matches(statements, _templates(docs.sparkSession, model), min_similarity)
     found = statements.join(matches.hint("merge"), ["doc", "statement"], "left").withColumn("families", families)
     for name, step in {"confirmed": _CONFIRMED, "claims": _CLAIMS, "cited": _CITED}.items():

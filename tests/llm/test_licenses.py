@@ -157,3 +157,17 @@ def test_the_job_finds_exactly_the_notices_in_the_sample_documents(spark, larger
         for doc, text in stored(larger_data_dir, "documents", "doc_id", "text")
     ]
     assert_rows(queries.license_scan(spark, larger_data_dir).select("doc_id", "families"), expected)
+
+
+def test_the_plans_that_spark_keeps_hold_no_copies_of_texts_or_weights(spark):
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def description_sizes():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
+        return {run.executionId(): len(run.physicalPlanDescription()) for run in runs}
+
+    docs, earlier = documents(spark, [(1, "This library is MIT-licensed.")]), description_sizes()
+    scanned = licenses.scan_licenses(docs, license_training.train_license_model(docs, epochs=2))
+    assert rows_of(scanned.select("license")) == [("mit",)]
+    assert max(size for run, size in description_sizes().items() if run not in earlier) < 150_000
