@@ -61,6 +61,27 @@ def test_a_pass_after_few_moves_does_not_send_all_labels_again(spark, in_three_b
         assert 0 < shuffled_bytes(spark, lambda: next(states)) < 2 * n_vertices
 
 
+def scattered_cliques(n_vertices):
+    """Cliques of ten in a ring, with ids that do not compress."""
+    rng = random.Random(0)
+    names = [rng.getrandbits(62) for _ in range(n_vertices)]
+    return [(names[src], names[dst]) for src, dst in clique_ring(n_vertices // 10, size=10)]
+
+
+def test_a_pass_after_many_moves_sends_only_the_labels_that_change(spark, in_three_blocks):
+    n_vertices = 10_000
+    graph = GroupedGraph.of(edge_frame(spark, scattered_cliques(n_vertices)))
+    with closing(sweeps.passes(graph, Mode.STANDARD)) as states:
+        assert next(states).metrics["n_moves"] > n_vertices / 2
+        assert 0 < shuffled_bytes(spark, lambda: next(states)) < 60 * n_vertices
+
+
+def test_labels_stay_right_when_revisions_give_way_to_a_full_exchange(spark, in_three_blocks, monkeypatch):
+    monkeypatch.setattr(sweeps, "MAX_REVISIONS", 2)
+    edges = loose_groups(300)
+    check_passes(GroupedGraph.of(edge_frame(spark, edges)), brute_force.first_level(edges, "standard"), 3)
+
+
 @pytest.fixture
 def no_labelled_edges(monkeypatch):
     monkeypatch.setattr(GroupedGraph, "labelled_edges", lambda _: pytest.fail("labels were joined to the edges"))
