@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from knotwork.functions.modularity import Mode
@@ -25,6 +26,8 @@ from knotwork.operators import (
 from knotwork.operators.communities import GroupedGraph
 from knotwork.plans import blocks
 from knotwork.plans.adjacency import Adjacency
+from knotwork.tasks import moves
+from knotwork.tasks.blocks import Block, laid_out, packed
 from knotwork.tasks.leaders import local_leaders
 from tests import brute_force
 from tests.graphs import TWO_PARTS, clique_ring
@@ -82,6 +85,27 @@ def test_labels_stay_right_when_revisions_give_way_to_a_full_exchange(spark, in_
     check_passes(GroupedGraph.of(edge_frame(spark, edges)), brute_force.first_level(edges, "standard"), 3)
 
 
+def test_settled_vertices_are_not_scored_again_after_an_exchange(monkeypatch):
+    src, dst = np.array(clique_ring(20, size=10)).T
+    ends, ids, scored, candidates = np.r_[src, dst], np.arange(200), [], moves._candidates
+    arcs = pa.table({"id": ends, "neighbor": np.r_[dst, src], "weight": np.ones_like(ends), "home": 0 * ends})
+    held = [packed(0, laid_out(0, 1, pa.table({"id": ids, "k": np.bincount(ends), "internal_weight": 0 * ids}), arcs))]
+
+    def step(task, *received, **options):
+        return packed(0, task(Block(0, 1, [*held, *received]), **options))
+
+    held.append(step(Block.routed))
+    one_astray = np.r_[ids[:-5] // 10, 0, ids[-4:] // 10]
+    held.append(step(moves.offer, step(moves.answer, step(moves.ask, community=one_astray))))
+    monkeypatch.setattr(moves, "_candidates", lambda *args: scored.append(args[-1].sum()) or candidates(*args))
+    sweep = {"amend": False, "total_weight": len(ends), "count_internal": True}
+    asked = step(moves.move, down=False, **sweep)
+    answers = packed(0, moves.answer(Block(0, 1, [asked.filter(pc.field("name") != "community")])))
+    held.append(packed(0, moves.revise(Block(0, 1, [*held[:2], asked, answers]), 0)))
+    step(moves.move, down=True, **sweep)
+    assert scored == [200, 1]
+
+
 @pytest.fixture
 def no_labelled_edges(monkeypatch):
     monkeypatch.setattr(GroupedGraph, "labelled_edges", lambda _: pytest.fail("labels were joined to the edges"))
