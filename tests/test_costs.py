@@ -106,6 +106,17 @@ def test_settled_vertices_are_not_scored_again_after_an_exchange(monkeypatch):
     assert scored == [200, 1]
 
 
+def test_refining_offers_all_labels_only_once(spark, in_three_blocks, monkeypatch):
+    tasks, step = [], blocks.Blocks.step
+    monkeypatch.setattr(blocks.Blocks, "step", lambda *args, **named: tasks.append(args[2]) or step(*args, **named))
+    edges, groups = clique_ring(6, size=4), [(v, (v + 1) // 4) for v in range(24)]
+    after = brute_force.first_level(edges, "clamped", groups).run().labels
+    tables = edge_frame(spark, edges), frame(spark, groups, "id, community")
+    refined = louvain.refine_communities(*tables, louvain.LouvainOptions(mode="clamped"))
+    assert_rows(refined, [(v, label, after[v]) for v, label in groups])
+    assert tasks.count(moves.offer) == 1
+
+
 @pytest.fixture
 def no_labelled_edges(monkeypatch):
     monkeypatch.setattr(GroupedGraph, "labelled_edges", lambda _: pytest.fail("labels were joined to the edges"))
