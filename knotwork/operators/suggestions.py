@@ -9,6 +9,9 @@ that it knows only through hubs are found in two steps, and the result is exact.
 2. Vertices with too many hubs for all their combinations are compared directly, under upper bounds.
    Hubs are taken from rare to frequent, and only while those that remain could still lift a new
    candidate to the last of the best so far. Only candidates that beat it are listed.
+
+Routes are not shuffled one by one. An ordinary vertex sends the list of its neighbours to each of them,
+and the lists become rows only in the task that counts and ranks them.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql.functions import expr
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.ranking import top_per_group
 from knotwork.plans.sizing import sized_for
-from knotwork.plans.skew import grid_join, lookup
+from knotwork.plans.skew import grid_join, lookup, narrowed
 from knotwork.plans.snapshots import Snapshot, snapshot, union_all
 
 # A short list has so many more names than are wanted, since some turn out to be linked already.
@@ -34,14 +37,17 @@ COMBINED_HUBS = 6
 # A cell of a grid join pairs so many rows from either side.
 _CELL_ROWS = 2000
 
+# A longer list of neighbours is cut into pieces of about this length.
+_PIECE_LENGTH = 100
+
 # The candidates of a hub are ranked in so many parts first.
 _HUB_PARTS = 1024
 
-# The largest hubs are the bits of one number, and the others a list.
+# The largest hubs are the bits of one number, and the others a list, which is null if there are none.
 _HUB_BITS = 63
 
 _COMMON_HUBS = """bit_count(bits & candidate_bits)
-    + if(least(size(rest), size(candidate_rest)) = 0, 0, size(array_intersect(rest, candidate_rest)))"""
+    + if(rest IS NULL OR candidate_rest IS NULL, 0, size(array_intersect(rest, candidate_rest)))"""
 _AS_CANDIDATE = ("id AS candidate", "bits AS candidate_bits", "rest AS candidate_rest")
 _BEST_FIRST = "common_neighbors DESC, candidate"
 
@@ -62,13 +68,14 @@ def _saved_with_lists(rows: DataFrame, column: str, **metrics: str) -> Snapshot:
 
 
 def _hub_sets(arcs: DataFrame) -> Snapshot:
-    """Return ``id`` and its ``hubs`` from rare to frequent, which are also given as ``bits`` and the ``rest``."""
-    by_vertex = arcs.groupBy("id").agg(
+    """Return each ``id`` that has ``hubs``, and those from rare to frequent, also as ``bits`` and the ``rest``."""
+    to_hubs = arcs.where("hub IS NOT NULL")
+    by_vertex = to_hubs.groupBy("id").agg(
         expr("sort_array(collect_list(hub), false) AS hubs"),
         expr(f"bit_or(if(hub < {_HUB_BITS}, shiftleft(1L, hub), 0)) AS bits"),
     )
-    marked = by_vertex.selectExpr("*", f"filter(hubs, hub -> hub >= {_HUB_BITS}) AS rest")
-    return _saved_with_lists(marked, "hubs", n_wide=f"count_if(size(hubs) > {COMBINED_HUBS})")
+    rest = f"if(hubs[0] >= {_HUB_BITS}, filter(hubs, hub -> hub >= {_HUB_BITS}), NULL) AS rest"
+    return _saved_with_lists(by_vertex.selectExpr("*", rest), "hubs", n_wide=f"count_if(size(hubs) > {COMBINED_HUBS})")
 
 
 def _with_combinations(rows: DataFrame) -> DataFrame:
@@ -79,25 +86,71 @@ def _with_combinations(rows: DataFrame) -> DataFrame:
 
 
 def _short_lists(marked: Snapshot, length: int) -> Snapshot:
-    """Return, for each set of ``hubs``, the ``length`` best candidates on the lists of its combinations."""
-    firsts = snapshot(top_per_group(marked.df.where("size(hubs) > 0"), ["hubs"], "id", length)).df
+    """Return, for each set of ``hubs``, the ``length`` best ``candidates`` on the lists of its combinations.
+
+    ``via_hubs`` lists how many of the hubs each of them has.
+    """
+    firsts = snapshot(top_per_group(marked.df, ["hubs"], "id", length)).df
     named = _with_combinations(firsts).selectExpr("combination", *_AS_CANDIDATE)
     lists = _saved_with_lists(top_per_group(named, ["combination"], "candidate", length).drop("rank"), "candidate_rest")
     met = lookup(_with_combinations(firsts.where("rank = 1")), lists, "combination")
     scored = met.selectExpr("hubs", "candidate", f"{_COMMON_HUBS} AS via_hubs").distinct()
-    return _saved_with_lists(top_per_group(scored, ["hubs"], "via_hubs DESC, candidate", length).drop("rank"), "hubs")
+    best = top_per_group(scored, ["hubs"], "via_hubs DESC, candidate", length)
+    gathered = best.groupBy("hubs").agg(expr("collect_list(struct(candidate, via_hubs)) AS names"))
+    short = gathered.selectExpr("hubs", "names.candidate AS candidates", "names.via_hubs AS via_hubs")
+    return _saved_with_lists(short, "concat(hubs, candidates)")
+
+
+def _crowded(linked: Snapshot, listed: Snapshot, short: Snapshot) -> Snapshot:
+    """Return the ``id`` of the vertices that are linked to most of their short list, and so cannot rely on it."""
+    names = snapshot(short.df.selectExpr("explode(candidates) AS candidate").distinct())
+    met = lookup(narrowed(linked, names).df, listed.select("id", "candidates"), "id")
+    taken = met.where("array_contains(candidates, candidate)").groupBy("id").count()
+    return snapshot(taken.where(f"count >= {SPARE_NAMES}"))
+
+
+def _neighbor_lists(graph: SimpleGraph, arcs: DataFrame, marked: Snapshot) -> Snapshot:
+    """Return the ``members`` around each ordinary ``neighbor``, as ``id, bits, rest``.
 
+    A long list takes one row for each ``piece``. That is null for a list that is whole.
+    """
+    n_pieces = f"int(ceil(degree / {_PIECE_LENGTH})) AS n_pieces"
+    long = snapshot(graph.vertices.df.where(f"degree > {_PIECE_LENGTH}").selectExpr("id AS neighbor", n_pieces))
+    ordinary = arcs.where("hub IS NULL").drop("hub")
+    members = lookup(lookup(ordinary, marked, "id", "left"), long, "neighbor", "left", ordinary.select("neighbor"))
+    pieces = members.selectExpr("pmod(hash(id), n_pieces) AS piece", "rest", "nvl(bits, 0) AS bits", "neighbor", "id")
+    # A task sees too few arcs of a vertex for partial lists to pay.
+    gathered = pieces.repartition("neighbor", "piece").groupBy("neighbor", "piece")
+    return snapshot(gathered.agg(expr("collect_list(struct(id, bits, rest)) AS members")))
+
+
+def _routes(lists: Snapshot) -> DataFrame:
+    """Return ``id, candidates, via_hubs``: the ends of routes through one neighbour, and the hubs shared with each.
+
+    ``via_hubs`` is null for a vertex without hubs.
+    """
+    whole = lists.df.where("piece IS NULL").selectExpr("neighbor", "members AS receivers", "members")
+    pieces = snapshot(lists.df.where("piece IS NOT NULL").drop("piece"))
+    receiving = pieces.select("neighbor", "members AS receivers")
+    paired = grid_join(receiving, pieces, "neighbor", _CELL_ROWS // _PIECE_LENGTH)
+    offered = whole.unionByName(paired).selectExpr(
+        "receivers", "members.id AS candidates", "members.bits AS all_bits", "members.rest AS all_rests"
+    )
+    shared = f"zip_with(all_bits, all_rests, (candidate_bits, candidate_rest) -> {_COMMON_HUBS})"
+    received = offered.selectExpr("*", "inline(receivers)")
+    return received.selectExpr("id", "candidates", f"if(bits = 0 AND rest IS NULL, NULL, {shared}) AS via_hubs")
 
-def _overlooked(marked: Snapshot, crowded: Snapshot, best: DataFrame, top: int) -> DataFrame:
+
+def _overlooked(marked: Snapshot, crowded: Snapshot, best: Snapshot, top: int) -> DataFrame:
     """Return ``id, candidate, common_neighbors`` for what the short lists may have missed and beats ``best``.
 
     They miss only candidates with many hubs, unless the vertex itself has many or is ``crowded``.
     """
-    last = best.where(f"rank = {top}").selectExpr("id", "common_neighbors AS bar", "candidate AS bar_holder")
+    last = best.df.where(f"rank = {top}").selectExpr("id", "common_neighbors AS bar", "candidate AS bar_holder")
     ties = marked.df.selectExpr("*", "posexplode(hubs) AS (place, hub)").selectExpr(
         "id", "bits", "rest", "hub", "size(hubs) - place AS remaining", f"size(hubs) > {COMBINED_HUBS} AS wide"
     )
-    hopeful = lookup(ties, Snapshot(last, marked.rows), "id", "left").where("remaining >= coalesce(bar, 0)")
+    hopeful = lookup(ties, Snapshot(last, best.rows // top), "id", "left").where("remaining >= coalesce(bar, 0)")
     flagged = lookup(hopeful, crowded.select("id", "true AS crowded"), "id", "left")
     lists = "explode(if(wide OR crowded, array(2 * hub, 2 * hub + 1), array(2 * hub + 1))) AS list"
     asking = snapshot(flagged.selectExpr("id", "bits", "rest", "hub", "bar", "bar_holder", lists))
@@ -109,13 +162,44 @@ def _overlooked(marked: Snapshot, crowded: Snapshot, best: DataFrame, top: int)
 
 
 def _by_vertex(evidence: DataFrame, hubs: Snapshot) -> DataFrame:
-    """Shuffle ``id, candidate`` rows so that they can be both counted and ranked where they land.
+    """Shuffle lists of ``candidates`` to their ``id``, and return them as rows to be counted and ranked there.
 
-    All rows of an ordinary vertex are one ``part``. Those of a hub are divided by candidate.
+    All rows of an ordinary vertex are ``part`` 0. Those of a hub are divided by candidate among the other parts.
     """
     marked = lookup(evidence, hubs.select("neighbor AS id", "hub"), "id", "left")
-    part = f"nvl2(hub, pmod(hash(candidate), {_HUB_PARTS}), 0) AS part"
-    return marked.selectExpr(*evidence.columns, part).repartition("id", "part")
+    divided = marked.selectExpr("*", "posexplode_outer(nvl2(hub, candidates, NULL)) AS (place, single)").selectExpr(
+        "id",
+        f"nvl2(hub, 1 + pmod(hash(single), {_HUB_PARTS}), 0) AS part",
+        "n_routes",
+        "nvl2(hub, array(via_hubs[place]), via_hubs) AS via_hubs",
+        "nvl2(hub, array(single), candidates) AS candidates",
+    )
+    rows = divided.repartition("id", "part").selectExpr("*", "posexplode(candidates) AS (place, candidate)")
+    return rows.selectExpr("id", "part", "candidate", "coalesce(via_hubs[place], 0) AS via_hubs", "n_routes")
+
+
+def _best_of_parts(scored: DataFrame, top: int) -> Snapshot:
+    """Return each vertex's ``top`` candidates. Only those of the hubs, which have several parts, are shuffled."""
+    of_parts = snapshot(top_per_group(scored, ["id", "part"], _BEST_FIRST, top), n_divided="count_if(part > 0)")
+    with sized_for(scored.sparkSession, of_parts.metrics["n_divided"]):
+        of_hubs = snapshot(top_per_group(of_parts.df.where("part > 0").drop("part", "rank"), ["id"], _BEST_FIRST, top))
+    whole = of_parts.df.where("part = 0").drop("part")
+    return Snapshot(whole.unionByName(of_hubs.df), of_parts.rows - of_parts.metrics["n_divided"] + of_hubs.rows)
+
+
+def _revised(best: Snapshot, found: Snapshot, linked: Snapshot, top: int) -> DataFrame:
+    """Merge the unlinked ones of the ``found`` candidates into ``best``, ranking again only the vertices concerned."""
+    keys = ["id", "candidate"]
+    unlinked = snapshot(found.df.join(narrowed(linked, found.select(*keys)).df, keys, "left_anti"))
+    concerned = snapshot(unlinked.df.selectExpr("id", "true AS concerned").distinct())
+    if not concerned.rows:
+        return best.df
+    flagged = snapshot(lookup(best.df, concerned, "id", "left")).df
+    # A candidate with routes through ordinary vertices too is among the best already, with its full count.
+    both = unlinked.df.unionByName(flagged.where("concerned").drop("concerned", "rank")).groupBy(*keys)
+    merged = both.agg(expr("max(common_neighbors) AS common_neighbors"))
+    ranked = snapshot(top_per_group(merged, ["id"], _BEST_FIRST, top)).df
+    return flagged.where("concerned IS NULL").drop("concerned").unionByName(ranked)
 
 
 def suggest_links(edges: DataFrame, top: int = 5) -> DataFrame:
@@ -126,35 +210,32 @@ def suggest_links(edges: DataFrame, top: int = 5) -> DataFrame:
     if top < 1:
         raise ValueError("top must be at least 1")
     graph, length = SimpleGraph.of(edges), top + SPARE_NAMES
-    linked = graph.arcs().df.selectExpr("id", "neighbor AS candidate")
+    linked = graph.arcs().select("id", "neighbor AS candidate")
     with sized_for(graph.spark, 2 * graph.edges.rows + length * graph.vertices.rows):
         hubs = _hubs(graph)
         arcs = lookup(graph.arcs().df, hubs, "neighbor", "left")
         marked = _hub_sets(arcs)
-        ordinary = snapshot(lookup(arcs.where("hub IS NULL"), marked, "id").select("neighbor", "id", "bits", "rest"))
-        listed = lookup(marked.df.where("size(hubs) > 0"), _short_lists(marked, length), "hubs")
-        # A vertex that is linked to most of its short list cannot rely on it.
-        taken = listed.join(linked, ["id", "candidate"], "left_semi").groupBy("id").count()
-        crowded = snapshot(taken.where(f"count >= {SPARE_NAMES}"))
+        short = _short_lists(marked, length)
+        listed = Snapshot(lookup(marked.df, short, "hubs"), length * marked.rows)
+        crowded = _crowded(linked, listed, short)
         centres = lookup(graph.vertices.df, hubs.select("neighbor AS id"), "id", "left_anti")
         n_routes = int(centres.selectExpr("coalesce(sum(pow(degree, 2)), 0)").first()[0])
-    with sized_for(graph.spark, n_routes + length * marked.rows):
-        routes = grid_join(ordinary, ordinary.select("neighbor", *_AS_CANDIDATE), "neighbor", _CELL_ROWS)
+    with sized_for(graph.spark, n_routes + linked.rows + max(listed.rows, length * graph.vertices.rows)):
+        lists = _neighbor_lists(graph, arcs, marked)
+        # A null number of routes marks candidates that are linked already.
+        as_links = ("neighbor AS id", "CAST(NULL AS array<int>) AS via_hubs", "int(NULL) AS n_routes")
         evidence = [
-            routes.selectExpr("id", "candidate", f"{_COMMON_HUBS} AS via_hubs", "1L AS n_routes"),
-            listed.selectExpr("id", "candidate", "via_hubs", "0L AS n_routes"),
-            linked.selectExpr("*", "int(NULL) AS via_hubs", "0L AS n_routes"),
+            _routes(lists).selectExpr("*", "1 AS n_routes"),
+            listed.df.selectExpr("id", "candidates", "via_hubs", "0 AS n_routes"),
+            lists.df.selectExpr("members.id AS candidates", *as_links),
+            arcs.where("hub IS NOT NULL").selectExpr("array(id) AS candidates", *as_links),
         ]
-        pairs = _by_vertex(union_all(evidence).where("id != candidate"), hubs).groupBy("id", "part", "candidate")
+        pairs = _by_vertex(union_all(evidence), hubs).where("id != candidate").groupBy("id", "part", "candidate")
         scored = pairs.agg(
-            expr("sum(n_routes) + max(via_hubs) AS common_neighbors"), expr("bool_or(via_hubs IS NULL) AS linked")
+            expr("sum(n_routes) + max(via_hubs) AS common_neighbors"), expr("bool_or(n_routes IS NULL) AS linked")
         )
-        of_parts = top_per_group(scored.where("NOT linked"), ["id", "part"], _BEST_FIRST, top)
-        best = snapshot(top_per_group(of_parts.drop("linked", "part", "rank"), ["id"], _BEST_FIRST, top)).df
+        best = _best_of_parts(scored.where("NOT linked").drop("linked"), top)
+        suggested = best.df
         if marked.metrics["n_wide"] or crowded.rows:
-            found = _overlooked(marked, crowded, best, top).distinct().join(linked, ["id", "candidate"], "left_anti")
-            # A candidate with routes through ordinary vertices too is among the best already, with its full count.
-            both = found.unionByName(best.drop("rank")).groupBy("id", "candidate")
-            merged = both.agg(expr("max(common_neighbors) AS common_neighbors"))
-            best = snapshot(top_per_group(merged, ["id"], _BEST_FIRST, top)).df
-    return best.select("id", "rank", "candidate", "common_neighbors")
+            suggested = _revised(best, snapshot(_overlooked(marked, crowded, best, top).distinct()), linked, top)
+    return suggested.select("id", "rank", "candidate", "common_neighbors")
