core_numbers: leave settled vertices out of the late steps

Symptom: core_numbers scanned its cached graph 173 times and ran 229 stages for 4 million links.
Evidence: The links are read once, but each of 168 steps went over all cached arcs (15 MB) and exchanged all bounds, long after most vertices had their final core number.
Fix: Once at most a quarter of the arcs leave unsettled vertices, those vertices are packed into fewer blocks of about the same size and go on alone. With few blocks, a step lowers bounds several times inside each.
Effect: at 1 GB of input CPU 1770 -> 1306 s, shuffle 4.12 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 33.25 -> 16.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12256 -> 6699 s, shuffle 52.08 -> 24.26 GB, spill 0.00 -> 0.00 GB, read 226.95 -> 105.45 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 950 -> 985 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 9.12 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,10 +6,15 @@ least ``h``. Starting from the degrees and applying that rule lowers every bound
 of steps does not depend on how many there are. A vertex receives only a count for each distinct bound
 among its neighbours, so a hub's neighbours are never gathered in a row. A large graph can need hundreds
 of steps, and takes them in the blocks of :mod:`knotwork.plans.blocks`.
+
+No bound ever falls below the lowest that fell in the last step, the floor. Bounds up to the floor are therefore
+exact, and their vertices are in no higher core. Once they have most of the arcs, the steps go on without them.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,7 +24,8 @@ from knotwork.operators.components import with_leaders
 from knotwork.operators.paths import HOPS_PER_BAND
 from knotwork.operators.prepare import SimpleGraph
 from knotwork.plans.adjacency import Adjacency, cached_adjacency
-from knotwork.plans.blocks import cached_blocks, figure, named, suits_blocks
+from knotwork.plans.blocks import Blocks, cached_blocks, figure, named, suits_blocks
+from knotwork.plans.sizing import sized_for
 from knotwork.plans.skew import lookup, lookup_ends, with_group_totals
 from knotwork.plans.snapshots import Snapshot, loop_snapshot, snapshot
 from knotwork.tasks import bounds as block_bounds
@@ -30,6 +36,9 @@ STEPS_PER_COLLAPSE = 24
 # Undoing chains joins rows, so among the cheaper steps in blocks it pays only so many times less often.
 _PACKED_STEPS_PER_STEP = 8
 
+# The vertices above the floor are packed anew once that makes the graph at least so many times smaller.
+_MIN_SHRINKAGE = 4
+
 
 def _lowered(bounds: DataFrame, adjacency: Adjacency, floor: int) -> Snapshot:
     """Apply the rule once. No bound can fall below the ``floor``, so those that are no higher need not be sent."""
@@ -61,24 +70,45 @@ def _collapsed(graph: SimpleGraph, bounds: Snapshot) -> Snapshot:
     return loop_snapshot(lowered, floor=f"least(min(if(falls, bound, NULL)), {bounds.metrics['floor']})")
 
 
-def _bounds_in_blocks(graph: SimpleGraph) -> DataFrame:
-    """Return ``id, degree, bound`` once no bound falls any more."""
-    bounds = graph.vertices.select("id", "degree AS bound")
-    with cached_blocks(graph.arcs(), graph.vertices) as blocks:
-        while True:
-            state = blocks.step(blocks.pack(bounds.df.selectExpr("id", "int(bound) AS bound")), block_bounds.offer)
-            for _ in range(0, STEPS_PER_COLLAPSE * _PACKED_STEPS_PER_STEP, HOPS_PER_BAND):
-                for _ in range(HOPS_PER_BAND):
-                    state = blocks.step(state, block_bounds.lower, arcs=True)
-                saved = snapshot(state, n_fallen=figure("n_fallen"))
-                state = saved.df
-                if not saved.metrics["n_fallen"]:
-                    break
-            rows = blocks.table(named(state, "bound"), block_bounds.rows, "id bigint, degree bigint, bound bigint")
-            bounds = loop_snapshot(rows, floor="coalesce(min(bound), 0)")
-            if not saved.metrics["n_fallen"]:
-                return bounds.df
-            bounds = _collapsed(graph, bounds)
+def _lowered_in_blocks(graph: SimpleGraph, bounds: Snapshot, blocks: Blocks) -> tuple[Snapshot, int | None]:
+    """Return ``id, degree, bound`` and the floor once few arcs are left above it, or no floor once all are exact."""
+    floor = 0
+    while True:
+        state = blocks.step(blocks.pack(bounds.df.selectExpr("id", "int(bound) AS bound")), block_bounds.offer)
+        for _ in range(0, STEPS_PER_COLLAPSE * _PACKED_STEPS_PER_STEP, HOPS_PER_BAND):
+            for _ in range(HOPS_PER_BAND):
+                state = blocks.step(state, partial(block_bounds.lower, floor=floor), arcs=True)
+            saved = snapshot(state, n_fallen=figure("n_fallen"), n_open=figure("n_open"), floor=figure("lowest", "min"))
+            state, floor, exact = saved.df, max(floor, int(saved.metrics["floor"])), not saved.metrics["n_fallen"]
+            shrinks = blocks.n_blocks > 1 and _MIN_SHRINKAGE * saved.metrics["n_open"] <= 2 * graph.edges.rows
+            if exact or shrinks:
+                break
+        rows = blocks.table(named(state, "bound"), block_bounds.rows, "id bigint, degree bigint, bound bigint")
+        bounds = loop_snapshot(rows, floor="coalesce(min(bound), 0)")
+        if exact or shrinks:
+            return bounds, None if exact else floor
+        bounds = _collapsed(graph, bounds)
+
+
+def _bounds_in_blocks(graph: SimpleGraph, bounds: Snapshot, n_blocks: int | None = None) -> DataFrame:
+    """Lower ``bounds``, and return ``id, degree, bound`` once none falls any more."""
+    with cached_blocks(graph.arcs(), graph.vertices, n_blocks) as blocks:
+        bounds, floor = _lowered_in_blocks(graph, bounds, blocks)
+    if floor is None:
+        return bounds.df
+    with sized_for(graph.spark, _n_rows(graph)):
+        above = snapshot(bounds.df.where(f"bound > {floor}"))
+        if not above.rows:
+            return bounds.df
+        rest = SimpleGraph(loop_snapshot(lookup_ends(graph.edges.df, above)), above.select("id", "degree"))
+    # The rest takes fewer blocks of no greater size, so that more neighbours share a block.
+    lowered = _bounds_in_blocks(rest, above, max(1, math.ceil(blocks.n_blocks * _n_rows(rest) / _n_rows(graph))))
+    raised = lowered.withColumn("bound", expr(f"greatest(bound, {floor})"))
+    return bounds.df.where(f"bound <= {floor}").unionByName(raised)
+
+
+def _n_rows(graph: SimpleGraph) -> int:
+    return 2 * graph.edges.rows + graph.vertices.rows
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -89,7 +119,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     graph = SimpleGraph.of(edges)
     if suits_blocks(graph.arcs(), graph.max_degree):
-        return _bounds_in_blocks(graph).withColumnRenamed("bound", "core_number")
+        exact = _bounds_in_blocks(graph, graph.vertices.select("id", "degree AS bound"))
+        return exact.withColumnRenamed("bound", "core_number")
     bounds, floor = graph.vertices.select("id", "degree", "degree AS bound"), 1
     with cached_adjacency(graph.arcs(), graph.vertices, graph.max_degree, single_rows=True) as adjacency:
         for step in count(1):

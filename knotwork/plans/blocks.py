@@ -173,15 +173,16 @@ class Blocks:
 
 
 @contextmanager
-def cached_blocks(arcs: Snapshot, vertices: Snapshot) -> Iterator[Blocks]:
+def cached_blocks(arcs: Snapshot, vertices: Snapshot, n_blocks: int | None = None) -> Iterator[Blocks]:
     """Divide a graph into blocks, and cache them and size the session's shuffles for the length of a loop.
 
     Args:
         arcs: ``id, neighbor`` and further numbers without nulls, which a block has as ``arc_<column>``.
         vertices: the ``id`` of every vertex and further numbers without nulls, which keep their names.
+        n_blocks: by default as many as the partitions for a graph of this size.
     """
     spark, n_rows = arcs.df.sparkSession, arcs.rows + vertices.rows
-    n_blocks = partitions_for(spark, n_rows)
+    n_blocks = n_blocks or partitions_for(spark, n_rows)
     slots = _slots(spark, n_blocks)
     placed = arcs.df.selectExpr("*", f"{_block_of('id', n_blocks)} AS home")
     arc_schema = to_arrow_schema(placed.schema)

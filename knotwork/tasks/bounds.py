@@ -7,23 +7,45 @@ import pyarrow as pa
 
 from knotwork.tasks.blocks import Block, Parcel
 
+# A single block applies the rule so many times in a step. Among more, few neighbours share a block and it pays less.
+LOCAL_PASSES = 16
+
 
 def offer(block: Block) -> Iterator[Parcel]:
     """Tell the neighbours every vertex's ``bound``."""
-    yield block.keep(bound=block["bound"])
-    yield from block.offer(offered=block["bound"])
+    bound = block["bound"] if len(block) else np.zeros(0, np.int32)
+    yield block.keep(bound=bound)
+    yield from block.offer(offered=bound)
 
 
-def lower(block: Block) -> Iterator[Parcel]:
-    """Lower each bound to the largest ``h`` that ``h`` neighbours reach, and offer it again."""
-    bound, target, offered = block["bound"], block["arc_target"], block.along_arcs(block["offered"])
-    falls = np.bincount(target[offered >= bound[target]], minlength=len(block)) < bound
+def _lower_once(bound: np.ndarray, target: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Lower each bound to the largest ``h`` that ``h`` neighbours reach, and return which of them fell."""
+    falls = np.bincount(target[offered >= bound[target]], minlength=len(bound)) < bound
     arcs = np.flatnonzero(falls[target])
     arcs = arcs[np.argsort((target[arcs].astype(np.int64) << 32) - offered[arcs])]
     n_at_least = np.arange(1, len(arcs) + 1) - np.searchsorted(target[arcs], target[arcs])
     bound[falls] = 0
     np.maximum.at(bound, target[arcs], np.minimum(offered[arcs], n_at_least).astype(bound.dtype))
-    yield block.keep(bound=bound, n_fallen=falls.sum())
+    return falls
+
+
+def lower(block: Block, floor: int) -> Iterator[Parcel]:
+    """Lower the bounds and offer them again.
+
+    The block reports the ``lowest`` that fell, and as ``n_open`` the arcs from vertices above the ``floor``.
+    """
+    bound, offered, fell = block["bound"], block["offered"], np.zeros(len(block), bool)
+    own_route = np.split(block["route"], block["route_ends"][:-1])[block.number]
+    own_start = sum(block.sizes("offered")[: block.number])
+    for _ in range(max(1, LOCAL_PASSES // block.n_blocks**2)):
+        falls = _lower_once(bound, block["arc_target"], block.along_arcs(offered))
+        if not falls.any():
+            break
+        fell |= falls
+        offered[own_start : own_start + len(own_route)] = bound[own_route]
+    yield block.keep(bound=bound, n_fallen=fell.sum(), n_open=block["arc_counts"][offered > floor].sum())
+    if fell.any():
+        yield block.keep(lowest=bound[fell].min())
     yield from block.offer(offered=bound)
 
 
